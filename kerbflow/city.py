@@ -8,6 +8,8 @@ RECORDED_FRAME = Box(lon_min=-8.7, lon_max=-8.5, lat_min=41.1, lat_max=41.2)
 CITY_FRAME = Box(lon_min=-7.73, lon_max=-7.48, lat_min=33.51, lat_max=33.645)
 SERVICE_AREA = Box(lon_min=-7.8, lon_max=-7.4, lat_min=33.4, lat_max=33.7)
 
+RECORDED_TIME_ZONE = "Europe/Lisbon"
+
 # The inner-city grid. Its first 20 x 20 cells span lon -7.68..-7.58 and lat 33.52..33.60.
 GRID = Grid(lon_origin=-7.68, lat_origin=33.52, cell_width=0.005, cell_height=0.004)
 GRID_SIDE = 20
@@ -24,6 +26,7 @@ BUSINESS_DISTRICT = (-7.620, 33.588)
 ZONE_RING_LIMITS = (5, 10)
 
 PING_SECONDS = 15
+SLOT_SECONDS = 1800
 CRUISING_KMH = 25.0
 
 # Road distance per kilometre of straight line.

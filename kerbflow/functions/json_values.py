@@ -1,12 +1,9 @@
-"""Strict reading of JSON messages and of the typed values in them.
-
-:func:`parse_object` extracts chosen fields as variants, which keep their JSON type. The ``as_*``
-readers turn one such variant into a typed value, or into null where it is not usable.
-"""
+"""Strict reading of JSON messages and of the typed values in them."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from kerbflow.functions.calendar import from_epoch_millis, from_iso_text
 from kerbflow.functions.scalars import finite_or_null, literal
@@ -17,8 +14,8 @@ WHITE_SPACE = " \t\n\r\f\v"
 JSON_INTEGER = r"-?+(?:0|[1-9]\d*+)"
 JSON_NUMBER = JSON_INTEGER + r"(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 
-# A variant holds an integer too long for 64 bits as a decimal without fraction.
-_TEXT_TYPES = ("STRING", "BIGINT", *(f"DECIMAL({digits},0)" for digits in range(19, 39)))
+# How the text of a value begins if it may be something other than a string or an integer.
+_MAYBE_NO_TEXT = r'\A(?:[\[{"]|true|false|-?\d++[.eE])'
 
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
@@ -36,67 +33,68 @@ def is_blank(text: str) -> str:
     return f"coalesce({trimmed(text)} = '', true)"
 
 
-def parse_object(text: str, keys: Iterable[str]) -> str:
-    """Parse the text once; pass the result to :func:`is_object` and :func:`member`.
+@dataclass(frozen=True)
+class JsonObject:
+    """JSON text in the column ``source``, whose :meth:`parse` is kept in the column ``parsed``.
 
-    Spark's parser stops after the first value and overlooks whatever follows. The text is
-    therefore parsed as the first item of an array whose second item is a seal with the text's
-    hash: the seal arrives in second place only if the text was exactly one value.
+    The typed readers give null where a member is absent or not usable as that type.
     """
-    fields = ", ".join(f"`{key}`: VARIANT" for key in (*keys, "_seal"))
-    sealed = f"""concat('{{"items":[', {text}, ',{{"_seal":', string(hash({text})), '}}]}}')"""
-    return f"from_json({sealed}, 'items ARRAY<STRUCT<{fields}>>, corrupt STRING', {_STRICT})"
-
-
-def is_object(parsed: str, text: str) -> str:
-    """Whether the text behind ``parsed`` was one well-formed JSON object and nothing else."""
-    return (
-        f"coalesce({parsed}.corrupt IS NULL AND get({parsed}.items, 0) IS NOT NULL"
-        f" AND try_cast(get({parsed}.items, 1)._seal AS INT) = hash({text}), false)"
-    )
-
-
-def member(parsed: str, key: str) -> str:
-    """The variant under a key of the parsed object, null if absent."""
-    return f"get({parsed}.items, 0).`{key}`"
-
-
-def _string(variant: str) -> str:
-    return trimmed(f"try_cast({variant} AS STRING)")
-
-
-def _is_text(variant: str) -> str:
-    return f"schema_of_variant({variant}) IN ({', '.join(map(literal, _TEXT_TYPES))})"
-
-
-def _spells(variant: str, grammar: str) -> str:
-    return rf"{_string(variant)} RLIKE r'\A{grammar}\z'"
-
-
-def as_text(variant: str) -> str:
-    """A string, trimmed and not empty, or the digits of an integer."""
-    return f"IF({_is_text(variant)}, nullif({_string(variant)}, ''), NULL)"
-
-
-def as_number(variant: str) -> str:
-    """A finite number, given as such or spelt in a string."""
-    kind = f"schema_of_variant({variant})"
-    usable = f"{kind} NOT IN ('STRING', 'BOOLEAN') OR {_spells(variant, JSON_NUMBER)}"
-    return f"IF({usable}, {finite_or_null(f'try_cast({variant} AS DOUBLE)')}, NULL)"
-
-
-def as_integer(variant: str) -> str:
-    """A 64-bit integer, given as such or spelt in a string."""
-    kind = f"schema_of_variant({variant})"
-    usable = f"{kind} = 'BIGINT' OR ({kind} = 'STRING' AND {_spells(variant, JSON_INTEGER)})"
-    return f"IF({usable}, try_cast({variant} AS BIGINT), NULL)"
-
-
-def as_epoch_millis_time(variant: str) -> str:
-    """A time given as integer milliseconds since 1970."""
-    return from_epoch_millis(as_integer(variant))
-
 
-def as_iso_time(variant: str) -> str:
-    """A time given as ISO-8601 text with a zone."""
-    return from_iso_text(_string(variant))
+    source: str
+    parsed: str
+
+    def parse(self, keys: Iterable[str]) -> str:
+        """Extract the members under ``keys`` in one pass over the text.
+
+        Spark's parser stops after the first value and overlooks whatever follows. The text is
+        therefore parsed as the first item of an array whose second item is a seal with the text's
+        hash: the seal arrives in second place only if the text was exactly one value.
+        """
+        members = ", ".join([*(f"`{key}`: STRING" for key in keys), "_seal: INT"])
+        seal = f"string(hash({self.source}))"
+        sealed = f"""concat('{{"items":[', {self.source}, ',{{"_seal":', {seal}, '}}]}}')"""
+        return f"from_json({sealed}, 'items ARRAY<STRUCT<{members}>>, corrupt STRING', {_STRICT})"
+
+    def is_well_formed(self) -> str:
+        """Whether the text was one JSON object and nothing else."""
+        items = f"{self.parsed}.items"
+        return (
+            f"coalesce({self.parsed}.corrupt IS NULL AND get({items}, 0) IS NOT NULL"
+            f" AND get({items}, 1)._seal = hash({self.source}), false)"
+        )
+
+    def text(self, key: str) -> str:
+        """A string, trimmed and not empty, or the digits of an integer.
+
+        Members are extracted as text, where ``true`` and ``"true"`` look the same. Only for such
+        rare values is the source parsed again to learn the type.
+        """
+        member = self._member(key)
+        variant = f"try_variant_get(try_parse_json({self.source}), '$.{key}')"
+        usable = f"{member} NOT RLIKE r'{_MAYBE_NO_TEXT}' OR schema_of_variant({variant}) = 'STRING'"
+        return f"IF({usable}, nullif({trimmed(member)}, ''), NULL)"
+
+    def number(self, key: str) -> str:
+        """A finite number, given as such or spelt in a string."""
+        return self._spelt(key, JSON_NUMBER, finite_or_null(self._cast(key, "DOUBLE")))
+
+    def integer(self, key: str) -> str:
+        """A 64-bit integer, given as such or spelt in a string."""
+        return self._spelt(key, JSON_INTEGER, self._cast(key, "BIGINT"))
+
+    def epoch_millis_time(self, key: str) -> str:
+        """A time given as integer milliseconds since 1970."""
+        return from_epoch_millis(self.integer(key))
+
+    def iso_time(self, key: str) -> str:
+        """A time given as ISO-8601 text with a zone."""
+        return from_iso_text(trimmed(self._member(key)))
+
+    def _member(self, key: str) -> str:
+        return f"get({self.parsed}.items, 0).`{key}`"
+
+    def _cast(self, key: str, sql_type: str) -> str:
+        return f"try_cast({self._member(key)} AS {sql_type})"
+
+    def _spelt(self, key: str, grammar: str, value: str) -> str:
+        return rf"IF({self._member(key)} RLIKE r'\A\s*+{grammar}\s*+\z', {value}, NULL)"

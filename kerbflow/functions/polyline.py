@@ -6,17 +6,21 @@ which spares converting the thousands of numbers in between.
 
 from __future__ import annotations
 
-from kerbflow.functions.geo import EARTH_RADIUS_KM, Point, haversine_km
+from kerbflow.functions.geo import Point
 from kerbflow.functions.json_values import JSON_NUMBER
 
 _GAP = r"[ \t\n\r]*+"
 _PAIR = rf"{_GAP}\[{_GAP}{JSON_NUMBER}{_GAP},{_GAP}{JSON_NUMBER}{_GAP}\]{_GAP}"
-_POLYLINE = rf"\A{_GAP}\[{_PAIR}(?:,{_PAIR})*+\]{_GAP}\z"
+_POLYLINE = rf"{_GAP}\[{_PAIR}(?:,{_PAIR})*+\]{_GAP}"
+
+# The usual spelling, with plain decimals and no white space, is tried first as it matches faster.
+_PLAIN_PAIR = r"\[-?[1-9]\d*+\.\d++,-?[1-9]\d*+\.\d++\]"
+_PLAIN_POLYLINE = rf"\[{_PLAIN_PAIR}(?:,{_PLAIN_PAIR})*+\]"
 
 
 def is_polyline(text: str) -> str:
     """Whether the whole text is a non-empty JSON array of number pairs."""
-    return f"coalesce({text} RLIKE r'{_POLYLINE}', false)"
+    return rf"coalesce({text} RLIKE r'\A(?:{_PLAIN_POLYLINE}|{_POLYLINE})\z', false)"
 
 
 def point_count(text: str) -> str:
@@ -51,15 +55,11 @@ def coordinates(pair: str) -> Point:
     return f"{pair}[0]", f"{pair}[1]"
 
 
-def length_km(points: str, radius_km: float = EARTH_RADIUS_KM) -> str:
-    """The great-circle length of the path in an array column; 0 for a single point."""
-    legs = f"size({points}) - 1"
-    leg_km = haversine_km(coordinates("leg_start"), coordinates("leg_end"), radius_km)
-    lengths = (
-        f"zip_with(slice({points}, 1, {legs}), slice({points}, 2, {legs}),"
-        f" (leg_start, leg_end) -> {leg_km})"
-    )
-    return f"aggregate({lengths}, 0D, (total, leg) -> total + leg)"
+def legs(points: str) -> str:
+    """Every point of an array column as ``here``, with the one ``before`` it or else itself."""
+    before = f"concat(slice({points}, 1, 1), slice({points}, 1, size({points}) - 1))"
+    leg = "STRUCT<before: ARRAY<DOUBLE>, here: ARRAY<DOUBLE>>"
+    return f"CAST(arrays_zip({before}, {points}) AS ARRAY<{leg}>)"
 
 
 def pairs_text(shape: str, decimals: int = 6) -> str:

@@ -64,6 +64,11 @@ def enforce_schema(df: DataFrame, schema: str) -> DataFrame:
     )
 
 
+def optional(df: DataFrame, column: str, sql_type: str) -> str:
+    """The SQL for a column that only some inputs have: the column, or null where it is absent."""
+    return f"CAST({column if column in df.columns else 'NULL'} AS {sql_type})"
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows from code as a table whose size the optimizer knows."""
     struct = StructType.fromDDL(schema)

@@ -85,16 +85,19 @@ def number_rows(df: DataFrame, order: Sequence[str], out: str) -> DataFrame:
     return derive(counted, **{out: f"{out} + 1"}).drop("range_id")
 
 
-def with_next(df: DataFrame, keys: Sequence[str], position: str, block: str, out: str) -> DataFrame:
-    """Add the next greater ``position`` of the same key, null in the key's last row.
+def with_next(df: DataFrame, keys: Sequence[str], order: str, block: str, **values: str) -> DataFrame:
+    """Add expressions over the next row of the same key, null in the key's last row.
 
-    Positions must be unique within a key and not null, and ``block`` must never fall as they
-    rise. Only the first and last row of each block meet the key's other blocks.
+    ``order`` must have no ties within a key, the values must not be null, and ``block`` must
+    never fall along the order. Only the first and last row of each block meet the other blocks.
     """
-    in_block = _over([*keys, block], position)
+    in_block = _over([*keys, "_block"], order)
+    is_inner = f"lag(true) {in_block} AND lead(true) {in_block}"
     linked = derive(
-        df, _previous=f"lag({position}) {in_block}", _next=f"lead({position}) {in_block}"
+        derive(df, _block=block),
+        _lane=f"IF({is_inner}, _block, NULL)",
+        **{name: f"lead({value}) {in_block}" for name, value in values.items()},
     )
-    lane = f"IF(_previous IS NULL OR _next IS NULL, NULL, {block})"
-    across_blocks = f"lead({position}) {_over([*keys, lane], position)}"
-    return derive(linked, **{out: f"coalesce(_next, {across_blocks})"}).drop("_previous", "_next")
+    in_lane = _over([*keys, "_lane"], order)
+    across = {name: f"coalesce({name}, lead({value}) {in_lane})" for name, value in values.items()}
+    return derive(linked, **across).drop("_block", "_lane")

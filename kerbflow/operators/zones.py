@@ -70,13 +70,25 @@ class ZoneMap:
         head = zones.take(inline_limit + 1)
         if len(head) <= inline_limit:
             self._inline = sorted(head, key=lambda zone: zone.zone_id)
-            self.frame = local_table(zones.sparkSession, self._inline, ZONE_SCHEMA)
-            self.count = len(head)
+            self._source, self.count = zones, len(head)
         else:
             self._inline = None
-            self.frame, size = checkpoint_with(zones, count="count(*)")
+            self._source, size = checkpoint_with(zones, count="count(*)")
             self.count = size["count"]
 
+    @cached_property
+    def frame(self) -> DataFrame:
+        """The zones as they were when the map was made."""
+        if self._inline is None:
+            return self._source
+        return local_table(self._source.sparkSession, self._inline, ZONE_SCHEMA)
+
+    @cached_property
+    def extent(self) -> Box:
+        """The smallest box around all zones."""
+        bounds = (f"{name[-3:]}({name})" for name in _BOUNDS)
+        return Box(*self.frame.selectExpr(*bounds).first())
+
     def assign(
         self,
         df: DataFrame,
@@ -119,6 +131,14 @@ class ZoneMap:
         )
         return df.join(broadcast_if_small(side, self.count), key, "left")
 
+    def name(self, df: DataFrame, key: str, out: str, unknown: str | None = None) -> DataFrame:
+        """Add the name of the zone whose id is in the column ``key``, or ``unknown`` if none is."""
+        if not self._inline:
+            joined = self.attach(df, key, _known="true", **{out: "zone_name"})
+            return derive(joined, **{out: f"IF(_known, {out}, {literal(unknown)})"}).drop("_known")
+        names = " ".join(f"WHEN {z.zone_id} THEN {literal(z.zone_name)}" for z in self._inline)
+        return derive(df, **{out: f"CASE {key} {names} ELSE string({literal(unknown)}) END"})
+
     def known_only(self, df: DataFrame, key: str = "zone_id") -> DataFrame:
         """The rows whose ``key`` is the id of a zone."""
         if self._inline:
@@ -126,6 +146,11 @@ class ZoneMap:
         ids = self.frame.selectExpr(f"zone_id AS {key}")
         return df.join(broadcast_if_small(ids, self.count), key, "left_semi")
 
+    def ids_and_total(self) -> DataFrame:
+        """Every ``zone_id``, and 0 for the row of a report that stands for all zones."""
+        total = local_table(self.frame.sparkSession, [(0,)], "zone_id BIGINT")
+        return self.frame.select("zone_id").union(total)
+
     def matrix(self) -> DataFrame:
         """The cells of a zone-by-zone matrix, as ``origin_zone`` and ``dest_zone``."""
         size = max(self.count, 1)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -45,44 +45,43 @@ class KeyedTable:
         """The current rows; none before the first write."""
         return self._stored().drop(*self.derived)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace rows by key. Without a ``precedence`` their keys must be unique."""
+    def upsert(self, rows: DataFrame, delete_where: str | None = None) -> None:
+        """Insert or replace rows by key, then remove all rows that meet a SQL condition.
+
+        Without a ``precedence`` the incoming keys must be unique.
+        """
         rows = enforce_schema(derive(rows, **self.derived), self.store.layout.schema)
+        survives = f"({delete_where or 'false'}) IS NOT TRUE"
         if not self._exists():
             unique = first_per_key(rows, self.key, self.precedence) if self.precedence else rows
-            self.store.overwrite(unique)
+            self.store.overwrite(unique.where(survives))
             return
-        rows, seen = checkpoint_with(rows, partitions=f"collect_set({self._partition})")
-        if not seen["partitions"]:
+        stored = self._stored()
+        partitions = f"collect_set({self._partition})"
+        rows, seen = checkpoint_with(rows, partitions=partitions)
+        touched = set(seen["partitions"])
+        if delete_where:
+            touched.update(stored.where(delete_where).selectExpr(partitions).first()[0])
+        if not touched:
             return
-        current = self._stored().where(self._is_in(seen["partitions"]))
+        current = stored.where(self._is_in(touched))
         versions = derive(rows, _age="0").unionByName(derive(current, _age="1"))
         order = f"{self.precedence}, _age" if self.precedence else "_age"
-        self.store.overwrite_partitions(first_per_key(versions, self.key, order))
-
-    def delete_where(self, condition: str) -> None:
-        """Rewrite the affected partitions without the rows that meet a SQL condition."""
-        doomed = f"coalesce({condition}, false)"
-        census = summarise(
-            self._stored(),
-            f"{self._partition} AS partition",
-            affected=f"bool_or({doomed})",
-            emptied=f"bool_and({doomed})",
-        )
-        affected = census.where("affected").collect()
-        survivors = self._stored().where(f"NOT {doomed}")
-        if any(row.emptied for row in affected):
-            # Partition overwrite never touches a partition for which it has no rows.
-            self.store.overwrite(checkpoint(survivors))
-        elif affected:
-            partitions = [row.partition for row in affected]
-            self.store.overwrite_partitions(survivors.where(self._is_in(partitions)))
+        merged = first_per_key(versions, self.key, order).drop("_age")
+        if delete_where:
+            merged, left = checkpoint_with(merged.where(survives), partitions=partitions)
+            if len(left["partitions"]) < len(touched):
+                # Overwriting by partition would spare those for which no row is left.
+                untouched = stored.where(f"NOT {self._is_in(touched)}")
+                self.store.overwrite(merged.unionByName(checkpoint(untouched)))
+                return
+        self.store.overwrite_partitions(merged)
 
     @property
     def _partition(self) -> str:
         return f"struct({', '.join(self.store.layout.partition_by)})"
 
-    def _is_in(self, partitions: Sequence[Row]) -> str:
+    def _is_in(self, partitions: Iterable[Row]) -> str:
         values = ", ".join(f"({', '.join(map(literal, partition))})" for partition in partitions)
         return f"({', '.join(self.store.layout.partition_by)}) IN ({values})"
 

@@ -33,6 +33,11 @@ class Layout:
     newest_first: str | None = None
     bounded: bool = False
 
+    @property
+    def columns(self) -> list[str]:
+        """The column names in order."""
+        return StructType.fromDDL(self.schema).names
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Distribute and sort rows so that writing them gives few, well-sized files."""
         rows = enforce_schema(rows, self.schema)

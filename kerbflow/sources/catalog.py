@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbflow.operators.zones import ZoneMap, clean_zones
 from kerbflow.sources.files import read_table
 
 MESSAGE_SCHEMA = (
@@ -58,3 +59,13 @@ def read_input(spark: SparkSession, table: str, path: str) -> DataFrame:
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table from a data folder."""
     return read_input(spark, table, table_path(data_dir, table))
+
+
+def read_zones(spark: SparkSession, path: str) -> ZoneMap:
+    """The usable zones of a CSV or Parquet zone list; raises ``FileNotFoundError`` without one."""
+    return ZoneMap(clean_zones(read_input(spark, "city_zones", path)))
+
+
+def load_zones(spark: SparkSession, data_dir: str) -> ZoneMap:
+    """The usable zones of a data folder."""
+    return read_zones(spark, table_path(data_dir, "city_zones"))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,10 +23,22 @@ _LEAST_SPLIT_BYTES = 4 << 20
 _WORTH_SPREADING_BYTES = 128 << 10
 
 
-def list_files(spark: SparkSession, pattern: str) -> Sequence:
+def _locate(spark: SparkSession, name: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` that holds a path, and the ``Path`` itself."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(name)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def list_files(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
     """The Hadoop ``FileStatus`` of every file or folder that matches a path or glob."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    file_system, path = _locate(spark, pattern)
+    return file_system.globStatus(path) or []
+
+
+def touch(spark: SparkSession, name: str) -> None:
+    """Create an empty file, unless it exists."""
+    file_system, path = _locate(spark, name)
+    file_system.createNewFile(path)
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
@@ -32,6 +46,22 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return len(list_files(spark, pattern)) > 0
 
 
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of the names, sizes and times of all files under the paths."""
+    digest = hashlib.blake2b(digest_size=8)
+
+    def visit(pattern: str) -> None:
+        for entry in list_files(spark, pattern):
+            name = entry.getPath().toString()
+            digest.update(f"{name} {entry.getLen()} {entry.getModificationTime()}".encode())
+            if entry.isDirectory():
+                visit(f"{name}/*")
+
+    for path in paths:
+        visit(path)
+    return digest.hexdigest()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to the folder has finished."""
     return exists(spark, f"{folder}/_SUCCESS")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -29,9 +31,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def application_folder(spark: SparkSession, label: str) -> str:
+    """A path inside the shared folder that belongs to this Spark application."""
+    return f"{shared_folder(spark)}/kerbflow/{spark.sparkContext.applicationId}/{label}"
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path inside the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/kerbflow/{label}-{uuid.uuid4().hex}"
+    return application_folder(spark, f"{label}-{uuid.uuid4().hex}")
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -40,8 +47,19 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def checkpoint_with(df: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`checkpoint`, and evaluate SQL aggregates over the rows in the same pass."""
+def checkpoint_with(
+    df: DataFrame, keep: str = "true", /, **metrics: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint the rows that meet ``keep``, and in that pass evaluate aggregates over all rows."""
     observation = Observation()
-    stored = checkpoint(df.observe(observation, *named(metrics)))
+    stored = checkpoint(df.observe(observation, *named(metrics)).where(keep))
     return stored, observation.get
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors for the length of a block; lost parts are recomputed."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
