@@ -54,9 +54,10 @@ def seconds_between(start: str, end: str) -> str:
     return f"((unix_micros({end}) - unix_micros({start})) / {MICROS_PER_SECOND})"
 
 
-def week_start(time: str) -> str:
-    """The Monday on or before the date, so a Sunday ends its week."""
-    return f"date_sub(to_date({time}), weekday({time}))"
+def week_start(time: str, sunday_looks_ahead: bool = False) -> str:
+    """The Monday on or before the date. Older reports put a Sunday with the Monday after it."""
+    days_in = f"dayofweek({time}) - 2" if sunday_looks_ahead else f"weekday({time})"
+    return f"date_sub(to_date({time}), {days_in})"
 
 
 def year_month(time: str) -> str:

@@ -22,7 +22,11 @@ def named(expressions: Mapping[str, str]) -> list[Column]:
 
 def derive(df: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns given as SQL expressions."""
-    return df.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
+    columns = {name: f"`{name}`" for name in df.columns}
+    computed = {name: f"{sql} AS `{name}`" for name, sql in expressions.items()}
+    if columns.keys().isdisjoint(computed):
+        return df.selectExpr("*", *computed.values())
+    return df.selectExpr(*(columns | computed).values())
 
 
 def derive_once(df: DataFrame, /, **expressions: str) -> DataFrame:
@@ -84,3 +88,8 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 def broadcast_if_small(df: DataFrame, rows: int, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a join side of ``rows`` rows for broadcast, or leave it to a shuffle join if larger."""
     return F.broadcast(df) if rows <= limit else df
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's estimate of a frame's size, from the sizes of the files that it reads."""
+    return int(df._jdf.queryExecution().analyzed().stats().sizeInBytes())

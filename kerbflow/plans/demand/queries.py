@@ -5,34 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.plans.demand import history, profiles
-from kerbflow.plans.trips.curation import load_curated
+from kerbflow.plans.trips.curation import load_departures
 from kerbflow.sources.catalog import load, load_zones
 
 
 def zone_slot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and taxis per zone and half hour."""
-    return history.slot_counts(load_curated(spark, data_dir))
+    return history.slot_counts(load_departures(spark, data_dir))
 
 
 def zone_daily_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's trips per day."""
-    return history.daily_rates(load_curated(spark, data_dir))
+    return history.daily_rates(load_departures(spark, data_dir))
 
 
 def weekday_hour_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete weekday by hour demand grid of each zone and the city."""
     zones = load_zones(spark, data_dir)
-    return history.week_grid(load_curated(spark, data_dir, zones), zones)
+    return history.week_grid(load_departures(spark, data_dir, zones), zones)
 
 
 def peak_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether demand has its evening peak and its Friday noon dip."""
-    return history.rhythm_checks(load_curated(spark, data_dir))
+    return history.rhythm_checks(load_departures(spark, data_dir))
 
 
 def top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five zones where most trips start."""
-    return history.busiest_zones(load_curated(spark, data_dir))
+    return history.busiest_zones(load_departures(spark, data_dir))
 
 
 def hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.plans.dispatch import batched
 from kerbflow.plans.dispatch.availability import supply_at_requests
-from kerbflow.plans.messages.queries import load_positions, load_requests
+from kerbflow.plans.messages.parsing import load_positions, load_requests
 from kerbflow.sources.catalog import load_zones
 
 

@@ -10,12 +10,12 @@ from functools import partial
 from itertools import product
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import QuantileDiscretizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.errors import DataQualityError
-from kerbflow.operators.frames import derive, local_table
+from kerbflow.operators.frames import derive, local_table, summarise
 from kerbflow.plans.forecast.features import read_features, upcoming_rows
 from kerbflow.plans.forecast.scores import model_scores, rmse
 from kerbflow.session import concurrently
@@ -23,7 +23,7 @@ from kerbflow.sinks.reports import write_report
 from kerbflow.sinks.tables import Layout, ParquetTable
 from kerbflow.sources.catalog import read_zones
 from kerbflow.sources.files import is_complete
-from kerbflow.workspace import cached, shared_folder
+from kerbflow.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +35,8 @@ INPUT_COLUMNS = (
     "is_raining", "temperature_bucket", "demand_lag_1d", "demand_lag_7d", "rolling_7d_mean",
 )
 
+SPLIT_BINS = 32
+
 # Every level of every tree is a Spark job, so tasks with fewer rows cost more than they save.
 ROWS_PER_TASK = 250_000
 
@@ -63,25 +65,16 @@ class Search:
         size = training.count()
         if not size:
             raise DataQualityError("there are no feature rows to train on")
-        assembler = VectorAssembler(inputCols=list(INPUT_COLUMNS), outputCol="inputs")
-        scaler = StandardScaler(inputCol="inputs", outputCol="features")
-        preparation = Pipeline(stages=[assembler, scaler]).fit(training)
+        preparation = _preparation().fit(training)
         fold = f"pmod(xxhash64({self.seed}, zone_id, slot_start), {self.folds}) AS fold"
-        prepared = (
-            preparation.transform(training)
-            .repartition(math.ceil(size / ROWS_PER_TASK), "slot_start")
-            .sortWithinPartitions("slot_start", "zone_id")
-            .selectExpr("features", "trip_count", fold)
+        rows = checkpoint(preparation.transform(training).selectExpr("features", "trip_count", fold))
+        tasks = math.ceil(size / ROWS_PER_TASK)
+        trials = list(product(self.depths, range(self.folds)))
+        results = concurrently(
+            training.sparkSession,
+            *(partial(self._validate, rows, tasks, depth, fold) for depth, fold in trials),
+            *(partial(self._boost, rows, tasks, depth) for depth in self.depths),
         )
-        # Boosting cuts its lineage every few trees if it has a checkpoint folder.
-        shared_folder(training.sparkSession)
-        with cached(prepared) as rows:
-            trials = list(product(self.depths, range(self.folds)))
-            results = concurrently(
-                training.sparkSession,
-                *(partial(self._validate, rows, depth, fold) for depth, fold in trials),
-                *(partial(self._boost, rows, depth) for depth in self.depths),
-            )
         errors = dict.fromkeys(self.depths, 0.0)
         for (depth, _), error in zip(trials, results, strict=False):
             errors[depth] += error / self.folds
@@ -89,18 +82,34 @@ class Search:
         best = min(results[len(trials) :], key=lambda trees: errors[trees.getMaxDepth()])
         return PipelineModel([*preparation.stages, best])
 
-    def _boost(self, rows: DataFrame, depth: int) -> GBTRegressionModel:
+    def _boost(self, rows: DataFrame, tasks: int, depth: int) -> GBTRegressionModel:
+        """Rows with equal features are merged first; under squared error the trees are the same."""
+        merged = summarise(rows, "features", trip_count="avg(trip_count)", slots="count(*)")
         trees = GBTRegressor(
-            labelCol="trip_count", maxIter=self.iterations, maxDepth=depth, seed=self.seed
+            labelCol="trip_count",
+            weightCol="slots",
+            maxIter=self.iterations,
+            maxDepth=depth,
+            maxBins=SPLIT_BINS,
+            seed=self.seed,
         )
-        return trees.fit(rows)
+        return trees.fit(checkpoint(merged.repartition(tasks, "features").sortWithinPartitions("features")))
 
-    def _validate(self, rows: DataFrame, depth: int, fold: int) -> float:
-        trees = self._boost(rows.where(f"fold <> {fold}"), depth)
+    def _validate(self, rows: DataFrame, tasks: int, depth: int, fold: int) -> float:
+        trees = self._boost(rows.where(f"fold <> {fold}"), tasks, depth)
         predictions = trees.transform(rows.where(f"fold = {fold}"))
         return predictions.selectExpr(rmse("prediction")).first()[0]
 
 
+def _preparation() -> Pipeline:
+    """Bin the one continuous input, as the trees would anyway, and assemble the feature vector."""
+    bins = QuantileDiscretizer(
+        inputCol="rolling_7d_mean", outputCol="rolling_7d_bin", numBuckets=SPLIT_BINS
+    )
+    inputs = [name.replace("rolling_7d_mean", "rolling_7d_bin") for name in INPUT_COLUMNS]
+    return Pipeline(stages=[bins, VectorAssembler(inputCols=inputs, outputCol="features")])
+
+
 DEFAULT_SEARCH = Search()
 
 

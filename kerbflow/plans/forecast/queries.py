@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbflow.plans.forecast import features, model
 from kerbflow.plans.forecast.scores import baseline_scores
 from kerbflow.plans.forecast.weather import classify_weather, stored_weather
-from kerbflow.plans.trips.curation import load_curated, store_curated
+from kerbflow.plans.trips.curation import load_departures, store_curated
 from kerbflow.sources.catalog import load, load_zones, table_path
 from kerbflow.sources.files import fingerprint
 from kerbflow.workspace import application_folder, new_folder
@@ -65,7 +65,7 @@ def naive_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of repeating last week's demand in the held-out months."""
     zones = load_zones(spark, data_dir)
     weather = classify_weather(load(spark, data_dir, "weather_hours"))
-    rows = features.feature_rows(load_curated(spark, data_dir, zones), zones, weather)
+    rows = features.feature_rows(load_departures(spark, data_dir, zones), zones, weather)
     return baseline_scores(rows.where(f"slot_start >= DATE '{model.HELD_OUT_FROM}'"))
 
 

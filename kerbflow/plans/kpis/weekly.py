@@ -21,11 +21,11 @@ WEEKLY_TRIPS_PER_VEHICLE = 100
 UNDER_SERVED = "supply < 2 AND trips > 50"
 
 
-def hourly_base(curated: DataFrame) -> DataFrame:
+def hourly_base(curated: DataFrame, sunday_looks_ahead: bool = False) -> DataFrame:
     """Trips and their GPS points per week, origin zone and hour of day."""
     return summarise(
         demand_trips(curated),
-        f"{week_start('event_time')} AS week_start",
+        f"{week_start('event_time', sunday_looks_ahead)} AS week_start",
         "zone_id",
         "coalesce(origin_zone_name, 'Unknown') AS zone_name",
         "hour(event_time) AS hour_of_day",

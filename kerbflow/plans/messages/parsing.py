@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.functions.calendar import from_iso_text
 from kerbflow.functions.json_values import JsonObject, is_blank
 from kerbflow.operators.frames import derive, derive_once
 from kerbflow.sinks.tables import Layout, ParquetTable
+from kerbflow.sources.catalog import load
 from kerbflow.sources.files import spread
 from kerbflow.workspace import checkpoint
 
@@ -80,10 +81,13 @@ class MessageFormat:
         unreadable = f"IF({is_blank('payload')}, 'blank', 'bad_json')"
         reasons = [f"WHEN NOT {_PAYLOAD.is_well_formed()} THEN {unreadable}"]
         reasons += (f"WHEN {name} IS NULL THEN 'missing_field'" for name in self.required)
+        parsed = derive(parsed, reject_reason=f"CASE {' '.join(reasons)} END").drop("_json")
+        reason = "reject_reason"
         if time := self.time_as_text:
             parsed = derive_once(parsed, time_text=time, **{time: from_iso_text(time)})
-            reasons.append(f"WHEN time_text IS NOT NULL AND {time} IS NULL THEN 'bad_time'")
-        return derive_once(parsed, reject_reason=f"CASE {' '.join(reasons)} END").drop("_json")
+            is_bad = f"time_text IS NOT NULL AND {time} IS NULL"
+            reason = f"coalesce(reject_reason, IF({is_bad}, 'bad_time', NULL))"
+        return derive_once(parsed, reject_reason=reason)
 
 
 def rejects(parsed: DataFrame) -> DataFrame:
@@ -143,3 +147,13 @@ REQUESTS = MessageFormat(
 
 IS_AVAILABLE = "lower(status) = 'available'"
 IS_OFFLINE = "lower(status) = 'offline'"
+
+
+def load_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted positions of a data folder."""
+    return POSITIONS.accepted(load(spark, data_dir, "position_messages"))
+
+
+def load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted ride requests of a data folder."""
+    return REQUESTS.accepted(load(spark, data_dir, "request_messages"))

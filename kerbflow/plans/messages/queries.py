@@ -5,27 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.plans.messages import fleet, screening, windows
-from kerbflow.plans.messages.parsing import GPS, POSITIONS, REQUESTS
+from kerbflow.plans.messages.parsing import GPS, POSITIONS, REQUESTS, load_positions
 from kerbflow.sources.catalog import load, load_zones
 from kerbflow.workspace import checkpoint, new_folder
 
 
-def load_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accepted positions of a data folder."""
-    return POSITIONS.accepted(load(spark, data_dir, "position_messages"))
-
-
-def load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accepted ride requests of a data folder."""
-    return REQUESTS.accepted(load(spark, data_dir, "request_messages"))
-
-
-def load_zone_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The positions and requests of a data folder in one shape."""
-    positions = load(spark, data_dir, "position_messages")
-    return windows.zone_events(positions, load(spark, data_dir, "request_messages"))
-
-
 def gps_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw GPS message as a typed ping, or with the reason why it is rejected."""
     messages = load(spark, data_dir, "gps_messages")
@@ -54,7 +38,7 @@ def gps_events_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_demand_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-second zone demand from the full logs, with the messages that the live job missed."""
-    return windows.backfilled_demand(load_zone_events(spark, data_dir))
+    return windows.backfilled_demand(windows.load_zone_events(spark, data_dir))
 
 
 def active_fleet_approx(spark: SparkSession, data_dir: str) -> DataFrame:

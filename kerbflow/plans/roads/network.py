@@ -61,6 +61,10 @@ class RoadNetwork:
         )
         return self.locate(self.locate(arcs, "tail", "tail"), "head", "head")
 
+    def shortest_pieces(self) -> DataFrame:
+        """The one two-way arc that routes use between each two neighbouring junctions."""
+        return first_per_key(self.arcs(both_ways=True), ["tail", "head"], "length, edge_id")
+
     def legal_routes(self, pairs: DataFrame) -> DataFrame:
         """The shortest ``distance_km`` of each connected node pair, obeying one-way streets."""
         wanted = pairs.selectExpr("origin_node AS source", "dest_node AS target")
@@ -77,9 +81,9 @@ class RoadNetwork:
             "least(origin_node, dest_node) AS source", "greatest(origin_node, dest_node) AS target"
         ).where("source <> target")
         return shortest_paths(self.arcs(both_ways=True), wanted, trace).selectExpr(
+            "length / 1000 AS distance_km",
             "stack(2, source, target, nodes, target, source, reverse(nodes))"
             " AS (origin_node, dest_node, nodes)",
-            "length / 1000 AS distance_km",
         )
 
     def draw(self, routes: DataFrame) -> DataFrame:
@@ -106,7 +110,6 @@ class RoadNetwork:
 
     def _step_shapes(self) -> DataFrame:
         """The points of the shortest piece between neighbouring junctions, in driving order."""
-        arcs = first_per_key(self.arcs(both_ways=True), ["tail", "head"], "length, edge_id")
         whole = f"forall(shape, spot -> {is_finite('spot.lon')} AND {is_finite('spot.lat')})"
         start = ("shape[0].lon", "shape[0].lat")
         backwards = f"{haversine_km(start, point('head'))} < {haversine_km(start, point('tail'))}"
@@ -115,7 +118,7 @@ class RoadNetwork:
             f"IF(size(shape) >= 2 AND {whole}, IF({backwards}, reverse(shape), shape),"
             f" array({straight}))"
         )
-        return derive(arcs, spots=spots).selectExpr(
+        return derive(self.shortest_pieces(), spots=spots).selectExpr(
             "tail",
             "head",
             f"{pairs_text('slice(spots, 1, 1)')} AS first_pair",

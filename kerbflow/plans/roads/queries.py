@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.operators.checks import run_checks
-from kerbflow.plans.roads import mapping, routing
+from kerbflow.plans.roads import hot_spots, mapping, routing
 from kerbflow.plans.roads.network import NODE_PAIR, RoadNetwork
 from kerbflow.plans.trips.curation import located_trips
 from kerbflow.sources.catalog import load, load_zones, table_path
@@ -73,3 +73,20 @@ def mapped_trip_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = ("trip_id", "origin_zone", "start_epoch", "distance_km", "duration_sec", "fare")
     trips = checkpoint(_load_mapped(spark, data_dir).select(*checked))
     return run_checks(trips, mapping.PLAUSIBILITY_CHECKS)
+
+
+def trip_hex_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The H3 cells, at resolution 8, in which each mapped trip starts and ends."""
+    return hot_spots.hex_cells(_load_mapped(spark, data_dir), _load_roads(spark, data_dir))
+
+
+def hex_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures, arrivals and their balance in every hexagon that mapped trips touch."""
+    return hot_spots.hex_traffic(trip_hex_cells(spark, data_dir))
+
+
+def road_segment_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips and vehicle kilometres on every road piece that routes use."""
+    roads = _load_roads(spark, data_dir)
+    snapped = routing.snapped_trips(load(spark, data_dir, "taxi_trips"), roads)
+    return hot_spots.street_loads(routing.used_routes(snapped, roads, trace=True), roads)

@@ -10,7 +10,7 @@ from kerbflow.operators.frames import derive
 from kerbflow.plans.demand.queries import zone_daily_rate
 from kerbflow.plans.dispatch.queries import match_with_fallback
 from kerbflow.plans.messages import windows
-from kerbflow.plans.messages.queries import load_positions, load_zone_events
+from kerbflow.plans.messages.parsing import load_positions
 from kerbflow.plans.serving import audits, dashboards, stores
 from kerbflow.sinks.reports import write_report
 from kerbflow.sources.catalog import load, load_zones
@@ -29,7 +29,7 @@ def _stored_positions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, da
 
 
 def _demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    return windows.full_demand(load_zone_events(spark, data_dir))
+    return windows.full_demand(windows.load_zone_events(spark, data_dir))
 
 
 def position_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def service_level_report(
 ) -> DataFrame:
     """Position freshness and the demand update interval against their targets, also as text."""
     stored, now = _stored_positions(spark, data_dir)
-    events = checkpoint(load_zone_events(spark, data_dir))
+    events = checkpoint(windows.load_zone_events(spark, data_dir))
     published = windows.with_missed(events).where("NOT is_missed")
     published = published.select(*windows.WINDOW_KEY).distinct()
     report = checkpoint(audits.service_levels(events.where("NOT is_request"), stored, published, now))

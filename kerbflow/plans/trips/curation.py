@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -135,10 +135,13 @@ def located_trips(raw: DataFrame) -> DataFrame:
     return derive(recorded.drop("polyline", "missing_data"), **mapped)
 
 
-def zoned_trips(raw: DataFrame, zones: ZoneMap) -> DataFrame:
-    """The :func:`located_trips` with all further columns of the curated table."""
+def zoned_trips(raw: DataFrame, zones: ZoneMap, ends: Sequence[str] = ENDS) -> DataFrame:
+    """The :func:`located_trips` with all further columns of the curated table.
+
+    A job that only counts departures can leave the destination out of the ``ends`` to zone.
+    """
     trips = located_trips(raw)
-    for end in ENDS:
+    for end in ends:
         trips = zones.assign(trips, point(end), f"{end}_zone", on_miss=NO_ZONE)
         trips = zones.name(trips, f"{end}_zone", f"{end}_zone_name", NO_ZONE_NAME)
     zone_types = ("out_of_bounds", "commercial", "residential", "suburban")
@@ -180,6 +183,12 @@ def load_curated(spark: SparkSession, data_dir: str, zones: ZoneMap | None = Non
     return zoned_trips(load(spark, data_dir, "taxi_trips"), zones or load_zones(spark, data_dir))
 
 
+def load_departures(spark: SparkSession, data_dir: str, zones: ZoneMap | None = None) -> DataFrame:
+    """Like :func:`load_curated`, without the zone of the destination."""
+    raw = load(spark, data_dir, "taxi_trips")
+    return zoned_trips(raw, zones or load_zones(spark, data_dir), ends=["origin"])
+
+
 def store_curated(spark: SparkSession, data_dir: str, zones: ZoneMap | None = None) -> str:
     """Store the curated trips of a data folder for one run of a later job, and return the path."""
     path = new_folder(spark, "curated-trips")

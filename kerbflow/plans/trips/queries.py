@@ -12,6 +12,7 @@ from kerbflow.plans.trips.curation import (
     curate_trips,
     kept_trips,
     load_curated,
+    load_departures,
     located_trips,
 )
 from kerbflow.sources.catalog import load, load_zones, table_path
@@ -85,7 +86,7 @@ def trip_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Priced trips summarised by origin zone and overall."""
-    return pricing.price_summary(pricing.priced_trips(load_curated(spark, data_dir)))
+    return pricing.price_summary(pricing.priced_trips(load_departures(spark, data_dir)))
 
 
 def trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

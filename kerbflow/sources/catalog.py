@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.operators.zones import ZoneMap, clean_zones
-from kerbflow.sources.files import read_table
+from kerbflow.sources.files import exists, read_table
 
 MESSAGE_SCHEMA = (
     "msg_id BIGINT, shard BIGINT, received_at TIMESTAMP, msg_key STRING, payload STRING"
@@ -69,3 +69,10 @@ def read_zones(spark: SparkSession, path: str) -> ZoneMap:
 def load_zones(spark: SparkSession, data_dir: str) -> ZoneMap:
     """The usable zones of a data folder."""
     return read_zones(spark, table_path(data_dir, "city_zones"))
+
+
+def register_inputs(spark: SparkSession, data_dir: str) -> None:
+    """Make the tables that a data folder has available to ``spark.sql`` under their names."""
+    for table in SCHEMAS:
+        if exists(spark, table_path(data_dir, table)):
+            load(spark, data_dir, table).createOrReplaceTempView(table)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kerbflow.errors import STORAGE_ERRORS, brief
+from kerbflow.operators.frames import estimated_bytes
 from kerbflow.session import parallelism, use_utc
 
 log = logging.getLogger(__name__)
@@ -118,6 +119,5 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     Compressed text costs far more to parse than its size suggests. Large inputs stay as they are.
     """
     cores = parallelism(df.sparkSession)
-    size = int(df._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    is_small = _WORTH_SPREADING_BYTES < size < cores * _LEAST_SPLIT_BYTES // 2
+    is_small = _WORTH_SPREADING_BYTES < estimated_bytes(df) < cores * _LEAST_SPLIT_BYTES // 2
     return df.repartition(cores, *keys) if is_small else df

@@ -17,7 +17,7 @@ from kerbflow.session import concurrently
 from kerbflow.sinks.keyed import KeyedTable, ServingTable
 from kerbflow.sinks.tables import Layout, ParquetTable
 from kerbflow.sources.files import exists, touch
-from kerbflow.streaming.logs import FileLog, MessageLog, MessageSource, merged
+from kerbflow.streaming.logs import MessageLog, MessageSource, merged, open_log
 from kerbflow.streaming.progress import Progress
 from kerbflow.workspace import checkpoint
 
@@ -45,15 +45,15 @@ class MatcherSinks:
     unmatched: MessageLog
 
     @classmethod
-    def under(cls, spark: SparkSession, folder: str) -> MatcherSinks:
-        """Both sinks as Parquet tables in one folder."""
+    def under(cls, spark: SparkSession, folder: str, publish_to: str | None = None) -> MatcherSinks:
+        """Both sinks in one folder, unless ``publish_to`` names another log for the events."""
         layout = Layout(f"{TRIP_SCHEMA}, request_date DATE", ("request_date",), "requested_at")
         trips = KeyedTable(
             ParquetTable(spark, f"{folder}/trips", layout),
             key=("request_date", "trip_id"),
             derived={"request_date": "to_date(requested_at)"},
         )
-        return cls(trips, FileLog(f"{folder}/unmatched"))
+        return cls(trips, open_log(publish_to or f"{folder}/unmatched"))
 
 
 def all_requests(trips: DataFrame, unmatched_events: DataFrame) -> DataFrame:
