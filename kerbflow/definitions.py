@@ -20,6 +20,11 @@ def _statements() -> dict[str, str]:
     return {file.stem: file.read_text(encoding="utf-8") for file in files}
 
 
+def defined_results() -> set[str]:
+    """The names of all results that have a definition."""
+    return set(_statements())
+
+
 def standalone(statement: str) -> str:
     """The statement with the definitions of all results that it builds on put in front."""
     known = _statements()

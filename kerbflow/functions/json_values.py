@@ -70,8 +70,8 @@ class JsonObject:
         rare values is the source parsed again to learn the type.
         """
         member = self._member(key)
-        variant = f"try_variant_get(try_parse_json({self.source}), '$.{key}')"
-        usable = f"{member} NOT RLIKE r'{_MAYBE_NO_TEXT}' OR schema_of_variant({variant}) = 'STRING'"
+        kind = f"schema_of_variant(try_variant_get(try_parse_json({self.source}), '$.{key}'))"
+        usable = f"IF({member} RLIKE r'{_MAYBE_NO_TEXT}', {kind} = 'STRING', true)"
         return f"IF({usable}, nullif({trimmed(member)}, ''), NULL)"
 
     def number(self, key: str) -> str:

@@ -45,21 +45,14 @@ def _read_pair(pair: str) -> Point:
     return number(1), number(-1)
 
 
-def parse_points(text: str) -> str:
-    """All points of a valid polyline text, as an array of ``[lon, lat]`` arrays."""
-    return f"from_json({text}, 'ARRAY<ARRAY<DOUBLE>>')"
+def parse_coordinates(text: str) -> str:
+    """All numbers of a valid polyline text in one flat array: lon, lat, lon, lat and so on."""
+    return f"CAST(split(replace(replace({text}, '['), ']'), ',') AS ARRAY<DOUBLE>)"
 
 
-def coordinates(pair: str) -> Point:
-    """The point held by one ``[lon, lat]`` array."""
-    return f"{pair}[0]", f"{pair}[1]"
-
-
-def legs(points: str) -> str:
-    """Every point of an array column as ``here``, with the one ``before`` it or else itself."""
-    before = f"concat(slice({points}, 1, 1), slice({points}, 1, size({points}) - 1))"
-    leg = "STRUCT<before: ARRAY<DOUBLE>, here: ARRAY<DOUBLE>>"
-    return f"CAST(arrays_zip({before}, {points}) AS ARRAY<{leg}>)"
+def point_at(coordinates: str, index: str) -> Point:
+    """The point with the given index, from 0, in a column of :func:`parse_coordinates`."""
+    return f"{coordinates}[2 * ({index})]", f"{coordinates}[2 * ({index}) + 1]"
 
 
 def pairs_text(shape: str, decimals: int = 6) -> str:

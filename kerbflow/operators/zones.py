@@ -124,20 +124,18 @@ class ZoneMap:
 
         return self._search(df, at, out, near, "lowest_id", margin=2 * degrees)
 
-    def attach(self, df: DataFrame, key: str, /, **attributes: str) -> DataFrame:
-        """Add expressions over the zone whose id is in the column ``key``; null if unknown."""
-        side = self.frame.selectExpr(
-            f"zone_id AS {key}", *(f"{sql} AS {name}" for name, sql in attributes.items())
-        )
-        return df.join(broadcast_if_small(side, self.count), key, "left")
-
-    def name(self, df: DataFrame, key: str, out: str, unknown: str | None = None) -> DataFrame:
-        """Add the name of the zone whose id is in the column ``key``, or ``unknown`` if none is."""
+    def attach(self, df: DataFrame, key: str, /, **columns: str) -> DataFrame:
+        """Add, under new names, columns of the zone whose id is in ``key``; null if unknown."""
         if not self._inline:
-            joined = self.attach(df, key, _known="true", **{out: "zone_name"})
-            return derive(joined, **{out: f"IF(_known, {out}, {literal(unknown)})"}).drop("_known")
-        names = " ".join(f"WHEN {z.zone_id} THEN {literal(z.zone_name)}" for z in self._inline)
-        return derive(df, **{out: f"CASE {key} {names} ELSE string({literal(unknown)}) END"})
+            renamed = (f"{column} AS {name}" for name, column in columns.items())
+            side = self.frame.selectExpr(f"zone_id AS {key}", *renamed)
+            return df.join(broadcast_if_small(side, self.count), key, "left")
+
+        def lookup(column: str) -> str:
+            cases = " ".join(f"WHEN {z.zone_id} THEN {literal(z[column])}" for z in self._inline)
+            return f"CAST(CASE {key} {cases} END AS {dict(self._source.dtypes)[column]})"
+
+        return derive(df, **{name: lookup(column) for name, column in columns.items()})
 
     def known_only(self, df: DataFrame, key: str = "zone_id") -> DataFrame:
         """The rows whose ``key`` is the id of a zone."""

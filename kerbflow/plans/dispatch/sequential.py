@@ -18,11 +18,12 @@ import sys
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from enum import IntEnum
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.calendar import MICROS_PER_SECOND
@@ -44,6 +45,10 @@ END_OF_TIME = 2**63 - 1
 SLICE_STEPS = (5_000, 1_000_000)
 
 _MINUTE = 60 * MICROS_PER_SECOND
+_STEP_COLUMNS = (
+    "slice", "kind", "at", "msg_id", "zone_id", "until", "unix_millis(event_time) AS last_seen",
+    "taxi_id", "other_zones",
+)
 _RESULT_COLUMNS = ("slice", "kind", "at", "msg_id", "value")
 _ARROW_ROWS = 50_000
 
@@ -132,14 +137,14 @@ class _SliceRunner:
         if self._attempts:
             inherited = self.results().where(IS_CARRIED)
             parts.append(derive(inherited, slice="slice + 1", zone_id="value"))
+        task = F.expr(f"int(array_position(array({listed}), int(slice)))")
         ordered = (
-            derive(stack(parts).where(f"slice IN ({listed})"), is_fresh=f"NOT {IS_CARRIED}")
-            .repartitionById(len(slices), _position_in(listed))
-            .sortWithinPartitions("slice", "is_fresh", "at", "kind", "msg_id")
-            .selectExpr(
-                "slice", "kind", "at", "msg_id", "zone_id", "until",
-                "unix_millis(event_time) AS last_seen", "taxi_id", "other_zones",
-            )
+            stack(parts)
+            .where(f"slice IN ({listed})")
+            .selectExpr(*_STEP_COLUMNS)
+            .fillna(0)
+            .repartitionById(len(slices), task)
+            .sortWithinPartitions(F.expr(f"IF({IS_CARRIED}, NULL, at)"), "at", "kind", "msg_id")
         )
         ends, schema = self._ends, ", ".join(f"{name} BIGINT" for name in _RESULT_COLUMNS)
         results, seen = checkpoint_with(
@@ -167,16 +172,13 @@ class _SliceRunner:
         )
 
 
-def _position_in(slices: str) -> Column:
-    return F.expr(f"int(array_position(array({slices}), int(slice)))")
-
-
 def _run_slices(batches: Iterable[pa.RecordBatch], ends: Sequence[int]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-    for number, steps in groupby(rows, key=lambda row: row[0]):
+    columns = ([c.to_numpy(zero_copy_only=False).tolist() for c in b.columns] for b in batches)
+    rows = chain.from_iterable(zip(*batch, strict=True) for batch in columns)
+    for number, steps in groupby(rows, key=itemgetter(0)):
         for results in batched(_Dispatcher().run(steps, ends[number]), _ARROW_ROWS):
-            columns = ([number] * len(results), *zip(*results, strict=True))
-            yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], _RESULT_COLUMNS)
+            values = ([number] * len(results), *zip(*results, strict=True))
+            yield pa.record_batch([pa.array(v, pa.int64()) for v in values], _RESULT_COLUMNS)
 
 
 class _Dispatcher:
@@ -193,7 +195,7 @@ class _Dispatcher:
         """Yield the decisions, then what the next slice inherits and a digest of that."""
         for _, kind, at, msg_id, zone, until, last_seen, taxi_id, other_zones in steps:
             if other_zones is not None:
-                self._other_zones[zone] = other_zones
+                self._other_zones[zone] = other_zones.tolist()
             elif kind == Kind.HOLD:
                 self._holds[msg_id] = at
             elif kind == Kind.RETRY:

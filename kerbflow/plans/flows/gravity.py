@@ -13,6 +13,7 @@ from kerbflow.functions.scalars import literal, ratio
 from kerbflow.operators.balancing import balance
 from kerbflow.operators.frames import derive, summarise
 from kerbflow.operators.zones import ZoneMap
+from kerbflow.plans.trips.curation import ENDS
 from kerbflow.plans.zones.profile import ZONE_AREA_KM2
 
 PAIR = ["origin_zone", "dest_zone"]
@@ -30,18 +31,20 @@ def observed_flows(curated: DataFrame, zones: ZoneMap) -> DataFrame:
 
 def labelled_flows(flows: DataFrame, zones: ZoneMap) -> DataFrame:
     """The :func:`observed_flows` with short zone labels and each pair's share of its origin."""
-    label = "coalesce(substring_index(zone_name, ' ', 1), string(zone_id))"
-    flows = zones.attach(flows, "origin_zone", origin_label=label)
-    flows = zones.attach(flows, "dest_zone", dest_label=label)
-    share = ratio("trips", "sum(trips) OVER (PARTITION BY origin_zone)", 0)
-    return flows.selectExpr(
-        *PAIR, "origin_label", "dest_label", "trips", f"{share} AS origin_share"
+    flows = zones.attach(flows, "origin_zone", origin_name="zone_name")
+    flows = zones.attach(flows, "dest_zone", dest_name="zone_name")
+    labels = (
+        f"coalesce(substring_index({end}_name, ' ', 1), string({end}_zone)) AS {end}_label"
+        for end in ENDS
     )
+    share = ratio("trips", "sum(trips) OVER (PARTITION BY origin_zone)", 0)
+    return flows.selectExpr(*PAIR, *labels, "trips", f"{share} AS origin_share")
 
 
 def with_deterrence(pairs: DataFrame, zones: ZoneMap, decay: DataFrame) -> DataFrame:
     """Add ``distance_km``, the fitted ``beta``, and the ``weight`` that they give a pair."""
-    pairs = zones.attach(zones.with_centres(pairs), "origin_zone", area_km2=ZONE_AREA_KM2)
+    areas = zones.frame.selectExpr("zone_id AS origin_zone", f"{ZONE_AREA_KM2} AS area_km2")
+    pairs = zones.with_centres(pairs).join(areas, "origin_zone")
     apart = haversine_km(point("origin"), point("dest"), MEAN_EARTH_RADIUS_KM)
     distance = f"IF(origin_zone = dest_zone, sqrt(area_km2 / pi()), {apart})"
     pairs = derive(pairs, distance_km=f"greatest({distance}, {literal(LEAST_DISTANCE_KM)})")

@@ -65,7 +65,7 @@ def most_requested(demand: DataFrame, zones: ZoneMap, now: datetime, limit: int
         peak_ratio="max(ratio)",
     ).where("pending_requests > 0")
     top = top_per_key(totals, [], "pending_requests DESC, zone_id", limit, "zone_rank")
-    return zones.name(top, "zone_id", "zone_name").select(
+    return zones.attach(top, "zone_id", zone_name="zone_name").select(
         "zone_rank", "zone_id", "zone_name", "pending_requests", "peak_ratio"
     )
 

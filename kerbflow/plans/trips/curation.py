@@ -143,10 +143,14 @@ def zoned_trips(raw: DataFrame, zones: ZoneMap, ends: Sequence[str] = ENDS) -> D
     trips = located_trips(raw)
     for end in ends:
         trips = zones.assign(trips, point(end), f"{end}_zone", on_miss=NO_ZONE)
-        trips = zones.name(trips, f"{end}_zone", f"{end}_zone_name", NO_ZONE_NAME)
+        trips = zones.attach(trips, f"{end}_zone", **{f"{end}_zone_name": "zone_name"})
     zone_types = ("out_of_bounds", "commercial", "residential", "suburban")
     return derive(
         trips,
+        **{
+            f"{end}_zone_name": f"IF({end}_zone = {NO_ZONE}, '{NO_ZONE_NAME}', {end}_zone_name)"
+            for end in ends
+        },
         year_month=year_month("event_time"),
         zone_type=bucket("origin_zone", (NO_ZONE, *city.ZONE_RING_LIMITS), zone_types),
     )

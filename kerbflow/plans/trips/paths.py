@@ -8,7 +8,7 @@ from kerbflow import city
 from kerbflow.errors import DataQualityError
 from kerbflow.functions import polyline
 from kerbflow.functions.calendar import plus_seconds
-from kerbflow.functions.geo import MEAN_EARTH_RADIUS_KM, Box, Grid, haversine_km, point
+from kerbflow.functions.geo import MEAN_EARTH_RADIUS_KM, Box, Grid, Point, haversine_km, point
 from kerbflow.functions.scalars import clamp, literal, positive_or_null, ratio
 from kerbflow.operators.frames import derive, derive_once, local_table, optional, summarise
 from kerbflow.operators.zones import ZoneMap
@@ -37,19 +37,23 @@ def is_round_trip() -> str:
 
 def _recorded_legs(trips: DataFrame) -> DataFrame:
     """One row per point, with the point before it; the first point is its own predecessor."""
-    parsed = derive_once(trips, _points=polyline.parse_points("polyline"))
-    legs = parsed.selectExpr(
-        "* EXCEPT (polyline, _points)",
-        "size(_points) AS gps_point_count",
-        f"{polyline.legs('_points')} AS _legs",
-    ).selectExpr("* EXCEPT (_legs)", "posexplode(_legs) AS (point_index, _leg)")
-    ends = (*polyline.coordinates("_leg.here"), *polyline.coordinates("_leg.before"))
-    return derive(legs, **dict(zip((*_HERE, *_BEFORE), ends, strict=True))).drop("_leg")
+    parsed = trips.selectExpr(
+        "* EXCEPT (polyline)",
+        f"{polyline.parse_coordinates('polyline')} AS _path",
+        "int(size(_path) div 2) AS gps_point_count",
+    )
+    points = derive(parsed, point_index="explode(sequence(0, int(size(_path) div 2) - 1))")
+    here = polyline.point_at("_path", "point_index")
+    before = polyline.point_at("_path", "greatest(point_index - 1, 0)")
+    return derive(points, **_leg(here, before)).drop("_path")
+
+
+def _leg(here: Point, before: Point) -> dict[str, str]:
+    return dict(zip((*_HERE, *_BEFORE), (*here, *before), strict=True))
 
 
 def _city_legs(trips: DataFrame) -> DataFrame:
-    ends = (*into_city(_HERE), *into_city(_BEFORE))
-    legs = derive(_recorded_legs(trips), **dict(zip((*_HERE, *_BEFORE), ends, strict=True)))
+    legs = derive(_recorded_legs(trips), **_leg(into_city(_HERE), into_city(_BEFORE)))
     return derive(legs, leg_km=haversine_km(_BEFORE, _HERE))
 
 
@@ -158,17 +162,11 @@ def points_in_all_zones(raw: DataFrame, zones: ZoneMap) -> DataFrame:
 
     A point in no zone appears once, with zone -1.
     """
-    points = with_usable_path(raw).selectExpr(
-        "trip_id",
-        "taxi_id",
-        "start_epoch",
-        "call_type",
-        f"posexplode({polyline.parse_points('polyline')}) AS (point_index, _point)",
-    )
-    lon, lat = city.RECORDED_FRAME.map_onto(city.SERVICE_AREA, polyline.coordinates("_point"))
-    placed = zones.containing(derive(points, lon=lon, lat=lat), _HERE, "_zones")
+    lon, lat = city.RECORDED_FRAME.map_onto(city.SERVICE_AREA, _HERE)
+    points = derive(_recorded_legs(with_usable_path(raw)), lon=lon, lat=lat)
+    placed = zones.containing(points, _HERE, "_zones")
     listed = derive(placed, zone_id="explode(IF(size(_zones) = 0, array(-1L), _zones))")
-    return zones.name(listed, "zone_id", "zone_name").select(*TRIP_POINTS.columns)
+    return zones.attach(listed, "zone_id", zone_name="zone_name").select(*TRIP_POINTS.columns)
 
 
 def check_mapping(spark: SparkSession, source: Box, target: Box, tolerance: float = 1e-9) -> None:

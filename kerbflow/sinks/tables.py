@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from kerbflow.errors import STORAGE_ERRORS, DataQualityError, brief
-from kerbflow.operators.frames import enforce_schema, named
+from kerbflow.operators.frames import enforce_schema, estimated_bytes, named
 from kerbflow.session import parallelism
 from kerbflow.sources.files import is_complete, read_table
 
@@ -19,6 +19,9 @@ log = logging.getLogger(__name__)
 
 T = TypeVar("T")
 
+# Below this size rebalancing would leave one task to open the files of all partitions in turn.
+_SMALL_TABLE_BYTES = 16 << 20
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -41,7 +44,7 @@ class Layout:
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Distribute and sort rows so that writing them gives few, well-sized files."""
         rows = enforce_schema(rows, self.schema)
-        if self.partition_by and self.bounded:
+        if self.partition_by and (self.bounded or estimated_bytes(rows) < _SMALL_TABLE_BYTES):
             rows = rows.repartition(parallelism(rows.sparkSession), *self.partition_by)
         elif self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
