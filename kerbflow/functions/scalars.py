@@ -8,13 +8,16 @@ from datetime import date, datetime
 
 Value = str | bool | int | float | date | datetime | None
 
+# Spark would expand ${name} even inside a string.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def literal(value: Value) -> str:
     """A Python value as a SQL literal. Floats stay doubles, where bare SQL would give decimals."""
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(_ESCAPES)}'"
     if isinstance(value, float):
         return f"{value}D" if math.isfinite(value) else f"double('{value}')"
     if isinstance(value, datetime):

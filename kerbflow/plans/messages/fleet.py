@@ -12,7 +12,8 @@ from kerbflow.plans.messages.parsing import IS_OFFLINE
 
 LONGEST_NORMAL_GAP_SECONDS = 90
 
-# Sketches with two to this power buckets have a standard error of 0.8%.
+# A sketch keeps the smallest hashes, two to this power of them. It is exact up to that many taxis,
+# errs by about 0.8% beyond, and depends on neither order nor repeats.
 SKETCH_BITS = 14
 
 
@@ -49,12 +50,12 @@ def active_fleet(positions: DataFrame, zones: ZoneMap) -> DataFrame:
         "zone_id",
         "date_trunc('hour', event_time) AS hour_start",
         positions="count(*)",
-        taxis=f"hll_sketch_agg(taxi_id, {SKETCH_BITS})",
+        taxis=f"theta_sketch_agg(taxi_id, {SKETCH_BITS})",
     )
     return summarise(
         also_under(sketches, "zone_id"),
         "zone_id",
         "hour_start",
         positions="sum(positions)",
-        taxis="hll_sketch_estimate(hll_union_agg(taxis))",
+        taxis=f"theta_sketch_estimate(theta_union_agg(taxis, {SKETCH_BITS}))",
     )

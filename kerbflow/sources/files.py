@@ -79,7 +79,7 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """CSV files with a header, whose columns are taken by position.
 
     Cells are read as text and then converted, so that a padded number is still read and an
-    unreadable cell becomes null without harming its row.
+    empty or unreadable cell becomes null without harming its row.
     """
     use_utc(spark)
     fields = StructType.fromDDL(schema).fields

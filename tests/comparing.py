@@ -21,11 +21,13 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 def as_table(result: DataFrame | pa.Table) -> pa.Table:
     """A result as an Arrow table whose times are UTC without a zone."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    fields = [
-        (field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
-        for field in table.schema
-    ]
-    return table.cast(pa.schema(fields))
+    return table.cast(pa.schema((field.name, _plain(field.type)) for field in table.schema))
+
+
+def _plain(kind: pa.DataType) -> pa.DataType:
+    if pa.types.is_list(kind):
+        return pa.list_(kind.value_type)
+    return pa.timestamp("us") if pa.types.is_timestamp(kind) else kind
 
 
 def records(result: DataFrame | pa.Table) -> list[dict]:
