@@ -82,7 +82,8 @@ def _rows(table: pa.Table | pa.RecordBatch) -> Iterator[tuple]:
 
 def _paths_by_source(arcs: pa.Table, pairs: DataFrame, trace: bool) -> DataFrame:
     arcs_from = defaultdict(list)
-    for tail, head, length in sorted(_rows(arcs)):
+    shortest = arcs.group_by(["tail", "head"]).aggregate([("length", "min")])
+    for tail, head, length in sorted(_rows(shortest.select(["tail", "head", "length_min"]))):
         arcs_from[tail].append((head, length))
     spark = pairs.sparkSession
     graph = spark.sparkContext.broadcast(dict(arcs_from))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from kerbflow.functions.geo import Point
 from kerbflow.functions.scalars import finite_or_null, literal
-from kerbflow.operators.frames import derive, derive_once
+from kerbflow.operators.frames import derive_once
 
 FINEST_RESOLUTION = 15
 
@@ -83,7 +83,7 @@ def with_hex_cell(df: DataFrame, at: Point, out: str, resolution: int) -> DataFr
         "_turn": f"{_sql_array(_base_cells(), 'ARRAY<INT>')}[{_slot('_face', '_base.i', '_base.j')}]",
     }
     for name, sql in steps.items():
-        df = derive(df, **{name: sql})
+        df = derive_once(df, **{name: sql})
     return derive_once(df, **{out: _index_text(resolution)}).drop(*steps)
 
 

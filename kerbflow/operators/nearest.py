@@ -1,82 +1,151 @@
-"""Exact nearest-neighbour search as an equi-join."""
+"""Exact nearest-neighbour search, without a search radius.
+
+Both methods rest on the triangle inequality: for a patch of points, no site can be the nearest
+that is more than the patch's diameter farther from its centre than the closest site is.
+"""
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from kerbflow.functions.geo import Box, Grid, Point, haversine_km
-from kerbflow.functions.scalars import clamp, is_finite
-from kerbflow.operators.frames import broadcast_if_small, derive, derive_once, summarise
-from kerbflow.session import parallelism
+from kerbflow.functions.geo import Box, Grid, Point, haversine_km, plane_degrees
+from kerbflow.functions.scalars import clamp, finite_or_null, is_finite
+from kerbflow.operators.frames import derive, derive_once, summarise
 from kerbflow.workspace import checkpoint_with
 
-Metric = Callable[[Point, Point], str]
+# Tasks carry the helpers below with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+BROADCAST_SITES = 200_000
 
+_SITE = "STRUCT<site_id: BIGINT, lon: DOUBLE, lat: DOUBLE>"
+_DIRECT_COMPARISONS = 4096
 _SPLIT = 4
-_CELLS_PER_SITE = 2
 _LEAST_SPAN_DEGREES = 1e-6
 
 
+@dataclass(frozen=True)
+class Metric:
+    """A distance in SQL, and a space in which straight lines rank pairs of points alike."""
+
+    distance: Callable[[Point, Point], str]
+    embed: Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+def _on_sphere(lon: np.ndarray, lat: np.ndarray) -> np.ndarray:
+    lon, lat = np.radians(lon), np.radians(lat)
+    return np.array([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+
+
+GREAT_CIRCLE_KM = Metric(haversine_km, _on_sphere)
+PLANE_DEGREES = Metric(plane_degrees, lambda lon, lat: np.array([lon, lat]))
+
+
 class SiteIndex:
-    """For each cell of a grid over ``frame``, the few sites that can be nearest to a point in it.
+    """Finds the nearest of ``sites``, which has the columns ``site_id``, ``lon`` and ``lat``.
 
-    ``sites`` has the columns ``site_id``, ``lon`` and ``lat``. The grid starts as one cell that
-    lists all sites and is refined until it has more cells than there are sites. By the triangle
-    inequality a cell can drop every site that is more than a cell diameter farther from its centre
-    than the closest one. The index thus depends on the sites alone, and any number of points is
-    answered by one join, without a search radius.
+    Up to ``broadcast_sites`` sites are sent to the executors, and points are answered where they
+    are. More sites stay partitioned in a grid, which the points are joined to.
     """
 
-    def __init__(self, sites: DataFrame, frame: Box, metric: Metric = haversine_km):
-        self._frame = frame
+    def __init__(
+        self,
+        sites: DataFrame,
+        metric: Metric = GREAT_CIRCLE_KM,
+        broadcast_sites: int = BROADCAST_SITES,
+    ):
         self._metric = metric
-        usable = sites.where(f"{is_finite('lon')} AND {is_finite('lat')}")
-        wanted_cells = _CELLS_PER_SITE * usable.count()
-        candidates = usable.selectExpr("site_id", "lon", "lat", "0L AS _x", "0L AS _y")
-        self._side = 1
-        while self._side**2 < wanted_cells:
-            self._side *= _SPLIT
-            candidates = self._refine(candidates)
-        cells, size = checkpoint_with(
-            summarise(candidates, "_x", "_y", _sites="collect_list(struct(site_id, lon, lat))"),
-            entries="coalesce(sum(size(_sites)), 0)",
-        )
-        self._cells = broadcast_if_small(cells, size["entries"])
+        self._sites = sites.select("site_id", "lon", "lat").where(is_finite("lon + lat"))
+        head = self._sites.limit(broadcast_sites + 1).toArrow()
+        is_small = 0 < head.num_rows <= broadcast_sites
+        self._lookup = self._broadcast_lookup(head.sort_by("site_id")) if is_small else None
 
     def nearest(self, df: DataFrame, at: Point, site: str, distance: str) -> DataFrame:
-        """Add the id of the nearest site, ties to the lowest, and the distance to it.
-
-        The points must lie inside the index's frame.
-        """
-        x, y = (clamp(index, 0, self._side - 1) for index in self._grid().cell_of(at, 0.0))
-        apart = self._metric(at, ("_site.lon", "_site.lat"))
-        best = f"array_min(transform(_sites, _site -> struct({apart} AS apart, _site.site_id)))"
-        joined = derive_once(df, _x=x, _y=y).join(self._cells, ["_x", "_y"], "left")
-        found = derive(
-            derive_once(joined, _best=best), **{site: "_best.site_id", distance: "_best.apart"}
+        """Add the id of the nearest site, ties to the lowest, and the distance to it."""
+        lon, lat = (finite_or_null(value) for value in at)
+        if self._lookup is None:
+            found = self._join_grid(derive_once(df, _lon=lon, _lat=lat)).drop("_lon", "_lat")
+        else:
+            found = df.withColumn("_site", self._lookup(F.expr(lon), F.expr(lat)))
+        apart = self._metric.distance(at, ("_site.lon", "_site.lat"))
+        return derive(found, **{site: "_site.site_id", distance: apart}).drop("_site")
+
+    def _broadcast_lookup(self, sites: pa.Table) -> Callable:
+        embed = self._metric.embed
+        shared = self._sites.sparkSession.sparkContext.broadcast(
+            (sites.to_struct_array().combine_chunks(), embed(*map(np.array, sites.columns[1:])))
         )
-        return found.drop("_x", "_y", "_sites", "_best")
 
-    def _grid(self) -> Grid:
-        frame = self._frame
-        width = max(frame.lon_max - frame.lon_min, _LEAST_SPAN_DEGREES)
-        height = max(frame.lat_max - frame.lat_min, _LEAST_SPAN_DEGREES)
-        return Grid(frame.lon_min, frame.lat_min, width / self._side, height / self._side)
+        def lookup(lon: pa.Array, lat: pa.Array) -> pa.Array:
+            rows, places = shared.value
+            points = embed(*(values.to_numpy(zero_copy_only=False) for values in (lon, lat)))
+            known = np.isfinite(points).all(axis=0)
+            best = np.zeros(len(known), dtype=int)
+            best[known] = _closest(points[:, known], places)
+            return rows.take(pa.array(best, mask=~known))
+
+        return F.arrow_udf(lookup, _SITE, F.ArrowUDFType.SCALAR)
 
-    def _refine(self, candidates: DataFrame) -> DataFrame:
-        grid = self._grid()
-        centre = grid.point_in("_x", "_y")
+    def _join_grid(self, points: DataFrame) -> DataFrame:
+        """Refine a grid over the points until it has as many cells as there are sites."""
+        at = ("_lon", "_lat")
+        extent = {
+            f"{axis}_{end}": f"coalesce({end}(_{axis}), 0)"
+            for axis in ("lon", "lat")
+            for end in ("min", "max")
+        }
+        points, bounds = checkpoint_with(points, **extent)
+        frame, side, count = Box(**bounds), 1, self._sites.count()
+        candidates = derive(self._sites, _x="0L", _y="0L")
+        while side**2 < count:
+            side *= _SPLIT
+            candidates = self._refine(candidates, _grid(frame, side))
+        cells = summarise(candidates, "_x", "_y", _sites="collect_list(struct(site_id, lon, lat))")
+        x, y = (clamp(index, 0, side - 1) for index in _grid(frame, side).cell_of(at, 0.0))
+        apart = self._metric.distance(at, ("site.lon", "site.lat"))
+        best = f"array_min(transform(_sites, site -> struct({apart} AS apart, site AS site))).site"
+        joined = derive(points, _x=x, _y=y).join(cells, ["_x", "_y"], "left")
+        return derive_once(joined, _site=best).drop("_x", "_y", "_sites")
+
+    def _refine(self, candidates: DataFrame, grid: Grid) -> DataFrame:
+        distance, centre = self._metric.distance, grid.point_in("_x", "_y")
         parts = derive(candidates, _part=f"explode(sequence(0, {_SPLIT**2 - 1}))")
         children = derive(
             parts, _x=f"_x * {_SPLIT} + _part % {_SPLIT}", _y=f"_y * {_SPLIT} + _part div {_SPLIT}"
-        ).repartition(parallelism(candidates.sparkSession), "_x", "_y")
-        measured = derive(children, _apart=self._metric(centre, ("lon", "lat")))
+        )
+        measured = derive(children, _apart=distance(centre, ("lon", "lat")))
         corners = (grid.point_in("_x", "_y", "0D", north) for north in ("0D", "1D"))
-        radius = f"greatest({', '.join(self._metric(centre, corner) for corner in corners)})"
+        radius = f"greatest({', '.join(distance(centre, corner) for corner in corners)})"
         return (
             derive(measured, _excess="_apart - min(_apart) OVER (PARTITION BY _x, _y)")
             .where(f"_excess <= 2.000001D * {radius}")
             .select("site_id", "lon", "lat", "_x", "_y")
         )
+
+
+def _grid(frame: Box, side: int) -> Grid:
+    width = max(frame.lon_max - frame.lon_min, _LEAST_SPAN_DEGREES)
+    height = max(frame.lat_max - frame.lat_min, _LEAST_SPAN_DEGREES)
+    return Grid(frame.lon_min, frame.lat_min, width / side, height / side)
+
+
+def _closest(points: np.ndarray, sites: np.ndarray) -> np.ndarray:
+    """For each column of ``points``, the number of the first nearest column of ``sites``."""
+    count = points.shape[1]
+    if count <= 1 or count * sites.shape[1] <= _DIRECT_COMPARISONS:
+        return np.square(points[:, :, None] - sites[:, None, :]).sum(axis=0).argmin(axis=1)
+    low, high = points.min(axis=1), points.max(axis=1)
+    apart = np.linalg.norm(sites - (low + high)[:, None] / 2, axis=0)
+    near = np.flatnonzero(apart <= (apart.min() + np.linalg.norm(high - low)) * 1.000001)
+    best = np.empty(count, dtype=int)
+    for half in np.array_split(points[np.argmax(high - low)].argpartition(count // 2), 2):
+        best[half] = near[_closest(points[:, half], sites[:, near])]
+    return best

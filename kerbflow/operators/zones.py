@@ -18,9 +18,9 @@ from kerbflow.operators.frames import (
     local_table,
     summarise,
 )
-from kerbflow.operators.nearest import SiteIndex
+from kerbflow.operators.nearest import PLANE_DEGREES, SiteIndex
 from kerbflow.operators.ordering import number_rows
-from kerbflow.workspace import checkpoint_with
+from kerbflow.workspace import checkpoint, checkpoint_with
 
 ZONE_SCHEMA = (
     "zone_id BIGINT, zone_name STRING, lon_min DOUBLE, lon_max DOUBLE,"
@@ -183,6 +183,12 @@ class ZoneMap:
         rank = "row_number() OVER (PARTITION BY zone_id ORDER BY distance_km, other_zone)"
         return derive(others, proximity_rank=rank)
 
+    @cached_property
+    def search_orders(self) -> DataFrame:
+        """Each ``zone_id`` with the array of its ``other_zones``, nearest first; computed once."""
+        ranked = "sort_array(collect_list(struct(proximity_rank, other_zone)))"
+        return checkpoint(summarise(self.proximity, "zone_id", other_zones=f"{ranked}.other_zone"))
+
     def _search(
         self, df: DataFrame, at: Point, out: str, test: _ZoneTest, pick: str, margin: float = 0.0
     ) -> DataFrame:
@@ -249,9 +255,11 @@ class ZoneMap:
         ).first()
 
     def _fill_nearest(self, placed: DataFrame, at: Point, out: str) -> DataFrame:
-        missed = f"{out} IS NULL AND {is_finite(at[0])} AND {is_finite(at[1])}"
         if self._inline is None:
-            return self._fill_nearest_indexed(placed, at, out, missed)
+            centres = ("zone_id AS site_id", "centre_lon AS lon", "centre_lat AS lat")
+            index = SiteIndex(self.frame.selectExpr(*centres), PLANE_DEGREES)
+            found = index.nearest(placed, at, "_nearest", "_apart")
+            return derive(found, **{out: f"coalesce({out}, _nearest)"}).drop("_nearest", "_apart")
         if not self._inline:
             return placed
         centres = ", ".join(
@@ -262,23 +270,5 @@ class ZoneMap:
         )
         ranked = f"struct({plane_degrees(at, ('z.lon', 'z.lat'))} AS apart, z.zone_id)"
         nearest = f"array_min(transform(array({centres}), z -> {ranked})).zone_id"
+        missed = f"{out} IS NULL AND {is_finite(at[0])} AND {is_finite(at[1])}"
         return derive(placed, **{out: f"IF({missed}, {nearest}, {out})"})
-
-    def _fill_nearest_indexed(
-        self, placed: DataFrame, at: Point, out: str, missed: str
-    ) -> DataFrame:
-        """Index the centres over the area that holds the misses, which needs a batch frame."""
-        extent = {
-            f"{axis}_{end}": f"{end}(IF({missed}, {value}, NULL))"
-            for axis, value in zip(("lon", "lat"), at, strict=True)
-            for end in ("min", "max")
-        }
-        placed, bounds = checkpoint_with(placed, **extent)
-        if bounds["lon_min"] is None:
-            return placed
-        centres = self.frame.selectExpr(
-            "zone_id AS site_id", "centre_lon AS lon", "centre_lat AS lat"
-        )
-        index = SiteIndex(centres, Box(**bounds), plane_degrees)
-        filled = index.nearest(placed.where(missed), at, out, "_apart").drop("_apart")
-        return placed.where(f"NOT ({missed})").unionByName(filled)

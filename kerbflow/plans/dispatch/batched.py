@@ -7,6 +7,9 @@ counting alone. Only then are the few taxis on those seats looked up.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import batched
+
 from pyspark.sql import DataFrame
 
 from kerbflow import city
@@ -20,7 +23,7 @@ from kerbflow.operators.ordering import first_per_key
 from kerbflow.operators.zones import ZoneMap
 from kerbflow.plans.dispatch.availability import first_requests
 from kerbflow.plans.messages.parsing import IS_AVAILABLE
-from kerbflow.session import concurrently
+from kerbflow.session import concurrently, shuffle_width
 from kerbflow.workspace import checkpoint, checkpoint_with
 
 TICK_SECONDS = 10
@@ -122,37 +125,53 @@ def _seats_by_proximity(
 ) -> tuple[DataFrame, int]:
     """Seat every request that can be served, and give the greatest place as well.
 
-    Each queue opens with a row worth its number of taxis, and each request costs one. In a step
-    the unseated requests join the queue of their next zone, behind those seated there, and get a
-    seat while the running balance holds. Steps never leave a tick, so they share one shuffle.
+    The first pass serves the own zone. Each later one takes only the requests that are left, and
+    the queues of their ticks that still have taxis.
     """
     one_origin = summarise(zones.known_only(asks), "tick", zone_id="min(zone_id)")
-    other_queues = one_origin.join(zones.proximity, "zone_id").select("tick", "other_zone")
-    queues = asks.select(*_QUEUE).union(other_queues).distinct()
-    openings = derive(supply.count(queues, "worth"), fallback_rank="-1")
+    others = one_origin.join(zones.search_orders, "zone_id")
+    queues = asks.select(*_QUEUE).union(others.selectExpr("tick", "explode(other_zones)")).distinct()
+    openings = derive(supply.count(queues, "worth"), fallback_rank="-1", place="0L")
     rows = stack([derive(asks, worth="-1L"), openings])
-    in_queue = f"PARTITION BY tick, zone_id ORDER BY fallback_rank NULLS LAST, {_ARRIVAL}"
-    has_seat = f"sum(worth) OVER ({in_queue} ROWS UNBOUNDED PRECEDING) >= 0"
-    ranks = range(max(zones.count, 1))
-    for first in ranks[::STEPS_PER_PASS]:
-        steps = ranks[first : first + STEPS_PER_PASS]
-        next_zones = summarise(
-            zones.proximity.where(f"proximity_rank BETWEEN {steps[0]} AND {steps[-1]}"),
-            "zone_id AS origin_zone",
-            next_zones="map_from_entries(collect_list(struct(proximity_rank, other_zone)))",
-        )
-        rows = rows.join(broadcast_if_small(next_zones, zones.count), "origin_zone", "left")
-        rows = rows.repartition("tick")
-        for rank in steps:
-            asked = f"next_zones[{rank}]" if rank else "origin_zone"
-            rows = derive(rows, zone_id=f"IF(fallback_rank IS NULL, {asked}, zone_id)")
-            rows = derive(rows, fallback_rank=f"coalesce(fallback_rank, IF({has_seat}, {rank}, NULL))")
-        place = f"IF(fallback_rank >= 0, row_number() OVER ({in_queue}) - 1, NULL)"
+    seated, longest_queue = [], 1
+    for ranks in [(0,), *batched(range(1, zones.count), STEPS_PER_PASS)]:
         rows, seen = checkpoint_with(
-            derive(rows.drop("next_zones"), place=place),
-            unseated="count_if(fallback_rank IS NULL)",
-            queue="max(place)",
+            _queue_up(rows, zones, ranks), waiting="count_if(fallback_rank IS NULL)", last="max(place)"
         )
-        if not seen["unseated"]:
+        seated.append(rows.where("fallback_rank >= 0"))
+        longest_queue = max(longest_queue, seen["last"] or 0)
+        rows = rows.where("fallback_rank IS NULL OR (worth > 0 AND tick_has_waiting)")
+        if not seen["waiting"]:
             break
-    return rows.where("trip_id IS NOT NULL"), seen["queue"] or 1
+    return stack([*seated, rows.where("fallback_rank IS NULL")]), longest_queue
+
+
+def _queue_up(rows: DataFrame, zones: ZoneMap, ranks: Sequence[int]) -> DataFrame:
+    """Let the waiting requests try their zones of the given proximity ranks, one after another.
+
+    A queue opens with a row that is ``worth`` its spare taxis and holds the last ``place`` given
+    out. Requests join behind those seated there, cost one each, and get a seat while the running
+    balance holds. No step leaves its tick, so all steps share one shuffle.
+    """
+    if ranks[-1]:
+        next_zones = zones.search_orders.selectExpr(
+            "zone_id AS origin_zone", f"slice(other_zones, {ranks[0]}, {len(ranks)}) AS next_zones"
+        )
+        next_zones = broadcast_if_small(next_zones, zones.count * len(ranks))
+        rows = rows.join(next_zones, "origin_zone", "left")
+    rows = rows.repartition(shuffle_width(rows.sparkSession), "tick")
+    in_turn = f"ORDER BY fallback_rank NULLS LAST, {_ARRIVAL}"
+    for step, rank in enumerate(ranks):
+        asked = f"IF(fallback_rank IS NULL, next_zones[{step}], zone_id)" if rank else "zone_id"
+        balance = f"sum(worth) OVER (PARTITION BY tick, {asked} {in_turn} ROWS UNBOUNDED PRECEDING)"
+        seated_at = f"coalesce(fallback_rank, IF({balance} >= 0, {rank}, NULL))"
+        rows = derive(rows, zone_id=asked, fallback_rank=seated_at)
+    queue = "PARTITION BY tick, zone_id"
+    given_out = f"count_if(fallback_rank >= 0) OVER ({queue})"
+    own_place = f"max(place) OVER ({queue}) + row_number() OVER ({queue} {in_turn}) - 1"
+    return derive(
+        rows.drop("next_zones"),
+        place=f"CASE WHEN fallback_rank >= 0 THEN {own_place} ELSE place + {given_out} END",
+        worth=f"IF(fallback_rank < 0, worth - {given_out}, worth)",
+        tick_has_waiting="bool_or(fallback_rank IS NULL) OVER (PARTITION BY tick)",
+    )

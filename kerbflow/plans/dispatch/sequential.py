@@ -90,15 +90,10 @@ def replay(
     sliced = derive(
         steps, slice=f"explode(IF({IS_CARRIED}, array(0), sequence({own_slice}, {last_slice})))"
     )
-    search_orders = summarise(
-        zones.proximity,
-        "zone_id",
-        other_zones="sort_array(collect_list(struct(proximity_rank, other_zone))).other_zone",
-    )
-    run = _SliceRunner(steps, search_orders, [*cuts, end])
+    run = _SliceRunner(sliced, zones.search_orders, [*cuts, end])
     stale = range(len(cuts) + 1)
     while stale:
-        run.attempt(sliced, stale)
+        run.attempt(stale)
         stale = run.stale_slices()
     return run.results().where(f"kind = {Kind.DECISION} OR ({IS_CARRIED} AND slice = {len(cuts)})")
 
@@ -121,8 +116,9 @@ def _slice_starts(steps: DataFrame, slice_steps: tuple[int, int]) -> list[int]:
 class _SliceRunner:
     """Runs slices, and remembers on what inheritance each one last ran."""
 
-    def __init__(self, steps: DataFrame, search_orders: DataFrame, ends: Sequence[int]):
-        self._cores = parallelism(steps.sparkSession)
+    def __init__(self, sliced: DataFrame, search_orders: DataFrame, ends: Sequence[int]):
+        self._cores = parallelism(sliced.sparkSession)
+        self._sliced = sliced
         self._search_orders = search_orders
         self._ends = ends
         self._attempts: list[DataFrame] = []
@@ -130,10 +126,10 @@ class _SliceRunner:
         self._left_by: dict[int, int | None] = {}
         self._assumed_by: dict[int, int | None] = {}
 
-    def attempt(self, sliced: DataFrame, slices: Sequence[int]) -> None:
+    def attempt(self, slices: Sequence[int]) -> None:
         """Run the slices on what their predecessors left when those last ran."""
         listed = ", ".join(map(str, slices))
-        parts = [sliced, derive(self._search_orders, slice=f"explode(array({listed}))")]
+        parts = [self._sliced, derive(self._search_orders, slice=f"explode(array({listed}))")]
         if self._attempts:
             inherited = self.results().where(IS_CARRIED)
             parts.append(derive(inherited, slice="slice + 1", zone_id="value"))

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbflow import city
 from kerbflow.functions.geo import haversine_km, point
 from kerbflow.functions.polyline import pairs_text
 from kerbflow.functions.scalars import is_finite
@@ -34,15 +32,11 @@ class RoadNetwork:
         nodes = read_input(spark, "road_nodes", nodes_path)
         return cls(nodes, read_input(spark, "road_edges", edges_path))
 
-    @cached_property
-    def junction_index(self) -> SiteIndex:
-        """The index that finds the junction nearest to any point of the city."""
-        return SiteIndex(self.nodes.withColumnRenamed("node_id", "site_id"), city.CITY_FRAME)
-
     def snap(self, trips: DataFrame) -> DataFrame:
         """Add the junction nearest to each end of the trips, and its distance in metres."""
+        junctions = SiteIndex(self.nodes.withColumnRenamed("node_id", "site_id"))
         for end in ENDS:
-            trips = self.junction_index.nearest(trips, point(end), f"{end}_node", f"{end}_snap_m")
+            trips = junctions.nearest(trips, point(end), f"{end}_node", f"{end}_snap_m")
         return derive(trips, **{f"{end}_snap_m": f"{end}_snap_m * 1000" for end in ENDS})
 
     def locate(self, df: DataFrame, node: str, prefix: str) -> DataFrame:

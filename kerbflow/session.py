@@ -42,6 +42,11 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """How many partitions to ask for where rows are costly, so that none are merged for size."""
+    return max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 

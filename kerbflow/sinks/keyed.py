@@ -46,15 +46,11 @@ class KeyedTable:
         return self._stored().drop(*self.derived)
 
     def upsert(self, rows: DataFrame, delete_where: str | None = None) -> None:
-        """Insert or replace rows by key, then remove all rows that meet a SQL condition.
-
-        Without a ``precedence`` the incoming keys must be unique.
-        """
+        """Insert or replace rows with unique keys, then remove all that meet a SQL condition."""
         rows = enforce_schema(derive(rows, **self.derived), self.store.layout.schema)
         survives = f"({delete_where or 'false'}) IS NOT TRUE"
         if not self._exists():
-            unique = first_per_key(rows, self.key, self.precedence) if self.precedence else rows
-            self.store.overwrite(unique.where(survives))
+            self.store.overwrite(rows.where(survives))
             return
         stored = self._stored()
         partitions = f"collect_set({self._partition})"

@@ -113,11 +113,13 @@ def first_available(spark: SparkSession, paths: Sequence[str]) -> str:
     raise FileNotFoundError(f"no table at any of: {', '.join(paths)}")
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Share a scan among all cores if its files are too small to be split among them.
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Share a scan among all cores if it is too small to be split among them, as micro-batches are.
 
     Compressed text costs far more to parse than its size suggests. Large inputs stay as they are.
     """
     cores = parallelism(df.sparkSession)
-    is_small = _WORTH_SPREADING_BYTES < estimated_bytes(df) < cores * _LEAST_SPLIT_BYTES // 2
-    return df.repartition(cores, *keys) if is_small else df
+    too_few_splits = range(_WORTH_SPREADING_BYTES, cores * _LEAST_SPLIT_BYTES * 3 // 4)
+    if df.isStreaming or estimated_bytes(df) in too_few_splits:
+        return df.repartition(cores, key)
+    return df

@@ -1,5 +1,5 @@
 """The platform's Structured Streaming jobs.
 
-They apply the batch transformations of :mod:`kerbflow.plans` to each micro-batch. Their results do
-not depend on how the input is cut into batches or on restarts.
+They share their parsing and their rules with the batch work in :mod:`kerbflow.plans`, and resume
+after a stop or a failure without losing or doubling a message.
 """

@@ -6,11 +6,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbflow.functions.json_values import JsonObject
 from kerbflow.functions.scalars import literal
 from kerbflow.operators.frames import derive, derive_once, enforce_schema
-from kerbflow.session import use_utc
+from kerbflow.session import shuffle_width, use_utc
 from kerbflow.sources.catalog import MESSAGE_SCHEMA
 from kerbflow.streaming.logs import MessageSource, merged
 from kerbflow.streaming.progress import Progress
@@ -21,6 +22,10 @@ REQUEST_TOPIC = "raw.trips"
 FILE_SECONDS = 60
 FILE_RECORDS = 100_000
 
+# One task writes a shard's messages for a stretch of two to this power ids. That keeps files few
+# where shards are interleaved, and still splits a busy shard.
+_STRETCH_BITS = 20
+
 _SCHEMA = f"{MESSAGE_SCHEMA}, topic STRING, archived BOOLEAN"
 _FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "lineSep": "\n"}
 
@@ -40,7 +45,10 @@ def archive_logs(
     ``file_records`` messages, and while the job keeps running after a minute at the latest.
     """
     payload = JsonObject(source="payload", parsed="_json")
-    parsed = derive_once(merged(spark, topics), _json=payload.parse([]))
+    tasks = shuffle_width(spark)
+    task = F.expr(f"int(pmod(shard, {tasks}) + pmod(shiftright(msg_id, {_STRETCH_BITS}), {tasks}))")
+    by_shard = merged(spark, topics).repartitionById(tasks, task)
+    parsed = derive_once(by_shard, _json=payload.parse([]))
     sorted_out = derive(parsed, archived=payload.is_well_formed()).drop("_json")
     writer = (
         sorted_out.writeStream.format("json")

@@ -4,15 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbflow.operators.frames import derive, stack
-from kerbflow.operators.ordering import first_per_key
+from kerbflow.operators.frames import derive, summarise
 from kerbflow.plans.messages.parsing import IS_AVAILABLE, IS_OFFLINE, POSITIONS
-from kerbflow.session import concurrently
 from kerbflow.sinks.keyed import KeyedTable
 from kerbflow.sinks.tables import Layout, ParquetTable
 from kerbflow.streaming.logs import MessageSource
 from kerbflow.streaming.progress import Progress
-from kerbflow.workspace import checkpoint
 
 _VEHICLE = (
     "taxi_id STRING, zone_id BIGINT, lat DOUBLE, lon DOUBLE, status STRING, last_seen TIMESTAMP,"
@@ -31,21 +28,16 @@ def track_fleet(
 ) -> None:
     """Upsert each taxi's last message to arrive, and delete the taxi if that says 'offline'.
 
-    The job's own state remembers deleted taxis too, so an older message from a slower shard
-    cannot bring one back.
+    The aggregation's state remembers deleted taxis too, so an older message from a slower shard
+    cannot bring one back. Tasks reduce their messages to one per taxi before the shuffle.
     """
-    state = progress.state(spark, "reports", f"{_VEHICLE}, received_at TIMESTAMP, msg_id BIGINT")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        reports = derive(
-            POSITIONS.accepted(batch), last_seen="event_time", is_available=IS_AVAILABLE, is_new="true"
-        )
-        known = stack([reports, state.before(batch_id)])
-        latest = checkpoint(first_per_key(known, ["taxi_id"], "received_at DESC, msg_id DESC"))
-        concurrently(
-            spark,
-            lambda: fleet.upsert(latest.where("is_new"), delete_where=IS_OFFLINE),
-            lambda: state.save(latest, batch_id),
-        )
-
-    progress.run_batches(positions.stream(spark), process)
+    reports = derive(
+        POSITIONS.accepted(positions.stream(spark)), last_seen="event_time", is_available=IS_AVAILABLE
+    )
+    report = "struct(received_at, msg_id, zone_id, lat, lon, status, last_seen, is_available)"
+    latest = summarise(reports, "taxi_id", report=f"max({report})").select("taxi_id", "report.*")
+
+    def apply(changes: DataFrame, batch_id: int) -> None:
+        fleet.upsert(changes, delete_where=IS_OFFLINE)
+
+    progress.run(latest.writeStream.outputMode("update").foreachBatch(apply))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.sources.catalog import load_zones, table_path
 from kerbflow.streaming import archive, gps
+from kerbflow.streaming.closed_windows import append_closed_windows
 from kerbflow.streaming.demand import DemandAggregator, DemandSinks
 from kerbflow.streaming.fleet import fleet_table, track_fleet
 from kerbflow.streaming.logs import FileLog
@@ -58,6 +59,13 @@ def zone_demand_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.table.read()
 
 
+def closed_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The demand windows that the watermark has closed, each appended once."""
+    folder, progress = _new_job(spark, "closed-windows")
+    positions, requests = _log(data_dir, "position"), _log(data_dir, "request")
+    return append_closed_windows(spark, positions, requests, f"{folder}/windows", progress)
+
+
 def vehicle_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each taxi's last report, without the taxis that are offline."""
     folder, progress = _new_job(spark, "fleet")

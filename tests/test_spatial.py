@@ -54,12 +54,13 @@ def test_joined_zone_lists_answer_like_compiled_ones(spark, town_zones, lookup):
     assert_same(lookup(ZoneMap(town_zones.frame, inline_limit=2), df), lookup(town_zones, df))
 
 
-def test_nearest_sites_are_exact_for_clustered_and_distant_sites(spark):
+@pytest.mark.parametrize("broadcast_sites", [0, 1000])
+def test_nearest_sites_are_exact_for_clustered_and_distant_sites(spark, broadcast_sites):
     chance = Random(4)
     sites = [(chance.gauss(-7.7, 0.003), chance.gauss(33.52, 0.003)) for _ in range(40)]
     sites += [sites[0], (-7.3, 33.7), (20.0, -5.0), (math.nan, 33.6)]
     spots = scattered(chance, city.CITY_FRAME, 300) + city.CITY_FRAME.landmarks()
-    index = SiteIndex(points(spark, sites).withColumnRenamed("id", "site_id"), city.CITY_FRAME)
+    index = SiteIndex(points(spark, sites).toDF("site_id", *AT), broadcast_sites=broadcast_sites)
     found = tuples(index.nearest(points(spark, spots), AT, "site", "km"), "id", "site", "km")
     assert len(found) == len(spots)
     for number, site, km in found:

@@ -44,7 +44,7 @@ def test_upserts_replace_by_key_and_spare_other_partitions(store, rows):
 
 def test_precedence_keeps_a_newer_stored_row(store, rows):
     table = KeyedTable(store, ("part", "id"), precedence="version DESC")
-    table.upsert(rows((1, 1, 5), (1, 1, 3), (1, 2, 5)))
+    table.upsert(rows((1, 1, 5), (1, 2, 5)))
     table.upsert(rows((1, 1, 4), (1, 2, 6)))
     assert tuples(table.read()) == [(1, 1, 5), (1, 2, 6)]
 
