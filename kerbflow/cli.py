@@ -34,6 +34,7 @@ from kerbflow.sinks.reports import text_table
 from kerbflow.sources.catalog import read_input, read_zones
 from kerbflow.streaming.archive import FILE_RECORDS, GPS_TOPIC, REQUEST_TOPIC, archive_logs
 from kerbflow.streaming.chain import advance_live_chain
+from kerbflow.streaming.closed_windows import append_closed_windows
 from kerbflow.streaming.demand import DemandAggregator, DemandSinks
 from kerbflow.streaming.fleet import fleet_table, track_fleet
 from kerbflow.streaming.gps import NormaliserSinks, normalise_pings
@@ -166,6 +167,20 @@ def demand(
     job.run(open_log(positions, batch_limit), open_log(requests, batch_limit))
 
 
+def closed_windows(
+    spark: SparkSession,
+    *,
+    positions: str,
+    requests: str,
+    output: str,
+    checkpoint: str,
+    every_seconds: int | None = None,
+) -> None:
+    """Stream positions and requests into an append-only table of final demand windows."""
+    logs = open_log(positions), open_log(requests)
+    append_closed_windows(spark, *logs, output, Progress(checkpoint, every_seconds))
+
+
 def match(
     spark: SparkSession,
     *,
@@ -267,8 +282,8 @@ def query(spark: SparkSession, *, name: str, data: str, output: str | None = Non
 
 JOBS = (
     curate, trip_points, project_meters, cell_demand, kpis, features, train, forecast,
-    merge_forecast, map_roads, score, batch_chain, normalise, demand, match, fleet, archive,
-    live_chain, store_positions, vehicles, privacy, service_levels, query,
+    merge_forecast, map_roads, score, batch_chain, normalise, demand, closed_windows, match, fleet,
+    archive, live_chain, store_positions, vehicles, privacy, service_levels, query,
 )
 
 _OPTION_TYPES = {

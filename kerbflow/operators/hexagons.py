@@ -63,6 +63,8 @@ _HOME_FACES = {
 # The digit of the step (i, j) is 4i + 2j modulo 7, so multiplying by 5 turns it by a sixth.
 _SIXTH_TURN = 5
 
+_BASE_CELL_SLOT = "_face * 25 + (_base.i + 2) * 5 + _base.j + 2"
+
 
 def with_hex_cell(df: DataFrame, at: Point, out: str, resolution: int) -> DataFrame:
     """Add the H3 index of the point as hexadecimal text; null if a coordinate is not finite."""
@@ -71,7 +73,7 @@ def with_hex_cell(df: DataFrame, at: Point, out: str, resolution: int) -> DataFr
     lon, lat = (f"radians({finite_or_null(value)})" for value in at)
     axes = [_face_axes(face, resolution) for face in range(len(_FACES))]
     depths = ", ".join(_dot(map(literal, centre.tolist())) for centre, _, _ in axes)
-    duals = _sql_array([np.linalg.inv(face).T[1:].tolist() for face in axes], "ARRAY<ARRAY<DOUBLE>>")
+    duals = [np.linalg.inv(face).T[1:].tolist() for face in axes]
     i, j = (f"{_dot(f'_dual[{a}][{k}]' for k in range(3))} / array_max(_depths)" for a in range(2))
     steps = {
         "_xyz": f"array(cos({lat}) * cos({lon}), cos({lat}) * sin({lon}), sin({lat}))",
@@ -80,7 +82,7 @@ def with_hex_cell(df: DataFrame, at: Point, out: str, resolution: int) -> DataFr
         "_dual": f"{duals}[_face]",
         "_spot": f"struct({i} AS i, {j} AS j)",
         "_base": _climb(*_nearest_cell("_spot.i", "_spot.j"), resolution),
-        "_turn": f"{_sql_array(_base_cells(), 'ARRAY<INT>')}[{_slot('_face', '_base.i', '_base.j')}]",
+        "_turn": f"{_sql_array(_base_cells(), 'ARRAY<INT>')}[{_BASE_CELL_SLOT}]",
     }
     for name, sql in steps.items():
         df = derive_once(df, **{name: sql})
@@ -95,10 +97,6 @@ def _sql_array(values: list, element_type: str) -> str:
     return f"from_json('{values}', 'ARRAY<{element_type}>')"
 
 
-def _slot(face: str, i: str, j: str) -> str:
-    return f"{face} * 25 + ({i} + 2) * 5 + {j} + 2"
-
-
 def _nearest_cell(i: str, j: str) -> tuple[str, str]:
     """Three families of lines cut the plane into triangles, each a sixth of one hexagon."""
     a, b, c = f"floor(2 * {i} - {j})", f"floor({i} + {j})", f"floor(2 * {j} - {i})"
@@ -136,12 +134,13 @@ def _face_axes(face: int, resolution: int = 0) -> np.ndarray:
     azimuth -= resolution % 2 * math.asin(math.sqrt(3 / 28))
     spacing = _BASE_SPACING / math.sqrt(7) ** resolution
     bearings = (azimuth, azimuth - math.tau / 3)
-    return np.array([centre, *(spacing * (north * math.cos(b) + east * math.sin(b)) for b in bearings)])
+    steps = [spacing * (north * math.cos(angle) + east * math.sin(angle)) for angle in bearings]
+    return np.array([centre, *steps])
 
 
 @cache
 def _base_cells() -> list[list[int]]:
-    """For each :func:`_slot`, the base cell's number, counted from the north, and its turn."""
+    """For each face, i and j, the base cell's number, counted from the north, and its turn."""
     views = defaultdict(list)
     for face in range(len(_FACES)):
         for spot in ((0, 0), *_STEPS, *_CORNERS):

@@ -85,7 +85,9 @@ def number_rows(df: DataFrame, order: Sequence[str], out: str) -> DataFrame:
     return derive(counted, **{out: f"{out} + 1"}).drop("range_id")
 
 
-def with_next(df: DataFrame, keys: Sequence[str], order: str, block: str, **values: str) -> DataFrame:
+def with_next(
+    df: DataFrame, keys: Sequence[str], order: str, block: str, **values: str
+) -> DataFrame:
     """Add expressions over the next row of the same key, null in the key's last row.
 
     ``order`` must have no ties within a key, the values must not be null, and ``block`` must

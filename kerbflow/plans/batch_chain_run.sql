@@ -1,5 +1,6 @@
 -- The rows and trips in each table of the batch chain.
-SELECT 'trips_curate' AS output_name, count(*) AS row_count, count(*) AS trip_total FROM trips_curate
+SELECT 'trips_curate' AS output_name, count(*) AS row_count, count(*) AS trip_total
+FROM trips_curate
 UNION ALL
 SELECT 'kpi_weekly', count(*),
        coalesce(sum(metric_value) FILTER (kpi_name = 'trips_per_zone'), 0)::BIGINT

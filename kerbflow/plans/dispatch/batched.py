@@ -103,7 +103,9 @@ def _prepare(positions: DataFrame, asks: DataFrame) -> tuple[DataFrame, Interval
     states = first_per_key(ticked, ["taxi_id", "from_tick"], "event_time DESC, msg_id DESC")
     until_tick = "lead(from_tick) OVER (PARTITION BY taxi_id ORDER BY from_tick)"
     spells = derive(states, until_tick=until_tick, last_seen="event_time").where(IS_AVAILABLE)
-    spells = spells.select("zone_id", "from_tick", "until_tick", "taxi_id", "last_seen", "lon", "lat")
+    spells = spells.select(
+        "zone_id", "from_tick", "until_tick", "taxi_id", "last_seen", "lon", "lat"
+    )
     spells, (asks, seen) = concurrently(
         positions.sparkSession,
         lambda: checkpoint(spells),
@@ -130,13 +132,16 @@ def _seats_by_proximity(
     """
     one_origin = summarise(zones.known_only(asks), "tick", zone_id="min(zone_id)")
     others = one_origin.join(zones.search_orders, "zone_id")
-    queues = asks.select(*_QUEUE).union(others.selectExpr("tick", "explode(other_zones)")).distinct()
+    other_queues = others.selectExpr("tick", "explode(other_zones)")
+    queues = asks.select(*_QUEUE).union(other_queues).distinct()
     openings = derive(supply.count(queues, "worth"), fallback_rank="-1", place="0L")
     rows = stack([derive(asks, worth="-1L"), openings])
     seated, longest_queue = [], 1
     for ranks in [(0,), *batched(range(1, zones.count), STEPS_PER_PASS)]:
         rows, seen = checkpoint_with(
-            _queue_up(rows, zones, ranks), waiting="count_if(fallback_rank IS NULL)", last="max(place)"
+            _queue_up(rows, zones, ranks),
+            waiting="count_if(fallback_rank IS NULL)",
+            last="max(place)",
         )
         seated.append(rows.where("fallback_rank >= 0"))
         longest_queue = max(longest_queue, seen["last"] or 0)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from kerbflow.functions.calendar import MICROS_PER_SECOND
 from kerbflow.functions.scalars import bin_index
 from kerbflow.operators.frames import derive, stack, summarise
-from kerbflow.operators.ordering import with_next
+from kerbflow.operators.ordering import first_per_key, with_next
 from kerbflow.operators.zones import ZoneMap
 from kerbflow.session import parallelism
 from kerbflow.workspace import checkpoint_with
@@ -69,7 +69,8 @@ IS_CARRIED = f"kind IN ({Kind.HOLD}, {Kind.RETRY})"
 
 def free_spells(positions: DataFrame) -> DataFrame:
     """The positions that offer a taxi, each lasting ``until`` the taxi's next one arrives."""
-    spells = with_next(positions, ["taxi_id"], "at, msg_id", f"at div {_MINUTE}", until="at")
+    lasting = first_per_key(positions, ["taxi_id", "at"], "msg_id DESC")
+    spells = with_next(lasting, ["taxi_id"], "at", f"at div {_MINUTE}", until="at")
     spells = derive(spells, until=f"coalesce(until, {END_OF_TIME}L)")
     return spells.where("is_available AND at < until")
 

@@ -67,7 +67,8 @@ class Search:
             raise DataQualityError("there are no feature rows to train on")
         preparation = _preparation().fit(training)
         fold = f"pmod(xxhash64({self.seed}, zone_id, slot_start), {self.folds}) AS fold"
-        rows = checkpoint(preparation.transform(training).selectExpr("features", "trip_count", fold))
+        prepared = preparation.transform(training)
+        rows = checkpoint(prepared.selectExpr("features", "trip_count", fold))
         tasks = math.ceil(size / ROWS_PER_TASK)
         trials = list(product(self.depths, range(self.folds)))
         results = concurrently(
@@ -93,7 +94,9 @@ class Search:
             maxBins=SPLIT_BINS,
             seed=self.seed,
         )
-        return trees.fit(checkpoint(merged.repartition(tasks, "features").sortWithinPartitions("features")))
+        # A fixed order of rows makes the floating-point sums, and so the model, repeatable.
+        ordered = merged.repartition(tasks, "features").sortWithinPartitions("features")
+        return trees.fit(checkpoint(ordered))
 
     def _validate(self, rows: DataFrame, tasks: int, depth: int, fold: int) -> float:
         trees = self._boost(rows.where(f"fold <> {fold}"), tasks, depth)

@@ -44,7 +44,7 @@ def hourly_table(spark: SparkSession, path: str, with_runs: bool = False) -> Key
 
 
 def publish_weekly(base: DataFrame, table: ServingTable, fallback_path: str | None) -> DataFrame:
-    """Upsert the weekly KPIs, or write Parquet per KPI if the table fails; return what is stored."""
+    """Upsert the weekly KPIs, or write Parquet per KPI if that fails; return what is stored."""
     return _publish(weekly_kpis(base), table, fallback_path, WEEKLY_KPIS)
 
 

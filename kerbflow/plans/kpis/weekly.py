@@ -20,6 +20,8 @@ WEEKLY_TRIPS_PER_VEHICLE = 100
 # A zone is under-served with fewer vehicles and more weekly trips than these.
 UNDER_SERVED = "supply < 2 AND trips > 50"
 
+_ZONE_WEEK = ("week_start", "zone_id")
+
 
 def hourly_base(curated: DataFrame, sunday_looks_ahead: bool = False) -> DataFrame:
     """Trips and their GPS points per week, origin zone and hour of day."""
@@ -45,8 +47,7 @@ def weekly_kpis(base: DataFrame) -> DataFrame:
 
     weeks = summarise(
         base,
-        "week_start",
-        "zone_id",
+        *_ZONE_WEEK,
         "zone_name",
         trips="sum(trip_count)",
         points="sum(points)",
@@ -62,13 +63,13 @@ def weekly_kpis(base: DataFrame) -> DataFrame:
     peak = kpi("peak_demand_hours", "-busy.rarity", "place + 1", "busy.hour_of_day")
     peaks = f"transform(slice(hours, 1, {PEAK_HOURS}), (busy, place) -> {peak})"
     return weeks.selectExpr(
-        "week_start", "zone_id", "zone_name", f"inline(array({', '.join(totals)}) || {peaks})"
+        *_ZONE_WEEK, "zone_name", f"inline(array({', '.join(totals)}) || {peaks})"
     ).where("metric_value IS NOT NULL")
 
 
 def hourly_kpis(base: DataFrame) -> DataFrame:
     """Trips per week, zone and hour of day, with the city's totals under zone 0."""
-    keys = ("week_start", "zone_id", "hour_of_day")
+    keys = (*_ZONE_WEEK, "hour_of_day")
     return summarise(also_under(base, "zone_id"), *keys, trip_count="sum(trip_count)")
 
 
@@ -77,5 +78,5 @@ def newest_kpis(kpis: DataFrame, rows_per_kpi: int = 50) -> DataFrame:
     order = "week_start DESC, zone_id, kpi_rank"
     newest = top_per_key(kpis, ["kpi_name"], order, rows_per_kpi, "list_position")
     return newest.select(
-        "kpi_name", "list_position", "week_start", "zone_id", "kpi_rank", "zone_name", "metric_value"
+        "kpi_name", "list_position", *_ZONE_WEEK, "kpi_rank", "zone_name", "metric_value"
     )

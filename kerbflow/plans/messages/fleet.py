@@ -44,7 +44,7 @@ def silences(positions: DataFrame, longer_than: int = LONGEST_NORMAL_GAP_SECONDS
 
 
 def active_fleet(positions: DataFrame, zones: ZoneMap) -> DataFrame:
-    """Positions and estimated distinct taxis per zone and hour; zone 0 merges the zones' sketches."""
+    """Positions and estimated distinct taxis per zone and hour; zone 0 merges all sketches."""
     sketches = summarise(
         zones.known_only(positions),
         "zone_id",

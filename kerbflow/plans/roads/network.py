@@ -93,7 +93,8 @@ class RoadNetwork:
             "head",
             *(f"IF(step = 0, {name}, NULL) AS {name}" for name in carried),
         )
-        piece = "struct(step, IF(step = 0, concat(first_pair, ',', other_pairs), other_pairs) AS text)"
+        text = "IF(step = 0, concat(first_pair, ',', other_pairs), other_pairs)"
+        piece = f"struct(step, {text} AS text)"
         return summarise(
             steps.join(self._step_shapes(), ["tail", "head"]),
             *NODE_PAIR,
@@ -107,7 +108,9 @@ class RoadNetwork:
         whole = f"forall(shape, spot -> {is_finite('spot.lon')} AND {is_finite('spot.lat')})"
         start = ("shape[0].lon", "shape[0].lat")
         backwards = f"{haversine_km(start, point('head'))} < {haversine_km(start, point('tail'))}"
-        straight = ", ".join(f"struct({end}_lon AS lon, {end}_lat AS lat)" for end in ("tail", "head"))
+        straight = (
+            "struct(tail_lon AS lon, tail_lat AS lat), struct(head_lon AS lon, head_lat AS lat)"
+        )
         spots = (
             f"IF(size(shape) >= 2 AND {whole}, IF({backwards}, reverse(shape), shape),"
             f" array({straight}))"

@@ -39,7 +39,8 @@ def road_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     roads = _load_roads(spark, data_dir)
     snapped = routing.snapped_trips(load(spark, data_dir, "taxi_trips"), roads)
     routes = roads.two_way_routes(snapped.where("skip_reason IS NULL"))
-    return routing.with_routes(snapped, routes).select("trip_id", *NODE_PAIR, "status", "distance_km")
+    trips = routing.with_routes(snapped, routes)
+    return trips.select("trip_id", *NODE_PAIR, "status", "distance_km")
 
 
 def road_route_geometry(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ CENTRE_TOLERANCE_DEGREES = 0.005
 
 @dataclass(frozen=True)
 class ServiceLevel:
-    """Which ``value`` samples of a measure count, and the condition that their figures must meet."""
+    """Which ``value`` samples of a measure count, and the condition that they must meet."""
 
     counted: str
     target: str
@@ -55,7 +55,7 @@ def service_levels(
         )
         for name, (rows, value) in seconds.items()
     )
-    is_met = " ".join(f"WHEN '{name}' THEN {level.target}" for name, level in SERVICE_LEVELS.items())
+    is_met = " ".join(f"WHEN '{name}' THEN {SERVICE_LEVELS[name].target}" for name in seconds)
     described = distribution(samples, list(seconds), {"p95_sec": 0.95}, interpolate=False)
     return described.selectExpr(
         "measure",
@@ -87,7 +87,8 @@ def audit_privacy(positions: DataFrame, zones: ZoneMap) -> PrivacyAudit:
     listed = positions.select("msg_id", "taxi_id", "zone_id", "event_time", "lon", "lat")
     placed = zones.centred_near(listed, ("lon", "lat"), "centre_of", CENTRE_TOLERANCE_DEGREES)
     is_leak = "centre_of IS NULL"
-    leaks, counts = checkpoint_with(placed, is_leak, checked="count(*)", leaking=f"count_if({is_leak})")
+    tally = {"checked": "count(*)", "leaking": f"count_if({is_leak})"}
+    leaks, counts = checkpoint_with(placed, is_leak, **tally)
     audit = PrivacyAudit(leaks.drop("centre_of"), **counts)
     log.info(
         "privacy audit %s: %d positions checked, %d safe, %d leaking",

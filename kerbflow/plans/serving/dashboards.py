@@ -70,7 +70,9 @@ def most_requested(demand: DataFrame, zones: ZoneMap, now: datetime, limit: int
     )
 
 
-def operations(positions: DataFrame, matches: DataFrame, zones: ZoneMap, now: datetime) -> DataFrame:
+def operations(
+    positions: DataFrame, matches: DataFrame, zones: ZoneMap, now: datetime
+) -> DataFrame:
     """Stored positions, taxis and today's served trips per zone, and under zone 0 for the city."""
     served_today = matches.where(
         f"taxi_id IS NOT NULL AND to_date(requested_at) = to_date({literal(now)})"

@@ -93,6 +93,7 @@ def service_level_report(
     events = checkpoint(windows.load_zone_events(spark, data_dir))
     published = windows.with_missed(events).where("NOT is_missed")
     published = published.select(*windows.WINDOW_KEY).distinct()
-    report = checkpoint(audits.service_levels(events.where("NOT is_request"), stored, published, now))
+    positions = events.where("NOT is_request")
+    report = checkpoint(audits.service_levels(positions, stored, published, now))
     write_report(report.orderBy("measure"), report_path or new_folder(spark, "service-levels"))
     return report

@@ -67,14 +67,16 @@ class Gate:
         schema = ", ".join(f"{name} BIGINT" for name in tally)
         for end in self._judge(local_table(spark, [list(tally.values())], schema)).collect():
             if end.clamped_rate > self.clamped_share:
-                log.warning("%.1f%% of %s points were clamped", 100 * end.clamped_rate, end.trip_end)
+                percent = 100 * end.clamped_rate
+                log.warning("%.1f%% of %s points were clamped", percent, end.trip_end)
             if end.verdict == "fail":
                 share = f"{end.out_of_bounds_rate:.1%}"
                 raise DataQualityError(f"{share} of {end.trip_end} points lie in no zone")
 
     def _judge(self, tally: DataFrame) -> DataFrame:
         ends = ", ".join(f"'{end}', {end}_out_of_bounds, {end}_clamped" for end in ENDS)
-        by_end = tally.selectExpr("trips", f"stack(2, {ends}) AS (trip_end, out_of_bounds, clamped)")
+        unpivot = f"stack(2, {ends}) AS (trip_end, out_of_bounds, clamped)"
+        by_end = tally.selectExpr("trips", unpivot)
         return by_end.selectExpr(
             "trip_end",
             "trips",

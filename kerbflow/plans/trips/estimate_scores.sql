@@ -3,7 +3,7 @@ SELECT submission, count(*) AS estimates, count(*) - count(lon) AS unknown_trips
        count(error_sec) AS timed, sqrt(avg(error_sec * error_sec)) AS rmse_sec,
        count(error_km) AS placed, avg(error_km) AS mean_error_km
 FROM (SELECT submission, points[-1][1] AS lon, points[-1][2] AS lat,
-             CASE WHEN isfinite(travel_sec) THEN travel_sec - 15 * (len(points) - 1) END AS error_sec,
+             if(isfinite(travel_sec), travel_sec - 15 * (len(points) - 1), NULL) AS error_sec,
              CASE WHEN isfinite(dest_lon) AND isfinite(dest_lat) THEN 2 * 6371 * asin(sqrt(
                 pow(sin(radians(lat - dest_lat) / 2), 2)
                 + cos(radians(dest_lat)) * cos(radians(lat))

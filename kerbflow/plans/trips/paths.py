@@ -10,7 +10,7 @@ from kerbflow.functions import polyline
 from kerbflow.functions.calendar import plus_seconds
 from kerbflow.functions.geo import MEAN_EARTH_RADIUS_KM, Box, Grid, Point, haversine_km, point
 from kerbflow.functions.scalars import clamp, literal, positive_or_null, ratio
-from kerbflow.operators.frames import derive, derive_once, local_table, optional, summarise
+from kerbflow.operators.frames import derive, local_table, optional, summarise
 from kerbflow.operators.zones import ZoneMap
 from kerbflow.plans.trips.curation import NO_ZONE, into_city, with_usable_path
 from kerbflow.sinks.tables import Layout, ParquetTable

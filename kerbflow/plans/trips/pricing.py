@@ -40,7 +40,7 @@ def estimated_road_km() -> str:
 
 
 def with_fares(trips: DataFrame, tariff: Tariff = CITY_TARIFF) -> DataFrame:
-    """Add ``duration_sec`` and ``fare`` from ``distance_km``, ``trip_hour`` and ``is_cbd_bound``."""
+    """Add ``duration_sec`` and ``fare`` to trips that have a distance, an hour and a heading."""
     speed = traffic_speed_kmh("trip_hour", "is_cbd_bound")
     timed = derive(trips, duration_sec=travel_seconds("distance_km", speed, LEAST_TRIP_SECONDS))
     return derive(timed, fare=tariff.fare("distance_km", "duration_sec", "trip_hour"))

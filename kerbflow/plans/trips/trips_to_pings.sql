@@ -20,4 +20,5 @@ SELECT b.*,
                 pow(sin(radians(b.lat - a.lat) / 2), 2)
                 + cos(radians(a.lat)) * cos(radians(b.lat))
                   * pow(sin(radians(b.lon - a.lon) / 2), 2))) AS speed_kmh
-FROM placed b JOIN placed a ON a.trip_id = b.trip_id AND a.ping_index = greatest(b.ping_index - 1, 0)
+FROM placed b
+JOIN placed a ON a.trip_id = b.trip_id AND a.ping_index = greatest(b.ping_index - 1, 0)

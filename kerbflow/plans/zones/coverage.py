@@ -61,7 +61,8 @@ def zone_reach(curated: DataFrame, zones: ZoneMap) -> DataFrame:
     """For every zone, the trips that start and end there, and the taxis and weeks of the former."""
     departure = f"origin_zone, true, taxi_id, {week_start('event_time')}"
     arrival = "dest_zone, false, NULL, NULL"
-    visits = curated.selectExpr(f"stack(2, {departure}, {arrival}) AS (zone_id, leaves, taxi, week)")
+    both_ends = f"stack(2, {departure}, {arrival}) AS (zone_id, leaves, taxi, week)"
+    visits = curated.selectExpr(both_ends)
     reach = summarise(
         stack([visits, zones.frame.select("zone_id")]),
         "zone_id",

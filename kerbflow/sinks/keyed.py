@@ -9,7 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from kerbflow.functions.scalars import literal
-from kerbflow.operators.frames import derive, empty_table, enforce_schema, summarise
+from kerbflow.operators.frames import derive, empty_table, enforce_schema
 from kerbflow.operators.ordering import first_per_key
 from kerbflow.sinks.tables import ParquetTable
 from kerbflow.sources.files import exists

@@ -35,7 +35,11 @@ def closed_windows(positions: DataFrame, requests: DataFrame) -> DataFrame:
         requests="count_if(taxi_id IS NULL)",
     )
     windows = summarise(
-        members, "window", "zone_id", active_vehicles="count(taxi_id)", pending_requests="sum(requests)"
+        members,
+        "window",
+        "zone_id",
+        active_vehicles="count(taxi_id)",
+        pending_requests="sum(requests)",
     )
     return derive(windows, window_start="window.start", ratio=DEMAND_RATIO).drop("window")
 

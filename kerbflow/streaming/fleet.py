@@ -32,7 +32,9 @@ def track_fleet(
     cannot bring one back. Tasks reduce their messages to one per taxi before the shuffle.
     """
     reports = derive(
-        POSITIONS.accepted(positions.stream(spark)), last_seen="event_time", is_available=IS_AVAILABLE
+        POSITIONS.accepted(positions.stream(spark)),
+        last_seen="event_time",
+        is_available=IS_AVAILABLE,
     )
     report = "struct(received_at, msg_id, zone_id, lat, lon, status, last_seen, is_available)"
     latest = summarise(reports, "taxi_id", report=f"max({report})").select("taxi_id", "report.*")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,7 +46,7 @@ class MatcherSinks:
     unmatched: MessageLog
 
     @classmethod
-    def under(cls, spark: SparkSession, folder: str, publish_to: str | None = None) -> MatcherSinks:
+    def under(cls, spark: SparkSession, folder: str, publish_to: str | None = None) -> Self:
         """Both sinks in one folder, unless ``publish_to`` names another log for the events."""
         layout = Layout(f"{TRIP_SCHEMA}, request_date DATE", ("request_date",), "requested_at")
         trips = KeyedTable(
@@ -142,7 +143,8 @@ class TripMatcher:
 
     def _frontier(self, marks: DataFrame) -> int:
         """The time before which no known shard will deliver another message."""
-        slowest, fastest, logs = marks.selectExpr("min(at)", "max(at)", "count(DISTINCT kind)").first()
+        reached = marks.selectExpr("min(at)", "max(at)", "size(collect_set(kind))")
+        slowest, fastest, logs = reached.first()
         frontier = slowest if logs == 2 else -END_OF_TIME
         if self._patience_seconds is None or fastest is None:
             return frontier

@@ -46,7 +46,8 @@ def gps_counters_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the normaliser does with the messages, counted per shard and hour of arrival."""
     folder, progress = _new_job(spark, "ping-counters")
     counters = gps.Counters(spark, f"{folder}/counters")
-    gps.count_outcomes(spark, _log(data_dir, "gps"), load_zones(spark, data_dir), counters, progress)
+    zones = load_zones(spark, data_dir)
+    gps.count_outcomes(spark, _log(data_dir, "gps"), zones, counters, progress)
     return counters.read()
 
 

@@ -50,7 +50,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def checkpoint_with(
     df: DataFrame, keep: str = "true", /, **metrics: str
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint the rows that meet ``keep``, and in that pass evaluate aggregates over all rows."""
+    """Checkpoint the rows that meet ``keep``; the same pass evaluates aggregates over all rows."""
     observation = Observation()
     stored = checkpoint(df.observe(observation, *named(metrics)).where(keep))
     return stored, observation.get

@@ -17,7 +17,8 @@ def bearing_deg(start: Spot, end: Spot) -> float:
     """The initial compass bearing."""
     lon1, lat1, lon2, lat2 = map(math.radians, (*start, *end))
     east = math.sin(lon2 - lon1) * math.cos(lat2)
-    north = math.cos(lat1) * math.sin(lat2) - math.sin(lat1) * math.cos(lat2) * math.cos(lon2 - lon1)
+    north = math.cos(lat1) * math.sin(lat2)
+    north -= math.sin(lat1) * math.cos(lat2) * math.cos(lon2 - lon1)
     return math.degrees(math.atan2(east, north)) % 360
 
 

@@ -19,11 +19,14 @@ NAN, INF = math.nan, math.inf
 # The logs start shortly before midnight, so that they span two days.
 LOG_START = datetime(2026, 3, 5, 23, 54)
 LOG_SECONDS = 720
+_SECOND = timedelta(seconds=1)
 
 _TEXT, _LONG, _INT, _DOUBLE = pa.string(), pa.int64(), pa.int32(), pa.float64()
 _TIME = pa.timestamp("us")
 _PLACE = {"lon": _DOUBLE, "lat": _DOUBLE}
-_MESSAGE = {"msg_id": _LONG, "shard": _LONG, "received_at": _TIME, "msg_key": _TEXT, "payload": _TEXT}
+_MESSAGE = {
+    "msg_id": _LONG, "shard": _LONG, "received_at": _TIME, "msg_key": _TEXT, "payload": _TEXT,
+}
 COLUMNS = {
     "city_zones": {
         "zone_id": _LONG,
@@ -193,7 +196,8 @@ def _trips(chance: Random) -> list[tuple]:
     rows += [trip(f"T{n}", text) for n, text in enumerate(BROKEN_POLYLINES)]
     rows += [trip("spaced", " [ [-8.61 , 41.15] ,\n[-8.6e0,4.114E1],[-8,41] ] ")]
     rows += [trip("long", [[-8.69, 41.11], [-8.51, 41.19]] * 3)]
-    rows += [trip("é", _path(chance)) for _ in range(4)] + [trip("é", [[-8, 41]], missing_data=None)]
+    rows += [trip("é", _path(chance)) for _ in range(4)]
+    rows += [trip("é", [[-8, 41]], missing_data=None)]
     rows += rows[:20] + [rows[20]] * 150
     chance.shuffle(rows)
     return rows
@@ -316,9 +320,10 @@ def _log(chance: Random, events: list[tuple[int, dict]]) -> list[tuple]:
     for second, fields in events:
         for _ in range(_sometimes(chance, 1, 2)):
             delay = _sometimes(chance, chance.randrange(-1, 4), 100, 181, 215, 400)
-            arrivals.append((min(second + delay, LOG_SECONDS), json.dumps(fields, ensure_ascii=False)))
+            payload = json.dumps(fields, ensure_ascii=False)
+            arrivals.append((min(second + delay, LOG_SECONDS), payload))
     arrivals.sort(key=lambda arrival: arrival[0])
     return [
-        (number * 1000, chance.choice([0, 0, 1, 5]), LOG_START + timedelta(seconds=at), None, payload)
+        (number * 1000, chance.choice([0, 0, 1, 5]), LOG_START + at * _SECOND, None, payload)
         for number, (at, payload) in enumerate(arrivals)
     ]

@@ -15,8 +15,8 @@ from kerbflow.operators.frames import derive
 from kerbflow.plans.chain import run_batch_chain
 from kerbflow.plans.demand.profiles import local_week
 from kerbflow.plans.kpis import publishing
-from kerbflow.plans.serving import audits, stores
 from kerbflow.plans.messages.parsing import load_positions
+from kerbflow.plans.serving import audits, stores
 from kerbflow.plans.trips import audits as trip_audits
 from kerbflow.plans.trips.curation import curate_trips, kept_trips, read_curated, store_curated
 from kerbflow.plans.trips.paths import resampled_pings
@@ -67,7 +67,7 @@ def test_csv_files_give_the_same_results_as_parquet(spark, tmp_path):
     assert_same(scores, run_sql(definition("estimate_scores"), as_parquet))
 
 
-def test_the_gate_warns_and_then_protects_the_old_table(spark, town_dir, write_trips, tmp_path, caplog):
+def test_the_gate_warns_and_protects_the_old_table(spark, town_dir, write_trips, tmp_path, caplog):
     zones, output = table_path(town_dir, "city_zones"), str(tmp_path / "curated")
     paths = [IN_TOWN] * 5 + [BEYOND_FRAME] * 2 + [IN_NO_ZONE] * 4
     rows = [trip(str(number), points) for number, points in enumerate(paths)]
@@ -95,7 +95,9 @@ def test_a_failed_gate_ends_the_chain(spark, tmp_path):
 
 def test_kpis_go_to_files_when_their_tables_fail(spark, town_dir, curated_path, tmp_path):
     unreachable = ConnectorTable(spark, "absent.connector", {})
-    weekly, hourly = publishing.publish_kpis(spark, curated_path, unreachable, unreachable, str(tmp_path))
+    weekly, hourly = publishing.publish_kpis(
+        spark, curated_path, weekly=unreachable, hourly=unreachable, fallback_path=str(tmp_path)
+    )
     assert_same(weekly, run_sql(definition("kpi_weekly"), town_dir))
     assert_same(hourly, run_sql(definition("kpi_hourly_rollup"), town_dir))
     assert len(list(tmp_path.glob("weekly/kpi_name=*"))) == 4

@@ -31,10 +31,11 @@ def test_trips_to_kpis_and_a_merged_forecast(spark, run, town_dir, tmp_path):
     assert_same(hourly, run_sql(definition("kpi_hourly_rollup"), town_dir))
 
     logs = "--pings {gps_messages} --requests {request_messages}"
-    assert run(f"live-chain {logs} --zones {{city_zones}} --output {{out}} --checkpoint {{out}}/c") == 0
+    places = "--zones {city_zones} --output {out} --checkpoint {out}/progress"
+    assert run(f"live-chain {logs} {places}") == 0
     assert run("merge-forecast --curated {out}/curated --demand {out}/demand") == 0
     demand = demand_table(spark, f"{tmp_path}/demand").read()
-    assert demand.where("active_vehicles > 0 AND pending_requests > 0 AND forecast_demand > 0").count()
+    assert demand.where("least(active_vehicles, pending_requests, forecast_demand) > 0").count()
     assert run("privacy --positions {out}/position_events --zones {city_zones}") == 0
 
 

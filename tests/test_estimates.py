@@ -112,7 +112,8 @@ def test_balanced_flows_scale_the_gravity_weights_to_the_margins(spark, town_dir
         town_dir,
     )
     trips, weight = (np.reshape(column, (6, 6)) for column in cells.to_pydict().values())
-    _, _, observed, flow = np.array(tuples(gravity_balanced_flows(spark, town_dir))).T.reshape(4, 6, 6)
+    balanced = np.array(tuples(gravity_balanced_flows(spark, town_dir)))
+    _, _, observed, flow = balanced.T.reshape(4, 6, 6)
     assert (observed == trips).all() and not trips.sum(1).all()
     for axis in (0, 1):
         assert flow.sum(axis) == pytest.approx(trips.sum(axis), rel=1e-9)

@@ -9,6 +9,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from kerbflow.operators.frames import derive
 from kerbflow.plans.forecast import model
 from kerbflow.plans.forecast.features import FEATURES, Period, build_features, read_features
 from kerbflow.plans.forecast.weather import stored_weather
@@ -75,7 +76,8 @@ def test_the_model_beats_last_week_and_the_mean_on_held_out_days(trained):
         errors = (predicted - truth)[own]
         assert score["model_rmse"] == pytest.approx(np.sqrt(np.mean(errors**2)))
         assert score["model_mae"] == pytest.approx(np.abs(errors).mean())
-        assert score["baseline_rmse"] == pytest.approx(np.sqrt(np.mean((baseline - truth)[own] ** 2)))
+        baseline_errors = (baseline - truth)[own]
+        assert score["baseline_rmse"] == pytest.approx(np.sqrt(np.mean(baseline_errors**2)))
         if score["zone_id"] == 0:
             assert score["improvement_pct"] > 15 and score["model_rmse"] < truth.std() / 2
 
@@ -90,7 +92,7 @@ def test_the_loaded_model_predicts_the_same(spark, trained, features_path):
 def test_held_out_rows_do_not_influence_the_model(spark, trained, features_path, tmp_path):
     stored = ParquetTable(spark, features_path, FEATURES).read()
     altered = ParquetTable(spark, str(tmp_path / "features"), FEATURES)
-    altered.overwrite(stored.selectExpr("* EXCEPT (trip_count)", "IF(month = 5, 99, trip_count) AS trip_count"))
+    altered.overwrite(derive(stored, trip_count="IF(month = 5, 99, trip_count)"))
     again = model.train_model(spark, altered.path, str(tmp_path / "model"), search=QUICK_SEARCH)
     assert_same(again.drop("trip_count"), trained[1].drop("trip_count"))
 
@@ -104,7 +106,8 @@ def test_importances_are_ranked_shares(trained):
 
 def test_a_forecast_uses_only_the_week_before_its_day(spark, data_dir, trained, features_path):
     midnight, zones = datetime(2014, 5, 5), table_path(data_dir, "city_zones")
-    forecast = records(model.forecast_day(spark, trained[0].path, features_path, zones, midnight.date()))
+    day = midnight.date()
+    forecast = records(model.forecast_day(spark, trained[0].path, features_path, zones, day))
     history = tuples(read_features(spark, features_path), "zone_id", "slot_start", "trip_count")
     week = {(z, at): n for z, at, n in history if midnight - timedelta(days=7) <= at < midnight}
     assert len(forecast) == 6 * 48

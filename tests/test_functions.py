@@ -38,7 +38,8 @@ def test_numeric_guards(evaluate):
 
 
 def test_bins_include_their_lower_cut(evaluate):
-    assert evaluate(*(scalars.bin_index(str(n), [2, 4, 5]) for n in range(1, 7))) == [0, 1, 1, 2, 3, 3]
+    bins = evaluate(*(scalars.bin_index(str(number), [2, 4, 5]) for number in range(1, 7)))
+    assert bins == [0, 1, 1, 2, 3, 3]
 
 
 def test_sunday_ends_its_week_except_in_older_reports(evaluate):
@@ -50,7 +51,8 @@ def test_sunday_ends_its_week_except_in_older_reports(evaluate):
 
 def test_epochs_outside_the_calendar_are_null(evaluate):
     first, last = calendar.FIRST_EPOCH_SECOND, calendar.LAST_EPOCH_SECOND
-    times = evaluate(*(calendar.from_epoch_seconds(f"{s}L") for s in (first - 1, first, last, last + 1)))
+    epochs = (first - 1, first, last, last + 1)
+    times = evaluate(*(calendar.from_epoch_seconds(f"{epoch}L") for epoch in epochs))
     assert times == [None, datetime(1, 1, 1), datetime(9999, 12, 31, 23, 59, 59), None]
 
 

@@ -44,7 +44,8 @@ def expected(town_dir):
         free = (
             taxi
             for taxi in fleet.values()
-            if taxi["zone_id"] == zone and taxi["status"].lower() == "available" and taxi["held"] < now
+            if (taxi["zone_id"], taxi["status"].lower()) == (zone, "available")
+            and taxi["held"] < now
         )
         return sorted(free, key=lambda taxi: (taxi["event_time"], taxi["taxi_id"]))
 
@@ -57,14 +58,16 @@ def expected(town_dir):
             continue
         origin = message["origin_zone"]
         others = [pair["other_zone"] for pair in nearby if pair["zone_id"] == origin]
-        offers = [t for zone in (others if kind == RETRY else [origin]) for t in free_taxis(zone, now)]
+        searched = others if kind == RETRY else [origin]
+        offers = [taxi for zone in searched for taxi in free_taxis(zone, now)]
         outcome = ("unmatched", None, None, None, None, False)
         if offers:
             taxi = offers[0]
             taxi["held"] = now + timedelta(seconds=10)
             spot = (taxi["lon"], taxi["lat"])
             eta = max(int(by_hand.distance_km(spot, centres.get(origin, spot)) / 25 * 3600), 10)
-            outcome = ("matched", taxi["taxi_id"], taxi["zone_id"], eta, Decimal(10), kind == REQUEST)
+            at_once = kind == REQUEST
+            outcome = ("matched", taxi["taxi_id"], taxi["zone_id"], eta, Decimal(10), at_once)
         elif kind == REQUEST:
             heapq.heappush(events, (now + timedelta(seconds=5), RETRY, msg_id, message))
         outcomes[message["trip_id"]] = (*(message[column] for column in COPIED), *outcome)

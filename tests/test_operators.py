@@ -94,7 +94,8 @@ def test_intervals_of_every_length_cover_their_ticks(spark):
     chance = Random(2)
     spans = []
     for name in range(150):
-        start, length = chance.randrange(-3000, 3000), chance.choice([0, 1, 15, 16, 300, 5000, None])
+        start = chance.randrange(-3000, 3000)
+        length = chance.choice([0, 1, 15, 16, 300, 5000, None])
         spans.append((name % 2, name, start, None if length is None else start + length))
     ticks = [-2000, 2600, *chance.sample(range(-1999, 2600), 60)]
     probes = [(tick % 2, tick, chance.randint(1, 4)) for tick in ticks]

@@ -84,7 +84,8 @@ def test_times_need_a_zone_and_are_cut_to_milliseconds(spark):
 
 
 def test_field_names_are_case_sensitive(spark):
-    assert outcomes(spark, GPS, [ping().replace("taxi_id", "TAXI_ID")], "taxi_id") == ["missing_field"]
+    shouted = ping().replace("taxi_id", "TAXI_ID")
+    assert outcomes(spark, GPS, [shouted], "taxi_id") == ["missing_field"]
 
 
 def test_an_unusable_spelling_gives_way_to_the_next(spark):

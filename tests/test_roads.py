@@ -42,7 +42,8 @@ class Town:
         ]
         self.legal_km, self.two_way_km = self._all_distances(False), self._all_distances(True)
         self.zones = records(run_sql(definition("zones_load"), folder).sort_by("zone_id"))
-        self.trips = {row["trip_id"]: row for row in records(run_sql(standalone(TRIPS_SQL), folder))}
+        trips = records(run_sql(standalone(TRIPS_SQL), folder))
+        self.trips = {trip["trip_id"]: trip for trip in trips}
         for trip in self.trips.values():
             trip["pair"] = (trip["origin_node"], trip["dest_node"])
             trip["status"] = self._status(trip)
@@ -85,7 +86,8 @@ class Town:
 
     def zone_of(self, lon, lat):
         for zone in self.zones:
-            if zone["lon_min"] <= lon <= zone["lon_max"] and zone["lat_min"] <= lat <= zone["lat_max"]:
+            in_band = zone["lon_min"] <= lon <= zone["lon_max"]
+            if in_band and zone["lat_min"] <= lat <= zone["lat_max"]:
                 return zone["zone_id"]
         centres = {zone["zone_id"]: (zone["centre_lon"], zone["centre_lat"]) for zone in self.zones}
         return min(centres, key=lambda zone_id: math.dist(centres[zone_id], (lon, lat)))
@@ -109,7 +111,8 @@ class Town:
             "call_type": trip["call_type"] or "B",
             "origin_zone": self.zone_of(*origin),
             "dest_zone": self.zone_of(*dest),
-            **dict(zip(["origin_lon", "origin_lat", "dest_lon", "dest_lat"], origin + dest, strict=True)),
+            **dict(zip(["origin_lon", "origin_lat"], origin, strict=True)),
+            **dict(zip(["dest_lon", "dest_lat"], dest, strict=True)),
             "distance_km": km,
             "is_cbd_bound": inbound,
             "duration_sec": seconds,
@@ -180,7 +183,8 @@ def test_mapped_trips_with_both_fallbacks(
     spark, town_dir, town, expected_trips, geometry, tmp_path, caplog
 ):
     nodes, edges, trips, zones = (
-        table_path(town_dir, name) for name in ("road_nodes", "road_edges", "taxi_trips", "city_zones")
+        table_path(town_dir, name)
+        for name in ("road_nodes", "road_edges", "taxi_trips", "city_zones")
     )
     roads, copies = RoadNetwork.read(spark, nodes, edges), [str(tmp_path / "absent"), trips]
     with caplog.at_level(logging.INFO, "kerbflow"):

@@ -71,7 +71,8 @@ def test_nearest_sites_are_exact_for_clustered_and_distant_sites(spark, broadcas
 @pytest.mark.parametrize("broadcast_arcs", [0, 1000])
 def test_shortest_paths_by_either_method(spark, broadcast_arcs):
     chance, size = Random(5), 16
-    arcs = [(chance.randrange(14), chance.randrange(15), chance.randrange(5) / 2) for _ in range(45)]
+    draw = chance.randrange
+    arcs = [(draw(14), draw(15), draw(5) / 2) for _ in range(45)]
     direct = np.full((size, size), np.inf)
     for tail, head, length in arcs:
         direct[tail, head] = min(direct[tail, head], length)
@@ -128,5 +129,5 @@ def test_hexagons_tile_the_globe_across_faces_and_pentagons(spark, resolution, w
     for cell, *spot in tuples(with_hex_cell(spiral, AT, "cell", resolution), "cell", *AT):
         members[cell].append(spot)
     assert len(members) == 2 + 120 * 7**resolution
-    spread = max(by_hand.distance_km(spots[0], spot) for spots in members.values() for spot in spots)
+    spread = max(by_hand.distance_km(cell[0], spot) for cell in members.values() for spot in cell)
     assert spread < width_km

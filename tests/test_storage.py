@@ -83,7 +83,7 @@ def test_state_can_be_recomputed_and_does_not_pile_up(spark, tmp_path, rows):
 
 def test_zones_are_read_from_csv_with_unreadable_cells(spark, tmp_path):
     path = tmp_path / "zones.csv"
-    path.write_text('id,name,w,e,s,n\n1," Quay, Old ", 2 ,1,3,4\n2,Half,1,?,3,4\nx,Nameless,1,2,3,4\n')
+    path.write_text('id,name,w,e,s,n\n1," Quay, Old ", 2 ,1,3,4\n2,Half,1,?,3,4\nx,Odd,1,2,3,4\n')
     assert tuples(read_zones(spark, str(path)).frame) == [(1, "Quay, Old", 1, 2, 3, 4, 1.5, 3.5)]
     with pytest.raises(FileNotFoundError, match="absent.csv"):
         read_zones(spark, str(tmp_path / "absent.csv"))
