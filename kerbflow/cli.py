@@ -193,12 +193,14 @@ def match(
     every_seconds: int | None = None,
     batch_limit: int | None = None,
     patience_seconds: int | None = None,
+    remembered_batches: int | None = None,
     settle: bool = False,
 ) -> None:
     """Stream requests into matched trips; --settle decides what is pending when the input ends."""
     sinks = MatcherSinks.under(spark, output, publish_to)
     progress = Progress(checkpoint, every_seconds)
-    job = TripMatcher(spark, read_zones(spark, zones), sinks, progress, patience_seconds)
+    limits = patience_seconds, remembered_batches
+    job = TripMatcher(spark, read_zones(spark, zones), sinks, progress, *limits)
     job.run(open_log(positions, batch_limit), open_log(requests, batch_limit), settle)
 
 

@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame
 
 from kerbflow.operators.frames import BROADCAST_ROWS, derive, summarise
 from kerbflow.operators.ordering import first_per_key
-from kerbflow.session import parallelism
+from kerbflow.session import parallelism, shuffle_width
 from kerbflow.workspace import checkpoint, checkpoint_with
 
 # Tasks carry the helpers below with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LINKS_PER_TASK = 1_000_000
+# A task that merges links gets about this many at least and at most.
+LINKS_PER_TASK = (500, 1_000_000)
 
 _PATH_SCHEMA = "source BIGINT, target BIGINT, length DOUBLE, nodes ARRAY<BIGINT>"
 
@@ -101,7 +102,7 @@ def _paths_by_source(arcs: pa.Table, pairs: DataFrame, trace: bool) -> DataFrame
             measured = batch.append_column("length", pa.array(lengths, pa.float64()))
             yield measured.append_column("nodes", pa.array(paths, pa.list_(pa.int64())))
 
-    by_source = pairs.repartition(parallelism(spark), "source").sortWithinPartitions("source")
+    by_source = pairs.repartition(shuffle_width(spark), "source").sortWithinPartitions("source")
     return by_source.mapInArrow(route, _PATH_SCHEMA).where("length IS NOT NULL")
 
 
@@ -136,7 +137,7 @@ def _paths_by_relaxation(arcs: DataFrame, pairs: DataFrame, trace: bool) -> Data
 
 
 def connected_components(
-    nodes: DataFrame, arcs: DataFrame, links_per_task: int = LINKS_PER_TASK
+    nodes: DataFrame, arcs: DataFrame, links_per_task: tuple[int, int] = LINKS_PER_TASK
 ) -> DataFrame:
     """Label each ``node_id`` with the lowest id of its ``component``, ignoring directions.
 
@@ -150,15 +151,17 @@ def connected_components(
         links, size = checkpoint_with(links.where("high <> low").distinct(), links="count(*)")
         if not size["links"]:
             return labels
-        shares = links.repartitionByRange(math.ceil(size["links"] / links_per_task), "high")
+        most, fewest = (math.ceil(size["links"] / limit) for limit in links_per_task)
+        tasks = max(min(parallelism(links.sparkSession), most), fewest)
+        shares = links.repartitionByRange(tasks, "high")
         roots = checkpoint(shares.mapInArrow(_merge_locally, "node BIGINT, root BIGINT"))
         lowest = summarise(roots, "node", low="min(root)")
         relabelled = labels.join(lowest.toDF("component", "low"), "component", "left")
         labels = relabelled.selectExpr("node_id", "coalesce(low, component) AS component")
-        links = (
-            derive(roots, low="min(root) OVER (PARTITION BY node)")
-            .selectExpr("low AS high", "min(low) OVER (PARTITION BY root) AS low")
-        )
+        if tasks == 1:
+            return labels
+        best_known = derive(roots, low="min(root) OVER (PARTITION BY node)")
+        links = best_known.selectExpr("low AS high", "min(low) OVER (PARTITION BY root) AS low")
 
 
 def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

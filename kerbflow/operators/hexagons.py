@@ -79,7 +79,7 @@ def with_hex_cell(df: DataFrame, at: Point, out: str, resolution: int) -> DataFr
         "_xyz": f"array(cos({lat}) * cos({lon}), cos({lat}) * sin({lon}), sin({lat}))",
         "_depths": f"array({depths})",
         "_face": "int(array_position(_depths, array_max(_depths))) - 1",
-        "_dual": f"{duals}[_face]",
+        "_dual": f"{_sql_array(duals, 'ARRAY<ARRAY<DOUBLE>>')}[_face]",
         "_spot": f"struct({i} AS i, {j} AS j)",
         "_base": _climb(*_nearest_cell("_spot.i", "_spot.j"), resolution),
         "_turn": f"{_sql_array(_base_cells(), 'ARRAY<INT>')}[{_BASE_CELL_SLOT}]",

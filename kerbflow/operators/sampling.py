@@ -14,6 +14,6 @@ def hash_sample(df: DataFrame, key: str, fraction: float, row_budget: int, seed:
     A row's fate depends only on its key, the seed and the number of rows, and so not on order or
     partitioning. A smaller sample with the same seed is a subset of a larger one.
     """
-    rows, size = checkpoint_with(df, rows="count(*)")
-    probability = float(min(fraction, row_budget / max(size["rows"], 1)))
-    return rows.where(f"{hash_uniform(seed, key)} < {literal(probability)}")
+    draw = hash_uniform(seed, key)
+    candidates, size = checkpoint_with(df, f"{draw} < {literal(fraction)}", rows="count(*)")
+    return candidates.where(f"{draw} < {literal(row_budget / max(size['rows'], 1))}")

@@ -9,12 +9,13 @@ from datetime import date
 from functools import partial
 from itertools import product
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import QuantileDiscretizer, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.errors import DataQualityError
+from kerbflow.functions.scalars import bin_index
 from kerbflow.operators.frames import derive, local_table, summarise
 from kerbflow.plans.forecast.features import read_features, upcoming_rows
 from kerbflow.plans.forecast.scores import model_scores, rmse
@@ -65,7 +66,7 @@ class Search:
         size = training.count()
         if not size:
             raise DataQualityError("there are no feature rows to train on")
-        preparation = _preparation().fit(training)
+        preparation = _fit_preparation(training)
         fold = f"pmod(xxhash64({self.seed}, zone_id, slot_start), {self.folds}) AS fold"
         prepared = preparation.transform(training)
         rows = checkpoint(prepared.selectExpr("features", "trip_count", fold))
@@ -104,13 +105,18 @@ class Search:
         return predictions.selectExpr(rmse("prediction")).first()[0]
 
 
-def _preparation() -> Pipeline:
-    """Bin the one continuous input, as the trees would anyway, and assemble the feature vector."""
-    bins = QuantileDiscretizer(
-        inputCol="rolling_7d_mean", outputCol="rolling_7d_bin", numBuckets=SPLIT_BINS
-    )
+def _fit_preparation(training: DataFrame) -> PipelineModel:
+    """Bin the one continuous input, as the trees would anyway, and assemble the feature vector.
+
+    ``QuantileDiscretizer`` would mark the bins as categories, whose order the trees ignore.
+    """
+    fractions = [step / SPLIT_BINS for step in range(1, SPLIT_BINS)]
+    cuts = sorted(set(training.approxQuantile("rolling_7d_mean", fractions, 1e-4)))
+    # Negating both sides puts a value that equals a cut, such as the many zeros, below it.
+    above = bin_index("-rolling_7d_mean", [-cut for cut in reversed(cuts)])
+    binned = SQLTransformer(statement=f"SELECT *, -{above} AS rolling_7d_bin FROM __THIS__")
     inputs = [name.replace("rolling_7d_mean", "rolling_7d_bin") for name in INPUT_COLUMNS]
-    return Pipeline(stages=[bins, VectorAssembler(inputCols=inputs, outputCol="features")])
+    return PipelineModel([binned, VectorAssembler(inputCols=inputs, outputCol="features")])
 
 
 DEFAULT_SEARCH = Search()

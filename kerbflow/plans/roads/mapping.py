@@ -8,8 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from kerbflow.functions.geo import point
-from kerbflow.functions.scalars import within
-from kerbflow.operators.checks import Check, Quantile
 from kerbflow.operators.frames import derive, named
 from kerbflow.operators.zones import ZoneMap
 from kerbflow.plans.roads.network import RoadNetwork
@@ -35,21 +33,6 @@ MAPPED_TRIPS = Layout(
     partition_by=("day_type",),
 )
 
-PLAUSIBILITY_CHECKS = (
-    Check("trips", "count(*)", "measured >= 100"),
-    Check("repeated_ids", "count(*) - count(DISTINCT trip_id)", "measured = 0"),
-    Check("origin_zones", "size(collect_set(origin_zone))", "measured >= 10"),
-    Check("median_km", Quantile("distance_km", 0.5), within("measured", 1, 12)),
-    Check("mean_km", "avg(distance_km)", within("measured", 1.5, 12)),
-    Check("p95_km", Quantile("distance_km", 0.95), "measured < 30"),
-    Check("min_km", "min(distance_km)", "measured >= 0"),
-    Check("min_fare", "min(fare)", "measured >= 10"),
-    Check("mean_fare", "avg(fare)", within("measured", 20, 200)),
-    Check("min_minutes", "min(duration_sec / 60)", "measured >= 1"),
-    Check("mean_minutes", "avg(duration_sec / 60)", within("measured", 3, 60)),
-    Check("share_2024", "avg(int(year(timestamp_seconds(start_epoch)) = 2024))", "measured >= 0.9"),
-)
-
 _SKIPPED = ("too_short", "round_trip", "same_node", "no_path", "no_time")
 
 

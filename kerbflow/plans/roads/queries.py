@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.operators.checks import run_checks
-from kerbflow.plans.roads import hot_spots, mapping, routing
+from kerbflow.plans.roads import hot_spots, mapping, plausibility, routing
 from kerbflow.plans.roads.network import NODE_PAIR, RoadNetwork
 from kerbflow.plans.trips.curation import located_trips
+from kerbflow.plans.trips.pricing import with_fares
 from kerbflow.sources.catalog import load, load_zones, table_path
 from kerbflow.workspace import checkpoint, new_folder
 
@@ -53,7 +54,16 @@ def road_route_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_distance_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's shortest legal distance, or its straight line times the detour factor."""
     raw = load(spark, data_dir, "taxi_trips")
-    return routing.driving_distances(raw, _load_roads(spark, data_dir))
+    trips = routing.driving_distances(raw, _load_roads(spark, data_dir))
+    return trips.select("trip_id", "route_generated", "distance_km")
+
+
+def trip_realism_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the timed trips, driven legally and priced, look like the city's own."""
+    raw = load(spark, data_dir, "taxi_trips")
+    trips = routing.driving_distances(raw, _load_roads(spark, data_dir))
+    priced = with_fares(trips.where("trip_hour IS NOT NULL"))
+    return run_checks(checkpoint(priced), plausibility.REALISM_CHECKS)
 
 
 def trips_map_to_roads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +83,7 @@ def mapped_trip_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plausibility checks of the road-mapped trips, each passed or failed."""
     checked = ("trip_id", "origin_zone", "start_epoch", "distance_km", "duration_sec", "fare")
     trips = checkpoint(_load_mapped(spark, data_dir).select(*checked))
-    return run_checks(trips, mapping.PLAUSIBILITY_CHECKS)
+    return run_checks(trips, plausibility.MAPPED_TRIP_CHECKS)
 
 
 def trip_hex_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,9 +48,11 @@ def with_routes(snapped: DataFrame, routes: DataFrame) -> DataFrame:
 
 def driving_distances(raw: DataFrame, roads: RoadNetwork) -> DataFrame:
     """Every kept trip's shortest legal distance, or an estimate where no legal route exists."""
-    snapped = snapped_trips(raw, roads, "straight_km")
-    return snapped.join(roads.legal_routes(snapped), NODE_PAIR, "left").selectExpr(
-        "trip_id",
-        "distance_km IS NOT NULL AS route_generated",
-        f"coalesce(distance_km, {estimated_road_km()}) AS distance_km",
+    snapped = snapped_trips(
+        raw, roads, "straight_km", "is_cbd_bound", "hour(event_time) AS trip_hour"
+    )
+    return derive(
+        snapped.join(roads.legal_routes(snapped), NODE_PAIR, "left"),
+        route_generated="distance_km IS NOT NULL",
+        distance_km=f"coalesce(distance_km, {estimated_road_km()})",
     )

@@ -13,7 +13,7 @@ from kerbflow.operators.frames import derive, empty_table, enforce_schema
 from kerbflow.operators.ordering import first_per_key
 from kerbflow.sinks.tables import ParquetTable
 from kerbflow.sources.files import exists
-from kerbflow.workspace import checkpoint, checkpoint_with
+from kerbflow.workspace import checkpoint_with
 
 
 class ServingTable(Protocol):
@@ -64,14 +64,13 @@ class KeyedTable:
         versions = derive(rows, _age="0").unionByName(derive(current, _age="1"))
         order = f"{self.precedence}, _age" if self.precedence else "_age"
         merged = first_per_key(versions, self.key, order).drop("_age")
-        if delete_where:
-            merged, left = checkpoint_with(merged.where(survives), partitions=partitions)
-            if len(left["partitions"]) < len(touched):
-                # Overwriting by partition would spare those for which no row is left.
-                untouched = stored.where(f"NOT {self._is_in(touched)}")
-                self.store.overwrite(merged.unionByName(checkpoint(untouched)))
-                return
+        if not delete_where:
+            self.store.overwrite_partitions(merged)
+            return
+        merged, left = checkpoint_with(merged.where(survives), partitions=partitions)
         self.store.overwrite_partitions(merged)
+        for partition in touched.difference(left["partitions"]):
+            self.store.empty_partition(partition)
 
     @property
     def _partition(self) -> str:

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from kerbflow.errors import STORAGE_ERRORS, DataQualityError, brief
-from kerbflow.operators.frames import enforce_schema, estimated_bytes, named
+from kerbflow.operators.frames import empty_table, enforce_schema, estimated_bytes, named
 from kerbflow.session import parallelism
 from kerbflow.sources.files import is_complete, read_table
 
@@ -77,6 +78,13 @@ class ParquetTable:
         """Replace only the partitions that ``rows`` fall in, once all new files are written."""
         return self._write(rows, "dynamic")
 
+    def empty_partition(self, values: Sequence[int | date]) -> None:
+        """Replace one partition by no rows, which :meth:`overwrite_partitions` cannot express."""
+        columns = self.layout.partition_by
+        folder = "/".join(f"{name}={value}" for name, value in zip(columns, values, strict=True))
+        no_rows = empty_table(self.spark, self.layout.schema).drop(*columns)
+        no_rows.write.parquet(f"{self.path}/{folder}", "overwrite")
+
     def verify(self, expected_rows: int) -> None:
         """Read the table back and fail unless its files hold the expected columns and rows."""
         found_rows = self.read().count()

@@ -70,8 +70,11 @@ class TripMatcher:
 
     Logs and shards advance at their own pace. A micro-batch therefore replays only up to the time
     that all known shards have reached, and keeps later messages for the next one, along with the
-    free taxis, their holds and the pending retries. A shard that trails the others by more than
-    ``patience_seconds`` is no longer waited for.
+    free taxis, their holds and the pending retries.
+
+    Two limits trade exactness for a job that can run for ever. A shard that trails the others by
+    more than ``patience_seconds`` is no longer waited for, and a trip id is recognised as a repeat
+    only for ``remembered_batches`` micro-batches.
     """
 
     def __init__(
@@ -81,12 +84,14 @@ class TripMatcher:
         sinks: MatcherSinks,
         progress: Progress,
         patience_seconds: int | None = None,
+        remembered_batches: int | None = None,
     ):
         self._spark = spark
         self._zones = zones
         self._sinks = sinks
         self._progress = progress
         self._patience_seconds = patience_seconds
+        self._remembered_batches = remembered_batches
         self._carried = progress.state(spark, "carried", _STEP_SCHEMA)
         self._marks = progress.state(spark, "marks", "kind INT, shard BIGINT, at BIGINT")
         self._known_trips = progress.history(spark, "known_trips", "trip_id STRING")
@@ -118,8 +123,7 @@ class TripMatcher:
         marks = summarise(arrivals, "kind", "shard", at="max(at)")
         end = END_OF_TIME if version % 2 else self._frontier(marks)
         due = events.where(f"at < {end}L")
-        new_requests = first_per_key(due.where(f"kind = {Kind.REQUEST}"), ["trip_id"], "at, msg_id")
-        new_requests = new_requests.join(self._known_trips.read(range(version)), "trip_id", "anti")
+        new_requests = self._first_tries(due.where(f"kind = {Kind.REQUEST}"), version)
         spells = free_spells(due.where(f"kind = {Kind.POSITION}"))
         steps = checkpoint(stack([spells, new_requests, events.where(IS_CARRIED)]))
 
@@ -141,6 +145,11 @@ class TripMatcher:
         )
         self._carried.save(stack(carried).hint("rebalance"), version)
 
+    def _first_tries(self, requests: DataFrame, version: int) -> DataFrame:
+        memory = version if self._remembered_batches is None else 2 * self._remembered_batches + 1
+        known = self._known_trips.read(range(max(version - memory, 0), version))
+        return first_per_key(requests, ["trip_id"], "at, msg_id").join(known, "trip_id", "anti")
+
     def _frontier(self, marks: DataFrame) -> int:
         """The time before which no known shard will deliver another message."""
         reached = marks.selectExpr("min(at)", "max(at)", "size(collect_set(kind))")

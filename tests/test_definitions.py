@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from kerbflow.definitions import defined_results, definition
@@ -11,10 +13,24 @@ from tests.comparing import assert_same, run_sql
 QUERIES = all_queries()
 
 
+@pytest.fixture(scope="module")
+def town_results(spark, town_dir, request):
+    """Each selected query as a future. Planning takes most of their time, so they run abreast."""
+
+    def compute(name):
+        result = QUERIES[name](spark, town_dir)
+        return result, result.toArrow()
+
+    selected = (item for item in request.session.items if "town_results" in item.fixturenames)
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(compute, name) for name in names}
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & defined_results()))
-def test_result_on_dirty_rows(spark, town_dir, name):
-    result = QUERIES[name](spark, town_dir)
-    assert_same(result, run_sql(definition(name), town_dir))
+def test_result_on_dirty_rows(town_dir, town_results, name):
+    result, rows = town_results[name].result()
+    assert_same(rows, run_sql(definition(name), town_dir))
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [node for node in ("Cartesian", "NestedLoop", "BatchEvalPython") if node in plan]
 

@@ -93,7 +93,8 @@ def test_uneven_logs_with_stops_and_a_crash(spark, town_zones, tmp_path, expecte
     def run(sinks, *shares, settle=False):
         for log, share in zip(logs, shares, strict=False):
             log.deliver(share)
-        job = TripMatcher(spark, town_zones, sinks, Progress(str(tmp_path / "checkpoint")))
+        progress = Progress(str(tmp_path / "checkpoint"))
+        job = TripMatcher(spark, town_zones, sinks, progress)
         job.run(*(log.log for log in logs), settle=settle)
         return tuples(all_requests(sinks.trips.read(), sinks.unmatched.published(spark)))
 
@@ -105,6 +106,19 @@ def test_uneven_logs_with_stops_and_a_crash(spark, town_zones, tmp_path, expecte
     assert run(sinks, settle=True) == expected
 
 
+def test_a_silent_log_stalls_the_matcher_only_without_a_patience_limit(spark, town_zones, tmp_path):
+    positions, requests = (Delivery(tmp_path, f"{log}_messages") for log in ("position", "request"))
+    positions.deliver(0)
+    requests.deliver(1)
+    unmatched = {}
+    for patience in (None, 60):
+        sinks = MatcherSinks.under(spark, str(tmp_path / f"out-{patience}"))
+        progress = Progress(str(tmp_path / f"checkpoint-{patience}"))
+        TripMatcher(spark, town_zones, sinks, progress, patience).run(positions.log, requests.log)
+        unmatched[patience] = sinks.unmatched.published(spark).count()
+    assert unmatched[None] == 0 and unmatched[60] > 300
+
+
 def test_a_chain_of_holds_through_every_slice(spark, town_zones):
     """One silent taxi and a request every second: each slice's guess is wrong until its turn."""
     second = 1_000_000

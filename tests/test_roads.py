@@ -120,6 +120,11 @@ class Town:
         }
 
 
+def straight_km(trip):
+    ends = [(trip[f"{end}_lon"], trip[f"{end}_lat"]) for end in ("origin", "dest")]
+    return by_hand.distance_km(*ends, radius=6371.0088)
+
+
 @pytest.fixture(scope="module")
 def town(town_dir):
     return Town(town_dir)
@@ -150,10 +155,20 @@ def test_legal_distances_obey_one_way_streets(spark, town_dir, town):
     assert len(found) == len(town.trips) and town.legal_km != town.two_way_km
     for trip_id, generated, km in found:
         trip = town.trips[trip_id]
-        ends = [(trip[f"{end}_lon"], trip[f"{end}_lat"]) for end in ("origin", "dest")]
-        estimate = 1.42 * by_hand.distance_km(*ends, radius=6371.0088)
         assert generated == (trip["pair"] in town.legal_km)
-        assert km == pytest.approx(town.legal_km.get(trip["pair"], estimate))
+        assert km == pytest.approx(town.legal_km.get(trip["pair"], 1.42 * straight_km(trip)))
+
+
+def test_realism_checks_measure_the_legal_routes(spark, town_dir, town):
+    timed = [trip for trip in town.trips.values() if trip["event_time"]]
+    legal = [trip for trip in timed if trip["pair"] in town.legal_km]
+    km = [town.legal_km.get(trip["pair"], 1.42 * straight_km(trip)) for trip in timed]
+    detour = sum(town.legal_km[trip["pair"]] for trip in legal) / sum(map(straight_km, legal))
+    checks = {row[0]: row[1:] for row in tuples(queries.trip_realism_checks(spark, town_dir))}
+    assert checks["route_coverage"] == (pytest.approx(len(legal) / len(timed)), False)
+    assert checks["detour_factor"] == (pytest.approx(detour), 1.3 <= detour <= 1.6)
+    assert checks["p95_km"][0] == pytest.approx(np.quantile(km, 0.95))
+    assert checks["p5_fare"] == (10, True) and checks["p5_seconds"] == (60, True)
 
 
 def test_geometry_follows_a_shortest_path(town, geometry):

@@ -93,7 +93,7 @@ def test_shortest_paths_by_either_method(spark, broadcast_arcs):
         assert sum(direct[step] for step in pairwise(nodes)) == length
 
 
-@pytest.mark.parametrize("links_per_task", [25, 1000])
+@pytest.mark.parametrize("links_per_task", [(10, 25), (1000, 1000)])
 def test_long_chains_are_one_component(spark, links_per_task):
     ids = Random(6).sample(range(1000), 120)
     chains = [ids[:80], ids[80:119], ids[119:]]

@@ -13,7 +13,7 @@ from kerbflow.sinks.reports import write_report
 from kerbflow.sinks.tables import Layout, ParquetTable
 from kerbflow.sources import files
 from kerbflow.sources.catalog import read_zones, register_inputs
-from kerbflow.streaming.state import StateTable
+from kerbflow.streaming.state import BatchTable, StateTable
 from kerbflow.workspace import checkpoint, new_folder
 from tests.comparing import tuples
 
@@ -81,6 +81,16 @@ def test_state_can_be_recomputed_and_does_not_pile_up(spark, tmp_path, rows):
     assert state.latest_version() == 3 and len(list(tmp_path.iterdir())) == 2
 
 
+def test_batches_replace_themselves_and_are_read_by_range(spark, tmp_path, rows):
+    table = BatchTable(spark, str(tmp_path / "batches"), SCHEMA)
+    assert tuples(table.read()) == []
+    for batch_id in (0, 1, 1, 3, 12):
+        table.put(rows((0, 0, batch_id)), batch_id)
+    expected = {None: [0, 1, 3, 12], range(3): [0, 1], range(1, 12): [1, 3], range(3, 3): []}
+    for batches, versions in expected.items():
+        assert [row[2] for row in tuples(table.read(batches))] == versions
+
+
 def test_zones_are_read_from_csv_with_unreadable_cells(spark, tmp_path):
     path = tmp_path / "zones.csv"
     path.write_text('id,name,w,e,s,n\n1," Quay, Old ", 2 ,1,3,4\n2,Half,1,?,3,4\nx,Odd,1,2,3,4\n')
