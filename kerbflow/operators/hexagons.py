@@ -63,8 +63,6 @@ _HOME_FACES = {
 # The digit of the step (i, j) is 4i + 2j modulo 7, so multiplying by 5 turns it by a sixth.
 _SIXTH_TURN = 5
 
-_BASE_CELL_SLOT = "_face * 25 + (_base.i + 2) * 5 + _base.j + 2"
-
 
 def with_hex_cell(df: DataFrame, at: Point, out: str, resolution: int) -> DataFrame:
     """Add the H3 index of the point as hexadecimal text; null if a coordinate is not finite."""
@@ -73,16 +71,16 @@ def with_hex_cell(df: DataFrame, at: Point, out: str, resolution: int) -> DataFr
     lon, lat = (f"radians({finite_or_null(value)})" for value in at)
     axes = [_face_axes(face, resolution) for face in range(len(_FACES))]
     depths = ", ".join(_dot(map(literal, centre.tolist())) for centre, _, _ in axes)
-    duals = [np.linalg.inv(face).T[1:].tolist() for face in axes]
-    i, j = (f"{_dot(f'_dual[{a}][{k}]' for k in range(3))} / array_max(_depths)" for a in range(2))
+    duals = np.array([np.linalg.inv(face).T[1:].ravel() for face in axes])
+    i, j = (f"{_dot(f'_dual[{at + k}]' for k in range(3))} / array_max(_depths)" for at in (0, 3))
     steps = {
         "_xyz": f"array(cos({lat}) * cos({lon}), cos({lat}) * sin({lon}), sin({lat}))",
         "_depths": f"array({depths})",
         "_face": "int(array_position(_depths, array_max(_depths))) - 1",
-        "_dual": f"{_sql_array(duals, 'ARRAY<ARRAY<DOUBLE>>')}[_face]",
+        "_dual": _row_of(duals, "_face", "DOUBLE"),
         "_spot": f"struct({i} AS i, {j} AS j)",
         "_base": _climb(*_nearest_cell("_spot.i", "_spot.j"), resolution),
-        "_turn": f"{_sql_array(_base_cells(), 'ARRAY<INT>')}[{_BASE_CELL_SLOT}]",
+        "_turn": _row_of(_base_cells(), "_face * 25 + (_base.i + 2) * 5 + _base.j + 2", "INT"),
     }
     for name, sql in steps.items():
         df = derive_once(df, **{name: sql})
@@ -93,8 +91,11 @@ def _dot(vector: Iterable[str]) -> str:
     return "(" + " + ".join(f"_xyz[{k}] * {value}" for k, value in enumerate(vector)) + ")"
 
 
-def _sql_array(values: list, element_type: str) -> str:
-    return f"from_json('{values}', 'ARRAY<{element_type}>')"
+def _row_of(table: np.ndarray, row: str, sql_type: str) -> str:
+    """A row of a constant table. One string is far cheaper to plan than a literal per cell."""
+    cells, width = ",".join(map(str, table.flat)), table.shape[1]
+    flat = f"CAST(split('{cells}', ',') AS ARRAY<{sql_type}>)"
+    return f"slice({flat}, int({row}) * {width} + 1, {width})"
 
 
 def _nearest_cell(i: str, j: str) -> tuple[str, str]:
@@ -139,7 +140,7 @@ def _face_axes(face: int, resolution: int = 0) -> np.ndarray:
 
 
 @cache
-def _base_cells() -> list[list[int]]:
+def _base_cells() -> np.ndarray:
     """For each face, i and j, the base cell's number, counted from the north, and its turn."""
     views = defaultdict(list)
     for face in range(len(_FACES)):
@@ -159,7 +160,7 @@ def _base_cells() -> list[list[int]]:
                 other_i, other_j = _STEPS[(_STEPS.index(other_middle) + side) % 6]
                 number = table[other, other_i + 2, other_j + 2, 0]
                 table[face, i + 2, j + 2] = number, *_turn((face, middle), (other, other_middle))
-    return table.reshape(-1, 4).tolist()
+    return table.reshape(-1, 4)
 
 
 def _turn(view: tuple, home: tuple) -> tuple[int, int, int]:

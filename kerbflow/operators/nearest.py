@@ -92,7 +92,7 @@ class SiteIndex:
             best[known] = _closest(points[:, known], places)
             return rows.take(pa.array(best, mask=~known))
 
-        return F.arrow_udf(lookup, _SITE, F.ArrowUDFType.SCALAR)
+        return F.arrow_udf(lookup, _SITE)
 
     def _join_grid(self, points: DataFrame) -> DataFrame:
         """Refine a grid over the points until it has as many cells as there are sites."""
