@@ -10,7 +10,7 @@ MICROS_PER_SECOND = 1_000_000
 FIRST_EPOCH_SECOND = -62_135_596_800
 LAST_EPOCH_SECOND = 253_402_300_799
 
-_ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?+(?:Z|[+-]\d\d:\d\d)\z"
+_ISO_TIME = r"\A\s*+(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?+(?:Z|[+-]\d\d:\d\d)\s*+\z"
 
 
 def from_epoch_seconds(seconds: str) -> str:

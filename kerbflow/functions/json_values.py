@@ -14,8 +14,8 @@ WHITE_SPACE = " \t\n\r\f\v"
 JSON_INTEGER = r"-?+(?:0|[1-9]\d*+)"
 JSON_NUMBER = JSON_INTEGER + r"(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 
-# How the text of a value begins if it may be something other than a string or an integer.
-_MAYBE_NO_TEXT = r'\A(?:[\[{"]|true|false|-?\d++[.eE])'
+# How the text of a value begins if it is blank or may be neither a string nor an integer.
+_MAYBE_NO_TEXT = r'\A(?:[\[{"]|true|false|-?\d++[.eE]|\s*+\z)'
 
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
@@ -71,8 +71,9 @@ class JsonObject:
         """
         member = self._member(key)
         kind = f"schema_of_variant(try_variant_get(try_parse_json({self.source}), '$.{key}'))"
-        usable = f"IF({member} RLIKE r'{_MAYBE_NO_TEXT}', {kind} = 'STRING', true)"
-        return f"IF({usable}, nullif({trimmed(member)}, ''), NULL)"
+        is_text = f"{kind} = 'STRING' AND NOT {is_blank(member)}"
+        usable = f"IF({member} RLIKE r'{_MAYBE_NO_TEXT}', {is_text}, true)"
+        return f"IF({usable}, {trimmed(member)}, NULL)"
 
     def number(self, key: str) -> str:
         """A finite number, given as such or spelt in a string."""
@@ -88,7 +89,7 @@ class JsonObject:
 
     def iso_time(self, key: str) -> str:
         """A time given as ISO-8601 text with a zone."""
-        return from_iso_text(trimmed(self._member(key)))
+        return from_iso_text(self._member(key))
 
     def _member(self, key: str) -> str:
         return f"get({self.parsed}.items, 0).`{key}`"

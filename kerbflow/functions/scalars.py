@@ -33,8 +33,8 @@ def is_finite(number: str) -> str:
 
 
 def finite_or_null(number: str) -> str:
-    """The number if it is finite."""
-    return f"IF({is_finite(number)}, {number}, NULL)"
+    """The number if it is finite. Modulo infinity turns just the infinities into NaN."""
+    return f"nanvl(({number}) % double('inf'), NULL)"
 
 
 def positive_or_null(number: str) -> str:

@@ -1,23 +1,17 @@
-"""Dispatch request by request, in the order of arrival.
-
-A request takes the free taxi of its zone that has been unseen for longest. Failing that, it tries
-the other zones once, nearest first, a little later. A matched taxi is held for a while, or until
-it reports again.
+"""Dispatch request by request, in the order of arrival, spread over many tasks.
 
 Each decision depends on those just before it, so no key splits this work. Time does: the replay is
 cut into slices that tasks run in parallel, each on a guess of the holds and retries that it
 inherits. Slices whose guess proves wrong run again, until all agree with their predecessors. The
-result is exactly that of a single pass, and as holds soon lapse, two attempts usually suffice.
+result is exactly that of a single pass, and as holds soon lapse, two or three attempts are usual.
 """
 
 from __future__ import annotations
 
 import hashlib
-import heapq
 import sys
-from collections import defaultdict, deque
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from enum import IntEnum
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched, chain, groupby
 from operator import itemgetter
 
@@ -31,15 +25,15 @@ from kerbflow.functions.scalars import bin_index
 from kerbflow.operators.frames import derive, stack, summarise
 from kerbflow.operators.ordering import first_per_key, with_next
 from kerbflow.operators.zones import ZoneMap
+from kerbflow.plans.dispatch.rule import Dispatcher, Kind, Result
 from kerbflow.session import parallelism
 from kerbflow.workspace import checkpoint_with
 
 # Tasks carry the helpers below with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-RETRY_MICROS = 5 * MICROS_PER_SECOND
-HOLD_MICROS = 10 * MICROS_PER_SECOND
 END_OF_TIME = 2**63 - 1
+IS_CARRIED = f"kind IN ({Kind.HOLD}, {Kind.RETRY})"
 
 # Slices are whole minutes, with about this many steps at least and at most.
 SLICE_STEPS = (5_000, 1_000_000)
@@ -47,32 +41,18 @@ SLICE_STEPS = (5_000, 1_000_000)
 _MINUTE = 60 * MICROS_PER_SECOND
 _STEP_COLUMNS = (
     "slice", "kind", "at", "msg_id", "zone_id", "until", "unix_millis(event_time) AS last_seen",
-    "taxi_id", "other_zones",
+    "coalesce(taxi_id, '') AS taxi_id", "neighbour",
 )
-_RESULT_COLUMNS = ("slice", "kind", "at", "msg_id", "value")
+_RESULT_COLUMNS = ("slice", *Result._fields)
 _ARROW_ROWS = 50_000
 
 
-class Kind(IntEnum):
-    """What a row stands for. At equal times, positions precede retries, and these requests."""
-
-    HOLD = 0
-    POSITION = 1
-    RETRY = 2
-    REQUEST = 3
-    DECISION = 4
-    DIGEST = 5
-
-
-IS_CARRIED = f"kind IN ({Kind.HOLD}, {Kind.RETRY})"
-
-
 def free_spells(positions: DataFrame) -> DataFrame:
     """The positions that offer a taxi, each lasting ``until`` the taxi's next one arrives."""
     lasting = first_per_key(positions, ["taxi_id", "at"], "msg_id DESC")
     spells = with_next(lasting, ["taxi_id"], "at", f"at div {_MINUTE}", until="at")
     spells = derive(spells, until=f"coalesce(until, {END_OF_TIME}L)")
-    return spells.where("is_available AND at < until")
+    return spells.where("is_available")
 
 
 def replay(
@@ -81,9 +61,8 @@ def replay(
     """Run dispatch up to but excluding the time ``end``. Times are in microseconds.
 
     ``steps`` is a stored table of :func:`free_spells`, requests, and the holds and retries that an
-    earlier replay left. Returns rows of three kinds. A decision has a request's ``msg_id``, and
-    as ``value`` that of the position that serves it, if any. A hold has a position's ``msg_id``
-    and ends ``at`` its time. A retry has a request's ``msg_id``, and its zone as ``value``.
+    earlier replay left. Returns a :class:`Result` for each decision, and for each hold and retry
+    that is left at the end.
     """
     cuts = _slice_starts(steps, slice_steps)
     own_slice = bin_index("at", cuts)
@@ -120,7 +99,9 @@ class _SliceRunner:
     def __init__(self, sliced: DataFrame, search_orders: DataFrame, ends: Sequence[int]):
         self._cores = parallelism(sliced.sparkSession)
         self._sliced = sliced
-        self._search_orders = search_orders
+        self._neighbours = search_orders.selectExpr(
+            f"{Kind.NEIGHBOUR} AS kind", "zone_id", "posexplode(other_zones) AS (at, neighbour)"
+        )
         self._ends = ends
         self._attempts: list[DataFrame] = []
         self._attempt_of: dict[int, int] = {}
@@ -130,18 +111,19 @@ class _SliceRunner:
     def attempt(self, slices: Sequence[int]) -> None:
         """Run the slices on what their predecessors left when those last ran."""
         listed = ", ".join(map(str, slices))
-        parts = [self._sliced, derive(self._search_orders, slice=f"explode(array({listed}))")]
+        parts = [self._sliced, derive(self._neighbours, slice=f"explode(array({listed}))")]
         if self._attempts:
             inherited = self.results().where(IS_CARRIED)
             parts.append(derive(inherited, slice="slice + 1", zone_id="value"))
         task = F.expr(f"int(array_position(array({listed}), int(slice)))")
+        arrival = F.expr(f"IF(kind IN ({Kind.POSITION}, {Kind.REQUEST}), at, NULL)")
         ordered = (
             stack(parts)
             .where(f"slice IN ({listed})")
             .selectExpr(*_STEP_COLUMNS)
             .fillna(0)
             .repartitionById(len(slices), task)
-            .sortWithinPartitions(F.expr(f"IF({IS_CARRIED}, NULL, at)"), "at", "kind", "msg_id")
+            .sortWithinPartitions(arrival.asc_nulls_first(), "at", "kind", "msg_id")
         )
         ends, schema = self._ends, ", ".join(f"{name} BIGINT" for name in _RESULT_COLUMNS)
         results, seen = checkpoint_with(
@@ -173,69 +155,16 @@ def _run_slices(batches: Iterable[pa.RecordBatch], ends: Sequence[int]) -> Itera
     columns = ([c.to_numpy(zero_copy_only=False).tolist() for c in b.columns] for b in batches)
     rows = chain.from_iterable(zip(*batch, strict=True) for batch in columns)
     for number, steps in groupby(rows, key=itemgetter(0)):
-        for results in batched(_Dispatcher().run(steps, ends[number]), _ARROW_ROWS):
+        for results in batched(_run_slice(steps, ends[number]), _ARROW_ROWS):
             values = ([number] * len(results), *zip(*results, strict=True))
             yield pa.record_batch([pa.array(v, pa.int64()) for v in values], _RESULT_COLUMNS)
 
 
-class _Dispatcher:
-    """The dispatch rule, applied to the ordered steps of one slice."""
-
-    def __init__(self) -> None:
-        self._other_zones: dict[int, list[int]] = {}
-        self._free: Mapping[int, list] = defaultdict(list)
-        self._resting: list = []
-        self._holds: dict[int, int] = {}
-        self._retries: deque = deque()
-
-    def run(self, steps: Iterable[tuple], end: int) -> Iterator[tuple]:
-        """Yield the decisions, then what the next slice inherits and a digest of that."""
-        for _, kind, at, msg_id, zone, until, last_seen, taxi_id, other_zones in steps:
-            if other_zones is not None:
-                self._other_zones[zone] = other_zones.tolist()
-            elif kind == Kind.HOLD:
-                self._holds[msg_id] = at
-            elif kind == Kind.RETRY:
-                self._retries.append((at, msg_id, zone))
-            elif kind == Kind.POSITION:
-                yield from self._retry_before(at)
-                self._offer(zone, (last_seen, taxi_id, msg_id, until))
-            else:
-                yield from self._retry_before(at + 1)
-                if (position := self._take([zone], at)) is None:
-                    self._retries.append((at + RETRY_MICROS, msg_id, zone))
-                else:
-                    yield Kind.DECISION, at, msg_id, position
-        yield from self._retry_before(end)
-        left = sorted((Kind.HOLD, at, held, None) for held, at in self._holds.items() if at >= end)
-        left += ((Kind.RETRY, *retry) for retry in self._retries)
-        if left:
-            digest = hashlib.blake2b(repr(left).encode(), digest_size=8).digest()
-            yield from left
-            yield Kind.DIGEST, None, None, int.from_bytes(digest, "big", signed=True)
-
-    def _offer(self, zone: int, taxi: tuple) -> None:
-        if taxi[2] in self._holds:
-            heapq.heappush(self._resting, (self._holds[taxi[2]], zone, taxi))
-        else:
-            heapq.heappush(self._free[zone], taxi)
-
-    def _retry_before(self, time: int) -> Iterator[tuple]:
-        while self._retries and self._retries[0][0] < time:
-            at, msg_id, zone = self._retries.popleft()
-            yield Kind.DECISION, at, msg_id, self._take(self._other_zones.get(zone, ()), at)
-
-    def _take(self, zones: Iterable[int], now: int) -> int | None:
-        while self._resting and self._resting[0][0] < now:
-            _, zone, taxi = heapq.heappop(self._resting)
-            heapq.heappush(self._free[zone], taxi)
-        for zone in zones:
-            queue = self._free[zone]
-            while queue:
-                taxi = heapq.heappop(queue)
-                _, _, position, until = taxi
-                if now < until:
-                    self._holds[position] = now + HOLD_MICROS
-                    self._offer(zone, taxi)
-                    return position
-        return None
+def _run_slice(steps: Iterable[tuple], end: int) -> Iterator[Result]:
+    """A slice's decisions, then what it leaves to the next slice, and a digest of that."""
+    dispatcher = Dispatcher()
+    yield from dispatcher.decide(steps, end)
+    if left_over := dispatcher.left_over(end):
+        yield from left_over
+        digest = hashlib.blake2b(repr(left_over).encode(), digest_size=8).digest()
+        yield Result(Kind.DIGEST, end, 0, int.from_bytes(digest, signed=True))

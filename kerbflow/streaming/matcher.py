@@ -12,7 +12,8 @@ from kerbflow.operators.frames import derive, empty_table, enforce_schema, stack
 from kerbflow.operators.ordering import first_per_key
 from kerbflow.operators.zones import ZoneMap
 from kerbflow.plans.dispatch.batched import with_eta
-from kerbflow.plans.dispatch.sequential import END_OF_TIME, IS_CARRIED, Kind, free_spells, replay
+from kerbflow.plans.dispatch.rule import Kind
+from kerbflow.plans.dispatch.sequential import END_OF_TIME, IS_CARRIED, free_spells, replay
 from kerbflow.plans.messages.parsing import IS_AVAILABLE, POSITIONS, REQUESTS
 from kerbflow.session import concurrently
 from kerbflow.sinks.keyed import KeyedTable, ServingTable
@@ -66,7 +67,7 @@ def all_requests(trips: DataFrame, unmatched_events: DataFrame) -> DataFrame:
 
 
 class TripMatcher:
-    """Replays both logs in the order of arrival, by the rule of :func:`replay`.
+    """Replays both logs in the order of arrival, by :mod:`kerbflow.plans.dispatch.rule`.
 
     Logs and shards advance at their own pace. A micro-batch therefore replays only up to the time
     that all known shards have reached, and keeps later messages for the next one, along with the
@@ -118,14 +119,15 @@ class TripMatcher:
             self._advance(empty_table(spark, _STEP_SCHEMA), version + 1)
 
     def _advance(self, fresh: DataFrame, version: int) -> None:
-        events = checkpoint(stack([fresh, self._carried.before(version)]))
+        inherited = self._carried.before(version)
+        events = checkpoint(stack([fresh, inherited]))
         arrivals = stack([events.where(f"NOT {IS_CARRIED}"), self._marks.before(version)])
         marks = summarise(arrivals, "kind", "shard", at="max(at)")
         end = END_OF_TIME if version % 2 else self._frontier(marks)
         due = events.where(f"at < {end}L")
         new_requests = self._first_tries(due.where(f"kind = {Kind.REQUEST}"), version)
         spells = free_spells(due.where(f"kind = {Kind.POSITION}"))
-        steps = checkpoint(stack([spells, new_requests, events.where(IS_CARRIED)]))
+        steps = checkpoint(stack([spells, new_requests, inherited.where(IS_CARRIED)]))
 
         results = replay(steps, self._zones, end)
         details = steps.where(f"kind IN ({Kind.REQUEST}, {Kind.RETRY})").drop("kind", "at")

@@ -12,7 +12,8 @@ from pyspark.errors import StreamingQueryException
 
 from kerbflow.definitions import definition
 from kerbflow.operators.frames import local_table
-from kerbflow.plans.dispatch.sequential import END_OF_TIME, Kind, replay
+from kerbflow.plans.dispatch.rule import Kind
+from kerbflow.plans.dispatch.sequential import END_OF_TIME, replay
 from kerbflow.streaming import matcher
 from kerbflow.streaming.matcher import MatcherSinks, TripMatcher, all_requests
 from kerbflow.streaming.progress import Progress
