@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from kerbflow.operators.frames import derive, derive_once, summarise
-from kerbflow.operators.ordering import top_per_key
+from kerbflow.operators.ordering import number_rows, top_per_key
+from kerbflow.workspace import checkpoint_with
 
 _BITS = 4
 
@@ -40,24 +41,24 @@ class IntervalCover:
         hits = self._pieces_holding(probes).join(sizes, self._piece)
         return summarise(hits, self._key, "tick", **{out: "sum(_intervals)"})
 
-    def first(self, probes: DataFrame, order: str, most_wanted: int) -> DataFrame:
-        """For each probe, the first ``wanted`` covering intervals in ``order``.
+    def first(self, probes: DataFrame, order: str, split: bool = False) -> DataFrame:
+        """For each probe, the first covering intervals in ``order``, as many as it has ``wanted``.
 
-        ``wanted`` is a column of the probes and at most ``most_wanted``. Returns the intervals'
-        columns with the probe's ``tick`` and a ``rank`` from 1.
+        Returns the intervals' columns with the probe's ``tick`` and a ``rank`` from 1. Set
+        ``split`` if a probe may want more than one task should sort.
         """
+        probes, seen = checkpoint_with(probes, most_wanted="coalesce(max(wanted), 1)")
         lookups = self._pieces_holding(probes)
-        needs = summarise(lookups, *self._piece, _need="max(wanted)")
-        needed = self._pieces.join(needs, self._piece)
-        leaders = top_per_key(needed, self._piece, order, most_wanted, "_place")
-        places = derive(lookups, _place="explode(sequence(1, int(wanted)))")
-        candidates = places.join(leaders.where("_place <= _need"), [*self._piece, "_place"])
-        rank = f"row_number() OVER (PARTITION BY {self._key}, tick ORDER BY {order})"
-        return (
-            derive(candidates, rank=rank)
-            .where("rank <= wanted")
-            .drop("_shift", "_piece", "_place", "_need", "wanted")
+        needed = self._pieces.join(lookups, self._piece, "semi")
+        leaders = top_per_key(needed, self._piece, order, seen["most_wanted"], "_place")
+        # Places meet probes in bands of doubling size, so at most half of the pairs are in vain.
+        candidates = derive(leaders, _band="length(bin(_place))").join(
+            derive(lookups, _band="explode(sequence(1, length(bin(wanted))))"),
+            [*self._piece, "_band"],
         )
+        candidates = candidates.where("_place <= wanted")
+        ranked = number_rows(candidates, [self._key, "tick"], order, "rank", split)
+        return ranked.where("rank <= wanted").drop("_shift", "_piece", "_band", "_place", "wanted")
 
     def _pieces_holding(self, probes: DataFrame) -> DataFrame:
         sized = derive(probes, _shift=f"explode(sequence(0, {self._top_shift}, {_BITS}))")

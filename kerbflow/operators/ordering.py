@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from kerbflow.operators.frames import derive, summarise
 from kerbflow.workspace import checkpoint
@@ -31,17 +32,11 @@ def top_per_key(
 ) -> DataFrame:
     """The first ``limit`` rows of each key, numbered from 1 in the column ``rank``.
 
-    Every input task passes on at most ``limit`` rows per key, so a hot key stays small.
+    With a small limit every input task passes on at most that many rows per key, so a hot key
+    stays small. With a large one the keys are numbered in ranges.
     """
-
-    def keep_first(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-        numbered = derive(rows, **{rank: f"row_number() {_over(group, order)}"})
-        return numbered.where(f"{rank} <= {limit}")
-
-    if limit >= int(df.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
-        salted = derive(df, _salt="pmod(xxhash64(*), 256)")
-        df = keep_first(salted, [*keys, "_salt"]).drop("_salt", rank)
-    return keep_first(df, keys)
+    is_large = limit >= int(df.sparkSession.conf.get(_GROUP_LIMIT_SETTING))
+    return number_rows(df, keys, order, rank, split=is_large).where(f"{rank} <= {limit}")
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -72,17 +67,39 @@ def running_before(
     return derive(blocked.join(offsets, block_keys), **combined).drop("_block", *carried)
 
 
-def in_ranges(df: DataFrame, *order: str | Column) -> DataFrame:
+def in_ranges(df: DataFrame, order: str) -> DataFrame:
     """Store ``df`` with a ``range_id`` that cuts the order into evenly filled blocks."""
-    return checkpoint(derive(df.repartitionByRange(*order), range_id="spark_partition_id()"))
+    ranged = df.repartitionByRange(*map(_sort_column, order.split(", ")))
+    return checkpoint(derive(ranged, range_id="spark_partition_id()"))
+
+
+def _sort_column(item: str) -> Column:
+    name, _, direction = item.partition(" ")
+    return {"": F.asc, "NULLS LAST": F.asc_nulls_last, "DESC": F.desc}[direction](name)
+
 
+def running_total(
+    df: DataFrame, keys: Sequence[str], order: str, value: str, out: str, split: bool = True
+) -> DataFrame:
+    """Add the sum of ``value`` over the key's rows up to and including each row.
+
+    Callers that know every key to be small can spare the cost of the ``split`` into ranges.
+    """
+    if not split:
+        return derive(df, **{out: f"sum({value}) {_over(keys, order, 'ROWS UNBOUNDED PRECEDING')}"})
+    # Choosing the ranges reads the input once more, so it is stored first.
+    ranged = in_ranges(checkpoint(df), ", ".join([*keys, order]))
+    summed = running_before(ranged, keys, order, "range_id", **{out: ("sum", value)})
+    return derive(summed, **{out: f"{out} + {value}"}).drop("range_id")
 
-def number_rows(df: DataFrame, order: Sequence[str], out: str) -> DataFrame:
-    """Number all rows from 1 without gaps, by the ascending ``order`` columns with nulls last."""
-    ranged = in_ranges(df, *(df[name].asc_nulls_last() for name in order))
-    sort = ", ".join(f"{name} NULLS LAST" for name in order)
-    counted = running_before(ranged, [], sort, "range_id", **{out: ("sum", "1")})
-    return derive(counted, **{out: f"{out} + 1"}).drop("range_id")
+
+def number_rows(
+    df: DataFrame, keys: Sequence[str], order: str, out: str, split: bool = True
+) -> DataFrame:
+    """Number each key's rows from 1 without gaps; ``split`` is as in :func:`running_total`."""
+    if split:
+        return running_total(df, keys, order, "1", out)
+    return derive(df, **{out: f"row_number() {_over(keys, order)}"})
 
 
 def with_next(

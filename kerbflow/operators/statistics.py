@@ -33,7 +33,7 @@ def distribution(
     between its two neighbours, or without ``interpolate`` at ``floor(q * samples)``.
     """
     counts = summarise(values.where("value IS NOT NULL"), "measure", "value", copies="count(*)")
-    counts = in_ranges(counts, "measure", "value")
+    counts = in_ranges(counts, "measure, value")
     sizes = summarise(counts, "measure", total="sum(copies)")
     ranked = running_before(counts, ["measure"], "value", "range_id", below=("sum", "copies"))
 

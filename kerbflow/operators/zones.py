@@ -158,7 +158,7 @@ class ZoneMap:
             return cells.selectExpr(
                 f"{ids}[id div {size}] AS origin_zone", f"{ids}[id % {size}] AS dest_zone"
             )
-        numbered = number_rows(self.frame.select("zone_id"), ["zone_id"], "position")
+        numbered = number_rows(self.frame.select("zone_id"), [], "zone_id", "position")
         return (
             cells.selectExpr(f"id div {size} + 1 AS row", f"id % {size} + 1 AS col")
             .join(numbered.selectExpr("position AS row", "zone_id AS origin_zone"), "row")

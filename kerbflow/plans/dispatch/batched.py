@@ -7,7 +7,7 @@ counting alone. Only then are the few taxis on those seats looked up.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -19,7 +19,7 @@ from kerbflow.functions.scalars import literal, ratio
 from kerbflow.functions.travel import travel_seconds
 from kerbflow.operators.frames import broadcast_if_small, derive, stack, summarise
 from kerbflow.operators.intervals import IntervalCover
-from kerbflow.operators.ordering import first_per_key
+from kerbflow.operators.ordering import first_per_key, number_rows, running_total
 from kerbflow.operators.zones import ZoneMap
 from kerbflow.plans.dispatch.availability import first_requests
 from kerbflow.plans.messages.parsing import IS_AVAILABLE
@@ -29,6 +29,9 @@ from kerbflow.workspace import checkpoint, checkpoint_with
 TICK_SECONDS = 10
 LEAST_ETA_SECONDS = 10
 
+# A tick with more requests than this is ordered by several tasks.
+REQUESTS_PER_TASK = 1_000_000
+
 # How many steps of the search through ever more distant zones share one Spark stage.
 STEPS_PER_PASS = 16
 
@@ -44,20 +47,25 @@ def with_eta(matches: DataFrame, zones: ZoneMap) -> DataFrame:
     return derive(centred, eta_seconds=f"IF(taxi_id IS NULL, NULL, int({seconds}))")
 
 
-def match_in_zone(positions: DataFrame, requests: DataFrame) -> DataFrame:
+def match_in_zone(
+    positions: DataFrame, requests: DataFrame, requests_per_task: int = REQUESTS_PER_TASK
+) -> DataFrame:
     """Each trip with the taxi that its own zone has for it, if any."""
-    place = f"row_number() OVER (PARTITION BY tick, zone_id ORDER BY {_ARRIVAL})"
-    seats, supply, longest_queue = _prepare(positions, derive(_asks(requests), place=place))
-    return _with_taxis(seats, supply, longest_queue).select(
+    ticks = _Ticks(positions, requests, requests_per_task)
+    return ticks.with_taxis(ticks.seats_in_own_zone()).select(
         "trip_id", "origin_zone", "requested_at", "round_at", "taxi_id", "last_seen"
     )
 
 
-def match_across_zones(positions: DataFrame, requests: DataFrame, zones: ZoneMap) -> DataFrame:
+def match_across_zones(
+    positions: DataFrame,
+    requests: DataFrame,
+    zones: ZoneMap,
+    requests_per_task: int = REQUESTS_PER_TASK,
+) -> DataFrame:
     """Like :func:`match_in_zone`; unserved requests then try ever more distant zones."""
-    asks, supply, _ = _prepare(positions, derive(_asks(requests), place="int(NULL)"))
-    seats, longest_queue = _seats_by_proximity(asks, supply, zones)
-    return with_eta(_with_taxis(seats, supply, longest_queue), zones).selectExpr(
+    ticks = _Ticks(positions, requests, requests_per_task)
+    return with_eta(ticks.with_taxis(ticks.seats_by_proximity(zones)), zones).selectExpr(
         "trip_id",
         "origin_zone",
         "requested_at",
@@ -88,13 +96,8 @@ def daily_match_rates(matches: DataFrame) -> DataFrame:
     )
 
 
-def _asks(requests: DataFrame) -> DataFrame:
-    tick = slot_number("requested_at", TICK_SECONDS)
-    return derive(first_requests(requests), tick=tick, zone_id="origin_zone")
-
-
-def _prepare(positions: DataFrame, asks: DataFrame) -> tuple[DataFrame, IntervalCover, int]:
-    """Store the asks, and the ticks through which each taxi is available in a zone.
+def _available_spells(positions: DataFrame) -> DataFrame:
+    """The ticks through which each taxi is available in a zone.
 
     A taxi is cut down to one position per tick before it is ordered, which bounds even an id
     that many trackers share.
@@ -103,80 +106,95 @@ def _prepare(positions: DataFrame, asks: DataFrame) -> tuple[DataFrame, Interval
     states = first_per_key(ticked, ["taxi_id", "from_tick"], "event_time DESC, msg_id DESC")
     until_tick = "lead(from_tick) OVER (PARTITION BY taxi_id ORDER BY from_tick)"
     spells = derive(states, until_tick=until_tick, last_seen="event_time").where(IS_AVAILABLE)
-    spells = spells.select(
-        "zone_id", "from_tick", "until_tick", "taxi_id", "last_seen", "lon", "lat"
-    )
-    spells, (asks, seen) = concurrently(
-        positions.sparkSession,
-        lambda: checkpoint(spells),
-        lambda: checkpoint_with(asks, first="min(tick)", last="max(tick)", queue="max(place)"),
-    )
-    supply = IntervalCover(spells, "zone_id", seen["first"] or 0, seen["last"] or 0)
-    return asks, supply, seen["queue"] or 1
-
-
-def _with_taxis(seats: DataFrame, supply: IntervalCover, longest_queue: int) -> DataFrame:
-    wanted = summarise(seats.where("place IS NOT NULL"), *_QUEUE, wanted="max(place)")
-    taxis = supply.first(wanted, "last_seen, taxi_id", longest_queue)
-    seated = seats.join(taxis.withColumnRenamed("rank", "place"), [*_QUEUE, "place"], "left")
-    return derive(seated, round_at=f"timestamp_seconds((tick + 1) * {TICK_SECONDS})")
+    return spells.select("zone_id", "from_tick", "until_tick", "taxi_id", "last_seen", "lon", "lat")
 
 
-def _seats_by_proximity(
-    asks: DataFrame, supply: IntervalCover, zones: ZoneMap
-) -> tuple[DataFrame, int]:
-    """Seat every request that can be served, and give the greatest place as well.
+class _Ticks:
+    """The stored requests and taxi supply of all ticks."""
 
-    The first pass serves the own zone. Each later one takes only the requests that are left, and
-    the queues of their ticks that still have taxis.
-    """
-    one_origin = summarise(zones.known_only(asks), "tick", zone_id="min(zone_id)")
-    others = one_origin.join(zones.search_orders, "zone_id")
-    other_queues = others.selectExpr("tick", "explode(other_zones)")
-    queues = asks.select(*_QUEUE).union(other_queues).distinct()
-    openings = derive(supply.count(queues, "worth"), fallback_rank="-1", place="0L")
-    rows = stack([derive(asks, worth="-1L"), openings])
-    seated, longest_queue = [], 1
-    for ranks in [(0,), *batched(range(1, zones.count), STEPS_PER_PASS)]:
-        rows, seen = checkpoint_with(
-            _queue_up(rows, zones, ranks),
-            waiting="count_if(fallback_rank IS NULL)",
-            last="max(place)",
+    def __init__(self, positions: DataFrame, requests: DataFrame, requests_per_task: int):
+        tick = slot_number("requested_at", TICK_SECONDS)
+        asks = derive(first_requests(requests), tick=tick, zone_id="origin_zone")
+        spells, (self._asks, seen) = concurrently(
+            positions.sparkSession,
+            lambda: checkpoint(_available_spells(positions)),
+            lambda: checkpoint_with(asks, first="min(tick)", last="max(tick)", count="count(*)"),
         )
-        seated.append(rows.where("fallback_rank >= 0"))
-        longest_queue = max(longest_queue, seen["last"] or 0)
-        rows = rows.where("fallback_rank IS NULL OR (worth > 0 AND tick_has_waiting)")
-        if not seen["waiting"]:
-            break
-    return stack([*seated, rows.where("fallback_rank IS NULL")]), longest_queue
-
+        self._supply = IntervalCover(spells, "zone_id", seen["first"] or 0, seen["last"] or 0)
+        crowds = summarise(self._asks, "tick", size="count(*)").where(f"size > {requests_per_task}")
+        self._split = seen["count"] > requests_per_task and not crowds.isEmpty()
+
+    def with_taxis(self, seats: DataFrame) -> DataFrame:
+        """Add the taxi on each request's seat, if there is one."""
+        wanted = summarise(seats.where("place IS NOT NULL"), *_QUEUE, wanted="max(place)")
+        taxis = self._supply.first(wanted, "last_seen, taxi_id", self._split)
+        seated = seats.join(taxis.withColumnRenamed("rank", "place"), [*_QUEUE, "place"], "left")
+        return derive(seated, round_at=f"timestamp_seconds((tick + 1) * {TICK_SECONDS})")
+
+    def seats_in_own_zone(self) -> DataFrame:
+        """Each request's place in its own zone, whether or not the zone has that many taxis."""
+        return number_rows(self._asks, _QUEUE, _ARRIVAL, "place", self._split)
+
+    def seats_by_proximity(self, zones: ZoneMap) -> DataFrame:
+        """Each request's zone, ``fallback_rank`` and place, if any zone has a taxi left for it.
+
+        A queue opens with a row that is ``worth`` its spare taxis. Requests cost one each, and get
+        a seat while the running balance holds. The first pass serves the own zone. Later ones
+        take only the requests that are left, and the queues of their ticks that still have taxis.
+        """
+        openings = derive(self._supply.count(self._all_queues(zones), "worth"), fallback_rank="-1")
+        rows = stack([derive(self._asks, worth="-1L"), openings])
+        rows, waiting = self._queue_up(rows, {0: "zone_id"})
+        taxis = rows.where("fallback_rank < 0").selectExpr(*_QUEUE, "worth AS taxis")
+        settled = []
+        for ranks in batched(range(1, zones.count), STEPS_PER_PASS):
+            if not waiting:
+                break
+            left = _with_nearby(rows.where("fallback_rank IS NULL"), zones, ranks)
+            settled += [rows.where("fallback_rank >= 0"), left.where("nearby IS NULL")]
+            rows, waiting = self._queue_up(
+                stack([left.where("nearby IS NOT NULL"), _reopened(rows)]),
+                {rank: f"nearby[{step}]" for step, rank in enumerate(ranks)},
+            )
+        requests = stack([*settled, rows.where("trip_id IS NOT NULL")]).join(taxis, _QUEUE, "left")
+        place = "IF(fallback_rank IS NULL, NULL, taxis - balance) AS place"
+        return checkpoint(requests.selectExpr(*self._asks.columns, "fallback_rank", place))
+
+    def _all_queues(self, zones: ZoneMap) -> DataFrame:
+        """The zones that the requests of each tick may come to ask."""
+        one_origin = summarise(zones.known_only(self._asks), "tick", zone_id="min(zone_id)")
+        others = one_origin.join(zones.search_orders, "zone_id")
+        other_queues = others.selectExpr("tick", "explode(other_zones)")
+        return self._asks.select(*_QUEUE).union(other_queues).distinct()
+
+    def _queue_up(self, rows: DataFrame, zone_by_rank: Mapping[int, str]) -> tuple[DataFrame, int]:
+        """Let waiting requests try one zone after another, behind those already seated there.
+
+        Also returns how many still wait. No step leaves its tick, so unless a tick must be split,
+        all steps share one shuffle.
+        """
+        if not self._split:
+            rows = rows.repartition(shuffle_width(rows.sparkSession), "tick")
+        in_turn = f"fallback_rank NULLS LAST, {_ARRIVAL}"
+        for rank, zone in zone_by_rank.items():
+            rows = derive(rows, zone_id=f"IF(fallback_rank IS NULL, {zone}, zone_id)")
+            rows = running_total(rows, _QUEUE, in_turn, "worth", "balance", self._split)
+            rows = derive(rows, fallback_rank=f"nvl(fallback_rank, IF(balance < 0, NULL, {rank}))")
+        rows, seen = checkpoint_with(rows.drop("nearby"), waiting="count_if(balance < 0)")
+        return rows, seen["waiting"]
+
+
+def _with_nearby(requests: DataFrame, zones: ZoneMap, ranks: Sequence[int]) -> DataFrame:
+    """Add the zones of some consecutive proximity ranks; null for an unknown origin."""
+    nearby = zones.search_orders.selectExpr(
+        "zone_id AS origin_zone", f"slice(other_zones, {ranks[0]}, {len(ranks)}) AS nearby"
+    )
+    nearby = broadcast_if_small(nearby, zones.count * len(ranks))
+    return requests.join(nearby, "origin_zone", "left")
 
-def _queue_up(rows: DataFrame, zones: ZoneMap, ranks: Sequence[int]) -> DataFrame:
-    """Let the waiting requests try their zones of the given proximity ranks, one after another.
 
-    A queue opens with a row that is ``worth`` its spare taxis and holds the last ``place`` given
-    out. Requests join behind those seated there, cost one each, and get a seat while the running
-    balance holds. No step leaves its tick, so all steps share one shuffle.
-    """
-    if ranks[-1]:
-        next_zones = zones.search_orders.selectExpr(
-            "zone_id AS origin_zone", f"slice(other_zones, {ranks[0]}, {len(ranks)}) AS next_zones"
-        )
-        next_zones = broadcast_if_small(next_zones, zones.count * len(ranks))
-        rows = rows.join(next_zones, "origin_zone", "left")
-    rows = rows.repartition(shuffle_width(rows.sparkSession), "tick")
-    in_turn = f"ORDER BY fallback_rank NULLS LAST, {_ARRIVAL}"
-    for step, rank in enumerate(ranks):
-        asked = f"IF(fallback_rank IS NULL, next_zones[{step}], zone_id)" if rank else "zone_id"
-        balance = f"sum(worth) OVER (PARTITION BY tick, {asked} {in_turn} ROWS UNBOUNDED PRECEDING)"
-        seated_at = f"coalesce(fallback_rank, IF({balance} >= 0, {rank}, NULL))"
-        rows = derive(rows, zone_id=asked, fallback_rank=seated_at)
-    queue = "PARTITION BY tick, zone_id"
-    given_out = f"count_if(fallback_rank >= 0) OVER ({queue})"
-    own_place = f"max(place) OVER ({queue}) + row_number() OVER ({queue} {in_turn}) - 1"
-    return derive(
-        rows.drop("next_zones"),
-        place=f"CASE WHEN fallback_rank >= 0 THEN {own_place} ELSE place + {given_out} END",
-        worth=f"IF(fallback_rank < 0, worth - {given_out}, worth)",
-        tick_has_waiting="bool_or(fallback_rank IS NULL) OVER (PARTITION BY tick)",
-    )
+def _reopened(rows: DataFrame) -> DataFrame:
+    """New opening rows for the queues that have taxis left in a tick where requests still wait."""
+    queues = summarise(rows, *_QUEUE, worth="min(balance)")
+    queues = derive(queues, lowest="min(worth) OVER (PARTITION BY tick)", fallback_rank="-1")
+    return queues.where("worth > 0 AND lowest < 0").drop("lowest")

@@ -16,7 +16,7 @@ from kerbflow.plans.trips.curation import (
     located_trips,
 )
 from kerbflow.sources.catalog import load, load_zones, table_path
-from kerbflow.workspace import checkpoint, new_folder
+from kerbflow.workspace import new_folder
 
 
 def trips_curate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_sequence_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """All trips numbered from 1 in time order."""
     times = kept_trips(load(spark, data_dir, "taxi_trips")).select("trip_id", "event_time")
-    return number_rows(checkpoint(times), ["event_time", "trip_id"], "sequence_id")
+    return number_rows(times, [], "event_time NULLS LAST, trip_id", "sequence_id")
 
 
 def trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def test_next_rows_are_found_across_blocks(skewed, skewed_rows):
 
 def test_rows_are_numbered_with_nulls_last(skewed, skewed_rows):
     in_order = sorted(skewed_rows, key=lambda row: (row[2] is None, row[2], row[1]))
-    numbered = ordering.number_rows(skewed, ["value", "at"], "number")
+    numbered = ordering.number_rows(skewed, [], "value NULLS LAST, at", "number")
     assert tuples(numbered, "number", "at") == [(n, row[1]) for n, row in enumerate(in_order, 1)]
 
 
@@ -109,7 +109,7 @@ def test_intervals_of_every_length_cover_their_ticks(spark):
     counts = sorted((tick, len(names)) for tick, names in covering.items() if names)
     assert tuples(cover.count(probed, "n"), "tick", "n") == counts
     first = [(t, *pair) for _, t, wanted in probes for pair in enumerate(covering[t][:wanted], 1)]
-    assert tuples(cover.first(probed, "name", 4), "tick", "rank", "name") == sorted(first)
+    assert tuples(cover.first(probed, "name"), "tick", "rank", "name") == sorted(first)
 
 
 @pytest.mark.parametrize("local_cells", [0, 100])
