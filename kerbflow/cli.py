@@ -244,7 +244,8 @@ def live_chain(
 def store_positions(spark: SparkSession, *, positions: str, store: str) -> None:
     """Upsert a batch of position messages into the serving store, and expire old rows."""
     messages = read_input(spark, "position_messages", positions)
-    stores.PositionStore(spark, store).write(messages, stores.last_arrival(messages))
+    now = stores.last_arrival(messages)
+    stores.PositionStore(spark, store).write(POSITIONS.accepted(messages), now)
 
 
 def vehicles(

@@ -27,8 +27,8 @@ ZONE_SCHEMA = (
     " lat_min DOUBLE, lat_max DOUBLE, centre_lon DOUBLE, centre_lat DOUBLE"
 )
 
-# Up to this many zones, the tests of all boxes fit in one compiled expression.
-INLINE_ZONES = 48
+# Up to this many zones, the box tests for both ends of a trip fit in a method the JVM compiles.
+INLINE_ZONES = 20
 
 # Given the SQL for each attribute of a zone, the SQL that tests the point (_lon, _lat) against it.
 _ZoneTest = Callable[[Mapping[str, str]], str]
@@ -158,7 +158,7 @@ class ZoneMap:
             return cells.selectExpr(
                 f"{ids}[id div {size}] AS origin_zone", f"{ids}[id % {size}] AS dest_zone"
             )
-        numbered = number_rows(self.frame.select("zone_id"), [], "zone_id", "position")
+        numbered = number_rows(self.frame.select("zone_id"), [], "zone_id", "position", split=False)
         return (
             cells.selectExpr(f"id div {size} + 1 AS row", f"id % {size} + 1 AS col")
             .join(numbered.selectExpr("position AS row", "zone_id AS origin_zone"), "row")

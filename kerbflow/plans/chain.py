@@ -10,7 +10,6 @@ from kerbflow.plans.kpis.publishing import hourly_table, publish_kpis, weekly_ta
 from kerbflow.plans.trips.curation import curate_trips
 from kerbflow.session import concurrently
 from kerbflow.sources.catalog import table_path
-from kerbflow.workspace import new_folder
 
 
 def run_batch_chain(
@@ -56,8 +55,3 @@ def run_batch_chain(
         )
         for name, (table, trips) in trips_per_row.items()
     )
-
-
-def batch_chain_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the batch chain on a data folder and report what was stored."""
-    return run_batch_chain(spark, data_dir, new_folder(spark, "batch-chain"))

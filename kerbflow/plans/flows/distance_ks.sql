@@ -1,7 +1,7 @@
 -- The two-sample Kolmogorov-Smirnov test of recorded against taximeter distances.
 WITH pooled(km, a, b) AS (
     SELECT length_km, 1, 0 FROM plausible_lengths
-    UNION ALL SELECT distance_km, 0, 1 FROM judged_rides WHERE outcome = 'kept'
+    UNION ALL SELECT distance_km, 0, 1 FROM ride_outcomes WHERE outcome = 'kept'
 )
 SELECT count(*) FILTER (a = 1) AS recorded_n, count(*) FILTER (b = 1) AS meter_n,
        max(gap) AS ks_statistic,

@@ -8,5 +8,5 @@ FROM (SELECT (pu_location_id % 20)::INT AS x, (pu_location_id // 20 % 20)::INT A
              (dayofweek(pickup_at) + 1)::INT AS day_of_week, hour(pickup_at)::INT AS hour_of_day,
              count(*) AS trip_count, avg(distance_km) AS avg_distance_km,
              avg(fare_amount) AS avg_fare
-      FROM judged_rides WHERE outcome = 'kept' AND distance_km BETWEEN 0.5 AND 20
+      FROM ride_outcomes WHERE outcome = 'kept' AND distance_km BETWEEN 0.5 AND 20
       GROUP BY ALL)

@@ -17,15 +17,15 @@ from kerbflow.sources.catalog import load, load_zones
 from kerbflow.workspace import checkpoint, new_folder
 
 
-def _now(spark: SparkSession, data_dir: str) -> datetime:
-    logs = (load(spark, data_dir, log) for log in ("position_messages", "request_messages"))
-    return stores.last_arrival(*logs)
+def _now(spark: SparkSession, data_dir: str, *logs: str) -> datetime:
+    """When the named logs, by default the positions and the requests, took their last message."""
+    tables = (f"{log}_messages" for log in logs or ("position", "request"))
+    return stores.last_arrival(*(load(spark, data_dir, table) for table in tables))
 
 
 def _stored_positions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, datetime]:
-    messages = load(spark, data_dir, "position_messages")
-    now = stores.last_arrival(messages)
-    return stores.current_positions(messages, now), now
+    now = _now(spark, data_dir, "position")
+    return stores.current_positions(load_positions(spark, data_dir), now), now
 
 
 def _demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,10 +34,9 @@ def _demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position serving table, rebuilt from the log in two batches half an hour apart."""
-    messages = load(spark, data_dir, "position_messages")
-    now = stores.last_arrival(messages)
+    now = _now(spark, data_dir, "position")
     store = stores.PositionStore(spark, new_folder(spark, "position-store"))
-    store.catch_up(messages, [now - stores.POSITION_RETENTION / 2, now])
+    store.catch_up(load_positions(spark, data_dir), [now - stores.POSITION_RETENTION / 2, now])
     return store.read()
 
 
@@ -89,11 +88,12 @@ def service_level_report(
     spark: SparkSession, data_dir: str, report_path: str | None = None
 ) -> DataFrame:
     """Position freshness and the demand update interval against their targets, also as text."""
-    stored, now = _stored_positions(spark, data_dir)
     events = checkpoint(windows.load_zone_events(spark, data_dir))
     published = windows.with_missed(events).where("NOT is_missed")
     published = published.select(*windows.WINDOW_KEY).distinct()
-    positions = events.where("NOT is_request")
+    positions = events.where("NOT is_request AND reject_reason IS NULL")
+    now = _now(spark, data_dir, "position")
+    stored = stores.current_positions(positions, now)
     report = checkpoint(audits.service_levels(positions, stored, published, now))
     write_report(report.orderBy("measure"), report_path or new_folder(spark, "service-levels"))
     return report

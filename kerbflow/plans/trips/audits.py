@@ -27,9 +27,9 @@ _FLAWS = {
 def row_outcomes(raw: DataFrame) -> DataFrame:
     """For each outcome of cleaning and deduplication, the raw rows and trip ids that have it."""
     flaw = " ".join(f"WHEN {test} THEN '{name}'" for name, test in _FLAWS.items())
-    judged = derive_once(spread(raw, "trip_id"), flaw=f"CASE {flaw} END")
+    flagged = derive_once(spread(raw, "trip_id"), flaw=f"CASE {flaw} END")
     content = (f"IF(flaw IS NULL, {column}, NULL) AS {column}" for column in VERSION_COLUMNS)
-    versions = summarise(judged, "trip_id", "flaw", *content, copies="count(*)")
+    versions = summarise(flagged, "trip_id", "flaw", *content, copies="count(*)")
     # Sorting on the null test first puts nulls last, as the order of versions does.
     order = ", ".join(f"{column} IS NULL, {column}" for column in VERSION_COLUMNS)
     per_trip = summarise(

@@ -60,12 +60,12 @@ class Gate:
 
     def audit(self, trips: DataFrame) -> DataFrame:
         """For each end of the :func:`zoned_trips`, both counts, their rates and the verdict."""
-        return self._judge(summarise(trips, **_TALLY))
+        return self._verdicts(summarise(trips, **_TALLY))
 
     def enforce(self, tally: Mapping[str, int], spark: SparkSession) -> None:
         """Warn or raise according to the verdicts on counts that were already measured."""
         schema = ", ".join(f"{name} BIGINT" for name in tally)
-        for end in self._judge(local_table(spark, [list(tally.values())], schema)).collect():
+        for end in self._verdicts(local_table(spark, [list(tally.values())], schema)).collect():
             if end.clamped_rate > self.clamped_share:
                 percent = 100 * end.clamped_rate
                 log.warning("%.1f%% of %s points were clamped", percent, end.trip_end)
@@ -73,7 +73,7 @@ class Gate:
                 share = f"{end.out_of_bounds_rate:.1%}"
                 raise DataQualityError(f"{share} of {end.trip_end} points lie in no zone")
 
-    def _judge(self, tally: DataFrame) -> DataFrame:
+    def _verdicts(self, tally: DataFrame) -> DataFrame:
         ends = ", ".join(f"'{end}', {end}_out_of_bounds, {end}_clamped" for end in ENDS)
         unpivot = f"stack(2, {ends}) AS (trip_end, out_of_bounds, clamped)"
         by_end = tally.selectExpr("trips", unpivot)

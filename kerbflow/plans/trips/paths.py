@@ -164,8 +164,8 @@ def points_in_all_zones(raw: DataFrame, zones: ZoneMap) -> DataFrame:
     """
     lon, lat = city.RECORDED_FRAME.map_onto(city.SERVICE_AREA, _HERE)
     points = derive(_recorded_legs(with_usable_path(raw)), lon=lon, lat=lat)
-    placed = zones.containing(points, _HERE, "_zones")
-    listed = derive(placed, zone_id="explode(IF(size(_zones) = 0, array(-1L), _zones))")
+    placed = zones.containing(points, _HERE, "zone_ids")
+    listed = derive(placed, zone_id="explode(IF(size(zone_ids) = 0, array(-1L), zone_ids))")
     return zones.attach(listed, "zone_id", zone_name="zone_name").select(*TRIP_POINTS.columns)
 
 

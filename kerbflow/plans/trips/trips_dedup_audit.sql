@@ -4,7 +4,7 @@ WITH flawed AS (
                    WHEN polyline IS NULL OR polyline IN ('', '[]') THEN 'empty_polyline'
                    WHEN points IS NULL THEN 'bad_polyline' END AS flaw
     FROM parsed_trips
-), judged AS (
+), accounted AS (
     SELECT trip_id, CASE WHEN flaw IS NOT NULL THEN flaw
                          WHEN row_number() OVER versions = 1 THEN 'kept'
                          WHEN rank() OVER versions = 1 THEN 'exact_repeat'
@@ -17,5 +17,5 @@ WITH flawed AS (
 SELECT outcome, count(trip_id) AS row_count, count(DISTINCT trip_id) AS trip_ids
 FROM (VALUES ('missing_data'), ('empty_polyline'), ('bad_polyline'), ('kept'), ('exact_repeat'),
              ('conflicting_repeat')) AS outcomes(outcome)
-LEFT JOIN judged USING (outcome)
+LEFT JOIN accounted USING (outcome)
 GROUP BY outcome

@@ -3,25 +3,28 @@
 from __future__ import annotations
 
 import inspect
+import pkgutil
 from collections.abc import Callable
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-Query = Callable[[SparkSession, str], DataFrame]
+from kerbflow import plans, streaming
 
-_SUBJECTS = (
-    "zones", "trips", "meters", "kpis", "demand", "flows", "roads", "forecast", "messages",
-    "dispatch", "serving",
-)
-_MODULES = (*(f"kerbflow.plans.{name}.queries" for name in _SUBJECTS), "kerbflow.streaming.queries")
+Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
     """The public functions that the ``queries`` modules define."""
+    modules = (
+        module.name
+        for package in (plans, streaming)
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+        if module.name.endswith(".queries")
+    )
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in inspect.getmembers(import_module(module), inspect.isfunction)
         if function.__module__ == module and not name.startswith("_")
     }

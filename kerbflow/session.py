@@ -21,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(
     app_name: str = "kerbflow", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -29,7 +31,15 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, parallelism(spark))
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine, in one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -44,7 +54,7 @@ def parallelism(spark: SparkSession) -> int:
 
 def shuffle_width(spark: SparkSession) -> int:
     """How many partitions to ask for where rows are costly, so that none are merged for size."""
-    return max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(parallelism(spark), int(spark.conf.get(_SHUFFLE_PARTITIONS)))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

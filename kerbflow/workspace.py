@@ -10,6 +10,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from kerbflow.operators.frames import named
+from kerbflow.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -22,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="kerbflow-")
     folder = folder.rstrip("/")

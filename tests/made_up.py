@@ -85,6 +85,7 @@ ZONES = [
 _KNOWN_ZONES = ZONES[:6]
 _UNKNOWN_ZONE = (99, None, -7.5, -7.5, 33.5, 33.5)
 
+# Corrupted text, made up for the tests.
 BROKEN_PAYLOADS = [
     None, "", " \t", "keepalive", "42", "null", "[{}]", "{}", '{"a": 1} {"a": 2}', '{"a": 1,}',
     "{'taxi_id': 'x'}", '{"speed": NaN}', '{"taxi_id": "cut',

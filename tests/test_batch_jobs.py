@@ -22,7 +22,7 @@ from kerbflow.plans.trips.curation import curate_trips, kept_trips, read_curated
 from kerbflow.plans.trips.paths import resampled_pings
 from kerbflow.plans.trips.scoring import score_submissions
 from kerbflow.sinks.keyed import ConnectorTable
-from kerbflow.sources.catalog import load, read_input, table_path
+from kerbflow.sources.catalog import read_input, table_path
 from tests import made_up
 from tests.comparing import assert_same, run_sql, tuples
 from tests.made_up import trip
@@ -146,20 +146,21 @@ def test_pseudonyms_spread_evenly_and_depend_on_the_salt(spark):
 
 
 def test_expired_positions_leave_the_files(spark, town_dir, tmp_path):
-    messages = load(spark, town_dir, "position_messages")
+    positions = load_positions(spark, town_dir)
     midway = made_up.LOG_START.replace(tzinfo=UTC) + timedelta(minutes=6)
     now = midway + timedelta(minutes=57)
     store = stores.PositionStore(spark, str(tmp_path / "store"))
-    store.catch_up(messages, [midway, now])
-    store.write(messages, now)
-    assert_same(store.read(), stores.current_positions(messages, now).select(*store.read().columns))
+    store.catch_up(positions, [midway, now])
+    store.write(positions, now)
+    stored = store.read()
+    assert_same(stored, stores.current_positions(positions, now).select(*stored.columns))
     for file in tmp_path.glob("store/zone_id=*/*.parquet"):
         rows = pq.ParquetFile(file).read().to_pydict()
         assert rows["event_time"] == sorted(rows["event_time"], reverse=True)
         assert min(rows["written_at"]) > now - timedelta(hours=1)
 
 
-def test_the_privacy_audit_counts_and_judges(spark, town_dir, town_zones):
+def test_the_privacy_audit_counts_and_gives_a_verdict(spark, town_dir, town_zones):
     positions = load_positions(spark, town_dir)
     audit = audits.audit_privacy(positions, town_zones)
     assert (audit.checked, audit.leaking) == (positions.count(), audit.leaks.count())

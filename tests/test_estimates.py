@@ -22,7 +22,7 @@ from tests.comparing import assert_same, records, run_sql, tuples
 KEPT_RIDES = standalone("""
 SELECT pickup_at, dropoff_at, passenger_count, pu_location_id, do_location_id, fare_amount,
        distance_km, duration_sec
-FROM judged_rides WHERE outcome = 'kept'
+FROM ride_outcomes WHERE outcome = 'kept'
 """)
 
 

@@ -16,6 +16,9 @@ from kerbflow.operators.graph import connected_components, shortest_paths
 from kerbflow.operators.hexagons import with_hex_cell
 from kerbflow.operators.nearest import SiteIndex
 from kerbflow.operators.zones import ZoneMap
+from kerbflow.plans.trips.curation import zoned_trips
+from kerbflow.plans.trips.paths import points_in_all_zones
+from kerbflow.sources.catalog import load
 from tests import by_hand
 from tests.comparing import assert_same, tuples
 
@@ -54,6 +57,13 @@ def test_joined_zone_lists_answer_like_compiled_ones(spark, town_zones, lookup):
     assert_same(lookup(ZoneMap(town_zones.frame, inline_limit=2), df), lookup(town_zones, df))
 
 
+@pytest.mark.parametrize("job", [zoned_trips, points_in_all_zones])
+def test_trips_are_zoned_alike_by_joined_zone_lists(spark, town_dir, town_zones, job):
+    raw = load(spark, town_dir, "taxi_trips")
+    compiled, joined = job(raw, town_zones), job(raw, ZoneMap(town_zones.frame, inline_limit=2))
+    assert_same(joined.select(*compiled.columns), compiled)
+
+
 @pytest.mark.parametrize("broadcast_sites", [0, 1000])
 def test_nearest_sites_are_exact_for_clustered_and_distant_sites(spark, broadcast_sites):
     chance = Random(4)
