@@ -27,24 +27,25 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A task that merges links gets about this many at least and at most.
 LINKS_PER_TASK = (500, 1_000_000)
 
-_PATH_SCHEMA = "source BIGINT, target BIGINT, length DOUBLE, nodes ARRAY<BIGINT>"
+_PAIR = ["source", "target"]
 
 
 def shortest_paths(
     arcs: DataFrame, pairs: DataFrame, trace: bool = False, broadcast_arcs: int = BROADCAST_ROWS
 ) -> DataFrame:
-    """The shortest ``length`` for each distinct ``source`` and ``target`` that a path connects.
+    """Add the least ``length`` to unique ``source`` and ``target`` pairs; drop unconnected ones.
 
     With ``trace``, ``nodes`` lists such a path, both ends included; otherwise it is null. A graph
     of up to ``broadcast_arcs`` arcs, which is a large city, is sent to the executors, and they
     share out the sources. A larger graph stays partitioned and is searched by repeated joins.
     """
-    pairs = pairs.select("source", "target").dropna().distinct()
+    pairs = pairs.dropna(subset=_PAIR)
     arcs = arcs.select("tail", "head", "length")
     head = arcs.limit(broadcast_arcs + 1).toArrow()
     if head.num_rows <= broadcast_arcs:
         return _paths_by_source(head, pairs, trace)
-    return _paths_by_relaxation(checkpoint(arcs), checkpoint(pairs), trace)
+    pairs = checkpoint(pairs)
+    return pairs.join(_paths_by_relaxation(checkpoint(arcs), pairs, trace), _PAIR)
 
 
 class _Search:
@@ -93,7 +94,7 @@ def _paths_by_source(arcs: pa.Table, pairs: DataFrame, trace: bool) -> DataFrame
         search = None
         for batch in batches:
             lengths, paths = [], []
-            for source, target in _rows(batch):
+            for source, target in _rows(batch.select(_PAIR)):
                 if search is None or search.source != source:
                     search = _Search(graph.value, source)
                 length = search.length_to(target)
@@ -103,7 +104,8 @@ def _paths_by_source(arcs: pa.Table, pairs: DataFrame, trace: bool) -> DataFrame
             yield measured.append_column("nodes", pa.array(paths, pa.list_(pa.int64())))
 
     by_source = pairs.repartition(shuffle_width(spark), "source").sortWithinPartitions("source")
-    return by_source.mapInArrow(route, _PATH_SCHEMA).where("length IS NOT NULL")
+    schema = f"{pairs.schema.toDDL()}, length DOUBLE, nodes ARRAY<BIGINT>"
+    return by_source.mapInArrow(route, schema).where("length IS NOT NULL")
 
 
 def _paths_by_relaxation(arcs: DataFrame, pairs: DataFrame, trace: bool) -> DataFrame:
@@ -123,7 +125,7 @@ def _paths_by_relaxation(arcs: DataFrame, pairs: DataFrame, trace: bool) -> Data
     steps = arcs.selectExpr("tail AS target", "head", "length AS step")
     while True:
         flagged = derive(known, wanted="bool_or(wanted) OVER (PARTITION BY source, target)")
-        best = first_per_key(flagged, ["source", "target"], "length, fresh, nodes")
+        best = first_per_key(flagged, _PAIR, "length, fresh, nodes")
         reach = "max(IF(wanted, length, NULL)) OVER (PARTITION BY source)"
         best, frontier = checkpoint_with(
             derive(best, fresh=f"fresh AND length < {reach}"), size="count_if(fresh)"

@@ -50,9 +50,10 @@ def mapped_trips(
 ) -> DataFrame:
     """The :func:`routed_trips` that have a route and a time, as trips between their junctions."""
     trips = routed.where("status = 'routed'")
+    junctions = zones.assign(roads.nodes, ("lon", "lat"), "zone_id", on_miss="nearest")
+    junctions = junctions.select("node_id", "lon", "lat", "zone_id")
     for end in ENDS:
-        trips = roads.locate(trips, f"{end}_node", end)
-        trips = zones.assign(trips, point(end), f"{end}_zone", on_miss="nearest")
+        trips = trips.join(junctions.toDF(f"{end}_node", *point(end), f"{end}_zone"), f"{end}_node")
     return with_fares(
         derive(
             with_headings(trips),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbflow.functions.geo import haversine_km, point
 from kerbflow.functions.polyline import pairs_text
 from kerbflow.functions.scalars import is_finite
-from kerbflow.operators.frames import derive, summarise
+from kerbflow.operators.frames import derive, estimated_bytes, summarise
 from kerbflow.operators.graph import connected_components, shortest_paths
 from kerbflow.operators.nearest import SiteIndex
 from kerbflow.operators.ordering import first_per_key
@@ -18,6 +18,9 @@ from kerbflow.sources.catalog import read_input
 
 NODE_PAIR = ["origin_node", "dest_node"]
 
+# Street shapes are broadcast if the files of the road pieces are no larger than this.
+BROADCAST_EDGE_BYTES = 16 << 20
+
 
 @dataclass(frozen=True)
 class RoadNetwork:
@@ -39,10 +42,6 @@ class RoadNetwork:
             trips = junctions.nearest(trips, point(end), f"{end}_node", f"{end}_snap_m")
         return derive(trips, **{f"{end}_snap_m": f"{end}_snap_m * 1000" for end in ENDS})
 
-    def locate(self, df: DataFrame, node: str, prefix: str) -> DataFrame:
-        """Add the coordinates of the junction in the column ``node``; drop unknown junctions."""
-        return df.join(self.nodes.toDF(node, *point(prefix)), node)
-
     def arcs(self, both_ways: bool) -> DataFrame:
         """The usable road pieces from ``tail`` to ``head``, and optionally also against them."""
         usable = self.edges.where(f"{is_finite('length_m')} AND length_m >= 0")
@@ -53,55 +52,65 @@ class RoadNetwork:
             "edge_id",
             "shape",
         )
-        return self.locate(self.locate(arcs, "tail", "tail"), "head", "head")
+        for end in ("tail", "head"):
+            arcs = arcs.join(self.nodes.toDF(end, *point(end)), end)
+        return arcs
 
     def shortest_pieces(self) -> DataFrame:
         """The one two-way arc that routes use between each two neighbouring junctions."""
         return first_per_key(self.arcs(both_ways=True), ["tail", "head"], "length, edge_id")
 
-    def legal_routes(self, pairs: DataFrame) -> DataFrame:
-        """The shortest ``distance_km`` of each connected node pair, obeying one-way streets."""
-        wanted = pairs.selectExpr("origin_node AS source", "dest_node AS target")
-        return shortest_paths(self.arcs(both_ways=False), wanted).selectExpr(
+    def legal_routes(self, trips: DataFrame) -> DataFrame:
+        """The least ``distance_km`` between the junctions of trips, obeying one-way streets."""
+        pairs = trips.selectExpr("origin_node AS source", "dest_node AS target").distinct()
+        return shortest_paths(self.arcs(both_ways=False), pairs).selectExpr(
             "source AS origin_node", "target AS dest_node", "length / 1000 AS distance_km"
         )
 
-    def two_way_routes(self, pairs: DataFrame, trace: bool = False) -> DataFrame:
-        """Like :meth:`legal_routes` with every street open both ways, and with the return routes.
+    def two_way_routes(self, trips: DataFrame, trace: bool = False) -> DataFrame:
+        """Like :meth:`legal_routes` with every street open both ways, and a count of ``trips``.
 
         A pair and its reverse share one search. With ``trace``, ``nodes`` lists the junctions.
         """
-        wanted = pairs.selectExpr(
-            "least(origin_node, dest_node) AS source", "greatest(origin_node, dest_node) AS target"
-        ).where("source <> target")
-        return shortest_paths(self.arcs(both_ways=True), wanted, trace).selectExpr(
-            "length / 1000 AS distance_km",
-            "stack(2, source, target, nodes, target, source, reverse(nodes))"
-            " AS (origin_node, dest_node, nodes)",
+        pairs = summarise(
+            trips,
+            "least(origin_node, dest_node) AS source",
+            "greatest(origin_node, dest_node) AS target",
+            onward="count_if(origin_node <= dest_node)",
+            back="count_if(origin_node > dest_node)",
         )
+        routes = shortest_paths(self.arcs(both_ways=True), pairs, trace).selectExpr(
+            "stack(2, source, target, onward, length / 1000, nodes,"
+            " target, source, back, length / 1000, reverse(nodes))"
+            " AS (origin_node, dest_node, trips, distance_km, nodes)"
+        )
+        return routes.where("trips > 0")
 
     def draw(self, routes: DataFrame) -> DataFrame:
-        """Add the street ``polyline`` and its ``n_road_points`` to routes with distinct ends."""
-        steps = routes.selectExpr(
-            "*", "posexplode(slice(nodes, 2, size(nodes) - 1)) AS (step, head)"
-        )
+        """Add the street ``polyline`` and its ``n_road_points`` to routes with distinct ends.
+
+        The optimizer takes traced routes for far smaller than they are, so the joins here and with
+        the result are told never to broadcast them.
+        """
         carried = [name for name in routes.columns if name not in NODE_PAIR]
-        steps = steps.selectExpr(
+        steps = derive(routes, step="explode(sequence(0, size(nodes) - 2))").selectExpr(
             *NODE_PAIR,
             "step",
             "nodes[step] AS tail",
-            "head",
+            "nodes[step + 1] AS head",
             *(f"IF(step = 0, {name}, NULL) AS {name}" for name in carried),
         )
+        is_small = estimated_bytes(self.edges) <= BROADCAST_EDGE_BYTES
+        shapes = self._step_shapes().hint("broadcast" if is_small else "merge")
         text = "IF(step = 0, concat(first_pair, ',', other_pairs), other_pairs)"
-        piece = f"struct(step, {text} AS text)"
+        pieces = f"sort_array(collect_list(struct(step, {text} AS text))).text"
         return summarise(
-            steps.join(self._step_shapes(), ["tail", "head"]),
+            steps.join(shapes, ["tail", "head"]),
             *NODE_PAIR,
             **{name: f"any_value({name}, true)" for name in carried},
-            polyline=f"concat('[', array_join(sort_array(collect_list({piece})).text, ','), ']')",
+            polyline=f"concat('[', array_join({pieces}, ','), ']')",
             n_road_points="int(1 + sum(other_points))",
-        )
+        ).hint("merge")
 
     def _step_shapes(self) -> DataFrame:
         """The points of the shortest piece between neighbouring junctions, in driving order."""

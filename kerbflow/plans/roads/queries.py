@@ -39,8 +39,7 @@ def road_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's shortest road distance, ignoring one-way rules, or why it has no route."""
     roads = _load_roads(spark, data_dir)
     snapped = routing.snapped_trips(load(spark, data_dir, "taxi_trips"), roads)
-    routes = roads.two_way_routes(snapped.where("skip_reason IS NULL"))
-    trips = routing.with_routes(snapped, routes)
+    trips = routing.with_routes(snapped, routing.used_routes(snapped, roads))
     return trips.select("trip_id", *NODE_PAIR, "status", "distance_km")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from kerbflow.operators.frames import derive, summarise
+from kerbflow.operators.frames import derive
 from kerbflow.plans.roads.network import NODE_PAIR, RoadNetwork
 from kerbflow.plans.trips.curation import located_trips
 from kerbflow.plans.trips.paths import is_round_trip
@@ -33,8 +33,7 @@ def snapped_trips(raw: DataFrame, roads: RoadNetwork, *columns: str) -> DataFram
 
 def used_routes(snapped: DataFrame, roads: RoadNetwork, trace: bool = False) -> DataFrame:
     """The two-way route of every connected pair that ``trips`` worth routing travel between."""
-    pairs = summarise(snapped.where("skip_reason IS NULL"), *NODE_PAIR, trips="count(*)")
-    return pairs.join(roads.two_way_routes(pairs, trace), NODE_PAIR)
+    return roads.two_way_routes(snapped.where("skip_reason IS NULL"), trace)
 
 
 def with_routes(snapped: DataFrame, routes: DataFrame) -> DataFrame:

@@ -130,7 +130,9 @@ class TripMatcher:
         steps = checkpoint(stack([spells, new_requests, inherited.where(IS_CARRIED)]))
 
         results = replay(steps, self._zones, end)
-        details = steps.where(f"kind IN ({Kind.REQUEST}, {Kind.RETRY})").drop("kind", "at")
+        # Both sides of the joins with the steps grow with traffic, so neither may be broadcast.
+        joinable = steps.hint("merge")
+        details = joinable.where(f"kind IN ({Kind.REQUEST}, {Kind.RETRY})").drop("kind", "at")
         decided = results.where(f"kind = {Kind.DECISION}").join(details, "msg_id")
         carried = [
             steps.where(f"until = {END_OF_TIME}L"),
@@ -140,7 +142,7 @@ class TripMatcher:
         ]
         concurrently(
             self._spark,
-            lambda: self._sinks.trips.upsert(self._matched_trips(decided, steps)),
+            lambda: self._sinks.trips.upsert(self._matched_trips(decided, joinable)),
             lambda: self._sinks.unmatched.publish(_unmatched_events(decided), version),
             lambda: self._known_trips.put(steps.where(f"kind = {Kind.REQUEST}"), version),
             lambda: self._marks.save(marks, version),

@@ -92,7 +92,7 @@ def test_shortest_paths_by_either_method(spark, broadcast_arcs):
     wanted = chance.sample(list(np.ndindex(size, size)), 90)
     paths = shortest_paths(
         local_table(spark, arcs, "tail BIGINT, head BIGINT, length DOUBLE"),
-        local_table(spark, wanted * 2, "source BIGINT, target BIGINT"),
+        local_table(spark, wanted, "source BIGINT, target BIGINT"),
         trace=True,
         broadcast_arcs=broadcast_arcs,
     )
