@@ -16,7 +16,7 @@ from kerbflow.plans.chain import run_batch_chain
 from kerbflow.plans.demand.history import daily_rates
 from kerbflow.plans.forecast.features import HISTORY, Period, build_features
 from kerbflow.plans.forecast.model import HELD_OUT_FROM, forecast_day, train_model
-from kerbflow.plans.kpis.publishing import hourly_table, publish_kpis, weekly_table
+from kerbflow.plans.kpis.publishing import hourly_table, publish_kpis, refresh_weeks, weekly_table
 from kerbflow.plans.messages.parsing import POSITIONS
 from kerbflow.plans.meters.rides import project_rides
 from kerbflow.plans.meters.summaries import publish_cell_demand
@@ -71,6 +71,14 @@ def kpis(spark: SparkSession, *, curated: str, output: str, fallback: str | None
     publish_kpis(spark, curated, weekly, hourly_table(spark, f"{output}/hourly_kpis"), fallback)
 
 
+def refresh_hourly(
+    spark: SparkSession, *, curated: str, table: str, run_id: int, since: date | None = None
+) -> None:
+    """Upsert only the weeks with trips since a day into an hourly KPI table that notes the run."""
+    target = hourly_table(spark, table, with_runs=True)
+    refresh_weeks(read_curated(spark, curated), target, run_id, since)
+
+
 def features(
     spark: SparkSession,
     *,
@@ -284,9 +292,9 @@ def query(spark: SparkSession, *, name: str, data: str, output: str | None = Non
 
 
 JOBS = (
-    curate, trip_points, project_meters, cell_demand, kpis, features, train, forecast,
-    merge_forecast, map_roads, score, batch_chain, normalise, demand, closed_windows, match, fleet,
-    archive, live_chain, store_positions, vehicles, privacy, service_levels, query,
+    curate, trip_points, project_meters, cell_demand, kpis, refresh_hourly, features, train,
+    forecast, merge_forecast, map_roads, score, batch_chain, normalise, demand, closed_windows,
+    match, fleet, archive, live_chain, store_positions, vehicles, privacy, service_levels, query,
 )
 
 _OPTION_TYPES = {

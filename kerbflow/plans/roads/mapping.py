@@ -41,7 +41,7 @@ def routed_trips(raw: DataFrame, roads: RoadNetwork, drawn: bool) -> DataFrame:
     columns = ("taxi_id", "start_epoch", "event_time", "day_type", "call_type")
     snapped = snapped_trips(raw, roads, *columns)
     routes = used_routes(snapped, roads, trace=drawn)
-    trips = with_routes(snapped, roads.draw(routes) if drawn else routes)
+    trips = with_routes(snapped, roads.draw(routes).hint("merge") if drawn else routes)
     return derive(trips, status="IF(status = 'routed' AND event_time IS NULL, 'no_time', status)")
 
 

@@ -89,8 +89,8 @@ class RoadNetwork:
     def draw(self, routes: DataFrame) -> DataFrame:
         """Add the street ``polyline`` and its ``n_road_points`` to routes with distinct ends.
 
-        The optimizer takes traced routes for far smaller than they are, so the joins here and with
-        the result are told never to broadcast them.
+        The optimizer takes traced routes for far smaller than they are, so a join with them must be
+        told not to broadcast them.
         """
         carried = [name for name in routes.columns if name not in NODE_PAIR]
         steps = derive(routes, step="explode(sequence(0, size(nodes) - 2))").selectExpr(
@@ -110,7 +110,7 @@ class RoadNetwork:
             **{name: f"any_value({name}, true)" for name in carried},
             polyline=f"concat('[', array_join({pieces}, ','), ']')",
             n_road_points="int(1 + sum(other_points))",
-        ).hint("merge")
+        )
 
     def _step_shapes(self) -> DataFrame:
         """The points of the shortest piece between neighbouring junctions, in driving order."""

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from kerbflow.operators.frames import derive
-from kerbflow.plans.forecast import model
+from kerbflow.plans.forecast import model, queries
 from kerbflow.plans.forecast.features import FEATURES, Period, build_features, read_features
 from kerbflow.plans.forecast.weather import stored_weather
 from kerbflow.plans.trips.curation import store_curated
@@ -120,6 +122,17 @@ def test_a_forecast_uses_only_the_week_before_its_day(spark, data_dir, trained,
     assert total == pytest.approx(sum(week.values()) / 7, rel=0.2)
 
 
+def test_a_data_folders_results_share_one_model(spark, town_dir, monkeypatch):
+    train = Mock(side_effect=partial(model.train_model, search=model.Search(2, depths=(2,))))
+    monkeypatch.setattr(model, "train_model", train)
+    scores = tuples(queries.demand_model_scores(spark, town_dir), "zone_id", "slots")
+    assert scores[0] == (0, 6 * 61 * 48) and len(scores) == 7
+    assert queries.demand_feature_importance(spark, town_dir).count() == 14
+    forecast = records(queries.demand_forecast_score(spark, town_dir))
+    assert {row["slot_start"].date() for row in forecast} == {date(2014, 7, 1)}
+    assert len(forecast) == 6 * 48 and train.call_count == 1
+
+
 def test_a_forecast_needs_a_model(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="train one first"):
         model.forecast_day(spark, str(tmp_path), "features", "zones", date(2014, 7, 1))
