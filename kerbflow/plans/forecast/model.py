@@ -7,7 +7,8 @@ import math
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
-from itertools import product
+from operator import itemgetter
+from statistics import fmean
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -18,13 +19,13 @@ from kerbflow.errors import DataQualityError
 from kerbflow.functions.scalars import bin_index
 from kerbflow.operators.frames import derive, local_table, summarise
 from kerbflow.plans.forecast.features import read_features, upcoming_rows
-from kerbflow.plans.forecast.scores import model_scores, rmse
+from kerbflow.plans.forecast.scores import model_scores
 from kerbflow.session import concurrently
 from kerbflow.sinks.reports import write_report
 from kerbflow.sinks.tables import Layout, ParquetTable
 from kerbflow.sources.catalog import read_zones
 from kerbflow.sources.files import is_complete
-from kerbflow.workspace import checkpoint
+from kerbflow.workspace import checkpoint, checkpoint_with
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +38,7 @@ INPUT_COLUMNS = (
 )
 
 SPLIT_BINS = 32
+_BINNED = (*INPUT_COLUMNS[:-1], "rolling_7d_bin")
 
 # Every level of every tree is a Spark job, so tasks with fewer rows cost more than they save.
 ROWS_PER_TASK = 250_000
@@ -63,60 +65,72 @@ class Search:
         A fit is a long chain of short jobs. All folds, and the final fit of each depth, therefore
         run side by side; ``CrossValidator`` would run them one after another.
         """
-        size = training.count()
-        if not size:
-            raise DataQualityError("there are no feature rows to train on")
-        preparation = _fit_preparation(training)
+        spark, binning = training.sparkSession, _fit_binning(training)
         fold = f"pmod(xxhash64({self.seed}, zone_id, slot_start), {self.folds}) AS fold"
-        prepared = preparation.transform(training)
-        rows = checkpoint(prepared.selectExpr("features", "trip_count", fold))
-        tasks = math.ceil(size / ROWS_PER_TASK)
-        trials = list(product(self.depths, range(self.folds)))
-        results = concurrently(
-            training.sparkSession,
-            *(partial(self._validate, rows, tasks, depth, fold) for depth, fold in trials),
-            *(partial(self._boost, rows, tasks, depth) for depth in self.depths),
-        )
-        errors = dict.fromkeys(self.depths, 0.0)
-        for (depth, _), error in zip(trials, results, strict=False):
-            errors[depth] += error / self.folds
-        log.info("cross-validated RMSE by depth: %s", errors)
-        best = min(results[len(trials) :], key=lambda trees: errors[trees.getMaxDepth()])
-        return PipelineModel([*preparation.stages, best])
-
-    def _boost(self, rows: DataFrame, tasks: int, depth: int) -> GBTRegressionModel:
-        """Rows with equal features are merged first; under squared error the trees are the same."""
-        merged = summarise(rows, "features", trip_count="avg(trip_count)", slots="count(*)")
+        binned = binning.transform(training)
+        counted = summarise(binned, *_BINNED, "trip_count", fold, slots="count(*)")
+        rows, size = checkpoint_with(counted, rows="count(*)")
+        if not size["rows"]:
+            raise DataQualityError("there are no feature rows to train on")
+        tasks = math.ceil(size["rows"] / ROWS_PER_TASK)
+        subsets = [*(rows.where(f"fold <> {fold}") for fold in range(self.folds)), rows]
+        *without_fold, whole = concurrently(spark, *(partial(_examples, s, tasks) for s in subsets))
+
+        def validate(depth: int, fold: int) -> float:
+            trees = self._boost(without_fold[fold], depth)
+            predictions = trees.transform(_assembler().transform(rows.where(f"fold = {fold}")))
+            error = "sqrt(sum(slots * pow(prediction - trip_count, 2)) / sum(slots))"
+            return predictions.selectExpr(error).first()[0]
+
+        def try_depth(depth: int) -> tuple[float, GBTRegressionModel]:
+            trials = (partial(validate, depth, fold) for fold in range(self.folds))
+            trees, *errors = concurrently(spark, partial(self._boost, whole, depth), *trials)
+            log.info("depth %d has a cross-validated RMSE of %.4f", depth, fmean(errors))
+            return fmean(errors), trees
+
+        results = concurrently(spark, *(partial(try_depth, depth) for depth in self.depths))
+        _, best = min(results, key=itemgetter(0))
+        return PipelineModel([binning, _assembler(), best])
+
+    def _boost(self, examples: DataFrame, depth: int) -> GBTRegressionModel:
         trees = GBTRegressor(
             labelCol="trip_count",
             weightCol="slots",
             maxIter=self.iterations,
             maxDepth=depth,
             maxBins=SPLIT_BINS,
+            checkpointInterval=4,
             seed=self.seed,
         )
-        # A fixed order of rows makes the floating-point sums, and so the model, repeatable.
-        ordered = merged.repartition(tasks, "features").sortWithinPartitions("features")
-        return trees.fit(checkpoint(ordered))
+        return trees.fit(examples)
 
-    def _validate(self, rows: DataFrame, tasks: int, depth: int, fold: int) -> float:
-        trees = self._boost(rows.where(f"fold <> {fold}"), tasks, depth)
-        predictions = trees.transform(rows.where(f"fold = {fold}"))
-        return predictions.selectExpr(rmse("prediction")).first()[0]
 
-
-def _fit_preparation(training: DataFrame) -> PipelineModel:
-    """Bin the one continuous input, as the trees would anyway, and assemble the feature vector.
+def _fit_binning(training: DataFrame) -> SQLTransformer:
+    """Bin the one continuous input by its quantiles, as the trees would anyway.
 
     ``QuantileDiscretizer`` would mark the bins as categories, whose order the trees ignore.
     """
     fractions = [step / SPLIT_BINS for step in range(1, SPLIT_BINS)]
-    cuts = sorted(set(training.approxQuantile("rolling_7d_mean", fractions, 1e-4)))
-    # Negating both sides puts a value that equals a cut, such as the many zeros, below it.
-    above = bin_index("-rolling_7d_mean", [-cut for cut in reversed(cuts)])
-    binned = SQLTransformer(statement=f"SELECT *, -{above} AS rolling_7d_bin FROM __THIS__")
-    inputs = [name.replace("rolling_7d_mean", "rolling_7d_bin") for name in INPUT_COLUMNS]
-    return PipelineModel([binned, VectorAssembler(inputCols=inputs, outputCol="features")])
+    quantiles = training.approxQuantile("rolling_7d_mean", fractions, 1e-4)
+    # A bin ends with its quantile, so that the many zeros stay apart from small means.
+    cuts = sorted({math.nextafter(quantile, math.inf) for quantile in quantiles})
+    number = bin_index("rolling_7d_mean", cuts)
+    return SQLTransformer(statement=f"SELECT *, {number} AS rolling_7d_bin FROM __THIS__")
+
+
+def _assembler() -> VectorAssembler:
+    return VectorAssembler(inputCols=list(_BINNED), outputCol="features")
+
+
+def _examples(rows: DataFrame, tasks: int) -> DataFrame:
+    """One weighted example per distinct input; under squared error the trees come out the same.
+
+    A fixed order makes the floating-point sums, and so the model, repeatable.
+    """
+    mean = "sum(slots * trip_count) / sum(slots)"
+    merged = summarise(rows, *_BINNED, trip_count=mean, slots="sum(slots)")
+    ordered = merged.repartition(tasks, *_BINNED).sortWithinPartitions(*_BINNED)
+    return checkpoint(_assembler().transform(ordered).select("features", "trip_count", "slots"))
 
 
 DEFAULT_SEARCH = Search()
