@@ -106,7 +106,7 @@ def forecast(
 ) -> None:
     """Forecast every zone and half hour of some days with the saved model."""
     forecasts = stack(forecast_day(spark, model, features, zones, day) for day in days)
-    forecasts.write.parquet(output, "overwrite")
+    forecasts.write.parquet(output)
 
 
 def merge_forecast(spark: SparkSession, *, curated: str, demand: str) -> None:

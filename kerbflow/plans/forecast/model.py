@@ -165,7 +165,7 @@ class ModelFolder:
             lambda: self.importances.overwrite(rank_inputs(self.spark, model)),
             lambda: self.scores.overwrite(scores),
         )
-        write_report(self.scores.read().orderBy("zone_id"), f"{self.path}/report")
+        write_report(self.scores.read().orderBy("zone_id"), f"{self.path}/report", replace=True)
 
     def load(self) -> PipelineModel:
         """The model with its feature preparation; raises ``FileNotFoundError`` if there is none."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbflow.functions.calendar import from_iso_text
 from kerbflow.functions.json_values import JsonObject, is_blank
 from kerbflow.operators.frames import derive, derive_once
-from kerbflow.sinks.tables import Layout, ParquetTable
+from kerbflow.sinks.tables import Layout
 from kerbflow.sources.catalog import load
 from kerbflow.sources.files import spread
 from kerbflow.workspace import checkpoint
@@ -64,10 +64,10 @@ class MessageFormat:
         return parsed.drop("reject_reason", "payload")
 
     def parse_and_quarantine(self, messages: DataFrame, quarantine_path: str) -> DataFrame:
-        """Parse a stored log once, write its rejects to a table, and return all messages."""
+        """Parse a stored log once, add its rejects to a table, and return all messages."""
         columns = (*ENVELOPE, "reject_reason", *self.fields)
         parsed = checkpoint(self.parse(messages).select(*columns, "payload"))
-        ParquetTable(messages.sparkSession, quarantine_path, QUARANTINE).overwrite(rejects(parsed))
+        rejects(parsed).write.parquet(quarantine_path, "append")
         return parsed.select(*columns)
 
     def _read(self, messages: DataFrame) -> DataFrame:

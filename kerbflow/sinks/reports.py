@@ -20,10 +20,10 @@ def text_table(report: DataFrame) -> str:
     return "\n".join(f"| {' | '.join(map(str.ljust, line, widths))} |" for line in cells)
 
 
-def write_report(report: DataFrame, path: str) -> None:
-    """Write :func:`text_table` as the one text file of the folder ``path``."""
+def write_report(report: DataFrame, path: str, replace: bool = False) -> None:
+    """Write :func:`text_table` as the one file of a folder, which must be new or be replaced."""
     page = local_table(report.sparkSession, [(text_table(report),)], "value STRING")
-    page.write.mode("overwrite").text(path)
+    page.write.mode("overwrite" if replace else "errorifexists").text(path)
 
 
 def _cell(value: object) -> str:

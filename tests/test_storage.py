@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from kerbflow.errors import DataQualityError
 from kerbflow.operators.frames import local_table
@@ -117,8 +118,12 @@ def test_a_fingerprint_changes_with_any_nested_file(spark, tmp_path):
 
 
 def test_reports_are_aligned_text(spark, tmp_path):
-    write_report(spark.sql("SELECT 'p95' AS measure, 1.5D AS sec, NULL AS note"), str(tmp_path))
-    (page,) = tmp_path.glob("*.txt")
+    report = spark.sql("SELECT 'p95' AS measure, 1.5D AS sec, NULL AS note")
+    write_report(report, str(tmp_path / "report"))
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_report(report, str(tmp_path))
+    write_report(report, str(tmp_path / "report"), replace=True)
+    (page,) = tmp_path.glob("report/*.txt")
     assert page.read_text().splitlines()[::2] == [
         "| measure | sec    | note |",
         "| p95     | 1.5000 | -    |",
