@@ -155,7 +155,7 @@ def connected_components(
             return labels
         most, fewest = (math.ceil(size["links"] / limit) for limit in links_per_task)
         tasks = max(min(parallelism(links.sparkSession), most), fewest)
-        shares = links.repartitionByRange(tasks, "high")
+        shares = links.repartitionByRange(tasks, "high", "low") if tasks > 1 else links.coalesce(1)
         roots = checkpoint(shares.mapInArrow(_merge_locally, "node BIGINT, root BIGINT"))
         lowest = summarise(roots, "node", low="min(root)")
         relabelled = labels.join(lowest.toDF("component", "low"), "component", "left")

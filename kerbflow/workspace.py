@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from typing import Any
 from urllib.parse import urlparse
@@ -10,22 +9,25 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from kerbflow.operators.frames import named
-from kerbflow.session import is_local
+from kerbflow.session import is_local, setting
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out, and then gets a temporary folder.
+    Without that setting it is a folder in the session's warehouse, unless the warehouse lies on one
+    machine of several.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not is_local(spark):
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
+        if urlparse(folder).scheme == "file" and not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="kerbflow-")
     folder = folder.rstrip("/")
     if urlparse(folder).path not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
@@ -53,5 +55,18 @@ def checkpoint_with(
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint the rows that meet ``keep``; the same pass evaluates aggregates over all rows."""
     observation = Observation()
-    stored = checkpoint(df.observe(observation, *named(metrics)).where(keep))
-    return stored, observation.get
+    kept = checkpoint(df.observe(observation, *named(metrics)).where(keep))
+    return kept, observation.get
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Like :func:`checkpoint` for large results: write a Parquet table and read it again.
+
+    The table is compressed, its readers can skip columns, and the optimizer knows its size. The
+    shuffle files that went into it are released at once.
+    """
+    spark = df.sparkSession
+    folder = new_folder(spark, label)
+    with setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        df.write.option("parquet.block.size", 16 << 20).parquet(folder, compression="zstd")
+    return spark.read.schema(df.schema).parquet(folder)
