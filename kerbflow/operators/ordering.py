@@ -73,6 +73,23 @@ def in_ranges(df: DataFrame, order: str) -> DataFrame:
     return checkpoint(derive(ranged, range_id="spark_partition_id()"))
 
 
+def range_number(df: DataFrame, number: str, ranges: int) -> str:
+    """SQL that cuts an integer column of ``df`` into up to ``ranges`` evenly filled blocks.
+
+    The blocks count from 0 and never fall along the column, however its values are spaced. Only
+    that column is read to choose them, and a row finds its block by binary search.
+    """
+    if ranges < 2:
+        return "0"
+    fractions = ", ".join(f"{step / ranges}D" for step in range(1, ranges))
+    quantiles = f"percentile_approx({number}, array({fractions}), {10 * ranges + 1000})"
+    cuts = sorted(set(df.selectExpr(quantiles).first()[0] or [0]))
+    table = f"array({', '.join(f'{cut}L' for cut in cuts)})"
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
+    passed = f"IF(get({table}, below + step - 1) < {number}, below + step, below)"
+    return f"aggregate(array({steps}), 0, (below, step) -> {passed})"
+
+
 def _sort_column(item: str) -> Column:
     name, _, direction = item.partition(" ")
     return {"": F.asc, "NULLS LAST": F.asc_nulls_last, "DESC": F.desc}[direction](name)
