@@ -43,8 +43,9 @@ def with_block_columns(
     given = docs.columns
     fields = [*docs.schema.fields, *added.fields]
     computed = {name: place for place, name in enumerate(added.names, len(given))}
-    chosen = [computed.get(name.lower(), place) for place, name in enumerate(given)]
-    chosen = list(dict.fromkeys([*chosen, *computed.values()]))
+    replaced = computed.keys() - {"text"}
+    kept = [computed.get(name, n) for n, name in enumerate(given) if name.lower() not in replaced]
+    chosen = list(dict.fromkeys([*kept, *computed.values()]))
 
     def extend(batches: Batches) -> Batches:
         named = (batch.rename_columns(given) for batch in batches)
