@@ -47,12 +47,12 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(changes))
 
 
-def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The union of half-open spans as ascending spans that neither overlap nor touch."""
-    starts, ends = np.sort(starts), np.sort(ends)
+def merge_spans(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The union of each row's half-open spans: ascending spans that neither overlap nor touch."""
+    starts, ends = np.sort((rows << 32) + starts), np.sort((rows << 32) + ends)
     apart = np.ones(len(starts) + 1, bool)
     apart[1:-1] = starts[1:] > ends[:-1]
-    return starts[apart[:-1]], ends[apart[1:]]
+    return *np.divmod(starts[apart[:-1]], 1 << 32), ends[apart[1:]] % (1 << 32)
 
 
 def octets(data: np.ndarray) -> np.ndarray:

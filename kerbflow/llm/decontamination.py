@@ -143,12 +143,11 @@ def _search_shard(shard: pa.RecordBatch, phrases: Broadcast, prefix: str) -> tup
 
     earlier = shard[f"{prefix}hit_spans"]
     earlier_starts, earlier_ends = earlier.flatten().flatten()
-    apart = np.concatenate([rows, earlier.value_parent_indices()]) << 32
-    starts, ends = merge_spans(
-        apart + np.concatenate([starts, earlier_starts]),
-        apart + np.concatenate([starts + phrases.value["lengths"][found], earlier_ends]),
+    rows, starts, ends = merge_spans(
+        np.concatenate([rows, earlier.value_parent_indices()]),
+        np.concatenate([starts, earlier_starts]),
+        np.concatenate([starts + phrases.value["lengths"][found], earlier_ends]),
     )
-    rows, starts, ends = starts >> 32, starts % (1 << 32), ends % (1 << 32)
     spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
     first_bytes = words.starts[words.bounds[rows] + starts] - words.text_starts[rows]
     last_bytes = words.ends[words.bounds[rows] + ends - 1] - words.text_starts[rows]

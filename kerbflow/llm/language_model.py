@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from kerbflow.llm.arrays import bounds_of, mix, owners_of, ranges, runs
 from kerbflow.llm.blocks import Batches, text_blocks
 from kerbflow.llm.packets import (
-    PACKET_SCHEMA, PROBED_SHARE, by_shard, packet_rows, per_shard, unpacked,
+    PACKET_SCHEMA, PROBED_SHARE, by_shard, collected, deal, packet_rows, per_shard, relayed,
+    unpacked,
 )
 from kerbflow.llm.words import NON_SPACE, Words
 from kerbflow.operators.frames import local_table, stack, summarise
@@ -89,9 +90,10 @@ class _Coding:
             shards[split] = (shards[split] + lane) % self.shards
         return shards.view(np.int64)
 
-    def deal(self, counts: Counts, order: int) -> pa.RecordBatch:
-        """Packets that take ascending keys with their counts to their shards."""
-        return _count_packets(counts, self.shard_of(counts[0], order))
+    def counted(self, keys: np.ndarray, order: int) -> pa.RecordBatch:
+        """Packets that take the distinct keys with their counts to their shards."""
+        counts = np.unique(keys, return_counts=True)
+        return deal(counts, self.shard_of(counts[0], order), self.shards)
 
 
 @dataclass(frozen=True)
@@ -115,27 +117,27 @@ def train(
 
     def count_trigrams(batches: Batches) -> Batches:
         for _, keys, _ in coding.trigrams(batches):
-            yield coding.deal(np.unique(keys, return_counts=True), 3)
+            yield coding.counted(keys, 3)
 
     def count_continuations(batches: Batches, order: int) -> Batches:
         """Count each n-gram once for every distinct word that precedes it."""
-        for keys, _ in _counts_in(batches):
-            shorter = keys >> 2 * CODE_BITS << CODE_BITS | keys % CODES
-            yield coding.deal(np.unique(shorter, return_counts=True), order)
+        for keys, _ in unpacked(batches):
+            yield coding.counted(keys >> 2 * CODE_BITS << CODE_BITS | keys % CODES, order)
 
     def add_up(batches: Batches, order: int) -> Batches:
-        yield coding.deal(_total(_counts_in(batches)), order)
+        counts = _total(unpacked(batches))
+        yield _count_packets(counts, coding.shard_of(counts[0], order))
 
     def summed(packets: DataFrame, order: int) -> DataFrame:
-        totals = per_shard(packets, coding.shards, partial(add_up, order=order), PACKET_SCHEMA)
-        return stored(totals, "ngram-counts")
+        met = relayed(packets, coding.shards).repartitionById(coding.shards, "shard")
+        return stored(met.mapInArrow(partial(add_up, order=order), PACKET_SCHEMA), "ngram-counts")
 
     tables = {3: summed(trusted.mapInArrow(count_trigrams, PACKET_SCHEMA), 3)}
     for order in (2, 1):
         continuations = partial(count_continuations, order=order)
         tables[order] = summed(tables[order + 1].mapInArrow(continuations, PACKET_SCHEMA), order)
     discounts = _estimate_discounts(tables)
-    unigrams = _Level(_total(_counts_in(tables[1].toArrow().to_batches())), discounts[1])
+    unigrams = _Level(_total(unpacked(tables[1].toArrow().to_batches())), discounts[1])
     probabilities = unigrams.interpolate(np.arange(CODES), np.full(CODES, 1 / CODES))
     in_lanes = tables[2].mapInArrow(partial(_copy_to_lanes, coding=coding), PACKET_SCHEMA)
     counts = _with_order(tables[3], 3).union(_with_order(stored(in_lanes, "ngram-counts"), 2))
@@ -186,14 +188,7 @@ def _choose_coding(trusted: DataFrame, vocabulary_words: int, shard_words: int)
 
 def _count_packets(counts: Counts, shards: np.ndarray) -> pa.RecordBatch:
     keys, uses = counts
-    return packet_rows(
-        (shard, [np.diff(keys[places], prepend=0), uses[places]])
-        for shard, places in by_shard(shards)
-    )
-
-
-def _counts_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Counts]:
-    return ((gaps.cumsum(), uses) for gaps, uses in unpacked(batches))
+    return packet_rows((shard, [keys[places], uses[places]]) for shard, places in by_shard(shards))
 
 
 def _total(parts: Iterable[Counts]) -> Counts:
@@ -220,7 +215,7 @@ def _with_order(packets: DataFrame, order: int) -> DataFrame:
 
 def _copy_to_lanes(batches: Batches, coding: _Coding) -> Batches:
     lanes = np.append(coding.lanes.value, 1)
-    for keys, uses in _counts_in(batches):
+    for keys, uses in unpacked(batches):
         copies = lanes[np.minimum(keys >> CODE_BITS, len(lanes) - 1)]
         shards = ranges(coding.shard_of(keys, 2), copies) % coding.shards
         yield _count_packets((keys.repeat(copies), uses.repeat(copies)), shards)
@@ -296,48 +291,54 @@ def _replicas(coding: _Coding, texts: DataFrame) -> np.ndarray:
 def _score_wave(model: TrigramModel, texts: DataFrame, replicas: np.ndarray) -> DataFrame:
     """Sum each text's log-probabilities over the shards that have ``replicas``."""
     coding, discounts, unigrams = model.coding, model.discounts, model.unigram_probabilities
-    first_tasks = bounds_of(replicas)
+    first_tasks, tasks = bounds_of(replicas), int(replicas.sum())
 
     def ask(batches: Batches) -> Batches:
         for block, keys, rows in coding.trigrams(batches):
-            text_keys, shards = block["text_key"].to_numpy(), coding.shard_of(keys, 3)
+            shards = coding.shard_of(keys, 3)
             asked = np.flatnonzero(replicas[shards])
-            keys, rows, shards = keys[asked], rows[asked], shards[asked]
-            codes = [(keys >> n * CODE_BITS & CODES - 1).astype(np.int32) for n in (2, 1, 0)]
-
-            def request(places: np.ndarray) -> list[np.ndarray]:
-                starts, lengths = runs(rows[places])
-                owners = text_keys[rows[places[starts]]]
-                return [owners, lengths.astype(np.int32), *(column[places] for column in codes)]
-
-            tasks = first_tasks[shards] + text_keys[rows] % replicas[shards]
-            yield packet_rows((task, request(places)) for task, places in by_shard(tasks))
+            keys, shards = keys[asked], shards[asked]
+            owners = block["text_key"].to_numpy()[rows[asked]]
+            codes = (keys >> place * CODE_BITS & CODES - 1 for place in (2, 1, 0))
+            yield deal([owners, *codes], first_tasks[shards] + owners % replicas[shards], tasks)
 
-    def answer(batches: Batches) -> Batches:
-        """The shard's counts arrive first, and then requests, which have order 0."""
+    def look_up(batches: Batches) -> Iterator[list[np.ndarray]]:
+        """The shard's counts arrive first, and then the requests, which have order 0."""
         arrived, levels = {2: [], 3: []}, {}
         for batch in batches:
             orders = batch["order"].to_numpy()
             for order, packets in arrived.items():
                 packets.append(batch.filter(orders == order))
-            for owners, lengths, *codes in unpacked([batch.filter(orders == 0)]):
+            for owners, v, u, w in unpacked([batch.filter(orders == 0)]):
                 levels = levels or {
-                    order: _Level(_total(_counts_in(packets)), discounts[order])
+                    order: _Level(_total(unpacked(packets)), discounts[order])
                     for order, packets in arrived.items()
                 }
-                v, u, w = (column.astype(np.int64) for column in codes)
                 chances = levels[2].interpolate(v << CODE_BITS | w, unigrams.value[w])
                 chances = levels[3].interpolate((v << CODE_BITS | u) << CODE_BITS | w, chances)
-                sums = np.add.reduceat(np.log(chances), bounds_of(lengths)[:-1])
-                yield pa.record_batch({"text_key": owners, "log_sum": sums, "predicted": lengths})
+                starts, lengths = runs(owners)
+                yield [owners[starts], np.add.reduceat(np.log(chances), starts), lengths]
+
+    def answer(batches: Batches) -> Batches:
+        for columns in collected(look_up(batches)):
+            sums = [column.to_numpy() for column in _sum_by_text(*columns).columns]
+            yield deal(sums, mix(sums[0]) % tasks, tasks)
 
     servers = local_table(
         texts.sparkSession, enumerate(owners_of(replicas).tolist()), "task INT, shard INT"
     )
     served = model.counts.join(F.broadcast(servers), "shard").select("task", "packet", "order")
-    requests = _with_order(texts.mapInArrow(ask, PACKET_SCHEMA), 0)
-    met = served.union(requests).repartitionById(int(first_tasks[-1]), "task")
-    answers = met.sortWithinPartitions(F.desc("order")).mapInArrow(
-        answer, "text_key BIGINT, log_sum DOUBLE, predicted INT"
-    )
-    return summarise(answers, "text_key", log_sum="sum(log_sum)", predicted="sum(predicted)")
+    requests = _with_order(relayed(texts.mapInArrow(ask, PACKET_SCHEMA), tasks), 0)
+    met = served.union(requests).repartitionById(tasks, "task")
+    answers = met.sortWithinPartitions(F.desc("order")).mapInArrow(answer, PACKET_SCHEMA)
+    schema = "text_key BIGINT, log_sum DOUBLE, predicted BIGINT"
+    return per_shard(answers, tasks, _sum_by_text, schema)
+
+
+def _sum_by_text(owners: np.ndarray, log_sums: np.ndarray, words: np.ndarray) -> pa.RecordBatch:
+    keys, texts = np.unique(owners, return_inverse=True)
+    return pa.record_batch({
+        "text_key": keys,
+        "log_sum": np.bincount(texts, log_sums),
+        "predicted": np.bincount(texts, words).astype(np.int64),
+    })

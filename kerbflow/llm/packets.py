@@ -1,7 +1,9 @@
 """Shuffling very many tiny records, such as one per word of a corpus.
 
 A Spark row for each would be several times the size of the text. A task therefore puts the records
-that a block has for one shard into a single row, a *packet* of compressed columns.
+that a block has for one shard into a single row, a *packet* of compressed columns. With very many
+shards such packets would be nearly empty, so records then travel in hops: first to a task of their
+range of shards, which collects from many blocks and deals again.
 """
 
 from __future__ import annotations
@@ -9,13 +11,16 @@ from __future__ import annotations
 import math
 import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from kerbflow.llm.arrays import runs
+from kerbflow.llm.arrays import bounds_of, byte_strings, flat_bytes, runs
 from kerbflow.llm.blocks import Batches
 from kerbflow.operators.frames import summarise
 from kerbflow.session import shuffle_width
@@ -23,56 +28,104 @@ from kerbflow.workspace import checkpoint_with
 
 PACKET_SCHEMA = "shard INT, packet BINARY"
 
+# In one hop a task deals to at most this many others, and collects this much before it does.
+FAN_OUT = 512
+_COLLECTED_BYTES = 16 << 20
+
 # The share of the documents that is read beforehand to see where shards would be overloaded. It
 # affects only how the work is spread.
 PROBED_SHARE = 0.01
 _TOO_FEW_TO_TELL = 8
 
-# A column's NumPy kind, bytes per value and number of values.
-_COLUMN_HEADER = "<cBI"
-
-
-def pack(columns: Sequence[np.ndarray], compressor: zstandard.ZstdCompressor) -> bytes:
-    """Compress columns. Each byte position is coded apart, so small numbers take little room."""
-    stream = compressor.compressobj()
-    headers, body = [bytes([len(columns)])], []
-    for column in columns:
-        kind = column.dtype.kind.encode()
-        headers.append(struct.pack(_COLUMN_HEADER, kind, column.itemsize, len(column)))
-        for plane in np.ascontiguousarray(column).view(np.uint8).reshape(-1, column.itemsize).T:
-            body.append(stream.compress(np.ascontiguousarray(plane)))
-            body.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-    return b"".join([*headers, *body, stream.flush()])
-
+# One value per record: 64-bit integers or floats, or an Arrow array of byte strings.
+Column = np.ndarray | pa.Array
 
-def unpack(packet: bytes) -> list[np.ndarray]:
-    """The columns of a packet."""
-    body_start = 1 + packet[0] * struct.calcsize(_COLUMN_HEADER)
-    stream = zstandard.ZstdDecompressor().stream_reader(memoryview(packet)[body_start:])
-    columns = []
-    for kind, width, count in struct.iter_unpack(_COLUMN_HEADER, packet[1:body_start]):
-        planes = np.frombuffer(stream.read(width * count), np.uint8).reshape(width, count)
-        columns.append(np.stack(planes, axis=1).view(f"{kind.decode()}{width}").ravel())
-    return columns
+# How a column is coded, the bytes per value and the number of values.
+_COLUMN_HEADER = "<cBI"
 
 
-def packet_rows(packets: Iterable[tuple[int, Sequence[np.ndarray]]]) -> pa.RecordBatch:
+def _coded(column: Column) -> Iterator[bytes | np.ndarray]:
+    """A column as pieces that each compress best alone.
+
+    Ascending integers become their gaps, and small integers one piece for each byte in use.
+    """
+    header = partial(struct.pack, _COLUMN_HEADER)
+    if isinstance(column, pa.Array):
+        content, bounds = flat_bytes(column)
+        yield from (header(b"s", 1, len(content)), content, *_coded(np.diff(bounds)))
+        return
+    coding = b"f"
+    if column.dtype.kind != "f":
+        coding, column = b"i", column.astype(np.int64)
+        if len(column) > 8 and (column[1:] >= column[:-1]).all():
+            coding, column = b"g", np.diff(column, prepend=0)
+        width = -(-int(column.view(np.uint64).max(initial=0)).bit_length() // 8)
+        if width < 7 or coding == b"g":
+            yield header(coding.upper(), width, len(column))
+            yield from column.view(np.uint8).reshape(-1, 8).T[:width].copy()
+            return
+    yield from (header(coding, 8, len(column)), column)
+
+
+def _decoded(stream: BinaryIO) -> Column | None:
+    if not (header := stream.read(struct.calcsize(_COLUMN_HEADER))):
+        return None
+    coding, width, count = struct.unpack(_COLUMN_HEADER, header)
+    data = np.frombuffer(stream.read(width * count), np.uint8)
+    if coding == b"s":
+        return byte_strings(data, bounds_of(_decoded(stream)))
+    if coding.islower():
+        return data.view(f"{coding.decode()}8")
+    column = np.zeros(count, np.int64)
+    for place, plane in enumerate(data.reshape(width, count)):
+        column.view(np.uint8)[place::8] = plane
+    return column.cumsum() if coding == b"G" else column
+
+
+def packet_rows(packets: Iterable[tuple[int, Sequence[Column]]]) -> pa.RecordBatch:
     """Pairs of a shard and its columns as rows of :data:`PACKET_SCHEMA`."""
-    compressor = zstandard.ZstdCompressor(level=1)
-    rows = [{"shard": shard, "packet": pack(columns, compressor)} for shard, columns in packets]
+    compressor, rows = zstandard.ZstdCompressor(level=1), []
+    for shard, columns in packets:
+        stream, body = compressor.compressobj(), []
+        for piece in (piece for column in columns for piece in _coded(column)):
+            body.append(stream.compress(piece))
+            if len(piece) > 256:
+                body.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+        rows.append({"shard": shard, "packet": b"".join([*body, stream.flush()])})
     return pa.RecordBatch.from_pylist(rows, pa.schema({"shard": pa.int32(), "packet": pa.binary()}))
 
 
-def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[list[Column]]:
     """The columns of each packet row in turn."""
+    decompressor = zstandard.ZstdDecompressor()
     for batch in batches:
         for packet in batch["packet"]:
-            yield unpack(packet.as_py())
+            stream, columns = decompressor.stream_reader(packet.as_py()), []
+            while (column := _decoded(stream)) is not None:
+                columns.append(column)
+            yield columns
+
+
+def collected(
+    parts: Iterable[Sequence[Column]], limit: float = _COLLECTED_BYTES
+) -> Iterator[list[Column]]:
+    """Lay the columns of parts end to end, passing them on whenever they exceed ``limit`` bytes."""
 
+    def joined(pieces: Sequence[Column]) -> Column:
+        return (pa.concat_arrays if isinstance(pieces[0], pa.Array) else np.concatenate)(pieces)
 
-def gathered(batches: Iterable[pa.RecordBatch]) -> list[np.ndarray]:
-    """The columns of all packet rows laid end to end; no columns if there is no packet."""
-    return [np.concatenate(parts) for parts in zip(*unpacked(batches), strict=True)]
+    def emptied(waiting: list[list[Column]]) -> list[Column]:
+        return [joined([part.pop(0) for part in waiting]) for _ in range(len(waiting[0]))]
+
+    waiting, size = [], 0
+    for part in parts:
+        waiting.append(list(part))
+        size += sum(column.nbytes for column in part)
+        if size > limit:
+            yield emptied(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield emptied(waiting)
 
 
 def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -83,11 +136,50 @@ def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(narrow[order[start]]), order[start : start + length]
 
 
+def _hops(shards: int) -> list[int]:
+    """For each hop, to within how many shards it brings a record."""
+    spans = [1]
+    while spans[0] * FAN_OUT < shards:
+        spans.insert(0, spans[0] * FAN_OUT)
+    return spans
+
+
+def deal(
+    columns: Sequence[Column], routes: np.ndarray, shards: int, span: int | None = None
+) -> pa.RecordBatch:
+    """The packets that start each record towards the shard in ``routes``, keeping their order."""
+    span = span or _hops(shards)[0]
+    sender = TaskContext.get().partitionId() if span > 1 else 0
+    if span > 1:
+        columns, routes = [*columns, routes], routes // span * span
+    return packet_rows(
+        (first + sender % min(span, shards - first), [column.take(places) for column in columns])
+        for first, places in by_shard(routes)
+    )
+
+
+def relayed(packets: DataFrame, shards: int) -> DataFrame:
+    """Take packets from :func:`deal` through all hops but the last, so each names its shard."""
+
+    def deal_again(batches: Batches, span: int) -> Batches:
+        for *columns, routes in collected(unpacked(batches)):
+            yield deal(columns, routes, shards, span)
+
+    for span in _hops(shards)[1:]:
+        arrived = packets.repartitionById(shards, "shard")
+        packets = arrived.mapInArrow(partial(deal_again, span=span), PACKET_SCHEMA)
+    return packets
+
+
 def per_shard(
-    packets: DataFrame, shards: int, work: Callable[[Batches], Batches], schema: str
+    packets: DataFrame, shards: int, work: Callable[..., pa.RecordBatch], schema: str
 ) -> DataFrame:
-    """Shuffle packets so that each shard has a task of its own, and run ``work`` there."""
-    return packets.repartitionById(shards, "shard").mapInArrow(work, schema)
+    """Give each shard a task of its own, and call ``work`` there with all its records' columns."""
+
+    def run(batches: Batches) -> Batches:
+        return (work(*columns) for columns in collected(unpacked(batches), math.inf))
+
+    return relayed(packets, shards).repartitionById(shards, "shard").mapInArrow(run, schema)
 
 
 def shards_for(docs: DataFrame, shard_bytes: int) -> int:

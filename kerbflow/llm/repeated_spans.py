@@ -9,7 +9,6 @@ Hashes only route; all matches are decided on the bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -18,17 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from kerbflow.llm.arrays import (
-    GOLDEN, bounds_of, byte_strings, cut_out, flat_bytes, lists, merge_spans, mix, octets,
-    owners_of, ranges, runs,
+    GOLDEN, cut_out, flat_bytes, lists, merge_spans, mix, octets, owners_of, ranges, runs,
 )
 from kerbflow.llm.blocks import Batches, text_blocks, with_block_columns
 from kerbflow.llm.packets import (
-    PACKET_SCHEMA, PROBED_SHARE, by_shard, crowded_keys, gathered, packet_rows, per_shard,
-    shards_for,
+    PACKET_SCHEMA, PROBED_SHARE, Column, by_shard, crowded_keys, deal, per_shard, shards_for,
 )
 from kerbflow.llm.suffix_sorting import suffix_array
 from kerbflow.llm.tables import attach
-from kerbflow.operators.frames import summarise
 from kerbflow.workspace import stored
 
 WINDOW_BYTES = 50
@@ -42,6 +38,7 @@ _MINIMISER_BYTES = 16
 _SEGMENT_WINDOWS = 128
 _HASHED_AT_ONCE = 1 << 16
 
+_SPANS = "removed_spans ARRAY<STRUCT<start: INT, end: INT>>"
 _DOCUMENT_KEY = {
     "rank": f"coalesce(bigint(doc_id), {2**63 - 1})",
     "text_hash": "xxhash64(string(text))",
@@ -71,17 +68,12 @@ def remove_repeated_spans(
     packets = texts.sortWithinPartitions(*_DOCUMENT_KEY).mapInArrow(
         partial(_send_segments, window=window, shards=shards, crowded=crowded), PACKET_SCHEMA
     )
-    found = per_shard(
-        packets, shards, partial(_search_shard, window=window),
-        "rank BIGINT, text_hash BIGINT, edges ARRAY<INT>",
-    )
-    spans = summarise(
-        stored(found, "repeats"), *_DOCUMENT_KEY, removed_spans="flatten(collect_list(edges))"
-    )
+    search = partial(_search_shard, window=window, shards=shards)
+    found = per_shard(packets, shards, search, PACKET_SCHEMA)
+    spans = per_shard(found, shards, _spans_by_document, f"rank BIGINT, text_hash BIGINT, {_SPANS}")
     return with_block_columns(
-        attach(docs, spans, **_DOCUMENT_KEY),
-        "n_bytes BIGINT, n_removed BIGINT, removed_spans ARRAY<STRUCT<start: INT, end: INT>>,"
-        " kept BINARY",
+        attach(docs, stored(spans, "repeated-spans"), **_DOCUMENT_KEY),
+        f"n_bytes BIGINT, n_removed BIGINT, {_SPANS}, kept BINARY",
         _cut_spans,
     )
 
@@ -188,12 +180,10 @@ def _earliest(kinds: np.ndarray, ranks: np.ndarray) -> np.ndarray:
 def _send_segments(batches: Batches, window: int, shards: int, crowded: np.ndarray) -> Batches:
     for block in text_blocks(batches):
         distinct, _ = runs(block["rank"].to_numpy(), block["text_hash"].to_numpy())
-        yield packet_rows(_block_packets(block.take(distinct), window, shards, crowded))
+        yield from _block_packets(block.take(distinct), window, shards, crowded)
 
 
-def _block_packets(
-    block: pa.RecordBatch, window: int, shards: int, crowded: np.ndarray
-) -> Iterator[tuple[int, list[np.ndarray]]]:
+def _block_packets(block: pa.RecordBatch, window: int, shards: int, crowded: np.ndarray) -> Batches:
     """Deal a block's segments to the shards.
 
     A segment that an earlier document of the block also has is settled here, so a passage reaches
@@ -206,55 +196,55 @@ def _block_packets(
     def rows_at(positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(bounds, positions, side="right") - 1
 
-    def packet(starts, sizes, parts, content) -> list[np.ndarray]:
-        rows = rows_at(starts)
-        firsts, lengths = runs(rows)
-        owners, offsets = rows[firsts], starts - bounds[rows]
-        numbers = [column.astype(np.int32) for column in (lengths, offsets, sizes)]
-        return [ranks[owners], text_hashes[owners], *numbers, parts.astype(np.uint8), content]
+    def origins(positions: np.ndarray) -> list[np.ndarray]:
+        rows = rows_at(positions)
+        return [ranks[rows], text_hashes[rows], positions - bounds[rows]]
 
     segments = _Segments.of(data, bounds, window)
     rows = rows_at(segments.starts)
     kinds = segments.strings().dictionary_encode().indices.to_numpy()
     is_copy = ranks[rows] > _earliest(kinds, ranks[rows])[kinds]
 
-    copies, apart = segments.only(is_copy), rows[is_copy] << 32
-    starts, ends = merge_spans(apart + copies.starts, apart + copies.starts + copies.sizes)
-    sizes, starts = ends - starts, starts % (1 << 32)
-    for shard, places in by_shard(mix(starts ^ ranks[0]) % shards):
-        settled = np.full(len(places), _PARTS_PER_SHARD)
-        yield shard, packet(starts[places], sizes[places], settled, data[:0])
-
-    segments = segments.only(~is_copy).scattered(crowded)
-    routes = mix(segments.routes)
-    for shard, places in by_shard(routes // _PARTS_PER_SHARD % shards):
-        sent = segments.only(places)
-        content, _ = flat_bytes(sent.strings())
-        yield shard, packet(sent.starts, sent.sizes, routes[places] % _PARTS_PER_SHARD, content)
-
-
-def _search_shard(batches: Batches, window: int) -> Batches:
-    """For each document with repeats in this shard, their starts and ends in turn as ``edges``."""
-    if not (columns := gathered(batches)):
-        return
-    ranks, text_hashes, lengths, offsets, sizes, parts, content = columns
-    owners = owners_of(lengths)
-    positions = (owners << 32) + offsets
-    is_settled = parts == _PARTS_PER_SHARD
-    segments = byte_strings(content, bounds_of(np.where(is_settled, 0, sizes)))
-    starts, ends = [positions[is_settled]], [(positions + sizes)[is_settled]]
-    unsettled = np.flatnonzero(~is_settled)
+    copies = segments.only(is_copy)
+    _, starts, ends = merge_spans(rows[is_copy], copies.starts, copies.starts + copies.sizes)
+    settled = [ends - starts, np.full(len(starts), _PARTS_PER_SHARD), pa.repeat(b"", len(starts))]
+    yield deal([*origins(starts), *settled], mix(starts ^ ranks[0]) % shards, shards)
+
+    sent = segments.only(~is_copy).scattered(crowded)
+    routes, parts = np.divmod(mix(sent.routes), _PARTS_PER_SHARD)
+    yield deal([*origins(sent.starts), sent.sizes, parts, sent.strings()], routes % shards, shards)
+
+
+def _search_shard(*columns: Column, window: int, shards: int) -> pa.RecordBatch:
+    """Find the repeats among a shard's segments, and send their spans on by document."""
+    ranks, text_hashes, offsets, sizes, parts, segments = columns
+    settled = np.flatnonzero(parts == _PARTS_PER_SHARD)
+    found = [(settled, np.zeros_like(settled), sizes[settled])]
+    unsettled = np.flatnonzero(parts < _PARTS_PER_SHARD)
     sorts = min(len(unsettled) // _SEGMENTS_PER_SORT + 1, _PARTS_PER_SHARD)
     for _, chosen in by_shard(parts[unsettled] % sorts):
         places = unsettled[chosen]
-        which, first, count = _repeats(segments.take(places), ranks[owners[places]], window)
-        starts.append(positions[places[which]] + first)
-        ends.append(starts[-1] + count + window - 1)
-    edges = np.column_stack(merge_spans(np.concatenate(starts), np.concatenate(ends))).ravel()
-    firsts, counts = runs(edges >> 32)
-    found = edges[firsts] >> 32
-    edges = lists((edges % (1 << 32)).astype(np.int32), counts)
-    yield pa.record_batch({"rank": ranks[found], "text_hash": text_hashes[found], "edges": edges})
+        which, first, count = _repeats(segments.take(places), ranks[places], window)
+        found.append((places[which], first, first + count + window - 1))
+    places, starts, ends = map(np.concatenate, zip(*found, strict=True))
+    firsts, lengths = runs(ranks, text_hashes)
+    owners = firsts.repeat(lengths)[places]
+    owners, starts, ends = merge_spans(owners, offsets[places] + starts, offsets[places] + ends)
+    ranks, text_hashes = ranks[owners], text_hashes[owners]
+    return deal([ranks, text_hashes, starts, ends], mix(ranks ^ text_hashes) % shards, shards)
+
+
+def _spans_by_document(*columns: np.ndarray) -> pa.RecordBatch:
+    order = np.lexsort(columns[:2])
+    ranks, text_hashes, starts, ends = (column[order] for column in columns)
+    firsts, lengths = runs(ranks, text_hashes)
+    rows, *edges = merge_spans(owners_of(lengths), starts, ends)
+    spans = pa.StructArray.from_arrays([edge.astype(np.int32) for edge in edges], ["start", "end"])
+    return pa.record_batch({
+        "rank": ranks[firsts],
+        "text_hash": text_hashes[firsts],
+        "removed_spans": lists(spans, np.bincount(rows)),
+    })
 
 
 def _repeats(segments: pa.Array, ranks: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
@@ -294,15 +284,12 @@ def _repeats(segments: pa.Array, ranks: np.ndarray, window: int) -> tuple[np.nda
 
 
 def _cut_spans(block: pa.RecordBatch) -> tuple:
-    """Merge the edges that the shards found for each text, and cut the spans out."""
-    found = block["removed_spans"]
-    edges = (found.value_parent_indices().to_numpy() << 32) + found.flatten().to_numpy()
-    starts, ends = merge_spans(edges[0::2], edges[1::2])
-    rows, starts, ends = starts >> 32, starts % (1 << 32), ends % (1 << 32)
-    spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+    spans = block["removed_spans"].fill_null([])
+    rows = spans.value_parent_indices().to_numpy()
+    starts, ends = (edge.to_numpy() for edge in spans.flatten().flatten())
     return (
         np.diff(flat_bytes(block["text"])[1]),
         np.bincount(rows, ends - starts, len(block)).astype(np.int64),
-        lists(spans, np.bincount(rows, minlength=len(block))),
+        spans,
         cut_out(block["text"], rows, starts, ends),
     )

@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame
 from kerbflow.llm.arrays import bounds_of, byte_strings, flat_bytes, lists, owners_of, ranges, runs
 from kerbflow.llm.blocks import Batches, text_blocks
 from kerbflow.llm.packets import (
-    PACKET_SCHEMA, PROBED_SHARE, by_shard, crowded_keys, gathered, packet_rows, per_shard,
-    shards_for,
+    PACKET_SCHEMA, PROBED_SHARE, crowded_keys, deal, per_shard, shards_for,
 )
 from kerbflow.llm.words import NON_SPACE, Words, gram_hashes
-from kerbflow.operators.frames import derive, summarise
+from kerbflow.operators.frames import derive
 
 # A shard counts the shingles of this much text.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 
 _DIGEST_BYTES = 16
 DIGEST = f"substring(unhex(sha2(coalesce(string(text), ''), 256)), 1, {_DIGEST_BYTES})"
@@ -46,9 +45,9 @@ def shingle_sets(docs: DataFrame, width: int, probed_share: float = PROBED_SHARE
     crowded = crowded_keys(sample.mapInArrow(all_shingles, "key BIGINT"), shards)
     send = partial(_send_shingles, width=width, shards=shards, crowded=crowded)
     packets = derive(texts, digest=DIGEST).mapInArrow(send, PACKET_SCHEMA)
-    schema = "digest BINARY, size BIGINT, tokens ARRAY<BIGINT>"
-    pieces = per_shard(packets, shards, _rank_shard, schema).repartition("digest")
-    return summarise(pieces, "digest", size="max(size)", tokens="flatten(collect_list(tokens))")
+    rank = partial(_rank_shingles, shards=shards, crowded=crowded)
+    ranked = per_shard(packets, shards, rank, PACKET_SCHEMA)
+    return per_shard(ranked, shards, _as_sets, "digest BINARY, size BIGINT, tokens ARRAY<BIGINT>")
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,42 +73,47 @@ def _distinct_texts(batches: Batches) -> Batches:
 
 
 def _send_shingles(batches: Batches, width: int, shards: int, crowded: np.ndarray) -> Batches:
-    """Deal the shingles to the shards. A set's size travels with its first shingle."""
+    """Deal the shingles with both halves of their text's digest; the first carries the set size."""
     for block in _distinct_texts(batches):
-        digests = flat_bytes(block["digest"])[0].reshape(-1, _DIGEST_BYTES)
+        high, low = flat_bytes(block["digest"])[0].view(np.int64).reshape(-1, 2).T
         shingles, rows = _shingles(block["text"], width)
         firsts, lengths = runs(rows)
         sizes = np.zeros(len(rows), np.int32)
         sizes[firsts] = lengths
-        routes = shingles % shards
-        common = np.flatnonzero(np.isin(shingles, crowded))
-        routes[common] = digests.view(np.int64)[rows[common], 0] % shards
-        shingles[common] |= _COMMONEST << _HASH_BITS
+        routes = np.where(np.isin(shingles, crowded), high[rows], shingles) % shards
+        yield deal([high[rows], low[rows], sizes, shingles], routes, shards)
 
-        def packet(places: np.ndarray) -> list[np.ndarray]:
-            starts, counts = runs(rows[places])
-            owners = digests[rows[places[starts]]].ravel()
-            return [owners, sizes[places[starts]], counts.astype(np.int32), shingles[places]]
 
-        yield packet_rows((shard, packet(places)) for shard, places in by_shard(routes))
-
-
-def _rank_shard(batches: Batches) -> Batches:
-    if not (columns := gathered(batches)):
-        return
-    owners, sizes, counts, shingles = columns
-    digests = byte_strings(owners, np.arange(len(sizes) + 1) * _DIGEST_BYTES).dictionary_encode()
-    _, distinct = np.unique(digests.indices, return_index=True)
-    shingles = shingles[ranges(bounds_of(counts)[distinct], counts[distinct])]
-    sizes, counts = sizes[distinct].astype(np.int64), counts[distinct]
+def _rank_shingles(*columns: np.ndarray, shards: int, crowded: np.ndarray) -> pa.RecordBatch:
+    """Count a shard's shingles over distinct texts, and send the shared ones on by text."""
+    high, low, _, shingles = columns
+    # A text's shingles ascend, so a fall tells two copies apart that arrive one after the other.
+    starts, counts = runs(high, low, np.cumsum(np.diff(shingles, prepend=-1) <= 0))
+    by_text = np.lexsort([low[starts], high[starts]])
+    distinct = by_text[runs(high[starts[by_text]], low[starts[by_text]])[0]]
+    places = ranges(starts[distinct], counts[distinct])
 
+    shingles = shingles[places]
     order = shingles.argsort()
     _, holders = runs(shingles[order])
     ranks = np.empty(len(shingles), np.int8)
     ranks[order] = np.minimum(3 * np.log2(holders), _COMMONEST).astype(np.int8).repeat(holders)
-    shingles |= ranks.astype(np.int64) << _HASH_BITS
-    shared = np.flatnonzero(shingles >> _HASH_BITS)
-    lengths = np.diff(np.searchsorted(shared, bounds_of(counts)))
-    tokens = lists(shingles[shared], lengths)
-    rows = {"digest": digests.dictionary.cast(pa.binary()), "size": sizes, "tokens": tokens}
-    yield pa.record_batch(rows).filter(sizes + lengths > 0)
+    ranks[np.isin(shingles, crowded)] = _COMMONEST
+    wanted = np.flatnonzero(ranks + columns[2][places])
+    high, low, sizes, shingles = (column[places[wanted]] for column in columns)
+    ranks = ranks[wanted].astype(np.int64)
+    tokens = np.where(ranks, ranks << _HASH_BITS | shingles, 0)
+    return deal([high, low, sizes, tokens], high % shards, shards)
+
+
+def _as_sets(*columns: np.ndarray) -> pa.RecordBatch:
+    order = np.lexsort(columns[:2])
+    high, low, sizes, tokens = (column[order] for column in columns)
+    starts, _ = runs(high, low)
+    digests = np.column_stack([high[starts], low[starts]]).view(np.uint8).ravel()
+    digests = byte_strings(digests, np.arange(len(starts) + 1) * _DIGEST_BYTES)
+    return pa.record_batch({
+        "digest": digests.cast(pa.binary()),
+        "size": np.add.reduceat(sizes, starts),
+        "tokens": lists(tokens[tokens > 0], np.add.reduceat(tokens > 0, starts)),
+    })

@@ -6,14 +6,16 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from kerbflow.llm import packets
 from kerbflow.llm.arrays import merge_spans
 from kerbflow.llm.blocks import text_blocks
 from kerbflow.llm.fm_index import FmIndex
 from kerbflow.llm.jaccard_join import least_difference
-from kerbflow.llm.packets import packet_rows, unpacked
+from kerbflow.llm.packets import PACKET_SCHEMA, deal, packet_rows, per_shard, unpacked
 from kerbflow.llm.suffix_sorting import suffix_array
 from kerbflow.llm.words import ALPHANUMERIC, NON_SPACE, Words
 
@@ -73,16 +75,36 @@ def test_the_suffix_filter_never_overestimates(first, second):
     assert bounds == sorted(bounds) and bounds[-1] == len(first ^ second)
 
 
-def test_spans_merge_when_they_overlap_or_touch():
-    starts, ends = merge_spans(np.array([8, 0, 2, 5, 9]), np.array([12, 5, 3, 7, 10]))
-    assert (starts.tolist(), ends.tolist()) == ([0, 8], [7, 12])
+def test_a_rows_spans_merge_when_they_overlap_or_touch():
+    spans = [(0, 8, 12), (0, 0, 5), (1, 4, 6), (0, 2, 3), (0, 5, 7), (0, 9, 10)]
+    merged = merge_spans(*np.array(spans).T)
+    assert np.column_stack(merged).tolist() == [[0, 0, 7], [0, 8, 12], [1, 4, 6]]
 
 
 def test_packets_round_trip():
-    columns = [np.arange(-5, 300_000), np.array([], np.int32), np.array([0, 255], np.uint8)]
+    extremes = np.array([-(2**63), *range(-5, 5), 2**63 - 1])
+    columns = [np.arange(300_000) % 70_000, np.zeros(9, int), extremes, extremes[::-1], extremes / 3]
+    columns += [extremes[:0], pa.array([b"ab", b"", b"c" * 300])]
     [read] = unpacked([packet_rows([(7, columns)])])
-    for found, sent in zip(read, columns, strict=True):
-        np.testing.assert_array_equal(found, sent, strict=True)
+    assert [column.tolist() for column in read] == [column.tolist() for column in columns]
+
+
+@pytest.mark.parametrize("fan_out", [3, 512])
+def test_records_reach_their_shards_in_any_number_of_hops(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(packets, "FAN_OUT", fan_out)
+
+    def send(batches):
+        for batch in batches:
+            numbers = batch["id"].to_numpy()
+            yield deal([numbers, batch["id"].cast(pa.string())], numbers % 11, 11)
+
+    def receive(numbers, texts):
+        return pa.record_batch({"id": numbers, "text": texts.cast(pa.string())})
+
+    sent = spark.range(500, numPartitions=5).mapInArrow(send, PACKET_SCHEMA)
+    arrived = per_shard(sent, 11, receive, "id BIGINT, text STRING")
+    rows = arrived.selectExpr("*", "spark_partition_id()").collect()
+    assert sorted(rows) == [(n, str(n), n % 11) for n in range(500)]
 
 
 def test_blocks_are_cut_between_rows():

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 
 from kerbflow.llm import repeated_spans
+from kerbflow.llm.packets import unpacked
 from kerbflow.llm.queries import repeated_span_report
 from kerbflow.llm.repeated_spans import remove_repeated_spans
 from kerbflow.llm.tables import load
@@ -62,7 +63,8 @@ def test_a_line_in_all_documents_is_spread_over_the_shards(spark):
     block = pa.record_batch({"rank": ids, "text_hash": ids, "text": texts})
 
     def busiest_share(crowded):
-        loads = [len(part[-1]) for _, part in repeated_spans._block_packets(block, 50, 40, crowded)]
+        dealt = unpacked(repeated_spans._block_packets(block, 50, 40, crowded))
+        loads = [columns[-1].nbytes for columns in dealt]
         return max(loads) / sum(loads)
 
     assert busiest_share(np.array([])) > 0.3 and busiest_share(crowded) < 0.06
