@@ -29,18 +29,26 @@ LINKS_PER_TASK = (500, 1_000_000)
 
 _PAIR = ["source", "target"]
 
+# Lengths are rounded to binary fractions, whose sums are exact up to two million: ties are real.
+_LENGTH_STEPS = 2**32
+_UNREACHED = (math.inf, 0, None)
+
 
 def shortest_paths(
     arcs: DataFrame, pairs: DataFrame, trace: bool = False, broadcast_arcs: int = BROADCAST_ROWS
 ) -> DataFrame:
     """Add the least ``length`` to unique ``source`` and ``target`` pairs; drop unconnected ones.
 
-    With ``trace``, ``nodes`` lists such a path, both ends included; otherwise it is null. A graph
-    of up to ``broadcast_arcs`` arcs, which is a large city, is sent to the executors, and they
-    share out the sources. A larger graph stays partitioned and is searched by repeated joins.
+    With ``trace``, ``nodes`` lists such a path, both ends included; otherwise it is null. Of
+    equally short paths it is the one with the fewest nodes, and then the least read backwards.
+
+    A graph of up to ``broadcast_arcs`` arcs, which is a large city, is sent to the executors, and
+    they share out the sources. A larger graph stays partitioned and is searched by repeated joins.
+    Both ways give the same rows.
     """
     pairs = pairs.dropna(subset=_PAIR)
-    arcs = arcs.select("tail", "head", "length")
+    rounded = f"rint(double(length) * {_LENGTH_STEPS}) / {_LENGTH_STEPS} AS length"
+    arcs = arcs.selectExpr("tail", "head", rounded)
     head = arcs.limit(broadcast_arcs + 1).toArrow()
     if head.num_rows <= broadcast_arcs:
         return _paths_by_source(head, pairs, trace)
@@ -49,32 +57,35 @@ def shortest_paths(
 
 
 class _Search:
-    """Dijkstra's search from one source, advanced only as far as the targets asked for."""
+    """Dijkstra's search from one source, advanced only as far as the targets asked for.
+
+    A node's label is the length, the number of arcs and the last node but one of its best path.
+    """
 
     def __init__(self, arcs_from: dict[int, list[tuple[int, float]]], source: int):
         self.source = source
         self._arcs_from = arcs_from
-        self._lengths = {source: 0.0}
-        self._parents = {}
-        self._queue = [(0.0, source)]
+        self._labels = {source: (0.0, 0, None)}
+        self._queue = [(0.0, 0, source)]
+        self._settled = set()
 
     def length_to(self, target: int) -> float | None:
-        lengths, queue = self._lengths, self._queue
-        while queue and queue[0][0] < lengths.get(target, math.inf):
-            length, node = heapq.heappop(queue)
-            if length > lengths[node]:
+        labels, queue, settled = self._labels, self._queue, self._settled
+        while queue and target not in settled:
+            length, arcs, node = heapq.heappop(queue)
+            if node in settled:
                 continue
+            settled.add(node)
             for head, step in self._arcs_from.get(node, ()):
-                if length + step < lengths.get(head, math.inf):
-                    lengths[head] = length + step
-                    self._parents[head] = node
-                    heapq.heappush(queue, (length + step, head))
-        return lengths.get(target)
+                if (label := (length + step, arcs + 1, node)) < labels.get(head, _UNREACHED):
+                    labels[head] = label
+                    heapq.heappush(queue, (length + step, arcs + 1, head))
+        return labels[target][0] if target in settled else None
 
     def nodes_to(self, target: int) -> list[int]:
         nodes = [target]
         while nodes[-1] != self.source:
-            nodes.append(self._parents[nodes[-1]])
+            nodes.append(self._labels[nodes[-1]][2])
         return nodes[::-1]
 
 
@@ -125,7 +136,7 @@ def _paths_by_relaxation(arcs: DataFrame, pairs: DataFrame, trace: bool) -> Data
     steps = arcs.selectExpr("tail AS target", "head", "length AS step")
     while True:
         flagged = derive(known, wanted="bool_or(wanted) OVER (PARTITION BY source, target)")
-        best = first_per_key(flagged, _PAIR, "length, fresh, nodes")
+        best = first_per_key(flagged, _PAIR, "length, size(nodes), reverse(nodes), fresh")
         reach = "max(IF(wanted, length, NULL)) OVER (PARTITION BY source)"
         best, frontier = checkpoint_with(
             derive(best, fresh=f"fresh AND length < {reach}"), size="count_if(fresh)"

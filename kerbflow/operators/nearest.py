@@ -31,6 +31,9 @@ _DIRECT_COMPARISONS = 4096
 _SPLIT = 4
 _LEAST_SPAN_DEGREES = 1e-6
 
+# Sites this close to the least distance are all shortlisted, as rounding cannot tell them apart.
+_RELATIVE_SLACK, _ABSOLUTE_SLACK = 1.000001, 1e-13
+
 
 @dataclass(frozen=True)
 class Metric:
@@ -53,7 +56,8 @@ class SiteIndex:
     """Finds the nearest of ``sites``, which has the columns ``site_id``, ``lon`` and ``lat``.
 
     Up to ``broadcast_sites`` sites are sent to the executors, and points are answered where they
-    are. More sites stay partitioned in a grid, which the points are joined to.
+    are. More sites stay partitioned in a grid, which the points are joined to. Either way only
+    shortlists sites, and the same SQL then chooses among them.
     """
 
     def __init__(
@@ -74,9 +78,12 @@ class SiteIndex:
         if self._lookup is None:
             found = self._join_grid(derive_once(df, _lon=lon, _lat=lat)).drop("_lon", "_lat")
         else:
-            found = df.withColumn("_site", self._lookup(F.expr(lon), F.expr(lat)))
-        apart = self._metric.distance(at, ("_site.lon", "_site.lat"))
-        return derive(found, **{site: "_site.site_id", distance: apart}).drop("_site")
+            found = df.withColumn("_sites", self._lookup(F.expr(lon), F.expr(lat)))
+        apart = self._metric.distance(at, ("site.lon", "site.lat"))
+        ranked = f"transform(_sites, site -> struct({apart} AS apart, site.site_id AS id))"
+        is_placed = f"{lon} + {lat} IS NOT NULL"
+        best = derive_once(found, _best=f"IF({is_placed}, array_min({ranked}), NULL)")
+        return derive(best, **{site: "_best.id", distance: "_best.apart"}).drop("_sites", "_best")
 
     def _broadcast_lookup(self, sites: pa.Table) -> Callable:
         embed = self._metric.embed
@@ -87,12 +94,13 @@ class SiteIndex:
         def lookup(lon: pa.Array, lat: pa.Array) -> pa.Array:
             rows, places = shared.value
             points = embed(*(values.to_numpy(zero_copy_only=False) for values in (lon, lat)))
-            known = np.isfinite(points).all(axis=0)
-            best = np.zeros(len(known), dtype=int)
-            best[known] = _closest(points[:, known], places)
-            return rows.take(pa.array(best, mask=~known))
+            known = np.flatnonzero(np.isfinite(points).all(axis=0))
+            askers, near = _shortlist(points[:, known], places)
+            order = askers.argsort()
+            offsets = np.searchsorted(known[askers[order]], np.arange(len(lon) + 1))
+            return pa.ListArray.from_arrays(offsets, rows.take(near[order]))
 
-        return F.arrow_udf(lookup, _SITE)
+        return F.arrow_udf(lookup, f"ARRAY<{_SITE}>")
 
     def _join_grid(self, points: DataFrame) -> DataFrame:
         """Refine a grid over the points until it has as many cells as there are sites."""
@@ -110,10 +118,7 @@ class SiteIndex:
             candidates = self._refine(candidates, _grid(frame, side))
         cells = summarise(candidates, "_x", "_y", _sites="collect_list(struct(site_id, lon, lat))")
         x, y = (clamp(index, 0, side - 1) for index in _grid(frame, side).cell_of(at, 0.0))
-        apart = self._metric.distance(at, ("site.lon", "site.lat"))
-        best = f"array_min(transform(_sites, site -> struct({apart} AS apart, site AS site))).site"
-        joined = derive(points, _x=x, _y=y).join(cells, ["_x", "_y"], "left")
-        return derive_once(joined, _site=best).drop("_x", "_y", "_sites")
+        return derive(points, _x=x, _y=y).join(cells, ["_x", "_y"], "left").drop("_x", "_y")
 
     def _refine(self, candidates: DataFrame, grid: Grid) -> DataFrame:
         distance, centre = self._metric.distance, grid.point_in("_x", "_y")
@@ -137,15 +142,19 @@ def _grid(frame: Box, side: int) -> Grid:
     return Grid(frame.lon_min, frame.lat_min, width / side, height / side)
 
 
-def _closest(points: np.ndarray, sites: np.ndarray) -> np.ndarray:
-    """For each column of ``points``, the number of the first nearest column of ``sites``."""
+def _shortlist(points: np.ndarray, sites: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The numbers of the columns of ``points`` and of ``sites`` that may be nearest to them."""
     count = points.shape[1]
     if count <= 1 or count * sites.shape[1] <= _DIRECT_COMPARISONS:
-        return np.square(points[:, :, None] - sites[:, None, :]).sum(axis=0).argmin(axis=1)
+        apart = np.linalg.norm(points[:, :, None] - sites[:, None, :], axis=0)
+        least = apart.min(axis=1, keepdims=True)
+        return np.nonzero(apart <= least * _RELATIVE_SLACK + _ABSOLUTE_SLACK)
     low, high = points.min(axis=1), points.max(axis=1)
     apart = np.linalg.norm(sites - (low + high)[:, None] / 2, axis=0)
-    near = np.flatnonzero(apart <= (apart.min() + np.linalg.norm(high - low)) * 1.000001)
-    best = np.empty(count, dtype=int)
+    reach = apart.min() + np.linalg.norm(high - low)
+    near = np.flatnonzero(apart <= reach * _RELATIVE_SLACK + _ABSOLUTE_SLACK)
+    found = []
     for half in np.array_split(points[np.argmax(high - low)].argpartition(count // 2), 2):
-        best[half] = near[_closest(points[:, half], sites[:, near])]
-    return best
+        askers, listed = _shortlist(points[:, half], sites[:, near])
+        found.append((half[askers], near[listed]))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))

@@ -78,6 +78,29 @@ def test_nearest_sites_are_exact_for_clustered_and_distant_sites(spark, broadcas
         assert (pytest.approx(km), site) == best
 
 
+@pytest.mark.parametrize("broadcast_sites", [0, 1000])
+def test_of_sites_mirrored_around_a_point_the_lowest_id_wins(spark, broadcast_sites):
+    spots = [(-7.75 + number / 512, 33.5 + number / 2048) for number in range(100)]
+    sides = (Random(number).sample([-1, 1], 2) for number in range(100))
+    sites = [(x + side / 4096, y) for (x, y), both in zip(spots, sides) for side in both]
+    index = SiteIndex(points(spark, sites).toDF("site_id", *AT), broadcast_sites=broadcast_sites)
+    found = index.nearest(points(spark, [*spots, (None, 33.5)]), AT, "site", "km")
+    assert tuples(found, "id", "site") == [*((n, 2 * n) for n in range(100)), (100, None)]
+
+
+@pytest.mark.parametrize("broadcast_arcs", [0, 1000])
+def test_equally_short_paths_are_chosen_by_one_rule(spark, broadcast_arcs):
+    arcs = [(0, 5, 0.1), (5, 3, 0.2), (3, 9, 0.3), (0, 1, 0.3), (1, 4, 0.2), (4, 9, 0.1)]
+    arcs += [(9, 2, 0.25), (2, 8, 0.25), (9, 8, 0.5)]
+    paths = shortest_paths(
+        local_table(spark, arcs, "tail BIGINT, head BIGINT, length DOUBLE"),
+        local_table(spark, [(0, 8)], "source BIGINT, target BIGINT"),
+        trace=True,
+        broadcast_arcs=broadcast_arcs,
+    )
+    assert paths.first().nodes == [0, 5, 3, 9, 8]
+
+
 @pytest.mark.parametrize("broadcast_arcs", [0, 1000])
 def test_shortest_paths_by_either_method(spark, broadcast_arcs):
     chance, size = Random(5), 16
