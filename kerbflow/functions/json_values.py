@@ -14,8 +14,8 @@ WHITE_SPACE = " \t\n\r\f\v"
 JSON_INTEGER = r"-?+(?:0|[1-9]\d*+)"
 JSON_NUMBER = JSON_INTEGER + r"(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 
-# How the text of a value begins if it is blank or may be neither a string nor an integer.
-_MAYBE_NO_TEXT = r'\A(?:[\[{"]|true|false|-?\d++[.eE]|\s*+\z)'
+# The text of a value that is blank, or that may be neither a string nor an integer.
+_MAYBE_NO_TEXT = rf'\A(?:[\[{{"]|(?:true|false|(?!-?\d++\z){JSON_NUMBER}|\s*+)\z)'
 
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
@@ -50,7 +50,7 @@ class JsonObject:
         therefore parsed as the first item of an array whose second item is a seal with the text's
         hash: the seal arrives in second place only if the text was exactly one value.
         """
-        members = ", ".join([*(f"`{key}`: STRING" for key in keys), "_seal: INT"])
+        members = ", ".join([*(f"`{key}`: STRING" for key in keys), "_seal: STRING"])
         seal = f"string(hash({self.source}))"
         sealed = f"""concat('{{"items":[', {self.source}, ',{{"_seal":', {seal}, '}}]}}')"""
         return f"from_json({sealed}, 'items ARRAY<STRUCT<{members}>>, corrupt STRING', {_STRICT})"
@@ -60,17 +60,17 @@ class JsonObject:
         items = f"{self.parsed}.items"
         return (
             f"coalesce({self.parsed}.corrupt IS NULL AND get({items}, 0) IS NOT NULL"
-            f" AND get({items}, 1)._seal = hash({self.source}), false)"
+            f" AND get({items}, 1)._seal = string(hash({self.source})), false)"
         )
 
     def text(self, key: str) -> str:
         """A string, trimmed and not empty, or the digits of an integer.
 
         Members are extracted as text, where ``true`` and ``"true"`` look the same. Only for such
-        rare values is the source parsed again to learn the type.
+        rare values does the same parser read that one member again, with its type.
         """
         member = self._member(key)
-        kind = f"schema_of_variant(try_variant_get(try_parse_json({self.source}), '$.{key}'))"
+        kind = f"schema_of_variant(from_json({self.source}, '`{key}` VARIANT').`{key}`)"
         is_text = f"{kind} = 'STRING' AND NOT {is_blank(member)}"
         usable = f"IF({member} RLIKE r'{_MAYBE_NO_TEXT}', {is_text}, true)"
         return f"IF({usable}, {trimmed(member)}, NULL)"

@@ -12,8 +12,8 @@ from kerbflow.functions.json_values import JsonObject, is_blank
 from kerbflow.operators.frames import derive, derive_once
 from kerbflow.sinks.tables import Layout
 from kerbflow.sources.catalog import load
-from kerbflow.sources.files import spread
-from kerbflow.workspace import checkpoint
+from kerbflow.sources.files import exists, read_parquet, spread
+from kerbflow.workspace import stored
 
 ENVELOPE = ("msg_id", "shard", "received_at")
 
@@ -64,10 +64,17 @@ class MessageFormat:
         return parsed.drop("reject_reason", "payload")
 
     def parse_and_quarantine(self, messages: DataFrame, quarantine_path: str) -> DataFrame:
-        """Parse a stored log once, add its rejects to a table, and return all messages."""
-        columns = (*ENVELOPE, "reject_reason", *self.fields)
-        parsed = checkpoint(self.parse(messages).select(*columns, "payload"))
-        rejects(parsed).write.parquet(quarantine_path, "append")
+        """Parse a stored log once into a columnar table, and return all its messages.
+
+        The rejects are added to the quarantine, unless it has their ids from an earlier run.
+        """
+        spark, columns = messages.sparkSession, (*ENVELOPE, "reject_reason", *self.fields)
+        parsed = stored(self.parse(messages).select(*columns, "payload"), "parsed-messages")
+        unseen = rejects(parsed)
+        if exists(spark, quarantine_path):
+            known = read_parquet(spark, quarantine_path, "msg_id BIGINT")
+            unseen = unseen.join(known, "msg_id", "anti")
+        unseen.write.parquet(quarantine_path, "append")
         return parsed.select(*columns)
 
     def _read(self, messages: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import datetime
 
 import pytest
 
+from kerbflow.functions.json_values import JsonObject
 from kerbflow.operators.frames import local_table
 from kerbflow.plans.messages.parsing import GPS, POSITIONS, REQUESTS
 from kerbflow.sources.catalog import MESSAGE_SCHEMA
@@ -64,6 +65,23 @@ def test_text_is_a_string_or_an_integer(spark):
     check_field(spark, "taxi_id", "taxi_id", usable | dict.fromkeys(unusable, "missing_field"))
 
 
+def test_no_extra_field_changes_an_outcome(spark):
+    extras = ['"_seal": "abc"', '"_seal": {}', '"corrupt": 1', '"items": 2', '"x": 1, "x": 2']
+    ids = {'"12e4abc"': "12e4abc", '"3e1f0c52-aaaa"': "3e1f0c52-aaaa", '"12e4"': "12e4"}
+    ids |= {'"true"': "true", '"[1]"': "[1]", "12e4": "missing_field", "true": "missing_field"}
+    payloads = [f"{ping(taxi_id=raw)[:-1]}, {extra}}}" for extra in extras for raw in ids]
+    assert outcomes(spark, GPS, payloads, "taxi_id") == [*ids.values()] * len(extras)
+
+
+def test_an_id_that_only_starts_like_a_number_is_parsed_once(spark):
+    """The source is withheld after the first parse, so a value that needs a second one is lost."""
+    payload = JsonObject(source="payload", parsed="parsed")
+    log = log_of(spark, [ping(taxi_id=raw) for raw in ('"3e1f0c52-aaaa"', '"truest"', '"3e1"')])
+    parsed = log.selectExpr(f"{payload.parse(['taxi_id'])} AS parsed", "'' AS payload")
+    found = parsed.selectExpr(payload.text("taxi_id")).collect()
+    assert found == [("3e1f0c52-aaaa",), ("truest",), (None,)]
+
+
 def test_numbers_are_finite_and_may_be_quoted(spark):
     usable = {"3": 3.0, "-1.5e1": -15.0, '"2.5"': 2.5, '" 7 "': 7.0}
     unusable = ['"NaN"', '"Infinity"', "1e999", '"1d"', '"0x1p3"', '"1,5"', "true", "[1]", '""']
@@ -109,7 +127,8 @@ def test_required_fields_are_a_choice(spark):
         REQUESTS.requiring(["colour"])
 
 
-def test_rejects_are_quarantined_with_their_payload(spark, tmp_path):
+def test_rejects_are_quarantined_once_with_their_payload(spark, tmp_path):
+    GPS.parse_and_quarantine(log_of(spark, [ping(), "oops"]), str(tmp_path))
     parsed = GPS.parse_and_quarantine(log_of(spark, [ping(), "oops", "{}"]), str(tmp_path))
     assert tuples(parsed, "msg_id", "trip_id") == [(0, ""), (1, None), (2, None)]
     quarantined = tuples(spark.read.parquet(str(tmp_path)), "reject_reason", "payload")
