@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.functions.scalars import bin_index
 from kerbflow.operators.frames import derive, summarise
 from kerbflow.workspace import checkpoint
 
@@ -21,6 +22,8 @@ _COMBINE = {"sum": "coalesce({0}, 0) + coalesce({1}, 0)", "max": "greatest({0},
 # Spark trims ranked groups before the shuffle only for limits below this setting.
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
+_COMPILED_CUTS = 32
+
 
 def _over(keys: Sequence[str], order: str, frame: str = "") -> str:
     partition = f"PARTITION BY {', '.join(keys)} " if keys else ""
@@ -73,20 +76,26 @@ def in_ranges(df: DataFrame, order: str) -> DataFrame:
     return checkpoint(derive(ranged, range_id="spark_partition_id()"))
 
 
-def range_number(df: DataFrame, number: str, ranges: int) -> str:
-    """SQL that cuts an integer column of ``df`` into up to ``ranges`` evenly filled blocks.
-
-    The blocks count from 0 and never fall along the column, however its values are spaced. Only
-    that column is read to choose them, and a row finds its block by binary search.
-    """
+def range_cuts(df: DataFrame, number: str, ranges: int) -> list[int]:
+    """Ascending values that cut an integer column into up to ``ranges`` evenly filled blocks."""
     if ranges < 2:
-        return "0"
+        return []
     fractions = ", ".join(f"{step / ranges}D" for step in range(1, ranges))
     quantiles = f"percentile_approx({number}, array({fractions}), {10 * ranges + 1000})"
-    cuts = sorted(set(df.selectExpr(quantiles).first()[0] or [0]))
+    return sorted(set(df.selectExpr(quantiles).first()[0] or []))
+
+
+def range_number(df: DataFrame, number: str, ranges: int) -> str:
+    """SQL for a row's block by the :func:`range_cuts`; it never falls along the column.
+
+    A few cuts are compiled into the query, and more are searched in an array.
+    """
+    cuts = range_cuts(df, number, ranges)
+    if len(cuts) <= _COMPILED_CUTS:
+        return bin_index(number, cuts)
     table = f"array({', '.join(f'{cut}L' for cut in cuts)})"
     steps = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
-    passed = f"IF(get({table}, below + step - 1) < {number}, below + step, below)"
+    passed = f"IF(get({table}, below + step - 1) <= {number}, below + step, below)"
     return f"aggregate(array({steps}), 0, (below, step) -> {passed})"
 
 

@@ -14,7 +14,9 @@ from kerbflow.functions import polyline
 from kerbflow.functions.calendar import from_epoch_seconds, year_month
 from kerbflow.functions.geo import Point, point
 from kerbflow.functions.scalars import bucket, literal, ratio
-from kerbflow.operators.frames import derive, derive_once, local_table, summarise
+from kerbflow.operators.frames import (
+    broadcast_if_small, derive, derive_once, local_table, summarise,
+)
 from kerbflow.operators.ordering import first_per_key
 from kerbflow.operators.zones import ZoneMap
 from kerbflow.sinks.tables import Layout, ParquetTable
@@ -35,6 +37,9 @@ VERSION_COLUMNS = (
 )
 VERSION_ORDER = ", ".join(f"{column} NULLS LAST" for column in VERSION_COLUMNS)
 
+# So much of a polyline's text is compared before the whole is needed.
+_POLYLINE_START = 48
+
 CURATED_TRIPS = Layout(
     "trip_id STRING, call_type STRING, origin_call STRING, origin_stand STRING, taxi_id STRING,"
     " start_epoch BIGINT, day_type STRING, event_time TIMESTAMP, year_month STRING,"
@@ -104,37 +109,78 @@ def with_usable_path(raw: DataFrame) -> DataFrame:
     return checked.where("_usable").drop("_usable")
 
 
+def _complete_rows(raw: DataFrame) -> DataFrame:
+    return with_usable_path(raw.where("missing_data IS NOT TRUE"))
+
+
 def kept_trips(raw: DataFrame) -> DataFrame:
-    """One complete raw row per trip id, with its ``event_time``.
+    """One complete raw row per trip id, with its polyline and its ``event_time``.
 
-    This is the only shuffle of curation. Tasks drop repeats before it, and it leaves the rows
-    partitioned by trip, so work on the points of a trip needs no second one.
+    Tasks drop repeats before the shuffle, and it leaves the rows partitioned by trip, so work on
+    the points of a trip needs no second one.
     """
-    complete = with_usable_path(raw.where("missing_data IS NOT TRUE"))
-    kept = first_per_key(complete, ["trip_id"], VERSION_ORDER)
+    kept = first_per_key(_complete_rows(raw), ["trip_id"], VERSION_ORDER)
     return derive(kept, event_time=from_epoch_seconds("start_epoch"))
 
 
+def _outline() -> str:
+    """SQL for a polyline's number of points and its ``first`` and ``last`` point."""
+    names = ("gps_point_count", *point("first"), *point("last"))
+    values = (
+        polyline.point_count("polyline"),
+        *polyline.first_point("polyline"),
+        *polyline.last_point("polyline"),
+    )
+    return f"struct({', '.join(map('{} AS {}'.format, values, names))})"
+
+
+def outlined_trips(raw: DataFrame) -> DataFrame:
+    """The :func:`kept_trips` with an ``outline`` for the polyline, chosen without shuffling any.
+
+    Only the start of each polyline takes part in the choice. A trip ``is_open`` in the rare case
+    that rows with different outlines agree that far.
+    """
+    details = VERSION_COLUMNS[:-1]
+    order = ", ".join(f"{column} IS NULL, {column}" for column in details)
+    rows = _complete_rows(raw).selectExpr(
+        "trip_id",
+        f"struct({order}, left(polyline, {_POLYLINE_START})) AS version",
+        f"{_outline()} AS outline",
+    )
+    extremes = summarise(
+        rows,
+        "trip_id",
+        low="min(struct(version, xxhash64(outline) AS lot, outline))",
+        high="min(struct(version, ~xxhash64(outline) AS lot))",
+    )
+    return extremes.selectExpr(
+        "trip_id",
+        *(f"low.version.{column}" for column in details),
+        "low.outline",
+        "low.lot <> ~high.lot AS is_open",
+    )
+
+
 def located_trips(raw: DataFrame) -> DataFrame:
-    """The kept trips with their ends in place of the polyline.
+    """The kept trips, stored with their ends in place of the polyline.
 
     ``first`` and ``last`` are the points as recorded, ``origin`` and ``dest`` those in the city.
+    Whole polylines are read again, and shuffled, only for trips whose outline is open.
     """
-    first_lon, first_lat = polyline.first_point("polyline")
-    last_lon, last_lat = polyline.last_point("polyline")
-    recorded = derive(
-        kept_trips(raw),
-        gps_point_count=polyline.point_count("polyline"),
-        first_lon=first_lon,
-        first_lat=first_lat,
-        last_lon=last_lon,
-        last_lat=last_lat,
-    )
+    trips, found = checkpoint_with(outlined_trips(raw), open="count_if(is_open)")
+    if found["open"]:
+        ids = trips.where("is_open").selectExpr("trip_id AS open_id")
+        is_listed = raw.trip_id.eqNullSafe(ids.open_id)
+        tied = raw.join(broadcast_if_small(ids, found["open"]), is_listed, "semi")
+        settled = derive(kept_trips(tied), outline=_outline(), is_open="false")
+        trips = trips.where("NOT is_open").union(settled.select(trips.columns))
+    event_time = f"{from_epoch_seconds('start_epoch')} AS event_time"
+    recorded = trips.selectExpr("*", event_time, "outline.*")
     mapped = {}
     for end, at in zip(ENDS, (point("first"), point("last")), strict=True):
         mapped |= zip(point(end), into_city(at), strict=True)
         mapped[f"{end}_clamped"] = f"NOT {city.RECORDED_FRAME.contains(at)}"
-    return derive(recorded.drop("polyline", "missing_data"), **mapped)
+    return derive(recorded.drop("outline", "is_open", "missing_data"), **mapped)
 
 
 def zoned_trips(raw: DataFrame, zones: ZoneMap, ends: Sequence[str] = ENDS) -> DataFrame:
@@ -176,7 +222,7 @@ def curate_trips(
     If the gate fails, :class:`DataQualityError` is raised and an older table stays as it is.
     """
     trips = zoned_trips(read_input(spark, "taxi_trips", trips_path), read_zones(spark, zones_path))
-    trips, tally = checkpoint_with(trips, **_TALLY)
+    tally = summarise(trips, **_TALLY).first().asDict()
     gate.enforce(tally, spark)
     table = ParquetTable(spark, output_path, CURATED_TRIPS)
     table.overwrite(trips)
@@ -198,11 +244,10 @@ def load_departures(spark: SparkSession, data_dir: str, zones: ZoneMap | None =
 def store_curated(spark: SparkSession, data_dir: str, zones: ZoneMap | None = None) -> str:
     """Store the curated trips of a data folder for one run of a later job, and return the path."""
     path = new_folder(spark, "curated-trips")
-    table = ParquetTable(spark, path, Layout(CURATED_TRIPS.schema))
-    table.overwrite(load_curated(spark, data_dir, zones))
+    ParquetTable(spark, path, CURATED_TRIPS).overwrite(load_curated(spark, data_dir, zones))
     return path
 
 
 def read_curated(spark: SparkSession, path: str) -> DataFrame:
-    """A stored curated trip table; raises ``FileNotFoundError`` if there is none."""
+    """A stored curated trip table; a missing, unfinished or foreign one is an error."""
     return ParquetTable(spark, path, CURATED_TRIPS).read()

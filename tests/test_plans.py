@@ -6,10 +6,13 @@ import re
 
 import pytest
 
+from kerbflow.operators.frames import local_table
 from kerbflow.operators.zones import INLINE_ZONES, ZoneMap, clean_zones
-from kerbflow.plans.trips.curation import zoned_trips
+from kerbflow.plans.trips.curation import located_trips, outlined_trips, zoned_trips
 from kerbflow.queries import all_queries
-from kerbflow.sources.catalog import load
+from kerbflow.sources.catalog import SCHEMAS, load
+from tests import made_up
+from tests.comparing import tuples
 
 # The JVM interprets methods with more bytes of code than this instead of compiling them.
 LARGEST_COMPILED_METHOD = 8000
@@ -29,7 +32,7 @@ def steps(plan: str, operator: str) -> list[int]:
     return [int(number) for number in re.findall(rf"^\((\d+)\) {operator}\b", plan, re.MULTILINE)]
 
 
-@pytest.mark.parametrize("name", ["trip_tariff", "trip_lengths", "ping_zones", "trips_to_pings"])
+@pytest.mark.parametrize("name", ["trip_lengths", "ping_zones", "trips_to_pings"])
 def test_trips_are_shuffled_once_and_trimmed_before(plan_of, name):
     plan = plan_of(name)
     (shuffle,) = steps(plan, "Exchange")
@@ -37,9 +40,26 @@ def test_trips_are_shuffled_once_and_trimmed_before(plan_of, name):
     assert "Join" not in plan and "Python" not in plan
 
 
+def test_only_tied_trips_carry_polylines_through_a_shuffle(spark, capsys):
+    start = [[-8.611111, 41.151111]] * 3
+    rows = [made_up.trip("copied", start)] * 3
+    rows += [made_up.trip("apart", [[-8.6, lat]]) for lat in (41.12, 41.11)]
+    rows += [made_up.trip("tied", [*start, [-8.6, lat]]) for lat in (41.14, 41.13, 41.15)]
+    raw = local_table(spark, rows, SCHEMAS["taxi_trips"])
+    outlined = outlined_trips(raw)
+    outlined.explain("formatted")
+    (shuffled,) = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert "polyline" not in shuffled
+    assert tuples(outlined.where("is_open"), "trip_id") == [("tied",)]
+    found = tuples(located_trips(raw), "trip_id", "gps_point_count", "last_lat")
+    assert found == [("apart", 1, 41.11), ("copied", 3, 41.151111), ("tied", 4, 41.13)]
+
+
 @pytest.mark.parametrize("name", ["position_gaps", "recent_positions", "active_fleet_approx"])
 def test_filters_do_not_repeat_the_parsing(plan_of, name):
-    assert plan_of(name).count("from_json(") == 1
+    """Beside the one full parse, each of three text members has a type lookup for rare values."""
+    plan = plan_of(name)
+    assert plan.count("from_json(StructField(items") == 1 and plan.count("from_json(") == 4
 
 
 def test_scans_are_pruned_and_filtered(plan_of):
