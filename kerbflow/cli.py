@@ -6,16 +6,17 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.errors import DataQualityError
+from kerbflow.functions.scalars import literal
 from kerbflow.operators.frames import stack
 from kerbflow.plans.chain import run_batch_chain
 from kerbflow.plans.demand.history import daily_rates
 from kerbflow.plans.forecast.features import HISTORY, Period, build_features
-from kerbflow.plans.forecast.model import HELD_OUT_FROM, forecast_day, train_model
+from kerbflow.plans.forecast.model import HELD_OUT_FROM, forecast_day, forecast_rows, train_model
 from kerbflow.plans.kpis.publishing import hourly_table, publish_kpis, refresh_weeks, weekly_table
 from kerbflow.plans.messages.parsing import POSITIONS
 from kerbflow.plans.meters.rides import project_rides
@@ -32,6 +33,7 @@ from kerbflow.queries import all_queries
 from kerbflow.session import build_session
 from kerbflow.sinks.reports import text_table
 from kerbflow.sources.catalog import read_input, read_zones
+from kerbflow.sources.files import read_table
 from kerbflow.streaming.archive import FILE_RECORDS, GPS_TOPIC, REQUEST_TOPIC, archive_logs
 from kerbflow.streaming.chain import advance_live_chain
 from kerbflow.streaming.closed_windows import append_closed_windows
@@ -39,12 +41,20 @@ from kerbflow.streaming.demand import DemandAggregator, DemandSinks
 from kerbflow.streaming.fleet import fleet_table, track_fleet
 from kerbflow.streaming.gps import NormaliserSinks, normalise_pings
 from kerbflow.streaming.logs import open_log
-from kerbflow.streaming.matcher import MatcherSinks, TripMatcher
+from kerbflow.streaming.matcher import MatcherSinks, TripMatcher, trip_table
 from kerbflow.streaming.progress import Progress
 
 log = logging.getLogger(__name__)
 
 
+def deliver(result: DataFrame, output: str | None, replace: bool = False) -> None:
+    """Write a result as Parquet to a new or replaced folder, or else show its first rows."""
+    if output:
+        result.write.parquet(output, "overwrite" if replace else "errorifexists")
+    else:
+        result.show(truncate=False)
+
+
 def curate(spark: SparkSession, *, trips: str, zones: str, output: str) -> None:
     """Clean, deduplicate, map and zone raw trips into the curated table."""
     curate_trips(spark, trips, zones, output)
@@ -102,11 +112,33 @@ def train(
 
 
 def forecast(
-    spark: SparkSession, *, model: str, features: str, zones: str, days: list[date], output: str
+    spark: SparkSession,
+    *,
+    model: str,
+    features: str,
+    zones: str,
+    days: list[date],
+    output: str,
+    replace: bool = False,
 ) -> None:
     """Forecast every zone and half hour of some days with the saved model."""
     forecasts = stack(forecast_day(spark, model, features, zones, day) for day in days)
-    forecasts.write.parquet(output)
+    deliver(forecasts, output, replace)
+
+
+def forecast_at(
+    spark: SparkSession,
+    *,
+    model: str,
+    features: str,
+    zones: str,
+    asks: str,
+    output: str,
+    replace: bool = False,
+) -> None:
+    """Forecast the demand for each row of a table with the columns zone_id and at."""
+    rows = read_table(spark, asks, "zone_id BIGINT, at TIMESTAMP")
+    deliver(forecast_rows(rows, model, features, zones), output, replace)
 
 
 def merge_forecast(spark: SparkSession, *, curated: str, demand: str) -> None:
@@ -168,10 +200,13 @@ def demand(
     every_seconds: int | None = None,
     batch_limit: int | None = None,
     trust_positions: bool = False,
+    keep_history: bool = False,
 ) -> None:
-    """Stream positions and requests into 30-second zone demand."""
+    """Stream positions and requests into 30-second zone demand, which expires after a day."""
     sinks = DemandSinks.under(spark, output, publish_to)
-    job = DemandAggregator(spark, sinks, Progress(checkpoint, every_seconds), trust_positions)
+    progress = Progress(checkpoint, every_seconds)
+    retention = None if keep_history else stores.DEMAND_RETENTION
+    job = DemandAggregator(spark, sinks, progress, trust_positions, retention)
     job.run(open_log(positions, batch_limit), open_log(requests, batch_limit))
 
 
@@ -200,15 +235,15 @@ def match(
     publish_to: str | None = None,
     every_seconds: int | None = None,
     batch_limit: int | None = None,
-    patience_seconds: int | None = None,
-    remembered_batches: int | None = None,
+    position_shards: list[int] | None = None,
+    request_shards: list[int] | None = None,
     settle: bool = False,
 ) -> None:
     """Stream requests into matched trips; --settle decides what is pending when the input ends."""
     sinks = MatcherSinks.under(spark, output, publish_to)
     progress = Progress(checkpoint, every_seconds)
-    limits = patience_seconds, remembered_batches
-    job = TripMatcher(spark, read_zones(spark, zones), sinks, progress, *limits)
+    shards = position_shards, request_shards
+    job = TripMatcher(spark, read_zones(spark, zones), sinks, progress, *shards)
     job.run(open_log(positions, batch_limit), open_log(requests, batch_limit), settle)
 
 
@@ -242,11 +277,19 @@ def archive(
 
 
 def live_chain(
-    spark: SparkSession, *, pings: str, requests: str, zones: str, output: str, checkpoint: str
+    spark: SparkSession,
+    *,
+    pings: str,
+    requests: str,
+    zones: str,
+    output: str,
+    checkpoint: str,
+    batch_limit: int | None = None,
+    max_batches: int | None = None,
 ) -> None:
     """Run the normaliser and then the demand aggregator on what has arrived since the last run."""
-    logs = open_log(pings), open_log(requests)
-    advance_live_chain(spark, *logs, read_zones(spark, zones), output, checkpoint)
+    logs = open_log(pings, batch_limit), open_log(requests, batch_limit)
+    advance_live_chain(spark, *logs, read_zones(spark, zones), output, checkpoint, max_batches)
 
 
 def store_positions(spark: SparkSession, *, positions: str, store: str) -> None:
@@ -263,10 +306,53 @@ def vehicles(
     since: datetime,
     until: datetime | None = None,
     zone_ids: list[int] | None = None,
+    output: str | None = None,
+    replace: bool = False,
 ) -> None:
-    """List the stored positions of a time range."""
+    """Write the stored positions of a time range as a table, or show the first ones."""
     positions = stores.PositionStore(spark, store).read()
-    print(text_table(dashboards.positions_between(positions, since, until, zone_ids)))
+    deliver(dashboards.positions_between(positions, since, until, zone_ids), output, replace)
+
+
+def demand_windows(
+    spark: SparkSession,
+    *,
+    demand: str,
+    since: datetime,
+    until: datetime | None = None,
+    zone_ids: list[int] | None = None,
+    output: str | None = None,
+    replace: bool = False,
+) -> None:
+    """Write the stored demand windows of a time range as a table, or show the first ones."""
+    windows = stores.stored_demand(spark, demand, since)
+    deliver(dashboards.demand_between(windows, since, until, zone_ids), output, replace)
+
+
+def demand_panels(
+    spark: SparkSession,
+    *,
+    demand: str,
+    zones: str,
+    output: str,
+    now: datetime | None = None,
+    replace: bool = False,
+) -> None:
+    """Write the latest windows, the pressure map and the top zones from the stored demand."""
+    now, zone_map = now or datetime.now(UTC), read_zones(spark, zones)
+    windows = stores.stored_demand(spark, demand, now - stores.DEMAND_RETENTION)
+    windows = windows.where(f"window_start <= {literal(now)}")
+    deliver(dashboards.latest_windows(windows, now), f"{output}/latest_windows", replace)
+    deliver(dashboards.current_pressure(windows, zone_map, now), f"{output}/pressure", replace)
+    deliver(dashboards.most_requested(windows, zone_map, now), f"{output}/top_zones", replace)
+
+
+def day_report(spark: SparkSession, *, trips: str, day: date) -> None:
+    """Print a day's totals, match latency and newest trips from the matcher's trip table."""
+    matched = trip_table(spark, trips).required().read(f"request_date = {literal(day)}")
+    newest = dashboards.newest_of_each_day(matched).orderBy("recency")
+    for report in (dashboards.daily_totals(matched), audits.match_latency(matched), newest):
+        print(text_table(report), end="\n\n")
 
 
 def privacy(spark: SparkSession, *, positions: str, zones: str) -> None:
@@ -277,24 +363,21 @@ def privacy(spark: SparkSession, *, positions: str, zones: str) -> None:
         raise DataQualityError(f"{audit.leaking} of {audit.checked} positions are no zone centre")
 
 
-def service_levels(spark: SparkSession, *, data: str, report: str) -> None:
+def service_levels(spark: SparkSession, *, data: str, report: str, replace: bool = False) -> None:
     """Write the service level report of a data folder's logs."""
-    print(text_table(service_level_report(spark, data, report)))
+    print(text_table(service_level_report(spark, data, report, replace)))
 
 
 def query(spark: SparkSession, *, name: str, data: str, output: str | None = None) -> None:
     """Compute any named result of a data folder; show its first rows or write it as Parquet."""
-    result = all_queries()[name](spark, data)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show()
+    deliver(all_queries()[name](spark, data), output)
 
 
 JOBS = (
     curate, trip_points, project_meters, cell_demand, kpis, refresh_hourly, features, train,
-    forecast, merge_forecast, map_roads, score, batch_chain, normalise, demand, closed_windows,
-    match, fleet, archive, live_chain, store_positions, vehicles, privacy, service_levels, query,
+    forecast, forecast_at, merge_forecast, map_roads, score, batch_chain, normalise, demand,
+    closed_windows, match, fleet, archive, live_chain, store_positions, vehicles, demand_windows,
+    demand_panels, day_report, privacy, service_levels, query,
 )
 
 _OPTION_TYPES = {

@@ -9,6 +9,7 @@ result is exactly that of a single pass, and as holds soon lapse, two or three a
 from __future__ import annotations
 
 import hashlib
+import math
 import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.calendar import MICROS_PER_SECOND
 from kerbflow.functions.scalars import bin_index
-from kerbflow.operators.frames import derive, stack, summarise
-from kerbflow.operators.ordering import first_per_key, with_next
+from kerbflow.operators.frames import derive, stack
+from kerbflow.operators.ordering import first_per_key, range_cuts, with_next
 from kerbflow.operators.zones import ZoneMap
 from kerbflow.plans.dispatch.rule import Dispatcher, Kind, Result
 from kerbflow.session import parallelism
@@ -35,7 +36,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 END_OF_TIME = 2**63 - 1
 IS_CARRIED = f"kind IN ({Kind.HOLD}, {Kind.RETRY})"
 
-# Slices are whole minutes, with about this many steps at least and at most.
+# Slices may begin at any instant, and have about this many steps at least and at most.
 SLICE_STEPS = (5_000, 1_000_000)
 
 _MINUTE = 60 * MICROS_PER_SECOND
@@ -79,18 +80,27 @@ def replay(
 
 
 def _slice_starts(steps: DataFrame, slice_steps: tuple[int, int]) -> list[int]:
-    """When each slice after the first begins, from a count of the steps in each minute."""
+    """When each slice after the first begins, so that all have equally many steps."""
     fresh = steps.where(f"NOT {IS_CARRIED}")
-    minutes = sorted(summarise(fresh, f"at - pmod(at, {_MINUTE}) AS at", n="count(*)").collect())
-    even_share = sum(count for _, count in minutes) / parallelism(steps.sparkSession)
-    size = min(max(even_share, slice_steps[0]), slice_steps[1])
-    starts, filled = [], 0
-    for minute, count in minutes:
-        if filled >= size:
-            starts.append(minute)
-            filled = 0
-        filled += count
-    return starts
+    count, (least, most) = fresh.count(), slice_steps
+    slices = max(min(parallelism(steps.sparkSession), count // least), math.ceil(count / most))
+    return range_cuts(fresh, "at", slices)
+
+
+def takeable(steps: DataFrame) -> DataFrame:
+    """Drop the offers that no request of their ``task`` can reach.
+
+    At most as many taxis are held at once as a slice has requests, retries and holds. An offer with
+    that many better ones in its zone that last the whole slice (``is_constant``) is never taken.
+    """
+    is_offer = f"kind = {Kind.POSITION}"
+    better = "ORDER BY last_seen, taxi_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    counted = derive(
+        steps,
+        rivals=f"count_if({is_offer} AND is_constant) OVER (PARTITION BY task, zone_id {better})",
+        takers=f"count_if(kind = {Kind.REQUEST} OR {IS_CARRIED}) OVER (PARTITION BY task)",
+    )
+    return counted.where(f"NOT {is_offer} OR rivals < takers").drop("rivals", "takers")
 
 
 class _SliceRunner:
@@ -115,16 +125,16 @@ class _SliceRunner:
         if self._attempts:
             inherited = self.results().where(IS_CARRIED)
             parts.append(derive(inherited, slice="slice + 1", zone_id="value"))
-        task = F.expr(f"int(array_position(array({listed}), int(slice)))")
+        borders = f"array({', '.join(f'{at}L' for at in (-END_OF_TIME, *self._ends))})"
+        steps = stack(parts).where(f"slice IN ({listed})").selectExpr(*_STEP_COLUMNS).fillna(0)
+        by_task = derive(
+            steps,
+            task=f"int(array_position(array({listed}), int(slice)))",
+            is_constant=f"at <= {borders}[slice] AND until >= {borders}[slice + 1]",
+        ).repartitionById(len(slices), "task")
         arrival = F.expr(f"IF(kind IN ({Kind.POSITION}, {Kind.REQUEST}), at, NULL)")
-        ordered = (
-            stack(parts)
-            .where(f"slice IN ({listed})")
-            .selectExpr(*_STEP_COLUMNS)
-            .fillna(0)
-            .repartitionById(len(slices), task)
-            .sortWithinPartitions(arrival.asc_nulls_first(), "at", "kind", "msg_id")
-        )
+        ordered = takeable(by_task).select(steps.columns)
+        ordered = ordered.sortWithinPartitions(arrival.asc_nulls_first(), "at", "kind", "msg_id")
         ends, schema = self._ends, ", ".join(f"{name} BIGINT" for name in _RESULT_COLUMNS)
         results, seen = checkpoint_with(
             ordered.mapInArrow(lambda batches: _run_slices(batches, ends), schema),

@@ -135,6 +135,29 @@ def upcoming_rows(features: DataFrame, zones: ZoneMap, day: date) -> DataFrame:
     ).where(f"slot >= {slots.start}")
 
 
+def rows_for_slots(features: DataFrame, slots: DataFrame) -> DataFrame:
+    """Like :func:`upcoming_rows`, for distinct pairs of ``zone_id`` and ``slot`` on any days."""
+    history = features.selectExpr(
+        "zone_id",
+        f"{slot_number('slot_start', city.SLOT_SECONDS)} AS past_slot",
+        "trip_count",
+        "sum(trip_count) OVER (PARTITION BY zone_id, to_date(slot_start)) AS day_total",
+    )
+    days_back = derive(slots, back="explode(sequence(1, 7))")
+    past = derive(days_back, past_slot=f"slot - back * {SLOTS_PER_DAY}")
+    lagged = summarise(
+        past.join(history, ["zone_id", "past_slot"], "left"),
+        "zone_id",
+        "slot",
+        f"timestamp_seconds(slot * {city.SLOT_SECONDS}) AS slot_start",
+        demand_lag_1d="coalesce(sum(IF(back = 1, trip_count, 0)), 0)",
+        demand_lag_7d="coalesce(sum(IF(back = 7, trip_count, 0)), 0)",
+        rolling_7d_mean=f"coalesce(sum(day_total), 0) / {SLOTS_PER_WEEK}",
+    )
+    weather = {"is_raining": "false", "temperature_bucket": str(MILD)}
+    return derive(lagged, **_ZONE_FEATURES, **calendar_features("slot_start"), **weather)
+
+
 def monthly_completeness(
     features: DataFrame, zones: ZoneMap, weather: DataFrame, period: Period = HISTORY
 ) -> DataFrame:

@@ -7,7 +7,6 @@ import math
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
-from operator import itemgetter
 from statistics import fmean
 
 from pyspark.ml import PipelineModel
@@ -15,17 +14,19 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbflow import city
 from kerbflow.errors import DataQualityError
+from kerbflow.functions.calendar import slot_number
 from kerbflow.functions.scalars import bin_index
 from kerbflow.operators.frames import derive, local_table, summarise
-from kerbflow.plans.forecast.features import read_features, upcoming_rows
+from kerbflow.plans.forecast.features import read_features, rows_for_slots, upcoming_rows
 from kerbflow.plans.forecast.scores import model_scores
 from kerbflow.session import concurrently
 from kerbflow.sinks.reports import write_report
 from kerbflow.sinks.tables import Layout, ParquetTable
 from kerbflow.sources.catalog import read_zones
 from kerbflow.sources.files import is_complete
-from kerbflow.workspace import checkpoint, checkpoint_with
+from kerbflow.workspace import checkpoint, checkpoint_with, stored
 
 log = logging.getLogger(__name__)
 
@@ -62,8 +63,8 @@ class Search:
     def fit(self, training: DataFrame) -> PipelineModel:
         """The feature preparation and the trees of the depth with the least mean RMSE.
 
-        A fit is a long chain of short jobs. All folds, and the final fit of each depth, therefore
-        run side by side; ``CrossValidator`` would run them one after another.
+        A fit is a long chain of short jobs. The folds of all depths therefore run side by side;
+        ``CrossValidator`` would run one fold after another.
         """
         spark, binning = training.sparkSession, _fit_binning(training)
         fold = f"pmod(xxhash64({self.seed}, zone_id, slot_start), {self.folds}) AS fold"
@@ -82,15 +83,15 @@ class Search:
             error = "sqrt(sum(slots * pow(prediction - trip_count, 2)) / sum(slots))"
             return predictions.selectExpr(error).first()[0]
 
-        def try_depth(depth: int) -> tuple[float, GBTRegressionModel]:
+        def mean_error(depth: int) -> float:
             trials = (partial(validate, depth, fold) for fold in range(self.folds))
-            trees, *errors = concurrently(spark, partial(self._boost, whole, depth), *trials)
-            log.info("depth %d has a cross-validated RMSE of %.4f", depth, fmean(errors))
-            return fmean(errors), trees
+            error = fmean(concurrently(spark, *trials))
+            log.info("depth %d has a cross-validated RMSE of %.4f", depth, error)
+            return error
 
-        results = concurrently(spark, *(partial(try_depth, depth) for depth in self.depths))
-        _, best = min(results, key=itemgetter(0))
-        return PipelineModel([binning, _assembler(), best])
+        errors = concurrently(spark, *(partial(mean_error, depth) for depth in self.depths))
+        _, best = min(zip(errors, self.depths, strict=True))
+        return PipelineModel([binning, _assembler(), self._boost(whole, best)])
 
     def _boost(self, examples: DataFrame, depth: int) -> GBTRegressionModel:
         trees = GBTRegressor(
@@ -235,3 +236,20 @@ def forecast_day(
         "rolling_7d_mean",
         "prediction AS predicted_demand",
     )
+
+
+def forecast_rows(
+    asks: DataFrame, model_path: str, features_path: str, zones_path: str
+) -> DataFrame:
+    """Add to each row the ``predicted_demand`` of its ``zone_id`` in the half hour of its ``at``.
+
+    Each half hour is scored once, as :func:`forecast_day` would. The demand is null for an unknown
+    zone or a null time.
+    """
+    spark = asks.sparkSession
+    model, key = ModelFolder(spark, model_path).load(), ["zone_id", "slot"]
+    slotted = derive(asks, slot=slot_number("at", city.SLOT_SECONDS))
+    slots = read_zones(spark, zones_path).known_only(slotted.select(key).dropna().distinct())
+    scored = model.transform(rows_for_slots(read_features(spark, features_path), slots))
+    scored = stored(scored.selectExpr(*key, "prediction AS predicted_demand"), "forecasts")
+    return slotted.join(scored, key, "left").select(*asks.columns, "predicted_demand")

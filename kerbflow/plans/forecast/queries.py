@@ -94,3 +94,14 @@ def demand_forecast_score(spark: SparkSession, data_dir: str) -> DataFrame:
         zones_path=table_path(data_dir, "city_zones"),
         day=features.HISTORY.last_day + timedelta(days=1),
     )
+
+
+def departure_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every trip, the demand that the saved model expects where and when it starts."""
+    trips = load_departures(spark, data_dir)
+    return model.forecast_rows(
+        trips.selectExpr("trip_id", "origin_zone AS zone_id", "event_time AS at"),
+        model_path=_saved_model(spark, data_dir).path,
+        features_path=_store_features(spark, data_dir),
+        zones_path=table_path(data_dir, "city_zones"),
+    )

@@ -17,7 +17,8 @@ from kerbflow.plans.trips.curation import ENDS
 from kerbflow.plans.trips.pricing import with_fares, with_headings
 from kerbflow.sinks.tables import Layout, ParquetTable, with_fallback
 from kerbflow.sources.catalog import read_input, read_zones
-from kerbflow.sources.files import first_available
+from kerbflow.sources.files import from_first_readable
+from kerbflow.workspace import stored
 
 log = logging.getLogger(__name__)
 
@@ -36,12 +37,21 @@ MAPPED_TRIPS = Layout(
 _SKIPPED = ("too_short", "round_trip", "same_node", "no_path", "no_time")
 
 
-def routed_trips(raw: DataFrame, roads: RoadNetwork, drawn: bool) -> DataFrame:
-    """Every kept trip with its route and ``status``, and if ``drawn`` its street geometry."""
+def trips_on_junctions(raw: DataFrame, roads: RoadNetwork) -> DataFrame:
+    """Read all raw trips, and store the kept ones with what mapping needs of them."""
     columns = ("taxi_id", "start_epoch", "event_time", "day_type", "call_type")
-    snapped = snapped_trips(raw, roads, *columns)
+    return snapped_trips(raw, roads, *columns)
+
+
+def routed_trips(snapped: DataFrame, roads: RoadNetwork, drawn: bool) -> DataFrame:
+    """The :func:`trips_on_junctions` with route and ``status``, and if ``drawn`` the geometry.
+
+    The routes are stored first: Spark can share a popular pair's trips among tasks only if neither
+    side of the join is already partitioned by the pair.
+    """
     routes = used_routes(snapped, roads, trace=drawn)
-    trips = with_routes(snapped, roads.draw(routes).hint("merge") if drawn else routes)
+    routes = stored(roads.draw(routes) if drawn else routes, "routes")
+    trips = with_routes(snapped, routes.hint("merge") if drawn else routes)
     return derive(trips, status="IF(status = 'routed' AND event_time IS NULL, 'no_time', status)")
 
 
@@ -80,8 +90,10 @@ def map_trips(
     The numbers of skipped trips are logged by reason. If ``output_path`` cannot be written, the
     table goes to ``fallback_path``.
     """
-    raw = read_input(spark, "taxi_trips", first_available(spark, trips_paths))
-    routed, zones = routed_trips(raw, roads, drawn=True), read_zones(spark, zones_path)
+    snapped = from_first_readable(
+        trips_paths, lambda path: trips_on_junctions(read_input(spark, "taxi_trips", path), roads)
+    )
+    routed, zones = routed_trips(snapped, roads, drawn=True), read_zones(spark, zones_path)
 
     def write(path: str) -> DataFrame:
         skipped = Observation()

@@ -20,7 +20,8 @@ def _load_roads(spark: SparkSession, data_dir: str) -> RoadNetwork:
 def _load_mapped(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mapped trips without their street geometry."""
     roads = _load_roads(spark, data_dir)
-    routed = mapping.routed_trips(load(spark, data_dir, "taxi_trips"), roads, drawn=False)
+    snapped = mapping.trips_on_junctions(load(spark, data_dir, "taxi_trips"), roads)
+    routed = mapping.routed_trips(snapped, roads, drawn=False)
     return mapping.mapped_trips(routed, roads, load_zones(spark, data_dir))
 
 

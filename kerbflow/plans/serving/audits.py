@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -33,6 +34,7 @@ SERVICE_LEVELS = {
     "position_age": _FRESH,
     "position_delay": _FRESH,
     "demand_interval": ServiceLevel(counted="value < 300", target="mean BETWEEN 25 AND 35"),
+    "match_latency": ServiceLevel(counted="true", target="p95_sec < 5"),
 }
 
 
@@ -44,11 +46,21 @@ def service_levels(
     A zone has one window per 30 seconds at most, so ordering its windows in one task is safe.
     """
     previous = "lag(window_start) OVER (PARTITION BY zone_id ORDER BY window_start)"
-    seconds = {
+    return _judged({
         "position_age": (stored, seconds_between("event_time", literal(now))),
         "position_delay": (positions, seconds_between("event_time", "received_at")),
         "demand_interval": (windows, seconds_between(previous, "window_start")),
-    }
+    })
+
+
+def match_latency(trips: DataFrame) -> DataFrame:
+    """The time from a rider's request to its match. A rider's fast clock gives 0, not less."""
+    waited = f"greatest({seconds_between('requested_at', 'matched_at')}, 0)"
+    return _judged({"match_latency": (trips, waited)})
+
+
+def _judged(seconds: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Describe each measure, given as rows and the SQL for its value, and hold it to its target."""
     samples = stack(
         rows.selectExpr(f"'{name}' AS measure", f"{value} AS value").where(
             SERVICE_LEVELS[name].counted

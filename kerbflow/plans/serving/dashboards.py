@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 
 from kerbflow.functions.scalars import literal
-from kerbflow.operators.frames import also_under, stack, summarise
+from kerbflow.operators.frames import also_under, derive, stack, summarise
 from kerbflow.operators.ordering import first_per_key, top_per_key
 from kerbflow.operators.zones import ZoneMap
 from kerbflow.plans.serving.stores import DEMAND_RETENTION
@@ -28,12 +28,49 @@ def positions_between(
     zone_ids: Collection[int] | None = None,
 ) -> DataFrame:
     """The positions from ``since`` on, optionally only up to a time and in some zones."""
-    positions = positions.where(f"event_time >= {literal(since)}")
+    chosen = _between(positions, "event_time", since, until, zone_ids)
+    return chosen.select("zone_id", "event_time", "taxi_id", "lat", "lon", "status")
+
+
+def demand_between(
+    demand: DataFrame,
+    since: datetime,
+    until: datetime | None = None,
+    zone_ids: Collection[int] | None = None,
+) -> DataFrame:
+    """The windows that start from ``since`` on, optionally only up to a time and in some zones."""
+    chosen = _between(demand, "window_start", since, until, zone_ids)
+    return chosen.selectExpr("zone_id", *_FIGURES, "forecast_demand", f"{PRESSURE} AS pressure")
+
+
+def _between(
+    rows: DataFrame, time: str, since: datetime, until: datetime | None, zone_ids: Collection | None
+) -> DataFrame:
+    rows = rows.where(f"{time} >= {literal(since)}")
     if until is not None:
-        positions = positions.where(f"event_time <= {literal(until)}")
-    if zone_ids is not None:
-        positions = positions.where(positions.zone_id.isin(*zone_ids))
-    return positions.select("zone_id", "event_time", "taxi_id", "lat", "lon", "status")
+        rows = rows.where(f"{time} <= {literal(until)}")
+    return rows if zone_ids is None else rows.where(rows.zone_id.isin(*zone_ids))
+
+
+def daily_totals(trips: DataFrame) -> DataFrame:
+    """For each day's matched trips, their number, mean fare and mean ETA."""
+    return summarise(
+        trips,
+        "to_date(requested_at) AS request_date",
+        trips="count(*)",
+        mean_fare="avg(double(fare))",
+        mean_eta_seconds="avg(eta_seconds)",
+    )
+
+
+def newest_of_each_day(trips: DataFrame, limit: int = 20) -> DataFrame:
+    """Each day's most recently requested trips, numbered from the newest."""
+    dated = derive(trips, request_date="to_date(requested_at)")
+    newest = top_per_key(dated, ["request_date"], "requested_at DESC, trip_id", limit, "recency")
+    return newest.select(
+        "request_date", "recency", "trip_id", "requested_at", "origin_zone", "destination_zone",
+        "taxi_id", "eta_seconds", "fare",
+    )
 
 
 def _within(demand: DataFrame, now: datetime, horizon: timedelta) -> DataFrame:

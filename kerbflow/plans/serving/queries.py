@@ -85,7 +85,7 @@ def privacy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def service_level_report(
-    spark: SparkSession, data_dir: str, report_path: str | None = None
+    spark: SparkSession, data_dir: str, report_path: str | None = None, replace: bool = False
 ) -> DataFrame:
     """Position freshness and the demand update interval against their targets, also as text."""
     events = checkpoint(windows.load_zone_events(spark, data_dir))
@@ -95,5 +95,6 @@ def service_level_report(
     now = _now(spark, data_dir, "position")
     stored = stores.current_positions(positions, now)
     report = checkpoint(audits.service_levels(positions, stored, published, now))
-    write_report(report.orderBy("measure"), report_path or new_folder(spark, "service-levels"))
+    report_path = report_path or new_folder(spark, "service-levels")
+    write_report(report.orderBy("measure"), report_path, replace)
     return report

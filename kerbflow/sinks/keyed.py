@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
-from typing import Protocol
+from dataclasses import dataclass, field, replace
+from typing import Protocol, Self
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.functions.scalars import literal
-from kerbflow.operators.frames import derive, empty_table, enforce_schema
+from kerbflow.operators.frames import derive, empty_table, local_table, stack
 from kerbflow.operators.ordering import first_per_key
 from kerbflow.sinks.tables import ParquetTable
-from kerbflow.sources.files import exists
-from kerbflow.workspace import checkpoint_with
+from kerbflow.sources.files import exists, read_note, read_parquet, write_note
+
+# A partition's newest runs are merged when this many of them are of one generation.
+MERGE_WIDTH = 4
+
+# For each partition, whose values are joined by slashes, its runs' slots and generations by age.
+Runs = dict[str, list[tuple[int, int]]]
 
 
 class ServingTable(Protocol):
@@ -28,12 +34,17 @@ class ServingTable(Protocol):
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A partitioned Parquet table with a key. A change rewrites only the partitions it touches.
+    """A partitioned Parquet table with a key, in which a change writes only its own rows.
+
+    Each change adds a *run*, one folder in every partition that it touches, and reading takes the
+    winning version of each key. Runs are merged in generations, so a row is rewritten a logarithmic
+    number of times. New runs go to folders that are not in use and count only once the table's
+    manifest lists them, so a crash at any point leaves the last committed state.
 
     The partition columns must follow from the key and never be null. Those in ``derived`` are
     computed on writing and hidden on reading. ``precedence`` is a sort list that puts the winning
-    version of a key first; among equals the incoming row wins. Every change is idempotent, so a
-    failed batch can simply run again. A table must have only one writer at a time.
+    version of a key first; among equals the later one wins. Every change is idempotent, so a failed
+    batch can simply run again. A table must have only one writer at a time.
     """
 
     store: ParquetTable
@@ -41,52 +52,109 @@ class KeyedTable:
     precedence: str | None = None
     derived: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self) -> DataFrame:
-        """The current rows; none before the first write."""
-        return self._stored().drop(*self.derived)
-
-    def upsert(self, rows: DataFrame, delete_where: str | None = None) -> None:
-        """Insert or replace rows with unique keys, then remove all that meet a SQL condition."""
-        rows = enforce_schema(derive(rows, **self.derived), self.store.layout.schema)
-        survives = f"({delete_where or 'false'}) IS NOT TRUE"
-        if not self._exists():
-            self.store.overwrite(rows.where(survives))
-            return
-        stored = self._stored()
-        partitions = f"collect_set({self._partition})"
-        rows, seen = checkpoint_with(rows, partitions=partitions)
-        touched = set(seen["partitions"])
-        if delete_where:
-            touched.update(stored.where(delete_where).selectExpr(partitions).first()[0])
-        if not touched:
-            return
-        current = stored.where(self._is_in(touched))
-        versions = derive(rows, _age="0").unionByName(derive(current, _age="1"))
-        order = f"{self.precedence}, _age" if self.precedence else "_age"
-        merged = first_per_key(versions, self.key, order).drop("_age")
-        if not delete_where:
-            self.store.overwrite_partitions(merged)
-            return
-        merged, left = checkpoint_with(merged.where(survives), partitions=partitions)
-        self.store.overwrite_partitions(merged)
-        for partition in touched.difference(left["partitions"]):
-            self.store.empty_partition(partition)
+    def required(self) -> Self:
+        """This table, for readers to whom one that was never written is an error and not empty."""
+        if not self._manifest()[0]:
+            raise FileNotFoundError(f"no table at {self.store.path}")
+        return self
+
+    def read(self, where: str = "true") -> DataFrame:
+        """The current rows that meet a condition, which may name ``derived`` columns too."""
+        return self._current().where(where).drop(*self.derived)
+
+    def upsert(self, rows: DataFrame, delete_where: str = "false") -> None:
+        """Insert or replace rows with unique keys; one that meets a condition deletes its key."""
+        version, runs = self._manifest()
+        deleted = f"({delete_where}) IS TRUE"
+        rows = derive(rows, **self.derived, _version=str(version + 1), _deleted=deleted)
+        slot, touched = self._write(rows, runs)
+        runs |= {partition: [*runs.get(partition, []), (slot, 0)] for partition in touched}
+        self._commit(version + 1, runs)
+        while due := {name: own[-MERGE_WIDTH:] for name, own in runs.items() if _is_due(own)}:
+            runs = self._merge(due)
+
+    def delete(self, where: str) -> None:
+        """Take the rows that meet a condition out of storage, rewriting only their partitions."""
+        holding = self._current().where(where).selectExpr(f"collect_set({self._partition})")
+        if partitions := holding.first()[0]:
+            _, runs = self._manifest()
+            self._merge({partition: runs[partition] for partition in partitions}, where)
+
+    def _merge(self, chosen: Runs, unwanted: str = "false") -> Runs:
+        """Replace some partitions' newest runs by one each, and empty the folders of the old."""
+        version, runs = self._manifest()
+        whole = self._is_in(name for name in chosen if chosen[name] == runs[name])
+        rows = self._winners(chosen).where(f"(_deleted AND {whole} OR {unwanted}) IS NOT TRUE")
+        slot, filled = self._write(rows, runs)
+        for name, old in chosen.items():
+            merged = [(slot, old[0][1] + (len(old) > 1))] if name in filled else []
+            runs[name] = runs[name][: -len(old)] + merged
+        runs = {name: own for name, own in runs.items() if own}
+        self._commit(version + 1, runs)
+
+        # Spark replaces a folder only if a row falls in it, so each gets one that is never read.
+        files = self._files
+        folders = ((*name.split("/"), str(slot)) for name in chosen for slot, _ in chosen[name])
+        as_text = ", ".join(f"{column} STRING" for column in files.layout.partition_by)
+        blanks = local_table(files.spark, folders, as_text)
+        files.overwrite_partitions(stack([blanks, self._versions({}).drop(*blanks.columns)]))
+        return runs
+
+    def _write(self, rows: DataFrame, runs: Runs) -> tuple[int, list[str]]:
+        """Write rows under the lowest slot that no partition uses; return it and the partitions."""
+        used = {slot for own in runs.values() for slot, _ in own}
+        slot, partitions = min(set(range(len(used) + 1)) - used), f"collect_set({self._partition})"
+        return slot, self._files.overwrite_partitions(derive(rows, run=str(slot)), partitions)
+
+    def _current(self) -> DataFrame:
+        _, runs = self._manifest()
+        single = {name: own for name, own in runs.items() if len(own) == 1}
+        several = {name: own for name, own in runs.items() if len(own) > 1}
+        rows = self._versions(single).union(self._winners(several))
+        return rows.where("NOT _deleted").select(self.store.layout.columns)
+
+    def _winners(self, runs: Runs) -> DataFrame:
+        key = list(dict.fromkeys([*self.store.layout.partition_by, *self.key]))
+        order = f"{self.precedence}, _version DESC" if self.precedence else "_version DESC"
+        return first_per_key(self._versions(runs), key, order)
+
+    def _versions(self, runs: Runs) -> DataFrame:
+        if not runs:
+            return empty_table(self.store.spark, self._files.layout.schema)
+        folders = ", ".join(literal(f"{name}/{slot}") for name in runs for slot, _ in runs[name])
+        files = read_parquet(self.store.spark, self.store.path, self._files.layout.schema)
+        return files.where(f"concat_ws('/', {self._partition}, run) IN ({folders})")
+
+    @property
+    def _files(self) -> ParquetTable:
+        layout = self.store.layout
+        schema = f"{layout.schema}, _version BIGINT, _deleted BOOLEAN, run INT"
+        layout = replace(layout, schema=schema, partition_by=(*layout.partition_by, "run"))
+        return replace(self.store, layout=layout)
 
     @property
     def _partition(self) -> str:
-        return f"struct({', '.join(self.store.layout.partition_by)})"
+        return f"concat_ws('/', {', '.join(self.store.layout.partition_by)})"
+
+    def _is_in(self, partitions: Iterable[str]) -> str:
+        return f"{self._partition} IN ({', '.join(map(literal, ['', *partitions]))})"
+
+    def _manifest(self) -> tuple[int, Runs]:
+        """The newest version that was written in full, and its runs."""
+        spark, path = self.store.spark, self.store.path
+        notes = [read_note(spark, f"{path}/_manifest_{copy}") for copy in (0, 1)]
+        if not any(notes) and exists(spark, f"{path}/*=*/*.parquet"):
+            raise FileExistsError(f"{path} holds a table that is not a keyed one")
+        return max((tuple(json.loads(note)) for note in notes if note), default=(0, {}))
 
-    def _is_in(self, partitions: Iterable[Row]) -> str:
-        values = ", ".join(f"({', '.join(map(literal, partition))})" for partition in partitions)
-        return f"({', '.join(self.store.layout.partition_by)}) IN ({values})"
+    def _commit(self, version: int, runs: Runs) -> None:
+        """Versions alternate between two files, so the last good one is never written over."""
+        path = f"{self.store.path}/_manifest_{version % 2}"
+        write_note(self.store.spark, path, json.dumps([version, runs]))
 
-    def _exists(self) -> bool:
-        return exists(self.store.spark, self.store.path)
 
-    def _stored(self) -> DataFrame:
-        if self._exists():
-            return self.store.read()
-        return empty_table(self.store.spark, self.store.layout.schema)
+def _is_due(runs: list[tuple[int, int]]) -> bool:
+    return len(runs) >= MERGE_WIDTH and runs[-MERGE_WIDTH][1] <= runs[-1][1]
 
 
 @dataclass(frozen=True)
@@ -94,7 +162,7 @@ class ConnectorTable:
     """A table in a key-value database such as Cassandra, where appending a key replaces its row.
 
     ``source`` and ``options`` are those of the database's Spark connector, which must be on the
-    class path.
+    class path. Expiry is left to the database.
     """
 
     spark: SparkSession

@@ -6,14 +6,10 @@ from pyspark.sql import DataFrame
 
 from kerbflow.operators.frames import local_table
 
-MAX_REPORT_ROWS = 100_000
-
 
 def text_table(report: DataFrame) -> str:
-    """An aggregated result as an aligned Markdown table. Refuses results too long to read."""
-    rows = report.take(MAX_REPORT_ROWS + 1)
-    if len(rows) > MAX_REPORT_ROWS:
-        raise ValueError(f"a report holds at most {MAX_REPORT_ROWS} rows; write a table instead")
+    """An aggregated result, such as one row per zone or measure, as an aligned Markdown table."""
+    rows = report.collect()
     cells = [report.columns, *([_cell(value) for value in row] for row in rows)]
     widths = [max(map(len, column)) for column in zip(*cells, strict=True)]
     cells.insert(1, ["-" * width for width in widths])

@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from kerbflow.errors import STORAGE_ERRORS, DataQualityError, brief
-from kerbflow.operators.frames import empty_table, enforce_schema, estimated_bytes, named
+from kerbflow.operators.frames import enforce_schema, estimated_bytes, named
 from kerbflow.session import parallelism
-from kerbflow.sources.files import is_complete, read_table
+from kerbflow.sources.files import exists, is_complete, read_parquet, require_columns
 
 log = logging.getLogger(__name__)
 
@@ -67,23 +66,27 @@ class ParquetTable:
         return is_complete(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        """The stored rows; raises ``FileNotFoundError`` if there is no table."""
-        return read_table(self.spark, self.path, self.layout.schema)
+        """The stored rows.
+
+        Raises ``FileNotFoundError`` if there is no table or its write did not finish, and
+        :class:`DataQualityError` if the files hold some other table.
+        """
+        if not self.is_written():
+            state = "an unfinished" if exists(self.spark, self.path) else "no"
+            raise FileNotFoundError(f"{state} table at {self.path}")
+        rows = read_parquet(self.spark, self.path, self.layout.schema)
+        require_columns(rows, self.path)
+        return rows
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table and return the number of rows written."""
-        return self._write(rows, "static")
-
-    def overwrite_partitions(self, rows: DataFrame) -> int:
-        """Replace only the partitions that ``rows`` fall in, once all new files are written."""
-        return self._write(rows, "dynamic")
+        count = self._write(rows, "static", "count(*)")
+        log.info("wrote %d rows to %s", count, self.path)
+        return count
 
-    def empty_partition(self, values: Sequence[int | date]) -> None:
-        """Replace one partition by no rows, which :meth:`overwrite_partitions` cannot express."""
-        columns = self.layout.partition_by
-        folder = "/".join(f"{name}={value}" for name, value in zip(columns, values, strict=True))
-        no_rows = empty_table(self.spark, self.layout.schema).drop(*columns)
-        no_rows.write.parquet(f"{self.path}/{folder}", "overwrite")
+    def overwrite_partitions(self, rows: DataFrame, aggregate: str = "count(*)") -> Any:
+        """Replace only the partitions that ``rows`` fall in, and return an aggregate of the rows."""
+        return self._write(rows, "dynamic", aggregate)
 
     def verify(self, expected_rows: int) -> None:
         """Read the table back and fail unless its files hold the expected columns and rows."""
@@ -99,14 +102,12 @@ class ParquetTable:
     def _file_columns(self, schema: StructType) -> list[str]:
         return [f.simpleString() for f in schema if f.name not in self.layout.partition_by]
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> int:
+    def _write(self, rows: DataFrame, overwrite_mode: str, aggregate: str) -> Any:
         written = Observation()
-        counted = self.layout.arrange(rows).observe(written, *named({"rows": "count(*)"}))
-        writer = counted.write.option("partitionOverwriteMode", overwrite_mode)
+        observed = self.layout.arrange(rows).observe(written, *named({"value": aggregate}))
+        writer = observed.write.option("partitionOverwriteMode", overwrite_mode)
         writer.parquet(self.path, "overwrite", list(self.layout.partition_by) or None)
-        count = written.get["rows"]
-        log.info("wrote %d rows to %s", count, self.path)
-        return count
+        return written.get["value"]
 
 
 def with_fallback(write: Callable[[], T], fallback: Callable[[], T] | None) -> T:

@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import TypeVar
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from kerbflow.errors import STORAGE_ERRORS, brief
+from kerbflow.errors import STORAGE_ERRORS, DataQualityError, brief
 from kerbflow.operators.frames import estimated_bytes
 from kerbflow.session import parallelism, use_utc
 
 log = logging.getLogger(__name__)
 
+T = TypeVar("T")
+
 _CSV_OPTIONS = {"header": "true", "escape": '"'}
 
 # Spark gives a scan task at least this many bytes. Below the second size a shuffle cannot pay.
@@ -42,6 +46,33 @@ def touch(spark: SparkSession, name: str) -> None:
     file_system.createNewFile(path)
 
 
+def write_note(spark: SparkSession, name: str, line: str) -> None:
+    """Write one line of text as a file, in place of any earlier one."""
+    file_system, path = _locate(spark, name)
+    stream = file_system.create(path, True)
+    try:
+        stream.write(f"{line}\n".encode())
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, name: str) -> str | None:
+    """The line of a :func:`write_note`, or ``None`` if there is none or a crash cut it short."""
+    file_system, path = _locate(spark, name)
+    if not file_system.exists(path):
+        return None
+    stream = file_system.open(path)
+    try:
+        content = bytes(stream.readAllBytes())
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() in ("ChecksumException", "EOFException"):
+            return None
+        raise
+    finally:
+        stream.close()
+    return content[:-1].decode() if content.endswith(b"\n") else None
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether anything matches the path or glob."""
     return len(list_files(spark, pattern)) > 0
@@ -89,28 +120,61 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A table from a file, folder or glob: CSV if its files are named so, otherwise Parquet."""
+    """A table from a file, folder or glob: CSV if its files are named so, otherwise Parquet.
+
+    What cannot be read is never taken for an empty table. No files, or a write that did not finish,
+    raise ``FileNotFoundError``, and missing columns :class:`DataQualityError`.
+    """
     is_csv = ".csv" in path.rstrip("/").rsplit("/", 1)[-1].lower() or (
         not path.endswith(".parquet") and exists(spark, f"{path}/*.csv*")
     )
     try:
-        return (read_csv if is_csv else read_parquet)(spark, path, schema)
+        rows = (read_csv if is_csv else read_parquet)(spark, path, schema)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"no table at {path}") from None
         raise
+    files = rows.inputFiles()
+    if (not files or exists(spark, f"{path}/_temporary")) and not is_complete(spark, path):
+        raise FileNotFoundError(f"no finished table at {path}")
+    if not is_csv:
+        require_columns(rows, path)
+    elif files and len(spark.read.csv(files[0], **_CSV_OPTIONS).columns) < len(rows.columns):
+        raise DataQualityError(f"{path} has fewer than {len(rows.columns)} columns")
+    return rows
+
+
+def require_columns(rows: DataFrame, path: str) -> None:
+    """Fail unless the first Parquet file behind ``rows`` has all their columns.
+
+    Spark would read a missing column as nulls. Opening the one footer here spares a Spark job.
+    """
+    spark = rows.sparkSession
+    for name in rows.inputFiles()[:1]:
+        reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        try:
+            footer = reader.readFooter(spark._jsc.hadoopConfiguration(), _as_path(spark, name))
+        except Py4JJavaError as error:
+            raise DataQualityError(f"cannot read {path}: {brief(error)}") from None
+        fields = footer.getFileMetaData().getSchema().getFields()
+        found = {field.getName().lower() for field in fields}
+        if missing := [c for c in rows.columns if c.lower() not in found and f"/{c}=" not in name]:
+            raise DataQualityError(f"{path} lacks the columns {', '.join(missing)}")
+
+
+def _as_path(spark: SparkSession, uri: str) -> JavaObject:
+    parsed = getattr(spark._jvm, "java.net.URI")(uri)
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(parsed)
 
 
-def first_available(spark: SparkSession, paths: Sequence[str]) -> str:
-    """The first of several copies of a table that can be opened."""
+def from_first_readable(paths: Sequence[str], read: Callable[[str], T]) -> T:
+    """The result of ``read`` for the first of several copies of a table on which it succeeds."""
     for path in paths:
         try:
-            if exists(spark, path):
-                return path
-            log.warning("nothing at %s", path)
-        except STORAGE_ERRORS as error:
-            log.warning("cannot open %s: %s", path, brief(error))
-    raise FileNotFoundError(f"no table at any of: {', '.join(paths)}")
+            return read(path)
+        except (*STORAGE_ERRORS, FileNotFoundError, DataQualityError) as error:
+            log.warning("cannot read %s: %s", path, brief(error))
+    raise FileNotFoundError(f"no readable table at any of: {', '.join(paths)}")
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:

@@ -6,14 +6,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kerbflow.functions.json_values import JsonObject
 from kerbflow.functions.scalars import literal
 from kerbflow.operators.frames import derive, derive_once, enforce_schema
-from kerbflow.session import shuffle_width, use_utc
+from kerbflow.session import use_utc
 from kerbflow.sources.catalog import MESSAGE_SCHEMA
-from kerbflow.streaming.logs import MessageSource, merged
+from kerbflow.streaming.logs import MessageSource, merged, shards_in
 from kerbflow.streaming.progress import Progress
 
 GPS_TOPIC = "raw.gps"
@@ -22,10 +21,6 @@ REQUEST_TOPIC = "raw.trips"
 FILE_SECONDS = 60
 FILE_RECORDS = 100_000
 
-# One task writes a shard's messages for a stretch of two to this power ids. That keeps files few
-# where shards are interleaved, and still splits a busy shard.
-_STRETCH_BITS = 20
-
 _SCHEMA = f"{MESSAGE_SCHEMA}, topic STRING, archived BOOLEAN"
 _FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "lineSep": "\n"}
 
@@ -43,12 +38,12 @@ def archive_logs(
     Messages that are no JSON object go to the error log, the folder ``archived=false``. Archive and
     error log share one commit, so each message is stored exactly once. A file is closed at
     ``file_records`` messages, and while the job keeps running after a minute at the latest.
+
+    Nothing is shuffled. Each task writes the split of a file, or the range of offsets, that it has
+    read, so a busy shard is shared by size and whatever its ids are.
     """
     payload = JsonObject(source="payload", parsed="_json")
-    tasks = shuffle_width(spark)
-    task = F.expr(f"int(pmod(shard, {tasks}) + pmod(shiftright(msg_id, {_STRETCH_BITS}), {tasks}))")
-    by_shard = merged(spark, topics).repartitionById(tasks, task)
-    parsed = derive_once(by_shard, _json=payload.parse([]))
+    parsed = derive_once(merged(spark, topics), _json=payload.parse([]))
     sorted_out = derive(parsed, archived=payload.is_well_formed()).drop("_json")
     writer = (
         sorted_out.writeStream.format("json")
@@ -79,3 +74,7 @@ class ArchivedLog:
         use_utc(spark)
         messages = spark.readStream.schema(_SCHEMA).options(**_FORMAT).json(self.path)
         return enforce_schema(messages.where(f"topic = {literal(self.topic)}"), MESSAGE_SCHEMA)
+
+    def shards(self, spark: SparkSession) -> set[int]:
+        """The shards that hold a message now."""
+        return shards_in(read_archive(spark, self.path).where(f"topic = {literal(self.topic)}"))

@@ -21,8 +21,10 @@ _SCHEMA = (
 def closed_windows(positions: DataFrame, requests: DataFrame) -> DataFrame:
     """Each zone's 30-second windows, emitted once, when Spark's watermark has passed them.
 
-    The watermark follows the slower log, and messages behind it are dropped. Streams cannot count
-    distinct values, so a first aggregation leaves one row per taxi, which also splits a busy zone.
+    The watermark follows the slower log and moves between micro-batches, and messages for windows
+    behind it are dropped. The figures thus depend on where batches end, and can differ from those
+    of the demand job, which judges every message by its own shard. Streams cannot count distinct
+    values, so a first aggregation leaves one row per taxi, which also splits a busy zone.
     """
     vehicles = positions.select("zone_id", "event_time", "taxi_id")
     asks = requests.selectExpr("origin_zone AS zone_id", "requested_at AS event_time")

@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbflow.functions.calendar import MICROS_PER_SECOND
-from kerbflow.operators.frames import derive, empty_table, enforce_schema, stack, summarise
+from kerbflow.errors import DataQualityError
+from kerbflow.operators.frames import (
+    derive, empty_table, enforce_schema, local_table, stack, summarise,
+)
 from kerbflow.operators.ordering import first_per_key
 from kerbflow.operators.zones import ZoneMap
 from kerbflow.plans.dispatch.batched import with_eta
 from kerbflow.plans.dispatch.rule import Kind
 from kerbflow.plans.dispatch.sequential import END_OF_TIME, IS_CARRIED, free_spells, replay
-from kerbflow.plans.messages.parsing import IS_AVAILABLE, POSITIONS, REQUESTS
+from kerbflow.plans.messages.parsing import ENVELOPE, IS_AVAILABLE, POSITIONS, REQUESTS
 from kerbflow.session import concurrently
 from kerbflow.sinks.keyed import KeyedTable, ServingTable
 from kerbflow.sinks.tables import Layout, ParquetTable
 from kerbflow.sources.files import exists, touch
-from kerbflow.streaming.logs import MessageLog, MessageSource, merged, open_log
+from kerbflow.streaming.logs import MessageLog, MessageSource, open_log
 from kerbflow.streaming.progress import Progress
 from kerbflow.workspace import checkpoint
 
@@ -37,6 +40,21 @@ _STEP_SCHEMA = (
     " trip_id STRING, rider_id STRING, destination_zone BIGINT, requested_at TIMESTAMP,"
     " call_type STRING"
 )
+_FRESH_SCHEMA = f"{_STEP_SCHEMA}, topic STRING"
+_MARK_SCHEMA = "topic STRING, shard BIGINT, at BIGINT"
+
+# The key of the mark that says up to when the logs have been replayed.
+_REPLAYED = (None, None)
+
+
+def trip_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The Parquet table of matched trips with the time of their match, one folder per day."""
+    schema = f"{TRIP_SCHEMA}, matched_at TIMESTAMP, request_date DATE"
+    return KeyedTable(
+        ParquetTable(spark, path, Layout(schema, ("request_date",), "requested_at")),
+        key=("request_date", "trip_id"),
+        derived={"request_date": "to_date(requested_at)"},
+    )
 
 
 @dataclass(frozen=True)
@@ -49,12 +67,7 @@ class MatcherSinks:
     @classmethod
     def under(cls, spark: SparkSession, folder: str, publish_to: str | None = None) -> Self:
         """Both sinks in one folder, unless ``publish_to`` names another log for the events."""
-        layout = Layout(f"{TRIP_SCHEMA}, request_date DATE", ("request_date",), "requested_at")
-        trips = KeyedTable(
-            ParquetTable(spark, f"{folder}/trips", layout),
-            key=("request_date", "trip_id"),
-            derived={"request_date": "to_date(requested_at)"},
-        )
+        trips = trip_table(spark, f"{folder}/trips")
         return cls(trips, open_log(publish_to or f"{folder}/unmatched"))
 
 
@@ -70,12 +83,12 @@ class TripMatcher:
     """Replays both logs in the order of arrival, by :mod:`kerbflow.plans.dispatch.rule`.
 
     Logs and shards advance at their own pace. A micro-batch therefore replays only up to the time
-    that all known shards have reached, and keeps later messages for the next one, along with the
-    free taxis, their holds and the pending retries.
+    that all shards have reached, and keeps later messages for the next one, along with the free
+    taxis, their holds and the pending retries. So the result does not depend on the batches.
 
-    Two limits trade exactness for a job that can run for ever. A shard that trails the others by
-    more than ``patience_seconds`` is no longer waited for, and a trip id is recognised as a repeat
-    only for ``remembered_batches`` micro-batches.
+    The shards waited for are the declared ones, or else those that a log has when the run starts.
+    Any message moves its shard on, so an idle shard should send blank ones. A message from before
+    the replayed time, as an unknown shard may bring, fails the job.
     """
 
     def __init__(
@@ -84,48 +97,56 @@ class TripMatcher:
         zones: ZoneMap,
         sinks: MatcherSinks,
         progress: Progress,
-        patience_seconds: int | None = None,
-        remembered_batches: int | None = None,
+        position_shards: Collection[int] | None = None,
+        request_shards: Collection[int] | None = None,
     ):
         self._spark = spark
         self._zones = zones
         self._sinks = sinks
         self._progress = progress
-        self._patience_seconds = patience_seconds
-        self._remembered_batches = remembered_batches
+        self._declared = {"positions": position_shards, "requests": request_shards}
         self._carried = progress.state(spark, "carried", _STEP_SCHEMA)
-        self._marks = progress.state(spark, "marks", "kind INT, shard BIGINT, at BIGINT")
-        self._known_trips = progress.history(spark, "known_trips", "trip_id STRING")
+        self._marks = progress.state(spark, "marks", _MARK_SCHEMA)
 
     def run(self, positions: MessageSource, requests: MessageSource, settle: bool = False) -> None:
         """Read both logs. With ``settle`` their end is final, and all that waits is decided.
 
-        Batch n leaves version 2n of the state, and settling it version 2n + 1. If the input is
+        Batch n leaves version 2n of the state, and settling it version 2n + 1. If all input is
         known to come in one batch, both happen at once; a mark makes a repeat do the same.
         """
         spark, progress = self._spark, self._progress
+        if settle and progress.max_batches is not None:
+            raise ValueError("a run that may stop early cannot settle")
+        stream = _arrivals(positions.stream(spark), requests.stream(spark))
         paced = progress.every_seconds or positions.batch_limit or requests.batch_limit
-        settle_at_once = settle and not paced and not progress.has_unfinished_batch(spark)
+        final_mark = f"{progress.checkpoint}/one_final_batch"
+        if settle and not paced and progress.is_new(spark):
+            touch(spark, final_mark)
+        is_final, logs = exists(spark, final_mark), {"positions": positions, "requests": requests}
+        awaited = [
+            (topic, shard)
+            for topic, log in logs.items()
+            if not is_final
+            for shard in self._declared[topic] or log.shards(spark)
+        ]
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            final_mark = f"{progress.checkpoint}/final_batches/{batch_id}"
-            if settle_at_once:
-                touch(spark, final_mark)
-            self._advance(_as_steps(batch), 2 * batch_id + exists(spark, final_mark))
+            self._advance(_as_steps(batch), 2 * batch_id + is_final, awaited)
 
-        progress.run_batches(merged(spark, {"positions": positions, "requests": requests}), process)
+        progress.run_batches(stream, process, output_mode="update")
         version = self._carried.latest_version()
         if settle and version is not None and version % 2 == 0:
-            self._advance(empty_table(spark, _STEP_SCHEMA), version + 1)
+            self._advance(empty_table(spark, _FRESH_SCHEMA), version + 1, awaited)
 
-    def _advance(self, fresh: DataFrame, version: int) -> None:
+    def _advance(self, fresh: DataFrame, version: int, awaited: Collection[tuple]) -> None:
         inherited = self._carried.before(version)
         events = checkpoint(stack([fresh, inherited]))
-        arrivals = stack([events.where(f"NOT {IS_CARRIED}"), self._marks.before(version)])
-        marks = summarise(arrivals, "kind", "shard", at="max(at)")
-        end = END_OF_TIME if version % 2 else self._frontier(marks)
+        start, marks = self._moved_marks(events, version, awaited)
+        reached = min(marks.values()) if len({topic for topic, _ in marks}) == 2 else start
+        end = marks[_REPLAYED] = END_OF_TIME if version % 2 else max(start, reached)
         due = events.where(f"at < {end}L")
-        new_requests = self._first_tries(due.where(f"kind = {Kind.REQUEST}"), version)
+        undecided = due.where(f"kind = {Kind.REQUEST} AND at >= {start}L")
+        new_requests = first_per_key(undecided, ["trip_id"], "at, msg_id")
         spells = free_spells(due.where(f"kind = {Kind.POSITION}"))
         steps = checkpoint(stack([spells, new_requests, inherited.where(IS_CARRIED)]))
 
@@ -138,53 +159,71 @@ class TripMatcher:
             steps.where(f"until = {END_OF_TIME}L"),
             results.where(f"kind = {Kind.HOLD}"),
             results.where(f"kind = {Kind.RETRY}").join(details, "msg_id"),
-            events.where(f"at >= {end}L AND NOT {IS_CARRIED}"),
+            events.where(f"at >= {end}L AND kind IN ({Kind.POSITION}, {Kind.REQUEST})"),
         ]
+        mark_rows = local_table(self._spark, [(*key, at) for key, at in marks.items()], _MARK_SCHEMA)
         concurrently(
             self._spark,
             lambda: self._sinks.trips.upsert(self._matched_trips(decided, joinable)),
             lambda: self._sinks.unmatched.publish(_unmatched_events(decided), version),
-            lambda: self._known_trips.put(steps.where(f"kind = {Kind.REQUEST}"), version),
-            lambda: self._marks.save(marks, version),
+            lambda: self._marks.save(mark_rows, version),
         )
         self._carried.save(stack(carried).hint("rebalance"), version)
 
-    def _first_tries(self, requests: DataFrame, version: int) -> DataFrame:
-        memory = version if self._remembered_batches is None else 2 * self._remembered_batches + 1
-        known = self._known_trips.read(range(max(version - memory, 0), version))
-        return first_per_key(requests, ["trip_id"], "at, msg_id").join(known, "trip_id", "anti")
-
-    def _frontier(self, marks: DataFrame) -> int:
-        """The time before which no known shard will deliver another message."""
-        reached = marks.selectExpr("min(at)", "max(at)", "size(collect_set(kind))")
-        slowest, fastest, logs = reached.first()
-        frontier = slowest if logs == 2 else -END_OF_TIME
-        if self._patience_seconds is None or fastest is None:
-            return frontier
-        return max(frontier, fastest - self._patience_seconds * MICROS_PER_SECOND)
+    def _moved_marks(
+        self, events: DataFrame, version: int, awaited: Collection[tuple]
+    ) -> tuple[int, dict[tuple, int]]:
+        """The time replayed so far, and how far each log's shards have come with these events."""
+        marks = dict.fromkeys([_REPLAYED, *awaited], -END_OF_TIME)
+        marks |= {(topic, shard): at for topic, shard, at in self._marks.before(version).collect()}
+        replayed, arrivals = marks.pop(_REPLAYED), events.where("topic IS NOT NULL")
+        spans = summarise(arrivals, "topic", "shard", first="min(at)", last="max(at)")
+        for topic, shard, first, last in spans.collect():
+            if first < replayed:
+                raise DataQualityError(f"shard {shard} of the {topic} is behind decided matches")
+            marks[topic, shard] = max(last, marks.get((topic, shard), last))
+        return replayed, marks
 
     def _matched_trips(self, decided: DataFrame, steps: DataFrame) -> DataFrame:
         taxis = steps.where(f"kind = {Kind.POSITION}").selectExpr(
             "msg_id AS value", "taxi_id", "zone_id AS matched_zone", "lon", "lat"
         )
-        requests = derive(decided, origin_zone="zone_id").select("value", *REQUESTS.fields)
+        requests = derive(decided, origin_zone="zone_id").select("value", "at", *REQUESTS.fields)
         trips = derive(
             with_eta(requests.join(taxis, "value"), self._zones),
             status="'matched'",
             fare=BOOKING_FARE,
             matched_within_sla="matched_zone = origin_zone",
+            matched_at="timestamp_micros(at)",
         )
-        return enforce_schema(trips, TRIP_SCHEMA)
+        return enforce_schema(trips, f"{TRIP_SCHEMA}, matched_at TIMESTAMP")
+
 
+def _arrivals(positions: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every message under its ``topic``, and without one the first request of each trip asked for.
 
-def _as_steps(batch: DataFrame) -> DataFrame:
-    positions = POSITIONS.accepted(batch.where("topic = 'positions'"))
-    requests = REQUESTS.accepted(batch.where("topic = 'requests'"))
-    both = [
-        derive(positions, kind=str(Kind.POSITION), is_available=IS_AVAILABLE),
-        derive(requests, kind=str(Kind.REQUEST), zone_id="origin_zone"),
-    ]
-    return enforce_schema(derive(stack(both), at="unix_micros(received_at)"), _STEP_SCHEMA)
+    Spark's state store holds the first requests by trip id, so a batch looks up only its own.
+    """
+    details = [name for name in REQUESTS.fields if name != "trip_id"]
+    earliest = f"min(struct(received_at, msg_id, shard, {', '.join(details)}))"
+    firsts = summarise(REQUESTS.accepted(requests), "trip_id", first=earliest)
+    return stack([
+        derive(positions, topic="'positions'"),
+        derive(requests.select(*ENVELOPE), topic="'requests'"),
+        firsts.select("trip_id", "first.*"),
+    ])
+
+
+def _as_steps(arrivals: DataFrame) -> DataFrame:
+    """One row for each arrival; those that are neither a position nor a request have no kind."""
+    steps = derive(
+        POSITIONS.parse(arrivals),
+        kind=f"IF(topic IS NULL, {Kind.REQUEST}, IF(reject_reason IS NULL, {Kind.POSITION}, NULL))",
+        at="unix_micros(received_at)",
+        zone_id="coalesce(zone_id, origin_zone)",
+        is_available=IS_AVAILABLE,
+    )
+    return enforce_schema(steps, _FRESH_SCHEMA)
 
 
 def _unmatched_events(decided: DataFrame) -> DataFrame:

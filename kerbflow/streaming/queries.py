@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbflow.sources.catalog import load_zones, table_path
+from kerbflow.plans.serving import audits, dashboards, stores
+from kerbflow.sources.catalog import load, load_zones, table_path
 from kerbflow.streaming import archive, gps
 from kerbflow.streaming.closed_windows import append_closed_windows
 from kerbflow.streaming.demand import DemandAggregator, DemandSinks
@@ -51,13 +54,25 @@ def gps_counters_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return counters.read()
 
 
-def zone_demand_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 30-second supply and demand of each zone."""
+def _store_demand(spark: SparkSession, data_dir: str) -> str:
     folder, progress = _new_job(spark, "aggregator")
-    sinks = DemandSinks.under(spark, folder)
-    aggregator = DemandAggregator(spark, sinks, progress)
+    aggregator = DemandAggregator(spark, DemandSinks.under(spark, folder), progress)
     aggregator.run(_log(data_dir, "position"), _log(data_dir, "request"))
-    return sinks.table.read()
+    return f"{folder}/demand"
+
+
+def zone_demand_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 30-second supply and demand of each zone."""
+    return stores.demand_table(spark, _store_demand(spark, data_dir)).read()
+
+
+def stored_demand_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last hour's windows with their pressure, read from the table that the stream keeps."""
+    logs = (load(spark, data_dir, f"{log}_messages") for log in ("position", "request"))
+    now = stores.last_arrival(*logs)
+    since = now - timedelta(hours=1)
+    demand = stores.stored_demand(spark, _store_demand(spark, data_dir), since)
+    return dashboards.demand_between(demand, since, until=now)
 
 
 def closed_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,15 +90,35 @@ def vehicle_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.read()
 
 
-def trip_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ride request with the taxi that it was given on arrival or five seconds later."""
+def _match(spark: SparkSession, data_dir: str) -> MatcherSinks:
     folder, progress = _new_job(spark, "matcher")
     sinks = MatcherSinks.under(spark, folder)
     matcher = TripMatcher(spark, load_zones(spark, data_dir), sinks, progress)
     matcher.run(_log(data_dir, "position"), _log(data_dir, "request"), settle=True)
+    return sinks
+
+
+def trip_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ride request with the taxi that it was given on arrival or five seconds later."""
+    sinks = _match(spark, data_dir)
     return all_requests(sinks.trips.read(), sinks.unmatched.published(spark))
 
 
+def daily_trip_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's number of trips, mean fare and mean ETA, from the matcher's trip table."""
+    return dashboards.daily_totals(_match(spark, data_dir).trips.read())
+
+
+def newest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's twenty newest trips, from the matcher's trip table."""
+    return dashboards.newest_of_each_day(_match(spark, data_dir).trips.read())
+
+
+def match_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether 95% of the matched trips got their taxi within five seconds of the request."""
+    return audits.match_latency(_match(spark, data_dir).trips.read())
+
+
 def raw_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw ping and request, as the archive and its error log hold it."""
     folder, progress = _new_job(spark, "archive")

@@ -6,9 +6,12 @@ import pytest
 
 from kerbflow import cli
 from kerbflow.definitions import definition
+from kerbflow.plans.kpis.publishing import hourly_table
 from kerbflow.plans.serving.stores import demand_table
 from kerbflow.sources.catalog import SCHEMAS, table_path
-from tests.comparing import assert_same, run_sql
+from tests.comparing import assert_same, run_sql, tuples
+
+FIRST_MINUTE = "--since 2026-03-06T00:00:00 --until 2026-03-06T00:00:59"
 
 
 @pytest.fixture
@@ -27,7 +30,7 @@ def test_every_job_describes_its_options(capsys):
 def test_trips_to_kpis_and_a_merged_forecast(spark, run, town_dir, tmp_path):
     assert run("curate --trips {taxi_trips} --zones {city_zones} --output {out}/curated") == 0
     assert run("kpis --curated {out}/curated --output {out}") == 0
-    hourly = spark.read.parquet(f"{tmp_path}/hourly_kpis").drop("quarter")
+    hourly = hourly_table(spark, f"{tmp_path}/hourly_kpis").read()
     assert_same(hourly, run_sql(definition("kpi_hourly_rollup"), town_dir))
 
     logs = "--pings {gps_messages} --requests {request_messages}"
@@ -39,13 +42,29 @@ def test_trips_to_kpis_and_a_merged_forecast(spark, run, town_dir, tmp_path):
     assert run("privacy --positions {out}/position_events --zones {city_zones}") == 0
 
 
-def test_stored_positions_can_be_listed(run, capsys):
+def test_stored_positions_can_be_listed(spark, run, tmp_path):
     assert run("store-positions --positions {position_messages} --store {out}/store") == 0
-    span = "--since 2026-03-06T00:00:00 --until 2026-03-06T00:00:59"
-    assert run(f"vehicles --store {{out}}/store {span} --zone-ids 7 9") == 0
-    rows = [line.split() for line in capsys.readouterr().out.splitlines()[2:]]
-    assert {row[1] for row in rows} == {"7", "9"}
-    assert len({row[4][:5] for row in rows}) == 1
+    listing = f"vehicles --store {{out}}/store {FIRST_MINUTE} --zone-ids 7 9 --output {{out}}/list"
+    assert run(listing) == run(f"{listing} --replace") == 0
+    rows = tuples(spark.read.parquet(f"{tmp_path}/list"), "zone_id", "event_time")
+    assert {zone for zone, _ in rows} == {7, 9}
+    assert {(time.hour, time.minute) for _, time in rows} == {(0, 0)}
+
+
+def test_dashboards_read_the_table_that_the_stream_keeps(spark, run, town_dir, tmp_path):
+    logs = "--positions {position_messages} --requests {request_messages}"
+    assert run(f"demand {logs} --output {{out}} --checkpoint {{out}}/progress") == 0
+    chosen = f"{FIRST_MINUTE} --zone-ids 7 9 --output {{out}}/list"
+    assert run(f"demand-windows --demand {{out}}/demand {chosen}") == 0
+    rows = tuples(spark.read.parquet(f"{tmp_path}/list"), "zone_id", "window_start")
+    assert [(zone, time.second) for zone, time in rows] == [(7, 0), (7, 30), (9, 0), (9, 30)]
+
+    places = "--demand {out}/demand --zones {city_zones} --output {out}/panels"
+    assert run(f"demand-panels {places} --now 2026-03-06T00:00:45") == 0
+    shown = tuples(spark.read.parquet(f"{tmp_path}/panels/pressure"), "zone_id", "window_start")
+    assert set(rows[1::2]) < set(shown)
+    assert spark.read.parquet(f"{tmp_path}/panels/top_zones").count() == 3
+    assert run(f"demand-windows --demand {{out}}/absent {FIRST_MINUTE}") == 1
 
 
 def test_any_result_can_be_written(spark, run, tmp_path):

@@ -11,7 +11,7 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
-from kerbflow.operators.frames import derive
+from kerbflow.operators.frames import derive, local_table, stack
 from kerbflow.plans.forecast import model, queries
 from kerbflow.plans.forecast.features import FEATURES, Period, build_features, read_features
 from kerbflow.plans.forecast.weather import stored_weather
@@ -122,6 +122,27 @@ def test_a_forecast_uses_only_the_week_before_its_day(spark, data_dir, trained,
     assert total == pytest.approx(sum(week.values()) / 7, rel=0.2)
 
 
+def test_single_rows_are_forecast_like_their_days(spark, data_dir, trained, features_path):
+    paths = trained[0].path, features_path, table_path(data_dir, "city_zones")
+    days = stack(model.forecast_day(spark, *paths, date(2014, 5, day)) for day in (2, 12))
+    asks = days.selectExpr(
+        "zone_id", "slot_start + INTERVAL 29 MINUTES AS at", "predicted_demand AS expected"
+    )
+    odd = local_table(spark, [(404, datetime(2014, 5, 2), None), (1, None, None)], asks.schema.toDDL())
+    rows = records(model.forecast_rows(asks.union(odd), *paths))
+    assert len(rows) == 2 * 6 * 48 + 2
+    assert [row["predicted_demand"] for row in rows] == [row["expected"] for row in rows]
+
+
+def test_the_production_search_finds_the_daily_rhythm(spark, features_path, tmp_path):
+    predictions = model.train_model(spark, features_path, str(tmp_path))
+    folder = model.ModelFolder(spark, str(tmp_path))
+    assert folder.load().stages[-1].getNumTrees == 50
+    assert predictions.first().max_depth in (5, 7)
+    assert dict(tuples(folder.importances.read(), "feature", "importance_rank"))["hour_of_day"] <= 5
+    assert folder.scores.read().where("zone_id = 0").first().improvement_pct > 0
+
+
 def test_a_data_folders_results_share_one_model(spark, town_dir, monkeypatch):
     train = Mock(side_effect=partial(model.train_model, search=model.Search(2, depths=(2,))))
     monkeypatch.setattr(model, "train_model", train)
@@ -130,6 +151,8 @@ def test_a_data_folders_results_share_one_model(spark, town_dir, monkeypatch):
     assert queries.demand_feature_importance(spark, town_dir).count() == 14
     forecast = records(queries.demand_forecast_score(spark, town_dir))
     assert {row["slot_start"].date() for row in forecast} == {date(2014, 7, 1)}
+    departures = records(queries.departure_forecasts(spark, town_dir))
+    assert all((r["predicted_demand"] is None) != bool(r["zone_id"] and r["at"]) for r in departures)
     assert len(forecast) == 6 * 48 and train.call_count == 1
 
 

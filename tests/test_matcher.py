@@ -3,26 +3,34 @@
 from __future__ import annotations
 
 import heapq
+import os
 from datetime import datetime, timedelta
 from decimal import Decimal
 from functools import partial
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from kerbflow.definitions import definition
 from kerbflow.operators.frames import local_table
-from kerbflow.plans.dispatch.rule import Kind
+from kerbflow.plans.dispatch.rule import Dispatcher, Kind
 from kerbflow.plans.dispatch.sequential import END_OF_TIME, replay
 from kerbflow.streaming import matcher
+from kerbflow.streaming.logs import FileLog
 from kerbflow.streaming.matcher import MatcherSinks, TripMatcher, all_requests
 from kerbflow.streaming.progress import Progress
 from kerbflow.streaming.queries import trip_match_stream
-from tests import by_hand
+from tests import by_hand, made_up
 from tests.comparing import records, run_sql, tuples
 from tests.deliveries import Delivery, FailsOnce
 
 POSITION, RETRY, REQUEST = range(3)
+LOGS = ("position_messages", "request_messages")
+STEP_SCHEMA = (
+    "kind INT, at BIGINT, msg_id BIGINT, zone_id BIGINT, until BIGINT, event_time TIMESTAMP,"
+    " taxi_id STRING"
+)
 COPIED = ("trip_id", "rider_id", "requested_at", "origin_zone", "destination_zone")
 
 
@@ -81,8 +89,8 @@ def test_whole_logs(spark, town_dir, expected):
     assert tuples(trip_match_stream(spark, town_dir)) == expected
 
 
-def test_a_slice_per_minute(spark, town_dir, expected, monkeypatch):
-    monkeypatch.setattr(matcher, "replay", partial(replay, slice_steps=(1, 1)))
+def test_many_short_slices(spark, town_dir, expected, monkeypatch):
+    monkeypatch.setattr(matcher, "replay", partial(replay, slice_steps=(1, 70)))
     assert tuples(trip_match_stream(spark, town_dir)) == expected
 
 
@@ -107,17 +115,64 @@ def test_uneven_logs_with_stops_and_a_crash(spark, town_zones, tmp_path, expecte
     assert run(sinks, settle=True) == expected
 
 
-def test_a_silent_log_stalls_the_matcher_only_without_a_patience_limit(spark, town_zones, tmp_path):
-    positions, requests = (Delivery(tmp_path, f"{log}_messages") for log in ("position", "request"))
-    positions.deliver(0)
-    requests.deliver(1)
-    unmatched = {}
-    for patience in (None, 60):
-        sinks = MatcherSinks.under(spark, str(tmp_path / f"out-{patience}"))
-        progress = Progress(str(tmp_path / f"checkpoint-{patience}"))
-        TripMatcher(spark, town_zones, sinks, progress, patience).run(positions.log, requests.log)
-        unmatched[patience] = sinks.unmatched.published(spark).count()
-    assert unmatched[None] == 0 and unmatched[60] > 300
+def write_log(folder, table, files):
+    """A log whose files each make a micro-batch, in the given order."""
+    for number, rows in enumerate(files, len(list(folder.glob(f"{table}/*")))):
+        name = made_up.write_table(folder / table / f"{number}.parquet", table, rows)
+        os.utime(name, (10**9 + number,) * 2)
+    return FileLog(str(folder / table), batch_limit=1)
+
+
+def test_one_file_per_shard(spark, town_zones, tmp_path, expected):
+    town = made_up.town()
+    logs = [
+        write_log(tmp_path, table, [[r for r in town[table] if r[1] == s] for s in (0, 1, 5)])
+        for table in LOGS
+    ]
+    sinks = MatcherSinks.under(spark, str(tmp_path / "out"))
+    TripMatcher(spark, town_zones, sinks, Progress(str(tmp_path / "state"))).run(*logs, settle=True)
+    assert tuples(all_requests(sinks.trips.read(), sinks.unmatched.published(spark))) == expected
+
+
+def test_idle_shards_are_waited_for_and_unknown_ones_may_not_be_behind(spark, town_zones, tmp_path):
+    sinks = MatcherSinks.under(spark, str(tmp_path / "out"))
+    requests = write_log(tmp_path, LOGS[1], [made_up.town()[LOGS[1]]])
+
+    def unmatched_after_a_blank_message(shard, minute):
+        blank = (shard, shard, made_up.LOG_START + timedelta(minutes=minute), None, "")
+        job = TripMatcher(spark, town_zones, sinks, Progress(str(tmp_path / "state")), [0, 1])
+        job.run(write_log(tmp_path, LOGS[0], [[blank]]), requests)
+        return sinks.unmatched.published(spark).count()
+
+    assert unmatched_after_a_blank_message(shard=0, minute=11) == 0
+    assert unmatched_after_a_blank_message(shard=1, minute=11) > 300
+    with pytest.raises(StreamingQueryException, match="shard 2 of the positions is behind"):
+        unmatched_after_a_blank_message(shard=2, minute=5)
+
+
+def test_a_crowded_minute_is_shared_among_tasks(spark, town_zones):
+    """Many taxis for few requests in one zone, and the reverse in another."""
+    chance, second = Random(2), 1_000_000
+    steps = []
+    for number in range(1500):
+        at, seen = chance.randrange(60 * second), datetime(2026, 1, 1, 0, chance.randrange(60))
+        zone = 1 if number % 50 else 2
+        steps.append((Kind.POSITION, at, number, zone, at + 40 * second, seen, f"taxi {number}"))
+    for number in range(200):
+        at, zone = chance.randrange(60 * second), chance.choice([1, 2, 2])
+        steps.append((Kind.REQUEST, at, number, zone, 0, datetime(2026, 1, 1), ""))
+    table = local_table(spark, steps, STEP_SCHEMA)
+    results = replay(table, town_zones, END_OF_TIME, slice_steps=(1, 450))
+
+    neighbours = [
+        (0, Kind.NEIGHBOUR, 0, 0, zone, 0, 0, "", other)
+        for zone, others in tuples(town_zones.search_orders, "zone_id", "other_zones")
+        for other in others
+    ]
+    in_order = [(0, *step, 0) for step in sorted(steps, key=lambda step: (step[1], step[0]))]
+    one_pass = Dispatcher().decide(neighbours + in_order, END_OF_TIME)
+    assert tuples(results, "msg_id", "value") == sorted(result[2:] for result in one_pass)
+    assert len(set(tuples(results, "slice"))) == 4
 
 
 def test_a_chain_of_holds_through_every_slice(spark, town_zones):
@@ -125,9 +180,6 @@ def test_a_chain_of_holds_through_every_slice(spark, town_zones):
     second = 1_000_000
     steps = [(Kind.POSITION, 0, 0, 99, END_OF_TIME, datetime(2026, 1, 1), "taxi")]
     steps += [(Kind.REQUEST, n * second, n, 99, None, None, None) for n in range(300)]
-    schema = (
-        "kind INT, at BIGINT, msg_id BIGINT, zone_id BIGINT, until BIGINT, event_time TIMESTAMP,"
-        " taxi_id STRING"
-    )
-    results = replay(local_table(spark, steps, schema), town_zones, END_OF_TIME, slice_steps=(1, 1))
+    table = local_table(spark, steps, STEP_SCHEMA)
+    results = replay(table, town_zones, END_OF_TIME, slice_steps=(1, 60))
     assert tuples(results, "msg_id", "value") == [(n, None if n % 11 else 0) for n in range(300)]

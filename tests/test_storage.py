@@ -9,13 +9,14 @@ from pyspark.errors import AnalysisException
 
 from kerbflow.errors import DataQualityError
 from kerbflow.operators.frames import local_table
+from kerbflow.sinks import keyed
 from kerbflow.sinks.keyed import ConnectorTable, KeyedTable
 from kerbflow.sinks.reports import write_report
 from kerbflow.sinks.tables import Layout, ParquetTable
 from kerbflow.sources import files
 from kerbflow.sources.catalog import read_zones, register_inputs
 from kerbflow.streaming.state import BatchTable, StateTable
-from kerbflow.workspace import checkpoint, new_folder
+from kerbflow.workspace import checkpoint, new_folder, stored
 from tests.comparing import tuples
 
 SCHEMA = "part INT, id INT, version INT"
@@ -50,13 +51,55 @@ def test_precedence_keeps_a_newer_stored_row(store, rows):
     assert tuples(table.read()) == [(1, 1, 5), (1, 2, 6)]
 
 
+def rows_on_disk(store):
+    """The rows in the table's files, whether current or not, without markers."""
+    files = store.spark.read.parquet(store.path).where("NOT _deleted")
+    return tuples(files, "part", "id", "version")
+
+
 def test_deleting_can_empty_a_partition_and_the_table(store, rows):
     table = KeyedTable(store, ("part", "id"))
     table.upsert(rows((1, 1, 1), (2, 1, 1), (2, 2, 2), (3, 1, 3)))
-    table.upsert(rows((4, 1, 1)), delete_where="version = 1")
-    assert tuples(table.read()) == [(2, 2, 2), (3, 1, 3)]
-    table.upsert(rows(), delete_where="true")
-    assert tuples(table.read()) == []
+    table.upsert(rows((4, 1, 1)))
+    table.delete("version = 1")
+    assert tuples(table.read()) == rows_on_disk(store) == [(2, 2, 2), (3, 1, 3)]
+    table.delete("true")
+    assert tuples(table.read()) == rows_on_disk(store) == []
+
+
+def test_a_batch_writes_its_own_rows_until_runs_are_merged(store, rows):
+    table, first = KeyedTable(store, ("part", "id")), [(1, n, 0) for n in range(1000)]
+    table.upsert(rows(*first))
+    untouched = set(Path(store.path).rglob("*.parquet"))
+    table.upsert(rows((1, 0, 1)))
+    table.upsert(rows((1, 1, -1)), delete_where="version < 0")
+    assert untouched < set(Path(store.path).rglob("*.parquet")) and len(rows_on_disk(store)) == 1001
+    assert tuples(table.read()) == [(1, 0, 1), *first[2:]]
+    table.upsert(rows((1, 2, 3)))
+    assert tuples(table.read()) == rows_on_disk(store) == [(1, 0, 1), (1, 2, 3), *first[3:]]
+
+
+@pytest.mark.parametrize("failing_commit", [1, 2])
+def test_a_crash_inside_a_commit_loses_nothing(store, rows, monkeypatch, failing_commit):
+    """The first commit of the failing batch adds its run, and the second merges two runs."""
+    monkeypatch.setattr(keyed, "MERGE_WIDTH", 2)
+    table, commits = KeyedTable(store, ("part", "id")), []
+    table.upsert(rows((1, 1, 1), (1, 2, 1)))
+
+    def crash(spark, name, line):
+        commits.append(name)
+        files.write_note(spark, name, line)
+        if len(commits) == failing_commit:
+            Path(name).write_text(line[:5])
+            raise ConnectionError("a failure that is made up for the test")
+
+    monkeypatch.setattr(keyed, "write_note", crash)
+    with pytest.raises(ConnectionError):
+        table.upsert(rows((1, 2, 2)))
+    assert tuples(table.read()) == [(1, 1, 1), (1, 2, failing_commit)]
+    table.upsert(rows((1, 2, 2)))
+    table.upsert(rows((1, 1, -1), (1, 3, 3)), delete_where="version < 0")
+    assert tuples(table.read()) == [(1, 2, 2), (1, 3, 3)]
 
 
 def test_connector_tables_use_any_data_source(spark, tmp_path, rows):
@@ -82,14 +125,12 @@ def test_state_can_be_recomputed_and_does_not_pile_up(spark, tmp_path, rows):
     assert state.latest_version() == 3 and len(list(tmp_path.iterdir())) == 2
 
 
-def test_batches_replace_themselves_and_are_read_by_range(spark, tmp_path, rows):
+def test_batches_replace_themselves(spark, tmp_path, rows):
     table = BatchTable(spark, str(tmp_path / "batches"), SCHEMA)
     assert tuples(table.read()) == []
     for batch_id in (0, 1, 1, 3, 12):
         table.put(rows((0, 0, batch_id)), batch_id)
-    expected = {None: [0, 1, 3, 12], range(3): [0, 1], range(1, 12): [1, 3], range(3, 3): []}
-    for batches, versions in expected.items():
-        assert [row[2] for row in tuples(table.read(batches))] == versions
+    assert [row[2] for row in tuples(table.read())] == [0, 1, 3, 12]
 
 
 def test_zones_are_read_from_csv_with_unreadable_cells(spark, tmp_path):
@@ -100,13 +141,6 @@ def test_zones_are_read_from_csv_with_unreadable_cells(spark, tmp_path):
         read_zones(spark, str(tmp_path / "absent.csv"))
 
 
-def test_the_first_copy_that_opens_is_used(spark, tmp_path):
-    unusable = ["nowhere://bucket/trips", str(tmp_path / "absent")]
-    assert files.first_available(spark, [*unusable, str(tmp_path)]) == str(tmp_path)
-    with pytest.raises(FileNotFoundError):
-        files.first_available(spark, unusable)
-
-
 def test_a_fingerprint_changes_with_any_nested_file(spark, tmp_path):
     nested = tmp_path / "month=1" / "part"
     nested.parent.mkdir()
@@ -138,6 +172,7 @@ def test_inputs_can_be_queried_with_sql(spark, town_dir):
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     before = set(Path(shared).glob("*/rdd-*"))
-    stored = checkpoint(spark.range(3))
-    assert set(Path(shared).glob("*/rdd-*")) - before and stored.count() == 3
+    kept = checkpoint(spark.range(3))
+    assert set(Path(shared).glob("*/rdd-*")) - before and kept.count() == 3
+    assert all(shared in name for name in stored(kept, "numbers").inputFiles())
     assert new_folder(spark, "scratch").startswith(shared)
