@@ -167,14 +167,16 @@ def connected_components(
         most, fewest = (math.ceil(size["links"] / limit) for limit in links_per_task)
         tasks = max(min(parallelism(links.sparkSession), most), fewest)
         shares = links.repartitionByRange(tasks, "high", "low") if tasks > 1 else links.coalesce(1)
-        roots = checkpoint(shares.mapInArrow(_merge_locally, "node BIGINT, root BIGINT"))
+        roots = shares.mapInArrow(_merge_locally, "node BIGINT, root BIGINT")
+        roots = checkpoint(derive(roots, share="spark_partition_id()"))
         lowest = summarise(roots, "node", low="min(root)")
         relabelled = labels.join(lowest.toDF("component", "low"), "component", "left")
         labels = relabelled.selectExpr("node_id", "coalesce(low, component) AS component")
         if tasks == 1:
             return labels
         best_known = derive(roots, low="min(root) OVER (PARTITION BY node)")
-        links = best_known.selectExpr("low AS high", "min(low) OVER (PARTITION BY root) AS low")
+        least_in_share = "min(low) OVER (PARTITION BY share, root)"
+        links = best_known.selectExpr("low AS high", f"{least_in_share} AS low")
 
 
 def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
