@@ -383,6 +383,7 @@ JOBS = (
 _OPTION_TYPES = {
     "str": {},
     "int": {"type": int},
+    "float": {"type": float},
     "bool": {"action": "store_true"},
     "date": {"type": date.fromisoformat},
     "datetime": {"type": datetime.fromisoformat},
@@ -404,10 +405,17 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. Returns 1 if an input is missing or the data fails a quality gate."""
-    parser = argparse.ArgumentParser(prog="kerbflow", description="Taxi platform jobs on Spark.")
+    """Run one of the platform's jobs."""
+    return run_job(JOBS, "kerbflow", "Taxi platform jobs on Spark.", arguments)
+
+
+def run_job(
+    jobs: Sequence[Callable], program: str, description: str, arguments: Sequence[str] | None
+) -> int:
+    """Run the job that the arguments name. Returns 1 if its input is missing or unfit."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in JOBS:
+    for job in jobs:
         name = job.__name__.replace("_", "-")
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)

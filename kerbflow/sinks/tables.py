@@ -85,7 +85,7 @@ class ParquetTable:
         return count
 
     def overwrite_partitions(self, rows: DataFrame, aggregate: str = "count(*)") -> Any:
-        """Replace only the partitions that ``rows`` fall in, and return an aggregate of the rows."""
+        """Replace only the partitions that ``rows`` fall in, and return an aggregate of them."""
         return self._write(rows, "dynamic", aggregate)
 
     def verify(self, expected_rows: int) -> None:

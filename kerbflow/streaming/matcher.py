@@ -161,12 +161,12 @@ class TripMatcher:
             results.where(f"kind = {Kind.RETRY}").join(details, "msg_id"),
             events.where(f"at >= {end}L AND kind IN ({Kind.POSITION}, {Kind.REQUEST})"),
         ]
-        mark_rows = local_table(self._spark, [(*key, at) for key, at in marks.items()], _MARK_SCHEMA)
+        moved = local_table(self._spark, [(*key, at) for key, at in marks.items()], _MARK_SCHEMA)
         concurrently(
             self._spark,
             lambda: self._sinks.trips.upsert(self._matched_trips(decided, joinable)),
             lambda: self._sinks.unmatched.publish(_unmatched_events(decided), version),
-            lambda: self._marks.save(mark_rows, version),
+            lambda: self._marks.save(moved, version),
         )
         self._carried.save(stack(carried).hint("rebalance"), version)
 

@@ -34,7 +34,7 @@ def trips(spark, tmp_path_factory):
 
 
 def test_demand_by_zones_and_time(spark, tmp_path):
-    windows = [(zone, at(30 * n), 2, n + 2, (n + 2) / 2, 0.0) for zone in (1, 2) for n in range(-2, 4)]
+    windows = [(zone, at(30 * n - 60), 2, n, n / 2, 0.0) for zone in (1, 2) for n in range(6)]
     table = stores.demand_table(spark, str(tmp_path))
     table.upsert(local_table(spark, windows, table.read().schema.toDDL()))
     stored = stores.stored_demand(spark, str(tmp_path), since=at(-30))

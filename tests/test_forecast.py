@@ -128,8 +128,9 @@ def test_single_rows_are_forecast_like_their_days(spark, data_dir, trained, feat
     asks = days.selectExpr(
         "zone_id", "slot_start + INTERVAL 29 MINUTES AS at", "predicted_demand AS expected"
     )
-    odd = local_table(spark, [(404, datetime(2014, 5, 2), None), (1, None, None)], asks.schema.toDDL())
-    rows = records(model.forecast_rows(asks.union(odd), *paths))
+    odd = [(404, datetime(2014, 5, 2), None), (1, None, None)]
+    asks = asks.union(local_table(spark, odd, asks.schema.toDDL()))
+    rows = records(model.forecast_rows(asks, *paths))
     assert len(rows) == 2 * 6 * 48 + 2
     assert [row["predicted_demand"] for row in rows] == [row["expected"] for row in rows]
 
@@ -151,8 +152,8 @@ def test_a_data_folders_results_share_one_model(spark, town_dir, monkeypatch):
     assert queries.demand_feature_importance(spark, town_dir).count() == 14
     forecast = records(queries.demand_forecast_score(spark, town_dir))
     assert {row["slot_start"].date() for row in forecast} == {date(2014, 7, 1)}
-    departures = records(queries.departure_forecasts(spark, town_dir))
-    assert all((r["predicted_demand"] is None) != bool(r["zone_id"] and r["at"]) for r in departures)
+    for row in records(queries.departure_forecasts(spark, town_dir)):
+        assert (row["predicted_demand"] is None) != bool(row["zone_id"] and row["at"])
     assert len(forecast) == 6 * 48 and train.call_count == 1
 
 

@@ -68,7 +68,8 @@ def test_ranges_rise_and_are_evenly_filled(spark, ranges):
     numbered = numbers.selectExpr("n", f"{ordering.range_number(numbers, 'n', ranges)} AS block")
     blocks = [block for _, block in tuples(numbered)]
     assert blocks == sorted(blocks)
-    assert list(map(blocks.count, range(ranges))) == pytest.approx([5000 / ranges] * ranges, rel=0.2)
+    sizes = list(map(blocks.count, range(ranges)))
+    assert sizes == pytest.approx([5000 / ranges] * ranges, rel=0.2)
 
 
 def test_a_much_guessed_trip_is_split(spark, small_joins_count_as_large):

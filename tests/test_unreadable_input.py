@@ -38,7 +38,7 @@ def test_no_damaged_table_is_read(spark, damaged):
             read_input(spark, "taxi_trips", path)
 
 
-def test_mapping_falls_back_and_spares_its_table_if_nothing_works(spark, town_dir, damaged, tmp_path):
+def test_mapping_falls_back_or_else_spares_its_table(spark, town_dir, damaged, tmp_path):
     nodes, edges, trips, zones = (
         table_path(town_dir, name)
         for name in ("road_nodes", "road_edges", "taxi_trips", "city_zones")

@@ -62,7 +62,8 @@ def test_curation(result):
 def test_a_sunday_belongs_to_the_week_that_ends(result):
     first, second = date(2013, 7, 1), date(2013, 7, 8)
     assert result("kpi_hourly_rollup", "week_start", "zone_id", "hour_of_day", "trip_count") == [
-        (first, 0, 23, 1), (first, 3, 23, 1), (second, 0, 0, 3), (second, 3, 0, 2), (second, 8, 0, 1),
+        (first, 0, 23, 1), (first, 3, 23, 1),
+        (second, 0, 0, 3), (second, 3, 0, 2), (second, 8, 0, 1),
     ]
 
 
