@@ -47,8 +47,15 @@ class Rule:
         if self.verdict not in ("allow", "block"):
             raise ValueError(f"a verdict is 'allow' or 'block', not {self.verdict!r}")
 
+    @classmethod
+    def named(cls, verdict: str, name: str) -> Rule:
+        """The rule for a host with an optional path, such as ``example.org/ads/``."""
+        host, _, path = name.partition("/")
+        return cls(verdict, host, f"/{path}")
+
     @property
     def name(self) -> str:
+        """The host and the path in one."""
         return self.host + self.path
 
 

@@ -83,8 +83,8 @@ def test_a_rows_spans_merge_when_they_overlap_or_touch():
 
 def test_packets_round_trip():
     extremes = np.array([-(2**63), *range(-5, 5), 2**63 - 1])
-    columns = [np.arange(300_000) % 70_000, np.zeros(9, int), extremes, extremes[::-1], extremes / 3]
-    columns += [extremes[:0], pa.array([b"ab", b"", b"c" * 300])]
+    columns = [np.arange(300_000) % 70_000, np.zeros(9, int), extremes, extremes[::-1]]
+    columns += [extremes / 3, extremes[:0], pa.array([b"ab", b"", b"c" * 300])]
     [read] = unpacked([packet_rows([(7, columns)])])
     assert [column.tolist() for column in read] == [column.tolist() for column in columns]
 

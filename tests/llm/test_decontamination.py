@@ -13,7 +13,7 @@ from kerbflow.llm.queries import contamination_report
 from kerbflow.llm.tables import SCHEMAS
 from kerbflow.operators.frames import local_table
 from tests.comparing import assert_same
-from tests.llm.corpora import ODD_ROWS, bag, prose, run_sql, texts_table
+from tests.llm.corpora import ODD_ROWS, bag, prose, run_sql
 
 ITEMS = [(n, prose(500 + n, 25)) for n in range(12)] + [
     (20, prose(500, 25)), (21, "ONE"), (22, "of the ka"), (22, "Lo, mi!"), (None, "tu and"),
@@ -46,7 +46,9 @@ def test_findings_equal_a_plain_search(spark, part_bytes):
     def excerpt(item, start, words):
         return " -- ".join(ITEMS[item][1].split()[start : start + words])
 
-    texts = [f"{prose(n, 40)} {excerpt(n % 12, n % 5, 6 + n % 9)} {prose(-n, n)}" for n in range(60)]
+    texts = [
+        f"{prose(n, 40)} {excerpt(n % 12, n % 5, 6 + n % 9)} {prose(-n, n)}" for n in range(60)
+    ]
     texts += [excerpt(3, 0, 5), excerpt(3, 5, 5), f"{excerpt(2, 0, 10)} {excerpt(10, 3, 14)}"]
     rows = [*enumerate([*texts, "KA " * 500]), *ODD_ROWS]
     benchmark = local_table(spark, ITEMS, SCHEMAS["benchmark"])

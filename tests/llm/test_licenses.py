@@ -18,7 +18,10 @@ MIT = " ".join(TEMPLATES[0].text.split())
 
 def matches(spark, texts):
     rows = scan_licenses(texts_table(spark, enumerate(texts))).sort("doc_id").collect()
-    return [[(m.license, m.coverage, r.text[m.start : m.end]) for m in r.license_matches] for r in rows]
+    return [
+        [(name, share, row.text[start:end]) for name, share, start, end in row.license_matches]
+        for row in rows
+    ]
 
 
 def test_every_template_is_found_whole_and_as_itself(spark):
@@ -29,7 +32,7 @@ def test_every_template_is_found_whole_and_as_itself(spark):
 
 
 def test_rewording_lowers_the_coverage(spark):
-    edited = MIT.replace("free of charge, ", "").replace("any person", "any natural or legal person")
+    edited = MIT.replace("free of charge, ", "").replace("any person", "any real or legal person")
     commented = "\n".join(f"# {word.upper()}" for word in edited.split())
     [[(license, coverage, span)], fragment] = matches(spark, [commented, MIT[:200]])
     words = len(MIT.replace("/", " ").split())
@@ -40,8 +43,8 @@ def test_rewording_lowers_the_coverage(spark):
 
 def test_notices_need_their_key_words_and_may_repeat(spark):
     reserved = ("All-Rights-Reserved", 1.0, "All rights reserved")
-    texts = ["Released under the XYZ License", "All rights", "reserved", "All rights reserved. " * 3]
-    texts.append(f"{prose(1, 30_000)} Licensed under the MIT license")
+    texts = ["Released under the XYZ License", "All rights", "reserved"]
+    texts += ["All rights reserved. " * 3, f"{prose(1, 30_000)} Licensed under the MIT license"]
     expected = [[], [], [], [reserved] * 3, [("MIT", 0.8, "under the MIT license")]]
     assert matches(spark, texts) == expected
 
@@ -77,6 +80,7 @@ def test_a_wide_band_gives_the_full_alignment():
         table = np.zeros((len(first) + 1, len(second) + 1), int)
         for i, j in np.ndindex(len(first), len(second)):
             step = 2 if first[i] == second[j] else -1
-            table[i + 1, j + 1] = max(0, table[i, j] + step, table[i, j + 1] - 1, table[i + 1, j] - 1)
+            with_gap = max(table[i, j + 1], table[i + 1, j]) - 1
+            table[i + 1, j + 1] = max(0, table[i, j] + step, with_gap)
         score, pairs = align(first, second, -12, 12)
         assert score == table.max() and all(first[i] == second[j] for i, j in pairs)

@@ -80,11 +80,11 @@ def test_limits_per_language_and_odd_rows(spark):
     rows = [*clean, (200, junk, "xx", None, None), (201, junk, "yy", None, None)]
     rows += [(doc_id, text, None, None, None) for doc_id, text in ODD_ROWS]
     labels = [(n, 1) for n in range(70)] * 2 + [(200, 1), (200, 0), (None, 1), (201, None)]
-    rated = rate_quality(
-        local_table(spark, rows, SCHEMAS["documents"]), local_table(spark, labels, SCHEMAS["labels"])
-    ).collect()
+    docs = local_table(spark, rows, SCHEMAS["documents"])
+    rated = rate_quality(docs, local_table(spark, labels, SCHEMAS["labels"])).collect()
     assert len(rated) == len(rows)
-    assert Counter(row.doc_id for row in rated if not row.keep) == Counter([200, 900, 901, 902, None])
+    rejected = Counter(row.doc_id for row in rated if not row.keep)
+    assert rejected == Counter([200, 900, 901, 902, None])
     assert {row.lang for row in rated if row.limit is not None} == {"xx"}
     scores = sorted(row.perplexity for row in rated if row.lang == "xx")
     assert all(row.limit >= scores[80] for row in rated if row.lang == "xx")

@@ -48,7 +48,9 @@ def corpus():
     return [*zip(chance.sample(range(800), len(texts)), texts, strict=True), *ODD_ROWS]
 
 
-@pytest.mark.parametrize(("window", "partitions", "probed"), [(50, 7, 0.0), (50, 1, 1.0), (19, 3, 1.0)])
+@pytest.mark.parametrize(
+    ("window", "partitions", "probed"), [(50, 7, 0.0), (50, 1, 1.0), (19, 3, 1.0)]
+)
 def test_removal_equals_brute_force(spark, window, partitions, probed):
     found = remove_repeated_spans(texts_table(spark, corpus(), partitions), window, probed)
     assert bag(found.drop("text")) == Counter(by_dictionary(corpus(), window))

@@ -37,8 +37,8 @@ def test_rules_come_before_the_list(spark):
         ("", "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ] * 2
-    blocklist = urls(spark, ["https://www.listed.org", "http://listed.org/", None, "", "listed.org"])
-    judged = judge_urls(urls(spark, [row[0] for row in expected]), blocklist, RULES)
+    listed = urls(spark, ["https://www.listed.org", "http://listed.org/", None, "", "listed.org"])
+    judged = judge_urls(urls(spark, [row[0] for row in expected]), listed, RULES)
     assert bag(judged, "url", "host", "path", "rule", "verdict") == Counter(expected)
 
 
@@ -57,7 +57,8 @@ def test_canonical_urls(spark):
 def test_the_join_removes_the_false_positives_of_any_filter(spark, max_blocks):
     pages = spark.range(6000).selectExpr("id", "'https://site' || id % 70 || '.com/' || id AS url")
     judged = judge_urls(pages, pages.where("id % 3 = 0"), max_blocks=max_blocks)
-    assert sorted(row.id for row in judged.where("verdict = 'block'").collect()) == [*range(0, 6000, 3)]
+    blocked = judged.where("verdict = 'block'").collect()
+    assert sorted(row.id for row in blocked) == list(range(0, 6000, 3))
     assert judged.count() == 6000
     plan = judged._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "Python" not in plan and "Arrow" not in plan
