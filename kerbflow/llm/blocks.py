@@ -18,9 +18,23 @@ from kerbflow.llm.arrays import bounds_of, runs
 # A block holds this much text, and at most one document more.
 BLOCK_BYTES = 4 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Batches = Iterator[pa.RecordBatch]
 
 
+def map_texts(
+    docs: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow``, with batches of about two blocks unless the session has its own size.
+
+    A task holds each batch several times over outside the heap, and Spark's default is 64 MB.
+    """
+    if docs.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES_SETTING, 2 * BLOCK_BYTES)
+    return docs.mapInArrow(function, schema)
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Batches:
     """Cut batches between rows into blocks by the size of their ``text``; none is empty."""
     for batch in batches:
@@ -56,7 +70,7 @@ def with_block_columns(
     # Columns travel under their numbers, because Python functions cannot take every name.
     numbered = docs.toDF(*(f"c{place}" for place in range(len(given))))
     result = StructType([StructField(f"c{place}", fields[place].dataType) for place in chosen])
-    return numbered.mapInArrow(extend, result).toDF(*(fields[place].name for place in chosen))
+    return map_texts(numbered, extend, result).toDF(*(fields[place].name for place in chosen))
 
 
 def _as_arrow(values: Sequence, kind: pa.DataType) -> pa.Array:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.llm.arrays import bounds_of, mix, owners_of, ranges, runs
-from kerbflow.llm.blocks import Batches, text_blocks
+from kerbflow.llm.blocks import Batches, map_texts, text_blocks
 from kerbflow.llm.packets import (
     PACKET_SCHEMA, PROBED_SHARE, by_shard, collected, deal, packet_rows, per_shard, relayed,
     unpacked,
@@ -132,7 +132,7 @@ def train(
         met = relayed(packets, coding.shards).repartitionById(coding.shards, "shard")
         return stored(met.mapInArrow(partial(add_up, order=order), PACKET_SCHEMA), "ngram-counts")
 
-    tables = {3: summed(trusted.mapInArrow(count_trigrams, PACKET_SCHEMA), 3)}
+    tables = {3: summed(map_texts(trusted, count_trigrams, PACKET_SCHEMA), 3)}
     for order in (2, 1):
         continuations = partial(count_continuations, order=order)
         tables[order] = summed(tables[order + 1].mapInArrow(continuations, PACKET_SCHEMA), order)
@@ -168,7 +168,7 @@ def _choose_coding(trusted: DataFrame, vocabulary_words: int, shard_words: int)
             hashes, counts = np.unique(words.hashes(), return_counts=True)
             yield pa.record_batch({"word": hashes.view(np.int64), "uses": counts})
 
-    partial_counts = trusted.mapInArrow(count_words, "word BIGINT, uses BIGINT")
+    partial_counts = map_texts(trusted, count_words, "word BIGINT, uses BIGINT")
     words = stored(summarise(partial_counts, "word", uses="sum(uses)"), "word-counts")
     # N words have fewer than sqrt(2 N) different frequencies.
     spectrum = summarise(words, "uses", words="count(*)").toArrow()
@@ -281,7 +281,7 @@ def _replicas(coding: _Coding, texts: DataFrame) -> np.ndarray:
             yield pa.record_batch({"shard": shards, "lookups": lookups})
 
     sample = texts.sample(PROBED_SHARE, seed=0)
-    sent = sample.mapInArrow(count_lookups, "shard BIGINT, lookups BIGINT")
+    sent = map_texts(sample, count_lookups, "shard BIGINT, lookups BIGINT")
     loads = summarise(sent, "shard", lookups="sum(lookups)").toArrow()
     lookups = np.bincount(loads["shard"].to_numpy(), loads["lookups"].to_numpy(), coding.shards)
     fair = lookups / max(lookups.sum(), 1) * max(shuffle_width(texts.sparkSession), coding.shards)
@@ -328,7 +328,7 @@ def _score_wave(model: TrigramModel, texts: DataFrame, replicas: np.ndarray) ->
         texts.sparkSession, enumerate(owners_of(replicas).tolist()), "task INT, shard INT"
     )
     served = model.counts.join(F.broadcast(servers), "shard").select("task", "packet", "order")
-    requests = _with_order(relayed(texts.mapInArrow(ask, PACKET_SCHEMA), tasks), 0)
+    requests = _with_order(relayed(map_texts(texts, ask, PACKET_SCHEMA), tasks), 0)
     met = served.union(requests).repartitionById(tasks, "task")
     answers = met.sortWithinPartitions(F.desc("order")).mapInArrow(answer, PACKET_SCHEMA)
     schema = "text_key BIGINT, log_sum DOUBLE, predicted BIGINT"

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.scalars import literal
 from kerbflow.llm.arrays import mix, owners_of, ranges
-from kerbflow.llm.blocks import Batches, text_blocks
+from kerbflow.llm.blocks import Batches, map_texts, text_blocks
 from kerbflow.llm.words import NON_SPACE, Words
 from kerbflow.operators.frames import broadcast_if_small, derive, local_table, summarise
 from kerbflow.operators.ordering import first_per_key, running_before
@@ -217,4 +217,4 @@ def _sizes(docs: DataFrame) -> DataFrame:
     kinds = {"doc_id": "bigint", "source": "string", "text": "string"}
     needed = (f"{kind}(c{docs.columns.index(name)}) AS {name}" for name, kind in kinds.items())
     rows = _with_row_key(docs).selectExpr("row_key", *needed)
-    return rows.mapInArrow(count_words, "row_key BINARY, doc_id BIGINT, source STRING, size BIGINT")
+    return map_texts(rows, count_words, "row_key BINARY, doc_id BIGINT, source STRING, size BIGINT")

@@ -177,6 +177,7 @@ def per_shard(
     """Give each shard a task of its own, and call ``work`` there with all its records' columns."""
 
     def run(batches: Batches) -> Batches:
+        pa.default_memory_pool().release_unused()
         return (work(*columns) for columns in collected(unpacked(batches), math.inf))
 
     return relayed(packets, shards).repartitionById(shards, "shard").mapInArrow(run, schema)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from kerbflow.llm.arrays import (
     GOLDEN, cut_out, flat_bytes, lists, merge_spans, mix, octets, owners_of, ranges, runs,
 )
-from kerbflow.llm.blocks import Batches, text_blocks, with_block_columns
+from kerbflow.llm.blocks import Batches, map_texts, text_blocks, with_block_columns
 from kerbflow.llm.packets import (
     PACKET_SCHEMA, PROBED_SHARE, Column, by_shard, crowded_keys, deal, per_shard, shards_for,
 )
@@ -65,9 +65,8 @@ def remove_repeated_spans(
     shards = shards_for(texts, SHARD_BYTES)
     crowded = _crowded_minimisers(texts.sample(probed_share, seed=0), window, shards)
     # What a block settles by itself depends on its rows, so a retried task must see the same order.
-    packets = texts.sortWithinPartitions(*_DOCUMENT_KEY).mapInArrow(
-        partial(_send_segments, window=window, shards=shards, crowded=crowded), PACKET_SCHEMA
-    )
+    send = partial(_send_segments, window=window, shards=shards, crowded=crowded)
+    packets = map_texts(texts.sortWithinPartitions(*_DOCUMENT_KEY), send, PACKET_SCHEMA)
     search = partial(_search_shard, window=window, shards=shards)
     found = per_shard(packets, shards, search, PACKET_SCHEMA)
     spans = per_shard(found, shards, _spans_by_document, f"rank BIGINT, text_hash BIGINT, {_SPANS}")
@@ -166,7 +165,7 @@ def _crowded_minimisers(sample: DataFrame, window: int, shards: int) -> np.ndarr
             _, firsts = np.unique(kinds, return_index=True)
             yield pa.record_batch({"key": segments.routes[firsts].astype(np.int64)})
 
-    seen = sample.mapInArrow(distinct_segments, "key BIGINT")
+    seen = map_texts(sample, distinct_segments, "key BIGINT")
     return crowded_keys(seen, shards).astype(np.uint32)
 
 

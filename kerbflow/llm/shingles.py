@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from kerbflow.llm.arrays import bounds_of, byte_strings, flat_bytes, lists, owners_of, ranges, runs
-from kerbflow.llm.blocks import Batches, text_blocks
+from kerbflow.llm.blocks import Batches, map_texts, text_blocks
 from kerbflow.llm.packets import (
     PACKET_SCHEMA, PROBED_SHARE, crowded_keys, deal, per_shard, shards_for,
 )
@@ -42,9 +42,9 @@ def shingle_sets(docs: DataFrame, width: int, probed_share: float = PROBED_SHARE
             yield pa.record_batch({"key": _shingles(block["text"], width)[0]})
 
     sample = derive(texts.sample(probed_share, seed=0), digest=DIGEST)
-    crowded = crowded_keys(sample.mapInArrow(all_shingles, "key BIGINT"), shards)
+    crowded = crowded_keys(map_texts(sample, all_shingles, "key BIGINT"), shards)
     send = partial(_send_shingles, width=width, shards=shards, crowded=crowded)
-    packets = derive(texts, digest=DIGEST).mapInArrow(send, PACKET_SCHEMA)
+    packets = map_texts(derive(texts, digest=DIGEST), send, PACKET_SCHEMA)
     rank = partial(_rank_shingles, shards=shards, crowded=crowded)
     ranked = per_shard(packets, shards, rank, PACKET_SCHEMA)
     return per_shard(ranked, shards, _as_sets, "digest BINARY, size BIGINT, tokens ARRAY<BIGINT>")
