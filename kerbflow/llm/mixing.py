@@ -204,8 +204,9 @@ def _with_row_key(docs: DataFrame) -> DataFrame:
     """The columns under their numbers, and a ``row_key`` that only equal rows share."""
     numbered = [f"c{place}" for place in range(len(docs.columns))]
     text = numbered[docs.columns.index("text")]
+    rows = derive(docs.toDF(*numbered), **{text: f"string({text})"})
     row = ", ".join(f"xxhash64({name}) AS {name}" if name == text else name for name in numbered)
-    return derive(docs.toDF(*numbered), row_key=f"unhex(sha2(to_json(struct({row})), 256))")
+    return derive(rows, row_key=f"unhex(sha2(to_json(struct({row})), 256))")
 
 
 def _sizes(docs: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Rejecting documents that a language model of trusted text finds too surprising."""
+"""Rejecting documents that a language model of trusted text finds too surprising.
+
+This catches markup, symbols and foreign or garbled text. It does not catch ordinary words that are
+merely repeated, which surprise no language model.
+"""
 
 from __future__ import annotations
 

@@ -26,6 +26,8 @@ ANCHORS_BY_LANGUAGE = {
 }
 ANCHORS = tuple(word for words in ANCHORS_BY_LANGUAGE.values() for word in words.split())
 
+THRESHOLD = 0.8
+
 _BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 
 
@@ -91,8 +93,14 @@ def likeness(first: str, second: str, threshold: float = 0.0) -> str:
     return f"IF({whole} * least({lengths}) >= {part} * greatest({lengths}), {measured}, NULL)"
 
 
+def is_match(first: str, second: str, threshold: float = THRESHOLD) -> str:
+    """SQL for whether two fingerprints are in neighbouring partitions and reach the threshold."""
+    own, other = (length_partition(f"size({each})", threshold) for each in (first, second))
+    return f"abs({own} - {other}) <= 1 AND {likeness(first, second, threshold)} IS NOT NULL"
+
+
 def match_fingerprints(
-    docs: DataFrame, threshold: float = 0.8, **settings
+    docs: DataFrame, threshold: float = THRESHOLD, **settings
 ) -> tuple[DataFrame, DataFrame]:
     """Find all documents whose fingerprints are at least ``threshold`` alike.
 

@@ -6,19 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.sources.catalog import table_path
-from kerbflow.sources.files import read_table
-
-SCHEMAS = {
-    "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
-    "labels": "doc_id BIGINT, quality INT",
-    "benchmark": "item_id BIGINT, text STRING",
-    "pages": "page_id BIGINT, url STRING",
-}
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A corpus table from a data folder."""
-    return read_table(spark, table_path(data_dir, table), SCHEMAS[table])
+    """A corpus table from a data folder, with whatever columns it has beside the needed ones.
+
+    ``documents`` has ``doc_id``, ``text``, ``lang`` and ``source``; ``labels`` has ``doc_id`` and
+    ``quality``; ``benchmark`` has ``item_id`` and ``text``; ``pages`` has ``page_id`` and ``url``.
+    """
+    return spark.read.parquet(table_path(data_dir, table))
 
 
 def spare_name(df: DataFrame, stem: str) -> str:

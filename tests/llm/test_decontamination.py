@@ -10,10 +10,9 @@ import pytest
 from kerbflow.definitions import definition
 from kerbflow.llm.decontamination import decontaminate, find_contamination
 from kerbflow.llm.queries import contamination_report
-from kerbflow.llm.tables import SCHEMAS
 from kerbflow.operators.frames import local_table
 from tests.comparing import assert_same
-from tests.llm.corpora import ODD_ROWS, bag, prose, run_sql
+from tests.llm.corpora import ODD_ROWS, SCHEMAS, bag, prose, run_sql
 
 ITEMS = [(n, prose(500 + n, 25)) for n in range(12)] + [
     (20, prose(500, 25)), (21, "ONE"), (22, "of the ka"), (22, "Lo, mi!"), (None, "tu and"),

@@ -15,11 +15,10 @@ from kerbflow.llm.pseudonyms import pseudonymise
 from kerbflow.llm.quality import drop_low_quality
 from kerbflow.llm.repeated_spans import remove_repeated_spans
 from kerbflow.llm.spot_signatures import match_fingerprints, with_signatures
-from kerbflow.llm.tables import SCHEMAS
 from kerbflow.llm.token_counts import count_tokens, tokenizer_file
 from kerbflow.llm.url_filter import Rule, judge_urls
 from kerbflow.operators.frames import local_table
-from tests.llm.corpora import prose
+from tests.llm.corpora import SCHEMAS, prose
 
 ROWS = [
     (1, prose(1, 30), "en", "web", 0),

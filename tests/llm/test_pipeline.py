@@ -8,10 +8,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 import corpus_pipeline
-from kerbflow.llm.tables import SCHEMAS
 from kerbflow.operators.frames import local_table
 from kerbflow.workspace import stored
-from tests.llm.corpora import ODD_ROWS, prose, reworded
+from tests.llm.corpora import ODD_ROWS, SCHEMAS, prose, reworded
 
 # The card number and the junk are made up for the test.
 CARD = "4111111111111111"

@@ -9,9 +9,9 @@ import pytest
 
 from kerbflow.llm import language_model
 from kerbflow.llm.quality import rate_quality
-from kerbflow.llm.tables import SCHEMAS, load
+from kerbflow.llm.tables import load
 from kerbflow.operators.frames import local_table
-from tests.llm.corpora import ODD_ROWS, prose, texts_table
+from tests.llm.corpora import ODD_ROWS, SCHEMAS, prose, texts_table
 
 
 def trigrams(text):
