@@ -43,6 +43,7 @@ from kerbflow.streaming.gps import NormaliserSinks, normalise_pings
 from kerbflow.streaming.logs import open_log
 from kerbflow.streaming.matcher import MatcherSinks, TripMatcher, trip_table
 from kerbflow.streaming.progress import Progress
+from kerbflow.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -340,11 +341,11 @@ def demand_panels(
 ) -> None:
     """Write the latest windows, the pressure map and the top zones from the stored demand."""
     now, zone_map = now or datetime.now(UTC), read_zones(spark, zones)
-    windows = stores.stored_demand(spark, demand, now - stores.DEMAND_RETENTION)
-    windows = windows.where(f"window_start <= {literal(now)}")
-    deliver(dashboards.latest_windows(windows, now), f"{output}/latest_windows", replace)
-    deliver(dashboards.current_pressure(windows, zone_map, now), f"{output}/pressure", replace)
-    deliver(dashboards.most_requested(windows, zone_map, now), f"{output}/top_zones", replace)
+    recent = stores.stored_demand(spark, demand, now - stores.DEMAND_RETENTION)
+    with cached(recent.where(f"window_start <= {literal(now)}")) as windows:
+        deliver(dashboards.latest_windows(windows, now), f"{output}/latest_windows", replace)
+        deliver(dashboards.current_pressure(windows, zone_map, now), f"{output}/pressure", replace)
+        deliver(dashboards.most_requested(windows, zone_map, now), f"{output}/top_zones", replace)
 
 
 def day_report(spark: SparkSession, *, trips: str, day: date) -> None:

@@ -5,17 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from kerbflow.operators.frames import derive, stack
-from kerbflow.operators.ordering import first_per_key, running_before
+from kerbflow.operators.ordering import first_per_key, range_number, running_before
 from kerbflow.plans.messages.fleet import position_spells
 from kerbflow.plans.messages.parsing import IS_AVAILABLE
-from kerbflow.session import concurrently
+from kerbflow.session import concurrently, shuffle_width
 from kerbflow.workspace import checkpoint
 
 _NEVER = f"{2**63 - 1}L"
 
-# Timelines are ordered in blocks of two to this power milliseconds, about a minute.
-_BLOCK_BITS = 16
-
 
 def first_requests(requests: DataFrame) -> DataFrame:
     """Each trip's first request message; later ones are second tries and redeliveries."""
@@ -42,25 +39,21 @@ def supply_at_requests(positions: DataFrame, requests: DataFrame) -> DataFrame:
         lambda: checkpoint(spells),
         lambda: checkpoint(first_requests(requests)),
     )
-    spells = running_before(
-        spells,
-        ["zone_id"],
-        "since, taxi_id",
-        f"shiftright(since, {_BLOCK_BITS})",
-        elders_gone=("max", "until"),
-    )
+    probes = asks.selectExpr("origin_zone AS zone_id", "unix_millis(requested_at) AS at", "trip_id")
+    spells = derive(spells, at="since")
+    block = range_number(stack([spells, probes]), "at", shuffle_width(positions.sparkSession))
+    spells = running_before(spells, ["zone_id"], "at, taxi_id", block, elders_gone=("max", "until"))
     changes = spells.selectExpr(
         "zone_id",
         f"stack(3, since, 1, NULL, nullif(until, {_NEVER}), -1, NULL,"
         " IF(elders_gone >= until, NULL, greatest(since, elders_gone)), 0, struct(since, taxi_id))"
         " AS (at, change, new_oldest)",
     ).where("at IS NOT NULL")
-    probes = asks.selectExpr("origin_zone AS zone_id", "unix_millis(requested_at) AS at", "trip_id")
     timeline = running_before(
         stack([changes, probes]),
         ["zone_id"],
         "at, trip_id NULLS FIRST",
-        f"shiftright(at, {_BLOCK_BITS})",
+        block,
         available_taxis=("sum", "change"),
         oldest=("max", "new_oldest"),
     )

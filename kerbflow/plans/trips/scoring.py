@@ -10,14 +10,13 @@ from kerbflow.functions.scalars import finite_or_null
 from kerbflow.operators.frames import derive, stack, summarise
 from kerbflow.plans.trips.curation import located_trips
 from kerbflow.sources.catalog import read_input
-from kerbflow.workspace import stored
 
 
 def submission_scores(estimates: DataFrame, trips: DataFrame) -> DataFrame:
     """Per submission, the RMSE of its travel times and the mean miss of its destinations.
 
-    Guesses without a trip id stay out of the join. The trips are stored first, which lets Spark
-    share a much-guessed trip among tasks.
+    Guesses without a trip id stay out of the join. The trips should be stored, as those of
+    :func:`located_trips` are, which lets Spark share a much-guessed trip among tasks.
     """
     truth = trips.selectExpr(
         "trip_id",
@@ -30,7 +29,7 @@ def submission_scores(estimates: DataFrame, trips: DataFrame) -> DataFrame:
         "submission",
         *(f"{finite_or_null(name)} AS {name}" for name in ("travel_sec", *point("dest"))),
     )
-    named = guesses.where("trip_id IS NOT NULL").join(stored(truth, "truth"), "trip_id", "left")
+    named = guesses.where("trip_id IS NOT NULL").join(truth, "trip_id", "left")
     errors = derive(
         stack([named, guesses.where("trip_id IS NULL")]),
         error_sec="travel_sec - true_sec",

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlparse
 
@@ -70,3 +72,12 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     with setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
         df.write.option("parquet.block.size", 16 << 20).parquet(folder, compression="zstd")
     return spark.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors for a ``with`` block. What one of them loses is read again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()

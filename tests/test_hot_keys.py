@@ -8,13 +8,14 @@ from datetime import datetime
 import pytest
 
 from kerbflow.operators import ordering
-from kerbflow.operators.frames import summarise
+from kerbflow.operators.frames import local_table, summarise
 from kerbflow.plans.messages import lateness
 from kerbflow.plans.roads.mapping import routed_trips
 from kerbflow.plans.roads.network import RoadNetwork
+from kerbflow.plans.trips.curation import located_trips
 from kerbflow.plans.trips.scoring import submission_scores
 from kerbflow.session import setting
-from kerbflow.sources.catalog import load
+from kerbflow.sources.catalog import SCHEMAS, load
 from kerbflow.streaming.archive import archive_logs
 from kerbflow.streaming.logs import FileLog
 from kerbflow.workspace import checkpoint
@@ -73,14 +74,13 @@ def test_ranges_rise_and_are_evenly_filled(spark, ranges):
 
 
 def test_a_much_guessed_trip_is_split(spark, small_joins_count_as_large):
-    trips = spark.range(3000).selectExpr(
-        "string(id) AS trip_id", "3 AS gps_point_count", "1D AS last_lon", "1D AS last_lat"
-    )
+    rows = [made_up.trip(str(number), [[1, 1]] * 3) for number in range(3000)]
+    trips = located_trips(local_table(spark, rows, SCHEMAS["taxi_trips"]))
     estimates = spark.range(30_000, numPartitions=6).selectExpr(
         "string(CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 2999 END) AS trip_id",
         "'team' AS submission", "33D AS travel_sec", "id / 1000 AS dest_lon", "1D AS dest_lat",
     )
-    scores = submission_scores(estimates, trips.dropDuplicates(["trip_id"]))
+    scores = submission_scores(estimates, trips)
     assert splits_a_join(scores)
     assert tuples(scores, "estimates", "unknown_trips", "rmse_sec") == [(30_000, 10_000, 3.0)]
 
