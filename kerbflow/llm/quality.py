@@ -17,7 +17,7 @@ from kerbflow.workspace import stored
 _TEXT_KEY = "xxhash64(string(text))"
 
 # Quantiles are taken over perplexities rounded up by at most a thousandth, which leaves a language
-# a bounded number of different values.
+# a bounded number of different values. Tasks count those before the shuffle.
 _STEPS_PER_NAT = 1000
 _STEP = f"ceil(ln(perplexity) * {_STEPS_PER_NAT})"
 
@@ -51,27 +51,14 @@ def rate_quality(
     scores = stored(language_model.perplexities(model, docs), "perplexities")
     rated = docs.drop("text").join(good, "doc_id", "left").join(scores, "text_key", "left")
     rated = stored(rated, "rated-documents")
-    steps = summarise(
-        rated.dropna(subset="perplexity"),
-        "lang",
-        f"{_STEP} AS step",
-        texts="count(*)",
-        trusted="count(trusted)",
-        unseen=f"count_if(trusted AND {held_out})",
-    )
 
-    def reached(counted: str, quantile: float) -> str:
-        so_far = f"sum({counted}) OVER (PARTITION BY lang ORDER BY step)"
-        in_all = f"sum({counted}) OVER (PARTITION BY lang)"
-        return f"IF({counted} > 0 AND {so_far} >= {quantile} * {in_all}, step, NULL)"
+    def quantile(fraction: float, among: str) -> str:
+        step = f"percentile_disc({fraction}) WITHIN GROUP (ORDER BY {_STEP}) FILTER (WHERE {among})"
+        return f"exp({step} / {_STEPS_PER_NAT})"
 
-    marked = derive(
-        steps, texts=reached("texts", corpus_quantile), unseen=reached("unseen", trusted_quantile)
-    )
-    highest = f"greatest(min(texts), min(unseen) + ln({literal(margin)}) * {_STEPS_PER_NAT})"
-    limits = summarise(
-        marked, "lang", limit=f"IF(sum(trusted) > 0, exp({highest} / {_STEPS_PER_NAT}), NULL)"
-    )
+    unseen = quantile(trusted_quantile, f"trusted AND {held_out}")
+    higher = f"greatest({quantile(corpus_quantile, 'true')}, {literal(margin)} * {unseen})"
+    limits = summarise(rated, "lang", limit=f"IF(bool_or(trusted), {higher}, NULL)")
     return attach(rated, _join_side(limits, "perplexity-limits"), lang="lang").selectExpr(
         "doc_id", "lang", "text_key", "perplexity", "limit",
         "coalesce(perplexity <= limit, perplexity IS NOT NULL) AS keep",
