@@ -129,7 +129,7 @@ def test_single_rows_are_forecast_like_their_days(spark, data_dir, trained, feat
         "zone_id", "slot_start + INTERVAL 29 MINUTES AS at", "predicted_demand AS expected"
     )
     odd = [(404, datetime(2014, 5, 2), None), (1, None, None)]
-    asks = asks.union(local_table(spark, odd, asks.schema.toDDL()))
+    asks = asks.union(local_table(spark, odd, "zone_id BIGINT, at TIMESTAMP, expected DOUBLE"))
     rows = records(model.forecast_rows(asks, *paths))
     assert len(rows) == 2 * 6 * 48 + 2
     assert [row["predicted_demand"] for row in rows] == [row["expected"] for row in rows]
