@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from kerbflow.llm.arrays import (
-    GOLDEN, cut_out, flat_bytes, lists, merge_spans, mix, octets, owners_of, ranges, runs,
+    GOLDEN, bounds_of, cut_out, flat_bytes, lists, merge_spans, mix, octets, owners_of, ranges,
+    runs,
 )
 from kerbflow.llm.blocks import Batches, map_texts, text_blocks, with_block_columns
 from kerbflow.llm.packets import (
@@ -64,8 +65,8 @@ def remove_repeated_spans(
     texts = docs.selectExpr(*keys, "string(text) AS text").where(f"octet_length(text) >= {window}")
     shards = shards_for(texts, SHARD_BYTES)
     crowded = _crowded_minimisers(texts.sample(probed_share, seed=0), window, shards)
-    # What a block settles by itself depends on its rows, so a retried task must see the same order.
     send = partial(_send_segments, window=window, shards=shards, crowded=crowded)
+    # What a block settles by itself depends on its rows, so a retried task must see the same order.
     packets = map_texts(texts.sortWithinPartitions(*_DOCUMENT_KEY), send, PACKET_SCHEMA)
     search = partial(_search_shard, window=window, shards=shards)
     found = per_shard(packets, shards, search, PACKET_SCHEMA)
@@ -223,8 +224,8 @@ def _search_shard(*columns: Column, window: int, shards: int) -> pa.RecordBatch:
     sorts = min(len(unsettled) // _SEGMENTS_PER_SORT + 1, _PARTS_PER_SHARD)
     for _, chosen in by_shard(parts[unsettled] % sorts):
         places = unsettled[chosen]
-        which, first, count = _repeats(segments.take(places), ranks[places], window)
-        found.append((places[which], first, first + count + window - 1))
+        which, starts, ends = _repeats(segments.take(places), ranks[places], window)
+        found.append((places[which], starts, ends))
     places, starts, ends = map(np.concatenate, zip(*found, strict=True))
     firsts, lengths = runs(ranks, text_hashes)
     owners = firsts.repeat(lengths)[places]
@@ -246,39 +247,47 @@ def _spans_by_document(*columns: np.ndarray) -> pa.RecordBatch:
     })
 
 
+def _equal_windows(segments: pa.Array, window: int) -> tuple[np.ndarray, ...]:
+    """The windows that occur more than once: segment, offset, and a number that equal ones share.
+
+    They are the neighbours in the suffix array whose common prefix is a whole window.
+    """
+    text, bounds = flat_bytes(segments)
+    counts = np.diff(bounds) - window + 1
+    layout = np.column_stack([counts, np.full(len(counts), window - 1)]).ravel()
+    starts_window = np.repeat(np.tile([True, False], len(counts)), layout)
+    order, shared = suffix_array(text, starts_window, window)
+
+    equals_previous = np.append(shared == window, False)
+    repeated = np.flatnonzero(equals_previous[:-1] | equals_previous[1:])
+    numbers = np.cumsum(~equals_previous[repeated]) - 1
+    by_position = np.argsort(order[repeated])
+    positions = order[repeated][by_position]
+    owners = np.searchsorted(bounds, positions, side="right") - 1
+    return owners, positions - bounds[owners], numbers[by_position]
+
+
 def _repeats(segments: pa.Array, ranks: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """The runs of windows that also occur under a lower rank: segment, first window and number.
+    """The spans that also occur under a lower rank: segment, start and end.
 
-    Equal segments enter the suffix array once, under the lowest of their ranks.
+    Equal segments are one *kind* and enter the suffix array once. All but its lowest-ranked holders
+    are repeats as a whole; those are judged window by window.
     """
     encoded = segments.dictionary_encode()
     kinds = encoded.indices.to_numpy()
-    text, bounds = flat_bytes(encoded.dictionary)
-    counts = np.diff(bounds) - window + 1
-    layout = np.column_stack([counts, np.full(len(counts), window - 1)]).ravel()
-    is_window = np.repeat(np.tile([True, False], len(counts)), layout)
-    order, shared = suffix_array(text, is_window, window)
-
-    continues = np.append(shared == window, False)
-    in_runs = np.flatnonzero(continues[:-1] | continues[1:])
-    run_of = np.cumsum(~continues[in_runs]) - 1
-    by_position = np.argsort(order[in_runs])
-    positions, run_of = order[in_runs][by_position], run_of[by_position]
-    kind_bounds = np.searchsorted(positions, bounds)
-    per_kind = np.diff(kind_bounds)
     kind_ranks = _earliest(kinds, ranks)
-    first_seen = _earliest(run_of, np.repeat(kind_ranks, per_kind))[run_of]
+    window_kinds, offsets, numbers = _equal_windows(encoded.dictionary, window)
+    window_ranks = kind_ranks[window_kinds]
+    is_later = window_ranks > _earliest(numbers, window_ranks)[numbers]
+    per_kind = np.bincount(window_kinds[is_later], minlength=len(kind_ranks))
 
     is_copy = ranks > kind_ranks[kinds]
-    copies, originals = np.flatnonzero(is_copy), np.flatnonzero(~is_copy)
-    asked = ranges(kind_bounds[kinds[originals]], per_kind[kinds[originals]])
-    askers = np.repeat(originals, per_kind[kinds[originals]])
-    is_repeat = ranks[askers] > first_seen[asked]
-    asked, askers = asked[is_repeat], askers[is_repeat]
+    copies, own_windows = np.flatnonzero(is_copy), np.where(is_copy, 0, per_kind[kinds])
+    starts = offsets[is_later][ranges(bounds_of(per_kind)[kinds], own_windows)]
     return (
-        np.concatenate([copies, askers]),
-        np.concatenate([np.zeros_like(copies), positions[asked] - bounds[kinds[askers]]]),
-        np.concatenate([counts[kinds[copies]], np.ones_like(askers)]),
+        np.concatenate([copies, owners_of(own_windows)]),
+        np.concatenate([np.zeros_like(copies), starts]),
+        np.concatenate([np.diff(flat_bytes(segments)[1])[copies], starts + window]),
     )
 
 
