@@ -22,7 +22,7 @@ from kerbflow.operators.zones import ZoneMap
 from kerbflow.sinks.tables import Layout, ParquetTable
 from kerbflow.sources.catalog import load, load_zones, read_input, read_zones
 from kerbflow.sources.files import spread
-from kerbflow.workspace import checkpoint_with, new_folder
+from kerbflow.workspace import checkpoint, checkpoint_with, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -173,7 +173,7 @@ def located_trips(raw: DataFrame) -> DataFrame:
         is_listed = raw.trip_id.eqNullSafe(ids.open_id)
         tied = raw.join(broadcast_if_small(ids, found["open"]), is_listed, "semi")
         settled = derive(kept_trips(tied), outline=_outline(), is_open="false")
-        trips = trips.where("NOT is_open").union(settled.select(trips.columns))
+        trips = trips.where("NOT is_open").union(checkpoint(settled.select(trips.columns)))
     event_time = f"{from_epoch_seconds('start_epoch')} AS event_time"
     recorded = trips.selectExpr("*", event_time, "outline.*")
     mapped = {}
