@@ -18,7 +18,7 @@ from kerbflow.llm.words import NON_SPACE, Words, gram_hashes
 from kerbflow.operators.frames import derive
 
 # A shard counts the shingles of this much text.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 12 << 20
 
 _DIGEST_BYTES = 16
 DIGEST = f"substring(unhex(sha2(coalesce(string(text), ''), 256)), 1, {_DIGEST_BYTES})"
@@ -31,8 +31,8 @@ def shingle_sets(docs: DataFrame, width: int, probed_share: float = PROBED_SHARE
     """For each distinct text with words, its ``digest``, the ``size`` of its set and ``tokens``.
 
     A token is a shingle that other texts have too, as a hash under a few bits that rise with the
-    number of those texts, so that ascending tokens are rarest first. Shingles that would flood the
-    shard that counts them are not sent there, as they come last in any case.
+    number of those texts, so that ascending tokens are rarest first. A shingle that would flood
+    the shard that counts it is scattered over all shards, as it comes last in any case.
     """
     texts = docs.selectExpr("string(text) AS text")
     shards = shards_for(texts, SHARD_BYTES)
@@ -80,13 +80,13 @@ def _send_shingles(batches: Batches, width: int, shards: int, crowded: np.ndarra
         firsts, lengths = runs(rows)
         sizes = np.zeros(len(rows), np.int32)
         sizes[firsts] = lengths
-        routes = np.where(np.isin(shingles, crowded), high[rows], shingles) % shards
+        routes = (shingles + high[rows] * np.isin(shingles, crowded)) % shards
         yield deal([high[rows], low[rows], sizes, shingles], routes, shards)
 
 
 def _rank_shingles(*columns: np.ndarray, shards: int, crowded: np.ndarray) -> pa.RecordBatch:
     """Count a shard's shingles over distinct texts, and send the shared ones on by text."""
-    high, low, _, shingles = columns
+    high, low, sizes, shingles = columns
     # A text's shingles ascend, so a fall tells two copies apart that arrive one after the other.
     starts, counts = runs(high, low, np.cumsum(np.diff(shingles, prepend=-1) <= 0))
     by_text = np.lexsort([low[starts], high[starts]])
@@ -99,7 +99,7 @@ def _rank_shingles(*columns: np.ndarray, shards: int, crowded: np.ndarray) -> pa
     ranks = np.empty(len(shingles), np.int8)
     ranks[order] = np.minimum(3 * np.log2(holders), _COMMONEST).astype(np.int8).repeat(holders)
     ranks[np.isin(shingles, crowded)] = _COMMONEST
-    wanted = np.flatnonzero(ranks + columns[2][places])
+    wanted = np.flatnonzero(ranks + sizes[places])
     high, low, sizes, shingles = (column[places[wanted]] for column in columns)
     ranks = ranks[wanted].astype(np.int64)
     tokens = np.where(ranks, ranks << _HASH_BITS | shingles, 0)
