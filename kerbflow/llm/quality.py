@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from kerbflow.functions.scalars import hash_uniform, literal
 from kerbflow.llm import language_model
 from kerbflow.llm.tables import attach
-from kerbflow.operators.frames import broadcast_if_small, derive, summarise
+from kerbflow.operators.frames import broadcast_if_small, summarise
 from kerbflow.workspace import stored
 
 _TEXT_KEY = "xxhash64(string(text))"
