@@ -21,7 +21,7 @@ from kerbflow.operators.ordering import first_per_key
 from kerbflow.operators.zones import ZoneMap
 from kerbflow.sinks.tables import Layout, ParquetTable
 from kerbflow.sources.catalog import load, load_zones, read_input, read_zones
-from kerbflow.sources.files import spread
+from kerbflow.sources.files import needs_spreading, spread
 from kerbflow.workspace import checkpoint, checkpoint_with, new_folder
 
 log = logging.getLogger(__name__)
@@ -161,26 +161,39 @@ def outlined_trips(raw: DataFrame) -> DataFrame:
     )
 
 
+def _chosen_by_polyline(raw: DataFrame) -> DataFrame:
+    """The stored outlines of the :func:`kept_trips`."""
+    columns = ("trip_id", *VERSION_COLUMNS[:-1], f"{_outline()} AS outline")
+    return checkpoint(kept_trips(raw).selectExpr(*columns))
+
+
+def _chosen_by_outline(raw: DataFrame) -> DataFrame:
+    """The same rows; whole polylines are read again, and shuffled, only for open trips."""
+    trips, found = checkpoint_with(outlined_trips(raw), open="count_if(is_open)")
+    settled = trips.where("NOT is_open").drop("is_open")
+    if not found["open"]:
+        return settled
+    ids = trips.where("is_open").selectExpr("trip_id AS open_id")
+    is_listed = raw.trip_id.eqNullSafe(ids.open_id)
+    tied = raw.join(broadcast_if_small(ids, found["open"]), is_listed, "semi")
+    return settled.union(_chosen_by_polyline(tied))
+
+
 def located_trips(raw: DataFrame) -> DataFrame:
     """The kept trips, stored with their ends in place of the polyline.
 
     ``first`` and ``last`` are the points as recorded, ``origin`` and ``dest`` those in the city.
-    Whole polylines are read again, and shuffled, only for trips whose outline is open.
+    Polylines stay out of the shuffle, unless the input is so small that sharing it among the cores
+    brings each trip's rows together anyway. The rows are the same either way.
     """
-    trips, found = checkpoint_with(outlined_trips(raw), open="count_if(is_open)")
-    if found["open"]:
-        ids = trips.where("is_open").selectExpr("trip_id AS open_id")
-        is_listed = raw.trip_id.eqNullSafe(ids.open_id)
-        tied = raw.join(broadcast_if_small(ids, found["open"]), is_listed, "semi")
-        settled = derive(kept_trips(tied), outline=_outline(), is_open="false")
-        trips = trips.where("NOT is_open").union(checkpoint(settled.select(trips.columns)))
+    trips = _chosen_by_polyline(raw) if needs_spreading(raw) else _chosen_by_outline(raw)
     event_time = f"{from_epoch_seconds('start_epoch')} AS event_time"
     recorded = trips.selectExpr("*", event_time, "outline.*")
     mapped = {}
     for end, at in zip(ENDS, (point("first"), point("last")), strict=True):
         mapped |= zip(point(end), into_city(at), strict=True)
         mapped[f"{end}_clamped"] = f"NOT {city.RECORDED_FRAME.contains(at)}"
-    return derive(recorded.drop("outline", "is_open", "missing_data"), **mapped)
+    return derive(recorded.drop("outline", "missing_data"), **mapped)
 
 
 def zoned_trips(raw: DataFrame, zones: ZoneMap, ends: Sequence[str] = ENDS) -> DataFrame:

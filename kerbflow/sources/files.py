@@ -177,13 +177,15 @@ def from_first_readable(paths: Sequence[str], read: Callable[[str], T]) -> T:
     raise FileNotFoundError(f"no readable table at any of: {', '.join(paths)}")
 
 
+def needs_spreading(df: DataFrame) -> bool:
+    """Whether a scan is too small to be split among all cores, as micro-batches are."""
+    enough_splits = parallelism(df.sparkSession) * _LEAST_SPLIT_BYTES * 3 // 4
+    return df.isStreaming or _WORTH_SPREADING_BYTES <= estimated_bytes(df) < enough_splits
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """Share a scan among all cores if it is too small to be split among them, as micro-batches are.
+    """Share a scan that :func:`needs_spreading` among all cores.
 
     Compressed text costs far more to parse than its size suggests. Large inputs stay as they are.
     """
-    cores = parallelism(df.sparkSession)
-    too_few_splits = range(_WORTH_SPREADING_BYTES, cores * _LEAST_SPLIT_BYTES * 3 // 4)
-    if df.isStreaming or estimated_bytes(df) in too_few_splits:
-        return df.repartition(cores, key)
-    return df
+    return df.repartition(parallelism(df.sparkSession), key) if needs_spreading(df) else df

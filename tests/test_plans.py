@@ -8,6 +8,7 @@ import pytest
 
 from kerbflow.operators.frames import local_table
 from kerbflow.operators.zones import INLINE_ZONES, ZoneMap, clean_zones
+from kerbflow.plans.trips import curation
 from kerbflow.plans.trips.curation import located_trips, outlined_trips, zoned_trips
 from kerbflow.queries import all_queries
 from kerbflow.sources.catalog import SCHEMAS, load
@@ -55,6 +56,17 @@ def test_only_tied_trips_carry_polylines_through_a_shuffle(spark, capsys):
     assert found == [("apart", 1, 41.11), ("copied", 3, 41.151111), ("tied", 4, 41.13)]
 
 
+@pytest.mark.parametrize("folder", ["town_dir", "sample_dir"])
+def test_small_and_large_inputs_keep_the_same_trips(spark, request, monkeypatch, folder):
+    raw = load(spark, request.getfixturevalue(folder), "taxi_trips")
+
+    def located(is_small: bool) -> list[tuple]:
+        monkeypatch.setattr(curation, "needs_spreading", lambda _: is_small)
+        return tuples(located_trips(raw).drop("event_time"))
+
+    assert located(True) == located(False) != []
+
+
 @pytest.mark.parametrize("name", ["position_gaps", "recent_positions", "active_fleet_approx"])
 def test_filters_do_not_repeat_the_parsing(plan_of, name):
     """Beside the one full parse, each of three text members has a type lookup for rare values."""
