@@ -24,7 +24,7 @@ from kerbflow.operators.zones import ZoneMap
 from kerbflow.plans.dispatch.availability import first_requests
 from kerbflow.plans.messages.parsing import IS_AVAILABLE
 from kerbflow.session import concurrently, shuffle_width
-from kerbflow.workspace import checkpoint, checkpoint_with
+from kerbflow.workspace import checkpoint, checkpoint_with, stored
 
 TICK_SECONDS = 10
 LEAST_ETA_SECONDS = 10
@@ -121,8 +121,8 @@ class _Ticks:
             lambda: checkpoint_with(asks, first="min(tick)", last="max(tick)", count="count(*)"),
         )
         self._supply = IntervalCover(spells, "zone_id", seen["first"] or 0, seen["last"] or 0)
-        crowds = summarise(self._asks, "tick", size="count(*)").where(f"size > {requests_per_task}")
-        self._split = seen["count"] > requests_per_task and not crowds.isEmpty()
+        self._requests_per_task = requests_per_task
+        self._split = seen["count"] > requests_per_task and self._has_crowd(self._asks)
 
     def with_taxis(self, seats: DataFrame) -> DataFrame:
         """Add the taxi on each request's seat, if there is one."""
@@ -141,20 +141,26 @@ class _Ticks:
         A queue opens with a row that is ``worth`` its spare taxis. Requests cost one each, and get
         a seat while the running balance holds. The first pass serves the own zone. Later ones
         take only the requests that are left, and the queues of their ticks that still have taxis.
+        Where many are left, those that cannot be served are first turned away by counting.
         """
         openings = derive(self._supply.count(self._all_queues(zones), "worth"), fallback_rank="-1")
         rows = stack([derive(self._asks, worth="-1L"), openings])
-        rows, waiting = self._queue_up(rows, {0: "zone_id"})
+        rows, waiting = _queue_up(rows, {0: "zone_id"}, self._split)
         taxis = rows.where("fallback_rank < 0").selectExpr(*_QUEUE, "worth AS taxis")
-        settled = []
+        settled, split = [], False
+        if waiting > self._requests_per_task:
+            hopeless, rows = _turn_away(rows)
+            settled.append(hopeless)
+            split = self._split and self._has_crowd(rows.where("fallback_rank IS NULL"))
         for ranks in batched(range(1, zones.count), STEPS_PER_PASS):
             if not waiting:
                 break
             left = _with_nearby(rows.where("fallback_rank IS NULL"), zones, ranks)
             settled += [rows.where("fallback_rank >= 0"), left.where("nearby IS NULL")]
-            rows, waiting = self._queue_up(
+            rows, waiting = _queue_up(
                 stack([left.where("nearby IS NOT NULL"), _reopened(rows)]),
                 {rank: f"nearby[{step}]" for step, rank in enumerate(ranks)},
+                split,
             )
         requests = stack([*settled, rows.where("trip_id IS NOT NULL")]).join(taxis, _QUEUE, "left")
         place = "IF(fallback_rank IS NULL, NULL, taxis - balance) AS place"
@@ -167,21 +173,40 @@ class _Ticks:
         other_queues = others.selectExpr("tick", "explode(other_zones)")
         return self._asks.select(*_QUEUE).union(other_queues).distinct()
 
-    def _queue_up(self, rows: DataFrame, zone_by_rank: Mapping[int, str]) -> tuple[DataFrame, int]:
-        """Let waiting requests try one zone after another, behind those already seated there.
+    def _has_crowd(self, requests: DataFrame) -> bool:
+        sizes = summarise(requests, "tick", size="count(*)")
+        return not sizes.where(f"size > {self._requests_per_task}").isEmpty()
 
-        Also returns how many still wait. No step leaves its tick, so unless a tick must be split,
-        all steps share one shuffle.
-        """
-        if not self._split:
-            rows = rows.repartition(shuffle_width(rows.sparkSession), "tick")
-        in_turn = f"fallback_rank NULLS LAST, {_ARRIVAL}"
-        for rank, zone in zone_by_rank.items():
-            rows = derive(rows, zone_id=f"IF(fallback_rank IS NULL, {zone}, zone_id)")
-            rows = running_total(rows, _QUEUE, in_turn, "worth", "balance", self._split)
-            rows = derive(rows, fallback_rank=f"nvl(fallback_rank, IF(balance < 0, NULL, {rank}))")
-        rows, seen = checkpoint_with(rows.drop("nearby"), waiting="count_if(balance < 0)")
-        return rows, seen["waiting"]
+
+def _queue_up(
+    rows: DataFrame, zone_by_rank: Mapping[int, str], split: bool
+) -> tuple[DataFrame, int]:
+    """Let waiting requests try one zone after another, behind those already seated there.
+
+    Also returns how many still wait. No step leaves its tick, so unless a tick must be ``split``,
+    all steps share one shuffle.
+    """
+    if not split:
+        rows = rows.repartition(shuffle_width(rows.sparkSession), "tick")
+    in_turn = f"fallback_rank NULLS LAST, {_ARRIVAL}"
+    for rank, zone in zone_by_rank.items():
+        rows = derive(rows, zone_id=f"IF(fallback_rank IS NULL, {zone}, zone_id)")
+        rows = running_total(rows, _QUEUE, in_turn, "worth", "balance", split)
+        rows = derive(rows, fallback_rank=f"nvl(fallback_rank, IF(balance < 0, NULL, {rank}))")
+    rows, seen = checkpoint_with(rows.drop("nearby"), waiting="count_if(balance < 0)")
+    return rows, seen["waiting"]
+
+
+def _turn_away(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Once the own zones are served: the requests that no other zone can serve, and all other rows.
+
+    The requests of one origin ask the same zones, and keep their order. One that is further back
+    than its whole tick has spare taxis therefore never gets its turn.
+    """
+    spare = stored(summarise(_reopened(rows), "tick", spare="sum(worth)"), "spare-taxis")
+    counted = rows.join(spare, "tick", "left")
+    has_chance = "balance + coalesce(spare, 0) >= 0"
+    return counted.where(f"NOT {has_chance}").drop("spare"), counted.where(has_chance).drop("spare")
 
 
 def _with_nearby(requests: DataFrame, zones: ZoneMap, ranks: Sequence[int]) -> DataFrame:

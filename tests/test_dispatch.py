@@ -5,10 +5,12 @@ from __future__ import annotations
 import pytest
 
 from kerbflow.definitions import definition
-from kerbflow.operators.zones import ZoneMap
+from kerbflow.operators.frames import derive, local_table
+from kerbflow.operators.zones import ZoneMap, clean_zones
 from kerbflow.plans.dispatch import batched
 from kerbflow.plans.messages.parsing import load_positions, load_requests
-from tests.comparing import assert_same, run_sql
+from kerbflow.sources.catalog import SCHEMAS
+from tests.comparing import assert_same, run_sql, tuples
 
 
 @pytest.fixture(scope="module")
@@ -30,3 +32,33 @@ def test_a_search_of_several_passes(logs, town_dir, town_zones, monkeypatch):
     monkeypatch.setattr(batched, "STEPS_PER_PASS", 2)
     matches = batched.match_across_zones(*logs, ZoneMap(town_zones.frame, inline_limit=2))
     assert_same(matches, run_sql(definition("match_with_fallback"), town_dir))
+
+
+@pytest.mark.parametrize(("requests_per_task", "stays_crowded"), [(3, False), (2, True)])
+def test_most_of_a_crowd_is_turned_away_by_counting(
+    spark, monkeypatch, requests_per_task, stays_crowded
+):
+    boxes = [(zone, None, lon, lon + 1, 0, 1) for zone, lon in [(1, 0), (2, 1), (3, 3)]]
+    zones = ZoneMap(clean_zones(local_table(spark, boxes, SCHEMAS["city_zones"])))
+    taxis = [("a", 1), ("b", 2), ("c", 2), ("d", 3)]
+    positions = derive(
+        local_table(spark, taxis, "taxi_id STRING, zone_id BIGINT"),
+        msg_id="0L", event_time="timestamp_millis(0)", status="'available'", lon="0D", lat="0D",
+    )
+    asks = [(f"west{n}", 1, 10 * n) for n in range(40)] + [("east0", 3, 5), ("east1", 3, 15)]
+    requests = derive(
+        local_table(spark, asks, "trip_id STRING, origin_zone BIGINT, msg_id BIGINT"),
+        requested_at="timestamp_millis(msg_id)",
+    )
+    passes, queue_up = [], batched._queue_up
+
+    def record(rows, zone_by_rank, split):
+        passes.append((rows.where("trip_id IS NOT NULL").count(), split))
+        return queue_up(rows, zone_by_rank, split)
+
+    monkeypatch.setattr(batched, "_queue_up", record)
+    matches = batched.match_across_zones(positions, requests, zones, requests_per_task)
+    found = tuples(matches, "trip_id", "taxi_id", "fallback_rank")
+    assert passes == [(42, True), (3, stays_crowded)] and len(found) == 42
+    served = [("east0", "d", 0), ("east1", "c", 1), ("west0", "a", 0), ("west1", "b", 1)]
+    assert [match for match in found if match[1:] != (None, None)] == served
