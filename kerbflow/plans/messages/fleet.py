@@ -20,7 +20,8 @@ SKETCH_BITS = 14
 def position_spells(positions: DataFrame) -> DataFrame:
     """Each taxi's last word for each ``event_time``, with the ``next_time`` that it reported.
 
-    An id that many trackers share is ordered minute by minute, not in one task.
+    An id that many trackers share is ordered minute by minute, not in one task. Times are whole
+    milliseconds, so a minute has at most 60,000 of its rows however busy the id is.
     """
     latest = first_per_key(positions, ["taxi_id", "event_time"], "msg_id DESC")
     minute = slot_number("event_time", 60)
