@@ -5,22 +5,26 @@ so counts are sharded by v. A frequent v is split by u over several *lanes*, con
 each hold a copy of v's bigram counts. Scoring sends every trigram of the corpus to its shard, joins
 it with the counts there, and sums the log-probabilities per text.
 
-Words are runs of anything but white space, with A-Z in lower case. Each frequent word has a code of
-its own, and all others share the remaining codes by hash. Only that vocabulary and one probability
-per code are broadcast.
+The unigram level is sharded too. A shard works out by what factor u and v change the unigram
+probability of w, which depends on that probability only if v w is a known bigram, and those carry
+the count of their w. It multiplies the factor by the unigram probability of v instead. Each word is
+once a w and once a v, and a text's start stands in for its end, so a text's product is the same.
+
+Words are runs of anything but white space, with A-Z in lower case. Words and n-grams are told apart
+by 64-bit hashes, and the vocabulary has no limit.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +39,11 @@ from kerbflow.operators.frames import local_table, stack, summarise
 from kerbflow.session import parallelism, shuffle_width
 from kerbflow.workspace import stored
 
-VOCABULARY_WORDS = 1 << 18
+# This many frequent words travel as short codes instead of hashes. No result depends on it.
+SHORT_CODES = 1 << 18
+
+# Below the unigrams, all known words and this many unseen ones are equally likely.
+UNSEEN_WORDS = 1 << 20
 
 # A shard holds the counts of about this many training words.
 SHARD_WORDS = 2_000_000
@@ -43,57 +51,65 @@ SHARD_WORDS = 2_000_000
 # The shards are joined in this many waves, each of which releases its shuffle files.
 SCORING_WAVES = 3
 
-CODE_BITS = 20
-CODES = 1 << CODE_BITS
 _START, _END, _FIRST_WORD = 0, 1, 2
 
-Counts = tuple[np.ndarray, np.ndarray]
+# Columns with the words of n-grams: v, u, w for trigrams, v, w for bigrams, or a single word.
+Grams = Sequence[np.ndarray]
+
+# The columns of n-grams, followed by their counts.
+Counts = Sequence[np.ndarray]
 
 
 @dataclass(frozen=True)
 class _Coding:
-    """How words become codes and trigrams find their shards.
+    """How words become codes and n-grams find their shards.
 
-    The key of a trigram u v w holds the codes v, u, w from high to low, and that of a bigram v, w.
+    A ``frequent`` word's code follows from its rank, and any other word's code is its whole hash.
     """
 
-    vocabulary: Broadcast
+    frequent: Broadcast
     lanes: Broadcast
     shards: int
 
-    def trigrams(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-        """For each block, the key and the row of the trigram of every word and every text's end."""
-        known = pd.Index(self.vocabulary.value)
-        first_shared = _FIRST_WORD + len(known)
+    def trigrams(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, Grams, np.ndarray]]:
+        """For each block, the trigram and the row of every word and every text's end."""
+        frequent = pd.Index(self.frequent.value)
         for block in text_blocks(batches):
             words = Words.of(block["text"], NON_SPACE)
-            hashes, counts = words.hashes(), words.counts
-            codes = known.get_indexer(hashes) + _FIRST_WORD
-            rare = np.flatnonzero(codes < _FIRST_WORD)
-            codes[rare] = first_shared + hashes[rare] % (CODES - first_shared)
+            hashes, counts = words.hashes().view(np.int64), words.counts
+            ranks = frequent.get_indexer(hashes)
             firsts = bounds_of(counts + 3)[:-1] + 2
-            padded = np.full(len(codes) + 3 * len(block), _START, np.int64)
-            padded[ranges(firsts, counts)] = codes
+            padded = np.full(len(hashes) + 3 * len(block), _START, np.int64)
+            padded[ranges(firsts, counts)] = np.where(ranks < 0, hashes, ranks + _FIRST_WORD)
             padded[firsts + counts] = _END
-            keys = padded[1:-1] << 2 * CODE_BITS | padded[:-2] << CODE_BITS | padded[2:]
             predicted = counts + (counts > 0)
-            yield block, keys[ranges(firsts - 2, predicted)], owners_of(predicted)
+            places = ranges(firsts, predicted)
+            yield block, [padded[places - back] for back in (1, 2, 0)], owners_of(predicted)
+
+    def lanes_of(self, v: np.ndarray) -> np.ndarray:
+        """Over how many shards each word's trigrams are split."""
+        lanes = np.append(self.lanes.value, 1)
+        return lanes[np.minimum(v.view(np.uint64), len(lanes) - 1)]
+
+    def shard_of(self, v: np.ndarray, u: np.ndarray | None = None) -> np.ndarray:
+        """The shard of the trigrams that begin with u v; without u, the first of v's lanes."""
+        first = (mix(v) % self.shards).view(np.int64)
+        if u is None:
+            return first
+        return (first + _keys([v, u]) % self.lanes_of(v)) % self.shards
+
+
+@dataclass(frozen=True)
+class _Smoothing:
+    """The discounts of each order, the sum of unigram counts, and an unseen word's probability."""
 
-    def shard_of(self, keys: np.ndarray, order: int) -> np.ndarray:
-        """The shard of each n-gram; for a bigram, the first of its lanes."""
-        leading = keys >> (order - 1) * CODE_BITS
-        shards = mix(leading) % self.shards
-        if order == 3:
-            lanes = self.lanes.value.view(np.uint64)
-            split = np.flatnonzero(leading < len(lanes))
-            lane = mix(keys[split] >> CODE_BITS) % lanes[leading[split]]
-            shards[split] = (shards[split] + lane) % self.shards
-        return shards.view(np.int64)
+    discounts: dict[int, np.ndarray]
+    total: int
+    unseen: float
 
-    def counted(self, keys: np.ndarray, order: int) -> pa.RecordBatch:
-        """Packets that take the distinct keys with their counts to their shards."""
-        counts = np.unique(keys, return_counts=True)
-        return deal(counts, self.shard_of(counts[0], order), self.shards)
+    def unigram(self, uses: np.ndarray) -> np.ndarray:
+        """The probabilities of words that follow ``uses`` different words."""
+        return (uses - self.discounts[1][np.minimum(uses, 3)]) / max(self.total, 1) + self.unseen
 
 
 @dataclass(frozen=True)
@@ -102,47 +118,40 @@ class TrigramModel:
 
     coding: _Coding
     counts: DataFrame
-    discounts: dict[int, np.ndarray]
-    unigram_probabilities: Broadcast
+    smoothing: _Smoothing
 
 
 def train(
-    trusted: DataFrame, vocabulary_words: int = VOCABULARY_WORDS, shard_words: int = SHARD_WORDS
+    trusted: DataFrame, short_codes: int = SHORT_CODES, shard_words: int = SHARD_WORDS
 ) -> TrigramModel:
     """Count all of every ``text``. Without any words the model finds all words equally likely."""
-    if vocabulary_words > CODES // 2:
-        raise ValueError(f"at most {CODES // 2} words can have codes of their own")
     trusted = trusted.selectExpr("string(text) AS text")
-    coding = _choose_coding(trusted, vocabulary_words, shard_words)
+    coding = _choose_coding(trusted, short_codes, shard_words)
 
     def count_trigrams(batches: Batches) -> Batches:
-        for _, keys, _ in coding.trigrams(batches):
-            yield coding.counted(keys, 3)
+        for _, grams, rows in coding.trigrams(batches):
+            counts = _merged([*grams, np.ones_like(rows)])
+            yield deal(_by_width(counts), coding.shard_of(*counts[:2]), coding.shards)
 
-    def count_continuations(batches: Batches, order: int) -> Batches:
-        """Count each n-gram once for every distinct word that precedes it."""
-        for keys, _ in unpacked(batches):
-            yield coding.counted(keys >> 2 * CODE_BITS << CODE_BITS | keys % CODES, order)
+    def count_bigrams(batches: Batches) -> Batches:
+        """Count each bigram once for every distinct word that precedes it, in the shard of w."""
+        for v, _, w, uses in map(_spelt_out, unpacked(batches)):
+            counts = _merged([v, w, np.ones_like(uses)])
+            yield deal(_by_width(counts), coding.shard_of(counts[1]), coding.shards)
 
-    def add_up(batches: Batches, order: int) -> Batches:
-        counts = _total(unpacked(batches))
-        yield _count_packets(counts, coding.shard_of(counts[0], order))
+    def add_up(batches: Batches) -> Batches:
+        if counts := _total(map(_rejoined, unpacked(batches))):
+            yield packet_rows([(TaskContext.get().partitionId(), _listed(counts))])
 
-    def summed(packets: DataFrame, order: int) -> DataFrame:
+    def gathered(packets: DataFrame, work: Callable[[Batches], Batches]) -> DataFrame:
         met = relayed(packets, coding.shards).repartitionById(coding.shards, "shard")
-        return stored(met.mapInArrow(partial(add_up, order=order), PACKET_SCHEMA), "ngram-counts")
+        return stored(met.mapInArrow(work, PACKET_SCHEMA), "ngram-counts")
 
-    tables = {3: summed(map_texts(trusted, count_trigrams, PACKET_SCHEMA), 3)}
-    for order in (2, 1):
-        continuations = partial(count_continuations, order=order)
-        tables[order] = summed(tables[order + 1].mapInArrow(continuations, PACKET_SCHEMA), order)
-    discounts = _estimate_discounts(tables)
-    unigrams = _Level(_total(unpacked(tables[1].toArrow().to_batches())), discounts[1])
-    probabilities = unigrams.interpolate(np.arange(CODES), np.full(CODES, 1 / CODES))
-    in_lanes = tables[2].mapInArrow(partial(_copy_to_lanes, coding=coding), PACKET_SCHEMA)
-    counts = _with_order(tables[3], 3).union(_with_order(stored(in_lanes, "ngram-counts"), 2))
-    context = trusted.sparkSession.sparkContext
-    return TrigramModel(coding, counts, discounts, context.broadcast(probabilities))
+    trigrams = gathered(map_texts(trusted, count_trigrams, PACKET_SCHEMA), add_up)
+    bigrams = gathered(trigrams.mapInArrow(count_bigrams, PACKET_SCHEMA), add_up)
+    in_lanes = bigrams.mapInArrow(partial(_copy_to_lanes, coding=coding), PACKET_SCHEMA)
+    counts = _with_order(trigrams, 3).union(_with_order(gathered(in_lanes, _lower_orders), 2))
+    return TrigramModel(coding, counts, _estimate_smoothing(trigrams, bigrams))
 
 
 def perplexities(model: TrigramModel, texts: DataFrame, waves: int = SCORING_WAVES) -> DataFrame:
@@ -161,7 +170,7 @@ def perplexities(model: TrigramModel, texts: DataFrame, waves: int = SCORING_WAV
     return summarise(stack(sums), "text_key", perplexity="exp(-sum(log_sum) / sum(predicted))")
 
 
-def _choose_coding(trusted: DataFrame, vocabulary_words: int, shard_words: int) -> _Coding:
+def _choose_coding(trusted: DataFrame, short_codes: int, shard_words: int) -> _Coding:
     def count_words(batches: Batches) -> Batches:
         for block in text_blocks(batches, 8 << 20):
             words = Words.of(block["text"], NON_SPACE)
@@ -174,7 +183,7 @@ def _choose_coding(trusted: DataFrame, vocabulary_words: int, shard_words: int)
     spectrum = summarise(words, "uses", words="count(*)").toArrow()
     spectrum = spectrum.sort_by([("uses", "descending")])
     uses, kinds = spectrum["uses"].to_numpy(), spectrum["words"].to_numpy()
-    too_rare = uses[kinds.cumsum() > vocabulary_words].max(initial=0)
+    too_rare = uses[kinds.cumsum() > short_codes].max(initial=0)
     frequent = words.where(f"uses > {too_rare}").toArrow()
     frequent = frequent.sort_by([("uses", "descending"), ("word", "ascending")])
     spark, total = trusted.sparkSession, int(uses @ kinds)
@@ -183,30 +192,78 @@ def _choose_coding(trusted: DataFrame, vocabulary_words: int, shard_words: int)
     lanes = np.minimum(-(-4 * shards * frequent["uses"].to_numpy() // max(total, 1)), shards)
     lanes = np.concatenate([np.ones(_FIRST_WORD, np.int64), lanes[lanes > 1]])
     broadcast = spark.sparkContext.broadcast
-    return _Coding(broadcast(frequent["word"].to_numpy().view(np.uint64)), broadcast(lanes), shards)
+    return _Coding(broadcast(frequent["word"].to_numpy()), broadcast(lanes), shards)
+
+
+def _keys(grams: Grams) -> np.ndarray:
+    keys = grams[0]
+    for words in grams[1:]:
+        keys = mix(keys).view(np.int64) + words
+    return keys
+
+
+def _by_width(columns: Iterable[np.ndarray]) -> list[np.ndarray]:
+    """Each column as two that add up to it, as short codes and hashes compress better apart."""
+    parts = []
+    for column in columns:
+        short = np.where(column >> 24 == 0, column, 0)
+        parts += [short, column - short]
+    return parts
 
 
-def _count_packets(counts: Counts, shards: np.ndarray) -> pa.RecordBatch:
-    keys, uses = counts
-    return packet_rows((shard, [keys[places], uses[places]]) for shard, places in by_shard(shards))
+def _rejoined(parts: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """The reverse of :func:`_by_width`."""
+    return list(map(np.add, parts[::2], parts[1::2]))
+
+
+def _listed(counts: Counts) -> list[np.ndarray]:
+    """Counts as a list of their words, and sorted n-grams as steps between places in that list.
+
+    A column's steps start anew from 0 wherever an earlier column changes.
+    """
+    *grams, uses = counts
+    places, words = pd.factorize(np.concatenate(grams).view(np.uint64), sort=True)
+    places = places.reshape(len(grams), -1)
+    order = np.lexsort(places[::-1])
+    steps, anew = [], np.zeros(len(uses), bool)
+    for column in places:
+        step = np.diff(column[order], prepend=0)
+        steps.append(np.where(anew, column[order], step))
+        anew |= step != 0
+    return [words.view(np.int64), *steps, uses[order]]
+
+
+def _spelt_out(listed: Sequence[np.ndarray]) -> Counts:
+    """The reverse of :func:`_listed`."""
+    words, *steps, uses = listed
+    grams, anew = [], np.zeros(len(uses), bool)
+    for step in steps:
+        sums = step.cumsum()
+        grams.append(words[sums - np.maximum.accumulate(np.where(anew, sums - step, 0))])
+        anew |= step != 0
+    return [*grams, uses]
+
+
+def _merged(counts: Counts) -> Counts:
+    *grams, uses = counts
+    order = np.lexsort(grams[::-1])
+    starts, _ = runs(*(words[order] for words in grams))
+    return [*(words[order[starts]] for words in grams), np.add.reduceat(uses[order], starts)]
 
 
 def _total(parts: Iterable[Counts]) -> Counts:
-    """Add up counts by key, never holding much more than twice the result."""
+    """Add up counts by n-gram, never holding much more than twice the result."""
 
     def merged(waiting: list[Counts]) -> Counts:
-        keys, uses = map(np.concatenate, zip(*waiting, strict=True))
-        order = keys.argsort(kind="stable")
-        starts, _ = runs(keys := keys[order])
-        return keys[starts], np.add.reduceat(uses[order], starts)
+        return _merged([np.concatenate(pieces) for pieces in zip(*waiting, strict=True)])
 
-    waiting, unmerged = [(np.empty(0, np.int64),) * 2], 0
+    waiting, unmerged = [], 0
     for part in parts:
         waiting.append(part)
         unmerged += len(part[0])
         if unmerged > max(len(waiting[0][0]), SHARD_WORDS):
             waiting, unmerged = [merged(waiting)], 0
-    return merged(waiting)
+    return merged(waiting) if waiting else []
 
 
 def _with_order(packets: DataFrame, order: int) -> DataFrame:
@@ -214,24 +271,44 @@ def _with_order(packets: DataFrame, order: int) -> DataFrame:
 
 
 def _copy_to_lanes(batches: Batches, coding: _Coding) -> Batches:
-    lanes = np.append(coding.lanes.value, 1)
-    for keys, uses in unpacked(batches):
-        copies = lanes[np.minimum(keys >> CODE_BITS, len(lanes) - 1)]
-        shards = ranges(coding.shard_of(keys, 2), copies) % coding.shards
-        yield _count_packets((keys.repeat(copies), uses.repeat(copies)), shards)
-
-
-def _estimate_discounts(tables: dict[int, DataFrame]) -> dict[int, np.ndarray]:
-    def tally(batches: Batches, order: int) -> Batches:
-        for _, uses in unpacked(batches):
-            kinds = np.bincount(np.minimum(uses, 5), minlength=5)[1:5]
-            yield pa.record_batch({"order": [order] * 4, "uses": [1, 2, 3, 4], "kinds": kinds})
-
-    schema = "order BIGINT, uses BIGINT, kinds BIGINT"
-    parts = (table.mapInArrow(partial(tally, order=n), schema) for n, table in tables.items())
-    totals = summarise(stack(parts), "order", "uses", kinds="sum(kinds)").collect()
-    kinds = {(row.order, row.uses): row.kinds for row in totals}
-    return {n: modified_discounts([kinds.get((n, k), 0) for k in (1, 2, 3, 4)]) for n in tables}
+    """Join bigrams sharded by w with w's count, which an unused bigram w w takes to w's lanes."""
+    for v, w, uses in map(_spelt_out, unpacked(batches)):
+        words, places, word_uses = np.unique(w, return_inverse=True, return_counts=True)
+        unigrams = [words, words, np.zeros_like(words), word_uses]
+        for columns in ([v, w, uses, word_uses[places]], unigrams):
+            first = np.where(columns[0] == _END, _START, columns[0])
+            copies = coding.lanes_of(first)
+            shards = ranges(coding.shard_of(first), copies) % coding.shards
+            yield deal(_by_width(each.repeat(copies) for each in columns), shards, coding.shards)
+
+
+def _lower_orders(batches: Batches) -> Batches:
+    """A shard's listed bigrams, followed by the unigram count of each word in the list."""
+    for v, w, uses, word_uses in collected(map(_rejoined, unpacked(batches)), math.inf):
+        listed = _listed([column[uses > 0] for column in (v, w, uses)])
+        unigrams = _Lookup([w], word_uses, 0)(np.where(listed[0] == _START, _END, listed[0]))
+        yield packet_rows([(TaskContext.get().partitionId(), [*listed, unigrams])])
+
+
+def _estimate_smoothing(trigrams: DataFrame, bigrams: DataFrame) -> _Smoothing:
+    def spectrum(order: int, uses: np.ndarray) -> pa.RecordBatch:
+        kinds = np.bincount(np.minimum(uses, 5), minlength=6)
+        return pa.record_batch({"order": [order] * 6, "uses": np.arange(6), "kinds": kinds})
+
+    def tally(batches: Batches) -> Batches:
+        for *grams, uses in map(_spelt_out, unpacked(batches)):
+            yield spectrum(len(grams), uses)
+            if len(grams) == 2:
+                yield spectrum(1, np.unique(grams[1], return_counts=True)[1])
+
+    parts = trigrams.union(bigrams).mapInArrow(tally, "order BIGINT, uses BIGINT, kinds BIGINT")
+    kinds = {order: np.zeros(6, np.int64) for order in (1, 2, 3)}
+    for row in summarise(parts, "order", "uses", kinds="sum(kinds)").collect():
+        kinds[row.order][row.uses] = row.kinds
+    discounts = {order: modified_discounts(own[1:5].tolist()) for order, own in kinds.items()}
+    total, withheld = int(kinds[2].sum()), kinds[1] @ discounts[1][np.minimum(np.arange(6), 3)]
+    left_over = withheld / total if total else 1
+    return _Smoothing(discounts, total, left_over / (kinds[1].sum() + UNSEEN_WORDS))
 
 
 def modified_discounts(kinds: list[int]) -> np.ndarray:
@@ -248,36 +325,55 @@ def modified_discounts(kinds: list[int]) -> np.ndarray:
     return uses / 2
 
 
-class _Level:
-    """A shard's counts of one order. A key without its last code is the n-gram's context."""
+class _Lookup:
+    """A value for each of some n-grams, and a default for all others."""
+
+    def __init__(self, grams: Grams, values: np.ndarray, default: float):
+        places, keys = pd.factorize(_keys(grams))
+        self.keys, self.values = pd.Index(keys), np.full(len(keys) + 1, default, values.dtype)
+        self.values[places] = values
+
+    def __call__(self, *grams: np.ndarray) -> np.ndarray:
+        return self.values[self.keys.get_indexer(_keys(grams))]
+
+
+def _level(counts: Counts, discounts: np.ndarray) -> tuple[np.ndarray, _Lookup]:
+    """Each n-gram's own probability, and the weight that its context leaves to the lower order."""
+    *context, _, uses = counts
+    places, withheld = pd.factorize(_keys(context))[0], discounts[np.minimum(uses, 3)]
+    totals = np.bincount(places, uses)[places]
+    left_over = np.bincount(places, withheld)[places] / totals
+    return (uses - withheld) / totals, _Lookup(context, left_over, 1)
+
+
+class _Shard:
+    """The part of a model in one shard, from its packet of each order."""
 
-    def __init__(self, counts: Counts, discounts: np.ndarray):
-        self.keys, uses = counts
-        starts, lengths = runs(self.keys >> CODE_BITS)
-        totals, withheld = np.add.reduceat(uses, starts), discounts[np.minimum(uses, 3)]
-        self.own = (uses - withheld) / totals.repeat(lengths)
-        self.left_over = (np.add.reduceat(withheld, starts) / totals).repeat(lengths)
+    def __init__(self, packets: dict[int, list[pa.RecordBatch]], smoothing: _Smoothing):
+        none = [np.empty(0, np.int64)] * 5
+        counts = _spelt_out(next(unpacked(packets.pop(3)), none))
+        own, self.left_to_bigrams = _level(counts, smoothing.discounts[3])
+        self.trigram = _Lookup(counts[:-1], own, 0)
+        *listed, word_uses = next(unpacked(packets.pop(2)), none)
+        counts = _spelt_out(listed)
+        own, self.left_to_unigrams = _level(counts, smoothing.discounts[2])
+        self.bigram = _Lookup(counts[:-1], own, 0)
+        self.unigram = _Lookup(listed[:1], smoothing.unigram(word_uses), smoothing.unseen)
 
-    def interpolate(self, keys: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        """The probabilities of n-grams, given those of the next lower order."""
-        if not len(self.keys):
-            return lower
-        order = keys.argsort()
-        places = np.empty_like(order)
-        places[order] = np.searchsorted(self.keys[:-1], keys[order])
-        # A known context has an n-gram right at or right before the key's place.
-        places -= (self.keys[places] ^ keys) >> CODE_BITS != 0
-        difference = self.keys[places] ^ keys
-        weights = np.where(difference >> CODE_BITS == 0, self.left_over[places], 1)
-        return np.where(difference == 0, self.own[places], 0) + weights * lower
+    def log_terms(self, v: np.ndarray, u: np.ndarray, w: np.ndarray) -> np.ndarray:
+        """The logarithms of P(w | u v) P(v) / P(w), which add up to a text's log-probability."""
+        weights = self.left_to_bigrams(v, u)
+        own = self.trigram(v, u, w) + weights * self.bigram(v, w)
+        factors = own / self.unigram(w) + weights * self.left_to_unigrams(v)
+        return np.log(factors * self.unigram(v))
 
 
 def _replicas(coding: _Coding, texts: DataFrame) -> np.ndarray:
     """How many tasks serve each shard, in proportion to the lookups that a sample sends there."""
 
     def count_lookups(batches: Batches) -> Batches:
-        for _, keys, _ in coding.trigrams(batches):
-            shards, lookups = np.unique(coding.shard_of(keys, 3), return_counts=True)
+        for _, (v, u, _), _ in coding.trigrams(batches):
+            shards, lookups = np.unique(coding.shard_of(v, u), return_counts=True)
             yield pa.record_batch({"shard": shards, "lookups": lookups})
 
     sample = texts.sample(PROBED_SHARE, seed=0)
@@ -290,34 +386,29 @@ def _replicas(coding: _Coding, texts: DataFrame) -> np.ndarray:
 
 def _score_wave(model: TrigramModel, texts: DataFrame, replicas: np.ndarray) -> DataFrame:
     """Sum each text's log-probabilities over the shards that have ``replicas``."""
-    coding, discounts, unigrams = model.coding, model.discounts, model.unigram_probabilities
+    coding, smoothing = model.coding, model.smoothing
     first_tasks, tasks = bounds_of(replicas), int(replicas.sum())
 
     def ask(batches: Batches) -> Batches:
-        for block, keys, rows in coding.trigrams(batches):
-            shards = coding.shard_of(keys, 3)
+        for block, (v, u, w), rows in coding.trigrams(batches):
+            shards = coding.shard_of(v, u)
             asked = np.flatnonzero(replicas[shards])
-            keys, shards = keys[asked], shards[asked]
-            owners = block["text_key"].to_numpy()[rows[asked]]
-            codes = (keys >> place * CODE_BITS & CODES - 1 for place in (2, 1, 0))
+            shards, owners = shards[asked], block["text_key"].to_numpy()[rows[asked]]
+            codes = _by_width(words[asked] for words in (v, u, w))
             yield deal([owners, *codes], first_tasks[shards] + owners % replicas[shards], tasks)
 
     def look_up(batches: Batches) -> Iterator[list[np.ndarray]]:
         """The shard's counts arrive first, and then the requests, which have order 0."""
-        arrived, levels = {2: [], 3: []}, {}
+        arrived, shard = {2: [], 3: []}, None
         for batch in batches:
             orders = batch["order"].to_numpy()
             for order, packets in arrived.items():
                 packets.append(batch.filter(orders == order))
-            for owners, v, u, w in unpacked([batch.filter(orders == 0)]):
-                levels = levels or {
-                    order: _Level(_total(unpacked(packets)), discounts[order])
-                    for order, packets in arrived.items()
-                }
-                chances = levels[2].interpolate(v << CODE_BITS | w, unigrams.value[w])
-                chances = levels[3].interpolate((v << CODE_BITS | u) << CODE_BITS | w, chances)
+            for owners, *parts in unpacked([batch.filter(orders == 0)]):
+                shard = shard or _Shard(arrived, smoothing)
+                terms = shard.log_terms(*_rejoined(parts))
                 starts, lengths = runs(owners)
-                yield [owners[starts], np.add.reduceat(np.log(chances), starts), lengths]
+                yield [owners[starts], np.add.reduceat(terms, starts), lengths]
 
     def answer(batches: Batches) -> Batches:
         for columns in collected(look_up(batches)):

@@ -39,7 +39,7 @@ class TextbookModel:
 
     def probability(self, gram):
         if not gram:
-            return 1 / language_model.CODES
+            return 1 / (len(self.levels[1][0][()]) + language_model.UNSEEN_WORDS)
         following, discounts = self.levels[len(gram)]
         seen, lower = following.get(gram[:-1]), self.probability(gram[1:])
         if not seen:
@@ -53,11 +53,13 @@ class TextbookModel:
         return math.exp(-sum(logs) / len(logs))
 
 
-def test_sharded_perplexities_equal_the_textbook_model(spark):
+@pytest.mark.parametrize("settings", [{}, {"short_codes": 20}])
+def test_sharded_perplexities_equal_the_textbook_model(spark, settings):
     trusted = [prose(seed, 20 + seed) for seed in range(80)] + [None, "", "THE the the the the"]
     texts = [*trusted[:5], *(prose(-n, 60) for n in range(1, 20)), "wholly unknown words of the"]
     texts += [text for _, text in ODD_ROWS if len(text or "") < 100_000]
-    model = language_model.train(texts_table(spark, enumerate(trusted)), shard_words=700)
+    training = texts_table(spark, enumerate(trusted))
+    model = language_model.train(training, shard_words=700, **settings)
     keyed = texts_table(spark, enumerate(texts)).toDF("text_key", "text")
     textbook = TextbookModel(trusted)
     expected = {key: textbook.perplexity(text) for key, text in enumerate(texts) if trigrams(text)}
@@ -65,6 +67,18 @@ def test_sharded_perplexities_equal_the_textbook_model(spark):
     assert dict(language_model.perplexities(model, keyed).collect()) == pytest.approx(expected)
 
 
+def test_words_of_a_large_vocabulary_stay_apart_and_unseen_ones_unseen(spark):
+    # All these words are made up for the test.
+    trusted = [" ".join(f"w{n}x{k}" for k in range(1000)) for n in range(270)]
+    texts = [*(f"junk{n} noise{n}" for n in range(50)), "w7x1 w7x2 w7x3 junk w9x999"]
+    model = language_model.train(texts_table(spark, enumerate(trusted)))
+    keyed = texts_table(spark, enumerate(texts)).toDF("text_key", "text")
+    *unseen, mixed = (row[1] for row in sorted(language_model.perplexities(model, keyed).collect()))
+    assert unseen == pytest.approx([unseen[0]] * 50)
+    textbook = TextbookModel(trusted)
+    assert [unseen[-1], mixed] == pytest.approx([textbook.perplexity(text) for text in texts[-2:]])
+
+
 def test_accuracy_on_labels_that_the_filter_never_saw(spark, sample_dir):
     labels = load(spark, sample_dir, "labels")
     rated = rate_quality(load(spark, sample_dir, "documents"), labels.where("doc_id % 2 = 0"))
