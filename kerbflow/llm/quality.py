@@ -33,14 +33,14 @@ def rate_quality(
     """Per document: ``doc_id``, ``lang``, ``text_key``, ``perplexity``, ``limit`` and ``keep``.
 
     Documents to which ``labels`` give a ``quality`` of 1, and no other, are trusted. All their
-    texts train the model, except a ``held_out_share``. A language's ``limit`` is the higher of two
-    perplexities: the ``corpus_quantile`` of all its documents, and ``margin`` times the
-    ``trusted_quantile`` of its held-out ones. Only a language's worst documents can thus go, and
-    only if unseen trusted text does clearly better. Documents at the limit stay.
+    texts train the model, except a ``held_out_share``. A language's ``limit`` is ``margin`` times
+    the ``trusted_quantile`` of the perplexities of its held-out texts, however much junk there is.
+    Only where none of its trusted texts was held out is it the ``corpus_quantile`` of all its
+    texts. In both, the copies of a text count once. Documents at the limit stay.
 
     A text without words, or null, has no perplexity and is not kept. A null language is a language
     of its own; one without trusted documents has no limit and keeps all texts with words. A null id
-    is never trusted. Repeated rows each count and get equal results. Other columns are ignored.
+    is never trusted. Repeated rows get equal results. Other columns are ignored.
     """
     docs = docs.selectExpr("doc_id", "lang", "text", f"{_TEXT_KEY} AS text_key")
     verdicts = summarise(labels.dropna(subset="doc_id"), "doc_id", trusted="bool_and(quality = 1)")
@@ -57,8 +57,11 @@ def rate_quality(
         return f"exp({step} / {_STEPS_PER_NAT})"
 
     unseen = quantile(trusted_quantile, f"trusted AND {held_out}")
-    higher = f"greatest({quantile(corpus_quantile, 'true')}, {literal(margin)} * {unseen})"
-    limits = summarise(rated, "lang", limit=f"IF(bool_or(trusted), {higher}, NULL)")
+    limit = f"coalesce({literal(margin)} * {unseen}, {quantile(corpus_quantile, 'true')})"
+    texts = summarise(
+        rated, "lang", "text_key", perplexity="max(perplexity)", trusted="bool_or(trusted)"
+    )
+    limits = summarise(texts, "lang", limit=f"IF(bool_or(trusted), {limit}, NULL)")
     return attach(rated, _join_side(limits, "perplexity-limits"), lang="lang").selectExpr(
         "doc_id", "lang", "text_key", "perplexity", "limit",
         "coalesce(perplexity <= limit, perplexity IS NOT NULL) AS keep",

@@ -102,3 +102,16 @@ def test_limits_per_language_and_odd_rows(spark):
     assert {row.lang for row in rated if row.limit is not None} == {"xx"}
     scores = sorted(row.perplexity for row in rated if row.lang == "xx")
     assert all(row.limit >= scores[80] for row in rated if row.lang == "xx")
+
+
+@pytest.mark.parametrize(
+    ("junk_texts", "settings"), [(1, {}), (50, {}), (1, {"held_out_share": 0.0})]
+)
+def test_junk_in_a_third_of_the_rows_is_rejected(spark, junk_texts, settings):
+    # Made-up junk: copies of one text, or all different.
+    junk = [" ".join(f"q{n % junk_texts}#{k}" for k in range(80)) for n in range(50)]
+    texts = [*(prose(n, 80) for n in range(100)), *junk]
+    docs = texts_table(spark, enumerate(texts)).selectExpr("*", "'xx' AS lang")
+    labels = local_table(spark, [(n, 1) for n in range(70)], SCHEMAS["labels"])
+    kept = {row.doc_id for row in rate_quality(docs, labels, **settings).collect() if row.keep}
+    assert kept <= set(range(100)) and len(kept) == (81 if settings else 100)
