@@ -38,6 +38,9 @@ _IBAN_LENGTHS = {
     "IE": 22, "IT": 27, "LU": 20, "NL": 18, "NO": 15, "PL": 28, "PT": 25, "SE": 24,
 }
 
+# A long secret is permuted in pieces of this length, as a permutation costs its length's square.
+_SECRET_PIECE = 256
+
 
 def pseudonymise(docs: DataFrame, key: bytes, with_counts: bool = True) -> DataFrame:
     """Replace the personal data in ``text``; the counts are ``n_replaced`` and ``replaced``.
@@ -95,7 +98,11 @@ def _email(value: str, cipher: Feistel) -> str:
 def _secret(value: str, cipher: Feistel) -> str:
     """Keeps the prefix or the name that shows it to be a secret."""
     label = re.match(r"""A[KS]IA|gh[opsu]_|\w+["']? ?[=:] ?["']?""", value)[0]
-    return label + cipher.characters(value.removeprefix(label), "secret")
+    hidden, tweak = [label], "secret"
+    for start in range(len(label), len(value), _SECRET_PIECE):
+        hidden.append(cipher.characters(value[start : start + _SECRET_PIECE], tweak))
+        tweak = f"secret.{hidden[-1]}"
+    return "".join(hidden)
 
 
 def _iban(value: str, cipher: Feistel) -> str | None:
@@ -170,13 +177,14 @@ def _grouped_iban(country: str, length: int) -> str:
     return f"{country}[0-9]{{2}}(?: [0-9A-Z]{{4}}){{{groups}}}{last_group}"
 
 
+_SECRET_LABEL = r"""(?i:password|passwd|secret|token|api_?key)["']? ?[=:] ?["']?"""
+
 # What each kind looks like and how it is replaced. Where two fit, the earlier is tried first.
 _KINDS = {
     "email": (r"[\w%+-][\w.%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
     "secret": (
         r"A[KS]IA[0-9A-Z]{16}|gh[opsu]_[0-9A-Za-z]{36}"
-        r"""|(?i:password|passwd|secret|token|api_?key)["']? ?[=:] ?["']?"""
-        r"(?=[A-Za-z_+/-]{0,255}[0-9])[0-9A-Za-z_+/-]{8,256}",
+        f"|{_SECRET_LABEL}(?=[A-Za-z_+/-]*[0-9])[0-9A-Za-z_+/-]{{8,}}",
         _secret,
     ),
     "iban": (
@@ -205,10 +213,12 @@ _KINDS = {
 
 _BEFORE, _AFTER = "(?<![0-9A-Za-z])", "(?:(?![0-9A-Za-z])|(?=T[0-9]{2}:))"
 _PATTERNS = {kind: re.compile(f"(?:{form}){_AFTER}") for kind, (form, _) in _KINDS.items()}
-_ANY_KIND = re.compile(f"{_BEFORE}(?:{'|'.join(form for form, _ in _KINDS.values())}){_AFTER}")
+_ANY_FORM = "|".join(form for form, _ in _KINDS.values())
+_ANY_KIND = re.compile(f"{_BEFORE}(?:{_SECRET_LABEL}|(?:{_ANY_FORM}){_AFTER})")
 
-# Every value has one of these clues and is shorter than the reach. Only text near a clue is read.
-_CLUES = re.compile("[0-9@]|A[KS]IA|gh[opsu]_")
+# Only text near a clue is searched. Every value has one and is shorter than the reach, except that
+# a secret is found by its label alone and then read to its end in the whole text.
+_CLUES = re.compile("[0-9@=:]|A[KS]IA|gh[opsu]_")
 _REACH = 640
 
 
