@@ -71,8 +71,8 @@ def plan_mix(
     """Plan a mix with ``share`` times the corpus's words, divided among the sources by weight.
 
     A document's size is its number of runs of anything but white space. No source's target exceeds
-    ``max_epochs`` times its size; the excess goes to the others by weight. Every source meets its
-    target to the nearest word, for which its last draw may be only the start of a document.
+    ``max_epochs`` times its size; the excess goes to the others by weight. Documents stay whole:
+    the one that would cross a source's target is taken only if that brings the source nearer to it.
 
     A null source has the weight under the key ``None``, and a source without a weight is left out.
     A null or blank text has size 0 and is never drawn. Ids may be null or repeat, and each of some
@@ -106,8 +106,8 @@ def plan_mix(
         "*", "explode(sequence(0, (wanted - before - 1) div source_size)) AS epoch"
     ).selectExpr(
         "row_id", "row_key", "source_id", "epoch", "size", "epoch * source_size + before AS start",
-        f"start div {block_words} AS block", "least(size, wanted - start) AS taken",
-    )
+        f"start div {block_words} AS block", "size AS taken", "target",
+    ).where("start + size / 2 < target").drop("target")
     blocks = spark.range(shards, numPartitions=min(shards, shuffle_width(spark))).mapInArrow(
         partial(_draw_blocks, quotas=quotas, shards=shards, seed=seed),
         "source_id BIGINT, block BIGINT, shard BIGINT, slot BIGINT",
@@ -124,12 +124,6 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float], **settings
     """
     draws = plan_mix(docs, weights, **settings).draws
     drawn = draws.join(first_per_key(_with_row_key(docs), ["row_key"], "row_key"), "row_key")
-    numbered = {name: f"c{place}" for place, name in enumerate(docs.columns)}
-    text, word_ends = numbered["text"], literal(r"(?<=\S)(?=\s)")
-    start_of_text = f"array_join(slice(split({text}, {word_ends}), 1, int(taken)), '')"
-    drawn = derive(drawn, **{text: f"IF(taken < size, {start_of_text}, {text})"})
-    if n_chars := numbered.get("n_chars"):
-        drawn = derive(drawn, **{n_chars: f"IF(taken < size, length({text}), {n_chars})"})
     in_shard = "OVER (PARTITION BY shard ORDER BY slot, start)"
     placed = derive(drawn, position=f"row_number() {in_shard} - 1L")
     added = ["shard", "position", "epoch", "taken"]

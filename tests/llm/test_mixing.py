@@ -27,6 +27,25 @@ def size_of(text):
     return len((text or "").encode().split())
 
 
+def assert_nearest_in_whole_documents(usage, target):
+    """Uses are whole and even, and miss the target by at most half a document next in turn."""
+    assert all(taken % size == 0 for size, taken in usage if size)
+    uses = [(taken // size, size) for size, taken in usage if size] or [(0, 0)]
+    fewest, most = min(uses)[0], max(uses)[0]
+    excess = sum(taken for _, taken in usage) - target
+    at_border = [size for times, size in uses if times == (most if excess > 0 else fewest)]
+    assert most - fewest <= 1 and 2 * abs(excess) <= max(at_border)
+
+
+@pytest.mark.parametrize(("share", "draws"), [(0.04, 0), (0.34, 3), (0.36, 4), (1.27, 13)])
+def test_the_last_document_is_taken_or_left_whole(spark, share, draws):
+    rows = [(n, prose(n, 10), "web") for n in range(10)]
+    docs = local_table(spark, rows, "doc_id BIGINT, text STRING, source STRING")
+    mix = mix_sources(docs, {"web": 1}, share=share).collect()
+    assert [row.taken for row in mix] == [10] * draws
+    assert {row[:3] for row in mix} <= set(rows)
+
+
 def test_the_excess_over_a_cap_is_shared_again():
     assert capped_targets([10, 60, 930, 0], [5, 2, 1, 5], 1, 3) == [30, 180, 790, 0]
     assert capped_targets([100, 100, 100], [3, 1, 0], 0.5, 3) == [112.5, 37.5, 0]
@@ -58,7 +77,7 @@ def test_every_source_meets_its_target(docs):
         by_source[row.source].append(row)
     for rows in by_source.values():
         assert rows[0].source_size == sum(row.size for row in rows)
-        assert abs(sum(row.taken for row in rows) - rows[0].target) <= 0.5
+        assert_nearest_in_whole_documents([(row.size, row.taken) for row in rows], rows[0].target)
     targets = {source: rows[0].target for source, rows in by_source.items()}
     assert targets["Wiki"] == 3 * by_source["Wiki"][0].source_size
     assert targets["web"] / targets["books"] == pytest.approx(2.5)

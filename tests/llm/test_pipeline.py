@@ -8,9 +8,12 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 import corpus_pipeline
+from kerbflow.llm.mixing import MAX_EPOCHS, capped_targets
+from kerbflow.llm.queries import SOURCE_WEIGHTS
 from kerbflow.operators.frames import local_table
 from kerbflow.workspace import stored
 from tests.llm.corpora import ODD_ROWS, SCHEMAS, prose, reworded
+from tests.llm.test_mixing import assert_nearest_in_whole_documents
 
 # The card number and the junk are made up for the test.
 CARD = "4111111111111111"
@@ -79,13 +82,21 @@ def test_all_stages_but_the_last_keep_the_columns(outcomes):
             assert row.keep == "extra" and row.n_chars in (None, len(row.text))
 
 
-def test_the_mix_has_as_many_words_as_were_kept(outcomes):
-    kept = outcomes["pii"]
-    assert sum(row.taken for row in outcomes["mixing"]) == sum(
-        len(row.text.encode().split()) for row in kept
-    )
+def test_the_mix_comes_nearest_to_the_kept_words_in_whole_documents(outcomes):
+    sizes = {row[:4]: len(row.text.encode().split()) for row in outcomes["pii"]}
+    taken = Counter()
     for row in outcomes["mixing"]:
-        assert any(own.doc_id == row.doc_id and own.text.startswith(row.text) for own in kept)
+        assert row.taken == sizes[row[:4]]
+        taken[row[:4]] += row.taken
+    usages = [
+        [(size, taken[row]) for row, size in sizes.items() if row[3] == source]
+        for source in ("source0", "source1", None)
+    ]
+    totals = [sum(size for size, _ in usage) for usage in usages]
+    targets = capped_targets(totals, SOURCE_WEIGHTS, 1, MAX_EPOCHS)
+    assert sum(targets) == sum(sizes.values())
+    for usage, target in zip(usages, targets, strict=True):
+        assert_nearest_in_whole_documents(usage, target)
 
 
 def test_no_documents_give_no_mix(outcomes):
