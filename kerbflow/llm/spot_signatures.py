@@ -7,6 +7,7 @@ fingerprint is the set of its signatures.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -28,7 +29,17 @@ ANCHORS = tuple(word for words in ANCHORS_BY_LANGUAGE.values() for word in words
 
 THRESHOLD = 0.8
 
-_BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
+_IN_WORD = r"\p{L}\p{M}\p{N}"
+_BETWEEN_WORDS = f"[^{_IN_WORD}]+"
+
+# A token is a word, a symbol, or one character of a script that is written without spaces.
+_UNSPACED = "".join(
+    rf"\p{{Is{script}}}" for script in "Han Hiragana Katakana Thai Lao Khmer Myanmar".split()
+)
+_TOKEN = rf"[{_IN_WORD}&&[^{_UNSPACED}]]+|\S"
+
+# Running text, too, has stretches of fewer tokens than this between its anchors.
+_BARE_TOKENS = 16
 
 
 def signatures(
@@ -37,8 +48,10 @@ def signatures(
     """SQL for the ascending, distinct 64-bit signatures of a whole text, whatever its case.
 
     A chain takes every ``spacing``-th content word after its anchor until it has ``chain`` of them
-    or the text ends. A text without anchors has one signature, a hash of all of it. A null or empty
-    text has none.
+    or the text ends. In a text without anchors, every token anchors a chain of tokens. So it does
+    in a long stretch without anchors that makes up a third of a text or more, so that such a text
+    stays recognisable beside running text. A text of white space alone has one signature, a hash of
+    all of it. A null or empty text has none.
     """
     is_anchor = f"word IN ({', '.join(map(literal, anchors))})"
     # Before the anchor that is number n among the anchors stand (place - n) content words.
@@ -50,10 +63,25 @@ def signatures(
         f"transform({places}, (place, n) -> xxhash64(words[place], {links}))",
     )
     spots = _let("words", f"split(lower({text}) || ' ', {literal(_BETWEEN_WORDS)})", chained)
+    spots = f"concat({spots}, {_bare_signatures(text, anchors, chain, spacing)})"
     as_set = f"IF(size(spots) > 0, sort_array(array_distinct(spots)), array(xxhash64({text})))"
     return f"IF({text} <> '', {_let('spots', spots, as_set)}, array())"
 
 
+def _bare_signatures(text: str, anchors: Sequence[str], chain: int, spacing: int) -> str:
+    anchor = f"(?<![{_IN_WORD}])(?:{'|'.join(map(re.escape, anchors))})(?![{_IN_WORD}])"
+    links = ", ".join(f"get(tokens, place + {spacing * k})" for k in range(1, chain + 1))
+    chained = _let(
+        "tokens",
+        f"regexp_extract_all(bare, {literal(_TOKEN)}, 0)",
+        f"IF(bare = lowered OR size(tokens) >= {_BARE_TOKENS},"
+        f" transform(tokens, (token, place) -> xxhash64(token, {links})), array())",
+    )
+    long = f"filter(split(lowered, {literal(anchor)}), bare -> length(bare) >= third)"
+    long = _let("third", "length(lowered) / 3", long)
+    return _let("lowered", f"lower({text})", f"flatten(transform({long}, bare -> {chained}))")
+
+
 def _let(name: str, value: str, body: str) -> str:
     """Evaluate ``value`` once, where a plain alias would be pasted into every loop that uses it."""
     return f"transform(array({value}), {name} -> {body})[0]"

@@ -14,6 +14,11 @@ from tests.llm.corpora import ODD_ROWS, prose, reworded, texts_table
 TEXTS = [reworded(prose(n % 4, 150), n, n // 2)[: 900 - 5 * n] for n in range(40)]
 TEXTS += [text for _, text in ODD_ROWS] + [TEXTS[0].upper(), "The. Of!", "the end"]
 
+LETTER = r"[\p{L}\p{M}\p{N}]"
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+ANCHOR = regex.compile(f"(?<!{LETTER})(?:{'|'.join(ANCHORS)})(?!{LETTER})")
+TOKEN = regex.compile(rf"(?V1)[{LETTER}--{UNSPACED}]+|[^ \t-\r]")
+
 
 def spots(text, chain=2, spacing=1):
     words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
@@ -22,6 +27,12 @@ def spots(text, chain=2, spacing=1):
         if word in anchors:
             content = [later for later in words[place : place + 40] if later not in anchors]
             found.add((word, *content[spacing - 1 :: spacing][:chain]))
+    lowered = (text or "").lower()
+    for bare in ANCHOR.split(lowered):
+        tokens = TOKEN.findall(bare)
+        if bare == lowered or (len(tokens) >= 16 and 3 * len(bare) >= len(lowered)):
+            reach = chain * spacing + 1
+            found |= {tuple(tokens[n : n + reach : spacing]) for n in range(len(tokens))}
     return found or ({text} if text else set())
 
 
@@ -43,6 +54,25 @@ def test_likeness_of_pairs(spark, settings):
         assert (size, exact, pruned) == (len(own), expected, expected if expected >= 0.5 else None)
 
 
+def test_texts_without_anchors_have_partial_likeness(spark):
+    # Made-up texts: Cyrillic words, Han characters without spaces, and symbols.
+    texts = [
+        " ".join(f"слово{n}" for n in range(100)),
+        "".join(chr(0x4E00 + n) for n in range(200)),
+        "".join(chr(0x2200 + n) for n in range(200)),
+    ]
+    rows = []
+    for text in texts:
+        half = len(text) // 2
+        rows.append((text, text.upper(), f"{text[:-1]}x", text[:half] + prose(1, 200)[:half]))
+    signed = local_table(spark, rows, "text STRING, cased STRING, edited STRING, spliced STRING")
+    for name in signed.columns:
+        signed = with_signatures(signed, name, name)
+    measured = signed.selectExpr(*(likeness("text", name) for name in signed.columns[1:]))
+    for cased, edited, spliced in measured.collect():
+        assert cased == 1 and 0.9 < edited < 1 and 0.3 < spliced < 0.5
+
+
 @pytest.mark.parametrize("threshold", [0.44, 0.8])
 def test_pruning_loses_no_match(spark, threshold):
     members, links = match_fingerprints(texts_table(spark, enumerate(TEXTS)), threshold)
