@@ -36,11 +36,16 @@ def _model_folder(spark: SparkSession, data_dir: str) -> model.ModelFolder:
     return model.ModelFolder(spark, application_folder(spark, f"demand-model-{inputs}"))
 
 
-def _saved_model(spark: SparkSession, data_dir: str) -> model.ModelFolder:
-    """The model that :func:`demand_model_train` saved, which runs first if it has not yet."""
+def _saved_model(
+    spark: SparkSession, data_dir: str, features_path: str | None = None
+) -> model.ModelFolder:
+    """The model that :func:`demand_model_train` saves, which is trained first if there is none.
+
+    A caller that has stored the folder's features passes them, so the trips are not read again.
+    """
     folder = _model_folder(spark, data_dir)
     if not folder.is_saved():
-        demand_model_train(spark, data_dir)
+        model.train_model(spark, features_path or _store_features(spark, data_dir), folder.path)
     return folder
 
 
@@ -87,10 +92,11 @@ def demand_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_forecast_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's forecast for the day after the history ends."""
+    features_path = _store_features(spark, data_dir)
     return model.forecast_day(
         spark,
-        model_path=_saved_model(spark, data_dir).path,
-        features_path=_store_features(spark, data_dir),
+        model_path=_saved_model(spark, data_dir, features_path).path,
+        features_path=features_path,
         zones_path=table_path(data_dir, "city_zones"),
         day=features.HISTORY.last_day + timedelta(days=1),
     )

@@ -15,6 +15,7 @@ from kerbflow.operators.frames import derive, local_table, stack
 from kerbflow.plans.forecast import model, queries
 from kerbflow.plans.forecast.features import FEATURES, Period, build_features, read_features
 from kerbflow.plans.forecast.weather import stored_weather
+from kerbflow.plans.trips import curation
 from kerbflow.plans.trips.curation import store_curated
 from kerbflow.sinks.tables import ParquetTable
 from kerbflow.sources.catalog import table_path
@@ -157,6 +158,21 @@ def test_a_data_folders_results_share_one_model(spark, town_dir, monkeypatch):
     assert len(forecast) == 6 * 48 and train.call_count == 1
 
 
+@pytest.fixture
+def curations(spark, tmp_path, monkeypatch):
+    """The passes over the raw trips, in an application that has no model yet."""
+    train = partial(model.train_model, search=model.Search(1, depths=(1,)))
+    monkeypatch.setattr(model, "train_model", train)
+    monkeypatch.setattr(queries, "application_folder", lambda *_: str(tmp_path / "model"))
+    monkeypatch.setattr(curation, "located_trips", Mock(side_effect=curation.located_trips))
+    return curation.located_trips
+
+
+def test_training_and_forecasting_curate_the_trips_once(spark, town_dir, curations):
+    assert queries.demand_forecast_score(spark, town_dir).count() == 6 * 48
+    assert curations.call_count == 1
+
+
 def test_a_forecast_needs_a_model(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="train one first"):
         model.forecast_day(spark, str(tmp_path), "features", "zones", date(2014, 7, 1))
