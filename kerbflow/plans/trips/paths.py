@@ -10,7 +10,7 @@ from kerbflow.functions import polyline
 from kerbflow.functions.calendar import plus_seconds
 from kerbflow.functions.geo import MEAN_EARTH_RADIUS_KM, Box, Grid, Point, haversine_km, point
 from kerbflow.functions.scalars import clamp, literal, positive_or_null, ratio
-from kerbflow.operators.frames import derive, local_table, optional, summarise
+from kerbflow.operators.frames import derive, derive_once, local_table, optional, summarise
 from kerbflow.operators.zones import ZoneMap
 from kerbflow.plans.trips.curation import NO_ZONE, into_city, with_usable_path
 from kerbflow.sinks.tables import Layout, ParquetTable
@@ -107,46 +107,62 @@ def resampled_pings(kept: DataFrame) -> DataFrame:
     """Evenly spaced, timed pings along the city path of each kept trip that has two points.
 
     The number of pings follows from a ``duration_sec`` column if the trips have one, else from a
-    ``distance_km`` column or the path's own length at cruising speed. Each leg emits the pings
-    that fall on it, so the work is linear in points plus pings.
+    ``distance_km`` column or the path's own length at cruising speed. A trip is worked out within
+    its own row, so a task sorts neither points nor pings and holds those of one trip at a time.
     """
-    legs = _city_legs(kept.where("event_time IS NOT NULL")).where("point_index > 0")
-    along = "sum(leg_km) OVER (PARTITION BY trip_id ORDER BY point_index ROWS BETWEEN {})".format
-    legs = derive(
-        legs,
-        start_km=f"coalesce({along('UNBOUNDED PRECEDING AND 1 PRECEDING')}, 0)",
-        end_km=along("UNBOUNDED PRECEDING AND CURRENT ROW"),
-        path_km=along("UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"),
-    )
-    legs = derive(legs, last_ping=f"{_ping_count(kept)} - 1")
-
-    def first_ping_from(km: str) -> str:
-        return f"int(ceil({ratio(km, 'path_km', 0)} * last_ping))"
-
-    is_last_leg = "point_index = gps_point_count - 1"
-    legs = derive(
-        legs,
-        from_ping=first_ping_from("start_km"),
-        to_ping=f"IF({is_last_leg}, last_ping, {first_ping_from('end_km')} - 1)",
-    ).where("from_ping <= to_ping")
-    pings = derive(legs, ping_index="explode(sequence(from_ping, to_ping))")
-    fraction = clamp(ratio("ping_index * path_km / last_ping - start_km", "leg_km", 0), 0.0, 1.0)
-    placed = pings.selectExpr(
+    trips = _measured_paths(kept.where("event_time IS NOT NULL"))
+    trips = derive_once(trips, _ping_legs=_ping_legs())
+    pings = derive(trips, ping_index="explode(sequence(0, last_ping))")
+    pings = _place_ping(pings, "ping_index", _HERE)
+    return _place_ping(pings, "greatest(ping_index - 1, 0)", _BEFORE).selectExpr(
         "trip_id",
         "ping_index",
         "taxi_id",
         f"{plus_seconds('event_time', f'{city.PING_SECONDS} * ping_index')} AS ping_time",
-        *(
-            f"IF(ping_index = last_ping, {to}, {start} + {fraction} * ({to} - {start})) AS {to}"
-            for start, to in zip(_BEFORE, _HERE, strict=True)
-        ),
+        *_HERE,
+        f"{PINGS_PER_HOUR} * {haversine_km(_BEFORE, _HERE)} AS speed_kmh",
     )
-    previous = {
-        before: f"lag({here}) OVER (PARTITION BY trip_id ORDER BY ping_index)"
-        for before, here in zip(_BEFORE, _HERE, strict=True)
+
+
+def _measured_paths(trips: DataFrame) -> DataFrame:
+    """Trips of two points or more, with their city points, leg lengths and ``last_ping``."""
+    coordinates = polyline.parse_coordinates("polyline")
+    paths = derive_once(trips, _path=coordinates).where("size(_path) >= 4")
+    lon, lat = into_city(polyline.point_at("_path", "n"))
+    each_point = "transform(sequence(0, int(size(_path) div 2) - 1), n -> {})".format
+    paths = derive_once(paths, _lons=each_point(lon), _lats=each_point(lat))
+    leg_km = haversine_km(_city_point("n"), _city_point("n + 1"))
+    paths = derive_once(paths, _leg_km=f"transform(sequence(0, size(_lons) - 2), n -> {leg_km})")
+    paths = derive(paths, path_km="aggregate(_leg_km, 0D, (km, leg) -> km + leg)")
+    return derive_once(paths, last_ping=f"{_ping_count(trips)} - 1")
+
+
+def _city_point(index: str) -> Point:
+    return f"_lons[{index}]", f"_lats[{index}]"
+
+
+def _ping_legs() -> str:
+    """SQL for an array with the ``leg`` that each ping falls on, and that leg's ``start_km``."""
+    end_km = "done.km + _leg_km[n]"
+    passed = f"int(ceil({ratio(end_km, 'path_km', 0)} * last_ping))"
+    due = f"IF(n = size(_leg_km) - 1, last_ping + 1, {passed}) - size(done.pings)"
+    on_leg = f"array_repeat(struct(n AS leg, done.km AS start_km), {due})"
+    start = "struct(0D AS km, CAST(array() AS ARRAY<STRUCT<leg: INT, start_km: DOUBLE>>) AS pings)"
+    step = f"struct({end_km} AS km, concat(done.pings, {on_leg}) AS pings)"
+    return f"aggregate(sequence(0, size(_leg_km) - 1), {start}, (done, n) -> {step}).pings"
+
+
+def _place_ping(pings: DataFrame, index: str, out: Point) -> DataFrame:
+    """Add where the ping with the given index lies; the last one is the path's end."""
+    pings = derive_once(pings, _index=index, _on=f"_ping_legs[{index}]")
+    along = ratio("_index * path_km / last_ping - _on.start_km", "_leg_km[_on.leg]", 0)
+    pings = derive(pings, _fraction=clamp(along, 0.0, 1.0))
+    axes = zip(out, _city_point("_on.leg"), _city_point("_on.leg + 1"), strict=True)
+    spot = {
+        name: f"IF(_index = last_ping, {to}, {start} + _fraction * ({to} - {start}))"
+        for name, start, to in axes
     }
-    speed = f"coalesce({PINGS_PER_HOUR} * {haversine_km(_BEFORE, _HERE)}, 0)"
-    return derive(derive(placed, **previous), speed_kmh=speed).drop(*_BEFORE)
+    return derive_once(pings, **spot)
 
 
 def _ping_count(trips: DataFrame) -> str:

@@ -41,6 +41,12 @@ def test_trips_are_shuffled_once_and_trimmed_before(plan_of, name):
     assert "Join" not in plan and "Python" not in plan
 
 
+def test_pings_are_made_without_sorting_points_or_pings(plan_of):
+    plan = plan_of("trips_to_pings")
+    (choice_of_trips,) = steps(plan, "Window")
+    assert max(steps(plan, "Sort")) < choice_of_trips < max(steps(plan, "Generate"))
+
+
 def test_only_tied_trips_carry_polylines_through_a_shuffle(spark, capsys):
     start = [[-8.611111, 41.151111]] * 3
     rows = [made_up.trip("copied", start)] * 3
