@@ -9,6 +9,7 @@ import pytest
 
 from kerbflow.functions.json_values import JsonObject
 from kerbflow.operators.frames import local_table
+from kerbflow.plans.messages import parsing
 from kerbflow.plans.messages.parsing import GPS, POSITIONS, REQUESTS
 from kerbflow.sources.catalog import MESSAGE_SCHEMA
 from tests.comparing import records, tuples
@@ -133,3 +134,29 @@ def test_rejects_are_quarantined_once_with_their_payload(spark, tmp_path):
     assert tuples(parsed, "msg_id", "trip_id") == [(0, ""), (1, None), (2, None)]
     quarantined = tuples(spark.read.parquet(str(tmp_path)), "reject_reason", "payload")
     assert quarantined == [("bad_json", "oops"), ("missing_field", "{}")]
+
+
+def test_plain_pings_need_no_json_parser(spark, monkeypatch):
+    parse = JsonObject.parse
+    monkeypatch.setattr(JsonObject, "parse", lambda *given: f"IF(false, {parse(*given)}, NULL)")
+    payloads = [ping(), ping(speed='"7"', extra="1").replace(" ", ""), ping(extra="[]")]
+    assert outcomes(spark, GPS, payloads, "speed") == [42.5, 7, "bad_json"]
+
+
+@pytest.mark.parametrize("message_format", [GPS, POSITIONS, REQUESTS])
+def test_plain_payloads_are_read_as_the_parser_reads_them(spark, monkeypatch, message_format):
+    values = [
+        "0", "-0", '"-0"', "-0.0", "1.50", '"1.50"', "007", '"007"', "1.", '"1', '1"', "1e3", "-",
+        "9" * 18, "9" * 19, "0.1234567890123456789", "1776686400000", "null", "true", '"true"',
+        '""', '" "', '" a"', '"a,b:}"', '"$1"', '"lat"', '"é"', r'"a\"b"', '"["', '"}"',
+        '"2026-02-30T12:00:00Z"', '"2026-04-20T12:00:00.1239+01:00"',
+    ]
+    whole = ping(zone_id="3", call_type='"A"', **{k: json.dumps(v) for k, v in REQUEST.items()})
+    payloads = [None, "", "}", "{}", whole, f"{whole}\n", whole + "}", whole[:-1] + ",}"]
+    for key in ["extra", "LAT", *(key for own in message_format.fields.values() for key in own)]:
+        for value in values:
+            payloads += [f'{whole[:-1]},"{key}":{value}}}', f'{{"{key}": {value}, {whole[1:]}']
+    log = log_of(spark, payloads)
+    found = sorted(map(repr, message_format.parse(log).collect()))
+    monkeypatch.setattr(parsing, "is_plain", lambda _: "false")
+    assert found == sorted(map(repr, message_format.parse(log).collect()))
