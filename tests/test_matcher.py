@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import json
 import os
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -13,6 +14,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kerbflow.definitions import definition
+from kerbflow.functions.json_values import JsonObject
 from kerbflow.operators.frames import local_table
 from kerbflow.plans.dispatch.rule import Dispatcher, Kind
 from kerbflow.plans.dispatch.sequential import END_OF_TIME, replay
@@ -123,6 +125,23 @@ def write_log(folder, table, files):
     return FileLog(str(folder / table), batch_limit=1)
 
 
+def test_plain_messages_are_matched_without_the_parser(spark, town_zones, tmp_path, monkeypatch):
+    # Both messages are made up for the test.
+    position = {"taxiId": "a", "zoneId": 1, "eventTimeMillis": 1, "status": "available"}
+    position |= {"lat": 33.5, "lon": -7.6, "speed": 0}
+    request = {"trip_id": "t", "rider_id": "r", "origin_zone": 1, "destination_zone": 2}
+    request |= {"requested_at": "2026-04-20T12:00:00Z", "call_type": "A"}
+    logs = [
+        write_log(tmp_path, table, [[(0, 0, made_up.LOG_START, None, json.dumps(message))]])
+        for table, message in zip(LOGS, (position, request), strict=True)
+    ]
+    parse = JsonObject.parse
+    monkeypatch.setattr(JsonObject, "parse", lambda *given: f"IF(false, {parse(*given)}, NULL)")
+    sinks = MatcherSinks.under(spark, str(tmp_path / "out"))
+    TripMatcher(spark, town_zones, sinks, Progress(str(tmp_path / "state"))).run(*logs, settle=True)
+    assert tuples(sinks.trips.read(), "trip_id", "taxi_id") == [("t", "a")]
+
+
 def test_one_file_per_shard(spark, town_zones, tmp_path, expected):
     town = made_up.town()
     logs = [
