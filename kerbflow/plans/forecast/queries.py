@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbflow.plans.forecast import features, model
 from kerbflow.plans.forecast.scores import baseline_scores
 from kerbflow.plans.forecast.weather import classify_weather, stored_weather
-from kerbflow.plans.trips.curation import load_departures, store_curated
+from kerbflow.plans.trips.curation import load_departures, read_curated, store_curated
 from kerbflow.sources.catalog import load, load_zones, table_path
 from kerbflow.sources.files import fingerprint
 from kerbflow.workspace import application_folder, new_folder
@@ -17,11 +17,11 @@ from kerbflow.workspace import application_folder, new_folder
 _MODEL_INPUTS = ("taxi_trips", "city_zones", "weather_hours")
 
 
-def _store_features(spark: SparkSession, data_dir: str) -> str:
+def _store_features(spark: SparkSession, data_dir: str, curated_path: str | None = None) -> str:
     folder = new_folder(spark, "features")
     features.build_features(
         spark,
-        curated_path=store_curated(spark, data_dir),
+        curated_path=curated_path or store_curated(spark, data_dir),
         zones_path=table_path(data_dir, "city_zones"),
         readings_path=table_path(data_dir, "weather_hours"),
         weather_path=f"{folder}/weather",
@@ -104,10 +104,12 @@ def demand_forecast_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def departure_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every trip, the demand that the saved model expects where and when it starts."""
-    trips = load_departures(spark, data_dir)
+    curated_path = store_curated(spark, data_dir)
+    features_path = _store_features(spark, data_dir, curated_path)
+    trips = read_curated(spark, curated_path)
     return model.forecast_rows(
         trips.selectExpr("trip_id", "origin_zone AS zone_id", "event_time AS at"),
-        model_path=_saved_model(spark, data_dir).path,
-        features_path=_store_features(spark, data_dir),
+        model_path=_saved_model(spark, data_dir, features_path).path,
+        features_path=features_path,
         zones_path=table_path(data_dir, "city_zones"),
     )

@@ -173,6 +173,13 @@ def test_training_and_forecasting_curate_the_trips_once(spark, town_dir, curatio
     assert curations.call_count == 1
 
 
+def test_departures_and_their_model_share_the_curated_trips(spark, town_dir, curations):
+    forecasts = queries.departure_forecasts(spark, town_dir).drop("predicted_demand")
+    assert curations.call_count == 1
+    trips = curation.load_departures(spark, town_dir)
+    assert tuples(forecasts) == tuples(trips, "trip_id", "origin_zone", "event_time")
+
+
 def test_a_forecast_needs_a_model(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="train one first"):
         model.forecast_day(spark, str(tmp_path), "features", "zones", date(2014, 7, 1))
