@@ -36,7 +36,7 @@ from kerbflow.llm.packets import (
 )
 from kerbflow.llm.words import NON_SPACE, Words
 from kerbflow.operators.frames import local_table, stack, summarise
-from kerbflow.session import parallelism, shuffle_width
+from kerbflow.session import parallelism
 from kerbflow.workspace import stored
 
 # This many frequent words travel as short codes instead of hashes. No result depends on it.
@@ -48,6 +48,9 @@ UNSEEN_WORDS = 1 << 20
 # A shard holds the counts of about this many training words.
 SHARD_WORDS = 2_000_000
 
+# Every task gets a copy of its shard's counts, which is small beside this many lookups.
+TASK_LOOKUPS = 8 * SHARD_WORDS
+
 # The shards are joined in this many waves, each of which releases its shuffle files.
 SCORING_WAVES = 3
 
@@ -161,7 +164,7 @@ def perplexities(model: TrigramModel, texts: DataFrame, waves: int = SCORING_WAV
     read the texts more often.
     """
     texts = texts.selectExpr("text_key", "string(text) AS text")
-    replicas = _replicas(model.coding, texts)
+    replicas = _replicas(model.coding, texts, waves)
     sums = []
     for shards in np.array_split(np.arange(len(replicas)), min(waves, len(replicas))):
         in_wave = np.zeros_like(replicas)
@@ -368,8 +371,12 @@ class _Shard:
         return np.log(factors * self.unigram(v))
 
 
-def _replicas(coding: _Coding, texts: DataFrame) -> np.ndarray:
-    """How many tasks serve each shard, in proportion to the lookups that a sample sends there."""
+def _replicas(coding: _Coding, texts: DataFrame, waves: int) -> np.ndarray:
+    """How many tasks serve each shard, in proportion to the lookups that a sample sends there.
+
+    Each one takes the shard's counts through the shuffle again, so there are only as many as fill
+    the cores in every wave, or as the number of lookups calls for.
+    """
 
     def count_lookups(batches: Batches) -> Batches:
         for _, (v, u, _), _ in coding.trigrams(batches):
@@ -380,7 +387,9 @@ def _replicas(coding: _Coding, texts: DataFrame) -> np.ndarray:
     sent = map_texts(sample, count_lookups, "shard BIGINT, lookups BIGINT")
     loads = summarise(sent, "shard", lookups="sum(lookups)").toArrow()
     lookups = np.bincount(loads["shard"].to_numpy(), loads["lookups"].to_numpy(), coding.shards)
-    fair = lookups / max(lookups.sum(), 1) * max(shuffle_width(texts.sparkSession), coding.shards)
+    by_load = lookups.sum() / PROBED_SHARE / TASK_LOOKUPS
+    tasks = max(coding.shards, waves * parallelism(texts.sparkSession), by_load)
+    fair = lookups / max(lookups.sum(), 1) * tasks
     return np.maximum(fair.astype(np.int64), 1)
 
 

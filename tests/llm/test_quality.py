@@ -11,6 +11,7 @@ from kerbflow.llm import language_model
 from kerbflow.llm.quality import rate_quality
 from kerbflow.llm.tables import load
 from kerbflow.operators.frames import local_table
+from kerbflow.session import parallelism, setting
 from tests.llm.corpora import ODD_ROWS, SCHEMAS, prose, texts_table
 
 
@@ -79,6 +80,21 @@ def test_words_of_a_large_vocabulary_stay_apart_and_unseen_ones_unseen(spark):
     assert [unseen[-1], mixed] == pytest.approx([textbook.perplexity(text) for text in texts[-2:]])
 
 
+def test_a_wide_shuffle_does_not_multiply_the_copies_of_the_counts(spark, monkeypatch):
+    texts = texts_table(spark, ((n, prose(n, 30)) for n in range(1000)))
+    model = language_model.train(texts)
+    copies, score_wave = [], language_model._score_wave
+
+    def record(model, texts, replicas):
+        copies.append(replicas.sum())
+        return score_wave(model, texts, replicas)
+
+    monkeypatch.setattr(language_model, "_score_wave", record)
+    with setting(spark, "spark.sql.shuffle.partitions", "60"):
+        assert language_model.perplexities(model, texts.toDF("text_key", "text")).count() == 1000
+    assert model.coding.shards < sum(copies) <= len(copies) * parallelism(spark)
+
+
 def test_accuracy_on_labels_that_the_filter_never_saw(spark, sample_dir):
     labels = load(spark, sample_dir, "labels")
     rated = rate_quality(load(spark, sample_dir, "documents"), labels.where("doc_id % 2 = 0"))
