@@ -56,11 +56,15 @@ SCORING_WAVES = 3
 
 _START, _END, _FIRST_WORD = 0, 1, 2
 
+# This many bigrams are copied to their lanes at a time.
+_COPIED_GRAMS = 1 << 17
+
 # Columns with the words of n-grams: v, u, w for trigrams, v, w for bigrams, or a single word.
 Grams = Sequence[np.ndarray]
 
-# The columns of n-grams, followed by their counts.
-Counts = Sequence[np.ndarray]
+# The columns of n-grams, followed by their counts. Functions that turn counts into another form
+# use up the list that they are given, so that a task never holds its shard in both forms.
+Counts = list[np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -77,7 +81,8 @@ class _Coding:
     def trigrams(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, Grams, np.ndarray]]:
         """For each block, the trigram and the row of every word and every text's end."""
         frequent = pd.Index(self.frequent.value)
-        for block in text_blocks(batches):
+
+        def of_block(block: pa.RecordBatch) -> tuple[pa.RecordBatch, Grams, np.ndarray]:
             words = Words.of(block["text"], NON_SPACE)
             hashes, counts = words.hashes().view(np.int64), words.counts
             ranks = frequent.get_indexer(hashes)
@@ -87,7 +92,9 @@ class _Coding:
             padded[firsts + counts] = _END
             predicted = counts + (counts > 0)
             places = ranges(firsts, predicted)
-            yield block, [padded[places - back] for back in (1, 2, 0)], owners_of(predicted)
+            return block, [padded[places - back] for back in (1, 2, 0)], owners_of(predicted)
+
+        return map(of_block, text_blocks(batches))
 
     def lanes_of(self, v: np.ndarray) -> np.ndarray:
         """Over how many shards each word's trigrams are split."""
@@ -138,8 +145,9 @@ def train(
 
     def count_bigrams(batches: Batches) -> Batches:
         """Count each bigram once for every distinct word that precedes it, in the shard of w."""
-        for v, _, w, uses in map(_spelt_out, unpacked(batches)):
-            counts = _merged([v, w, np.ones_like(uses)])
+        for counts in map(_spelt_out, unpacked(batches)):
+            counts = [counts[0], counts[2], np.ones_like(counts[3])]
+            counts = _merged(counts)
             yield deal(_by_width(counts), coding.shard_of(counts[1]), coding.shards)
 
     def add_up(batches: Batches) -> Batches:
@@ -224,41 +232,56 @@ def _listed(counts: Counts) -> list[np.ndarray]:
 
     A column's steps start anew from 0 wherever an earlier column changes.
     """
-    *grams, uses = counts
-    places, words = pd.factorize(np.concatenate(grams).view(np.uint64), sort=True)
-    places = places.reshape(len(grams), -1)
+    words = _distinct(np.concatenate([_distinct(each.view(np.uint64)) for each in counts[:-1]]))
+    uses = counts.pop()
+    places = [words.searchsorted(each.view(np.uint64)).astype(np.int32) for each in _taken(counts)]
     order = np.lexsort(places[::-1])
     steps, anew = [], np.zeros(len(uses), bool)
-    for column in places:
-        step = np.diff(column[order], prepend=0)
-        steps.append(np.where(anew, column[order], step))
+    for column in _taken(places):
+        column = column[order]
+        step = np.diff(column, prepend=np.int32(0))
+        steps.append(np.where(anew, column, step))
         anew |= step != 0
     return [words.view(np.int64), *steps, uses[order]]
 
 
-def _spelt_out(listed: Sequence[np.ndarray]) -> Counts:
+def _spelt_out(listed: list[np.ndarray]) -> Counts:
     """The reverse of :func:`_listed`."""
-    words, *steps, uses = listed
+    words, uses = listed.pop(0), listed.pop()
     grams, anew = [], np.zeros(len(uses), bool)
-    for step in steps:
-        sums = step.cumsum()
-        grams.append(words[sums - np.maximum.accumulate(np.where(anew, sums - step, 0))])
+    for step in _taken(listed):
+        places = step.cumsum()
+        places -= np.maximum.accumulate((places - step) * anew)
+        grams.append(words[places])
         anew |= step != 0
     return [*grams, uses]
 
 
+def _taken(columns: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """Take the columns out of a list in turn, which frees each as soon as it has been used."""
+    while columns:
+        yield columns.pop(0)
+
+
+def _distinct(words: np.ndarray) -> np.ndarray:
+    words = np.sort(words)
+    return words[runs(words)[0]]
+
+
 def _merged(counts: Counts) -> Counts:
-    *grams, uses = counts
-    order = np.lexsort(grams[::-1])
-    starts, _ = runs(*(words[order] for words in grams))
-    return [*(words[order[starts]] for words in grams), np.add.reduceat(uses[order], starts)]
+    order = np.lexsort(counts[-2::-1])
+    counts = [column[order] for column in _taken(counts)]
+    del order
+    starts = runs(*counts[:-1])[0]
+    uses = np.add.reduceat(counts.pop(), starts)
+    return [*(words[starts] for words in _taken(counts)), uses]
 
 
 def _total(parts: Iterable[Counts]) -> Counts:
     """Add up counts by n-gram, never holding much more than twice the result."""
 
     def merged(waiting: list[Counts]) -> Counts:
-        return _merged([np.concatenate(pieces) for pieces in zip(*waiting, strict=True)])
+        return _merged(list(map(np.concatenate, zip(*map(_taken, waiting), strict=True))))
 
     waiting, unmerged = [], 0
     for part in parts:
@@ -278,7 +301,9 @@ def _copy_to_lanes(batches: Batches, coding: _Coding) -> Batches:
     for v, w, uses in map(_spelt_out, unpacked(batches)):
         words, places, word_uses = np.unique(w, return_inverse=True, return_counts=True)
         unigrams = [words, words, np.zeros_like(words), word_uses]
-        for columns in ([v, w, uses, word_uses[places]], unigrams):
+        cuts = range(_COPIED_GRAMS, len(uses), _COPIED_GRAMS)
+        bigrams = [np.split(column, cuts) for column in (v, w, uses, word_uses[places])]
+        for columns in (*zip(*bigrams, strict=True), unigrams):
             first = np.where(columns[0] == _END, _START, columns[0])
             copies = coding.lanes_of(first)
             shards = ranges(coding.shard_of(first), copies) % coding.shards
@@ -287,9 +312,11 @@ def _copy_to_lanes(batches: Batches, coding: _Coding) -> Batches:
 
 def _lower_orders(batches: Batches) -> Batches:
     """A shard's listed bigrams, followed by the unigram count of each word in the list."""
-    for v, w, uses, word_uses in collected(map(_rejoined, unpacked(batches)), math.inf):
-        listed = _listed([column[uses > 0] for column in (v, w, uses)])
-        unigrams = _Lookup([w], word_uses, 0)(np.where(listed[0] == _START, _END, listed[0]))
+    for counts in collected(map(_rejoined, unpacked(batches)), math.inf):
+        word_uses = _Lookup(counts[1], counts.pop(), 0)
+        used = counts[-1] > 0
+        listed = _listed([column[used] for column in _taken(counts)])
+        unigrams = word_uses(np.where(listed[0] == _START, _END, listed[0]))
         yield packet_rows([(TaskContext.get().partitionId(), [*listed, unigrams])])
 
 
@@ -329,39 +356,54 @@ def modified_discounts(kinds: list[int]) -> np.ndarray:
 
 
 class _Lookup:
-    """A value for each of some n-grams, and a default for all others."""
+    """A value for each n-gram with one of some :func:`_keys`, and a default for all others.
+
+    The keys are searched in a sorted array, as a hash table beside them would triple the memory.
+    """
 
-    def __init__(self, grams: Grams, values: np.ndarray, default: float):
-        places, keys = pd.factorize(_keys(grams))
-        self.keys, self.values = pd.Index(keys), np.full(len(keys) + 1, default, values.dtype)
-        self.values[places] = values
+    def __init__(self, keys: np.ndarray, values: np.ndarray, default: float):
+        self.values, self.keys, self.default = values[keys.argsort()], np.sort(keys), default
 
     def __call__(self, *grams: np.ndarray) -> np.ndarray:
-        return self.values[self.keys.get_indexer(_keys(grams))]
+        if not len(self.keys):
+            return np.full(len(grams[0]), self.default, self.values.dtype)
+        wanted, repeats = np.unique(_keys(grams), return_inverse=True)
+        places = self.keys[:-1].searchsorted(wanted)
+        return np.where(self.keys[places] == wanted, self.values[places], self.default)[repeats]
 
 
-def _level(counts: Counts, discounts: np.ndarray) -> tuple[np.ndarray, _Lookup]:
-    """Each n-gram's own probability, and the weight that its context leaves to the lower order."""
-    *context, _, uses = counts
-    places, withheld = pd.factorize(_keys(context))[0], discounts[np.minimum(uses, 3)]
-    totals = np.bincount(places, uses)[places]
-    left_over = np.bincount(places, withheld)[places] / totals
-    return (uses - withheld) / totals, _Lookup(context, left_over, 1)
+def _level(counts: Counts, discounts: np.ndarray) -> tuple[_Lookup, _Lookup]:
+    """Each n-gram's own probability, and the weight that its context leaves to the lower order.
+
+    The n-grams of a context must follow each other.
+    """
+    uses, w = counts.pop(), counts.pop()
+    contexts = _keys(list(_taken(counts)))
+    starts, lengths = runs(contexts)
+    totals = np.add.reduceat(uses, starts)
+    withheld = discounts[np.minimum(uses, 3)]
+    left_over = np.add.reduceat(withheld, starts) / totals
+    own = np.subtract(uses, withheld, out=withheld)
+    del uses
+    own /= totals.repeat(lengths)
+    del totals, lengths
+    left_over = _Lookup(contexts[starts], left_over, 1)
+    keys = _keys([contexts, w])
+    del starts, contexts, w
+    return _Lookup(keys, own, 0), left_over
 
 
 class _Shard:
     """The part of a model in one shard, from its packet of each order."""
 
     def __init__(self, packets: dict[int, list[pa.RecordBatch]], smoothing: _Smoothing):
-        none = [np.empty(0, np.int64)] * 5
-        counts = _spelt_out(next(unpacked(packets.pop(3)), none))
-        own, self.left_to_bigrams = _level(counts, smoothing.discounts[3])
-        self.trigram = _Lookup(counts[:-1], own, 0)
-        *listed, word_uses = next(unpacked(packets.pop(2)), none)
-        counts = _spelt_out(listed)
-        own, self.left_to_unigrams = _level(counts, smoothing.discounts[2])
-        self.bigram = _Lookup(counts[:-1], own, 0)
-        self.unigram = _Lookup(listed[:1], smoothing.unigram(word_uses), smoothing.unseen)
+        def listed(order: int) -> list[np.ndarray]:
+            return next(unpacked(packets.pop(order)), [np.empty(0, np.int64)] * 5)
+
+        self.trigram, self.left_to_bigrams = _level(_spelt_out(listed(3)), smoothing.discounts[3])
+        lower = listed(2)
+        self.unigram = _Lookup(lower[0], smoothing.unigram(lower.pop()), smoothing.unseen)
+        self.bigram, self.left_to_unigrams = _level(_spelt_out(lower), smoothing.discounts[2])
 
     def log_terms(self, v: np.ndarray, u: np.ndarray, w: np.ndarray) -> np.ndarray:
         """The logarithms of P(w | u v) P(v) / P(w), which add up to a text's log-probability."""
@@ -411,9 +453,9 @@ def _score_wave(model: TrigramModel, texts: DataFrame, replicas: np.ndarray) ->
         arrived, shard = {2: [], 3: []}, None
         for batch in batches:
             orders = batch["order"].to_numpy()
-            for order, packets in arrived.items():
-                packets.append(batch.filter(orders == order))
-            for owners, *parts in unpacked([batch.filter(orders == 0)]):
+            for row in np.flatnonzero(orders):
+                arrived[orders[row]].append(batch.slice(row, 1))
+            for owners, *parts in unpacked([batch.slice(np.count_nonzero(orders))]):
                 shard = shard or _Shard(arrived, smoothing)
                 terms = shard.log_terms(*_rejoined(parts))
                 starts, lengths = runs(owners)

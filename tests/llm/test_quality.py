@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from kerbflow.llm import language_model
+from kerbflow.llm.packets import packet_rows
 from kerbflow.llm.quality import rate_quality
 from kerbflow.llm.tables import load
 from kerbflow.operators.frames import local_table
@@ -95,6 +98,25 @@ def test_a_wide_shuffle_does_not_multiply_the_copies_of_the_counts(spark, monkey
     assert model.coding.shards < sum(copies) <= len(copies) * parallelism(spark)
 
 
+def test_a_task_needs_little_more_memory_than_the_counts_of_its_shard():
+    # The word codes are made up for the test.
+    chance, grams = np.random.default_rng(0), 200_000
+    parts = ([chance.integers(2, 20_000, grams // 20) for _ in range(4)] for _ in range(20))
+    smoothing = language_model._Smoothing(dict.fromkeys((1, 2, 3), np.arange(4) / 2), grams, 1e-6)
+    tracemalloc.start()
+    try:
+        packet = packet_rows([(0, language_model._listed(language_model._total(parts)))])
+        _, counting = tracemalloc.get_traced_memory()
+        tracemalloc.reset_peak()
+        shard = language_model._Shard({3: [packet], 2: []}, smoothing)
+        terms = shard.log_terms(*np.zeros((3, 1), np.int64))
+        _, scoring = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert terms == pytest.approx([math.log(1e-6)])
+    assert max(counting, scoring) < 2.5 * grams * 4 * 8
+
+
 def test_accuracy_on_labels_that_the_filter_never_saw(spark, sample_dir):
     labels = load(spark, sample_dir, "labels")
     rated = rate_quality(load(spark, sample_dir, "documents"), labels.where("doc_id % 2 = 0"))
