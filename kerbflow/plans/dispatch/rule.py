@@ -51,14 +51,9 @@ class Result(NamedTuple):
     value: int | None
 
 
-class _Offer(NamedTuple):
-    """A free taxi's position. The least offer of a zone is taken first."""
-
-    last_seen: int
-    taxi_id: str
-    msg_id: int
-    until: int
-    zone: int
+# A free taxi's position: last_seen, taxi_id, msg_id, until and zone. The least offer of a zone is
+# taken first. There is one for most steps, and plain tuples are the cheapest to make and compare.
+_Offer = tuple[int, str, int, int, int]
 
 
 class Dispatcher:
@@ -73,20 +68,28 @@ class Dispatcher:
 
     def decide(self, steps: Iterable[tuple], end: int) -> Iterator[Result]:
         """The decisions before ``end``. Neighbours, holds and retries must precede other steps."""
+        free, retries, hold_ends = self._free, self._retries, self._hold_ends
+        offered, requested = int(Kind.POSITION), int(Kind.REQUEST)
         for _, kind, at, msg_id, zone, until, last_seen, taxi_id, neighbour in steps:
-            if kind == Kind.POSITION:
-                yield from self._retry_before(at)
-                self._offer(_Offer(last_seen, taxi_id, msg_id, until, zone))
-            elif kind == Kind.REQUEST:
-                yield from self._retry_before(at + 1)
-                if (position := self._take([zone], at)) is None:
-                    self._retries.append(Result(Kind.RETRY, at + RETRY_MICROS, msg_id, zone))
+            if kind == offered:
+                if retries and retries[0].at < at:
+                    yield from self._retry_before(at)
+                offer = (last_seen, taxi_id, msg_id, until, zone)
+                if msg_id in hold_ends:
+                    heapq.heappush(self._held, (hold_ends[msg_id], offer))
+                else:
+                    heapq.heappush(free[zone], offer)
+            elif kind == requested:
+                if retries and retries[0].at <= at:
+                    yield from self._retry_before(at + 1)
+                if (position := self._take((zone,), at)) is None:
+                    retries.append(Result(Kind.RETRY, at + RETRY_MICROS, msg_id, zone))
                 else:
                     yield Result(Kind.DECISION, at, msg_id, position)
             elif kind == Kind.HOLD:
-                self._hold_ends[msg_id] = at
+                hold_ends[msg_id] = at
             elif kind == Kind.RETRY:
-                self._retries.append(Result(Kind.RETRY, at, msg_id, zone))
+                retries.append(Result(Kind.RETRY, at, msg_id, zone))
             else:
                 self._neighbours[zone].append(neighbour)
         yield from self._retry_before(end)
@@ -96,27 +99,22 @@ class Dispatcher:
         holds = ((at, position) for position, at in self._hold_ends.items() if at >= end)
         return [*(Result(Kind.HOLD, *hold, None) for hold in sorted(holds)), *self._retries]
 
-    def _offer(self, offer: _Offer) -> None:
-        if offer.msg_id in self._hold_ends:
-            heapq.heappush(self._held, (self._hold_ends[offer.msg_id], offer))
-        else:
-            heapq.heappush(self._free[offer.zone], offer)
-
     def _retry_before(self, time: int) -> Iterator[Result]:
         while self._retries and self._retries[0].at < time:
             _, at, msg_id, zone = self._retries.popleft()
             yield Result(Kind.DECISION, at, msg_id, self._take(self._neighbours[zone], at))
 
     def _take(self, zones: Iterable[int], now: int) -> int | None:
-        while self._held and self._held[0][0] < now:
-            _, offer = heapq.heappop(self._held)
-            heapq.heappush(self._free[offer.zone], offer)
+        free, held = self._free, self._held
+        while held and held[0][0] < now:
+            _, offer = heapq.heappop(held)
+            heapq.heappush(free[offer[-1]], offer)
         for zone in zones:
-            queue = self._free[zone]
+            queue = free[zone]
             while queue:
-                offer = heapq.heappop(queue)
-                if now < offer.until:
-                    self._hold_ends[offer.msg_id] = now + HOLD_MICROS
-                    self._offer(offer)
-                    return offer.msg_id
+                _, _, msg_id, until, _ = offer = heapq.heappop(queue)
+                if now < until:
+                    self._hold_ends[msg_id] = hold_end = now + HOLD_MICROS
+                    heapq.heappush(held, (hold_end, offer))
+                    return msg_id
         return None

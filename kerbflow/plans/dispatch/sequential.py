@@ -3,7 +3,11 @@
 Each decision depends on those just before it, so no key splits this work. Time does: the replay is
 cut into slices that tasks run in parallel, each on a guess of the holds and retries that it
 inherits. Slices whose guess proves wrong run again, until all agree with their predecessors. The
-result is exactly that of a single pass, and as holds soon lapse, two or three attempts are usual.
+result is exactly that of a single pass.
+
+In light traffic holds soon lapse, and two attempts are usual. In dense traffic a taxi is taken
+again as soon as its hold ends, so a wrong guess never fades and the slices settle one after the
+other. They are therefore prepared once and stored apart, and an attempt reads only those it runs.
 """
 
 from __future__ import annotations
@@ -26,9 +30,9 @@ from kerbflow.functions.scalars import bin_index
 from kerbflow.operators.frames import derive, stack
 from kerbflow.operators.ordering import first_per_key, range_cuts, with_next
 from kerbflow.operators.zones import ZoneMap
-from kerbflow.plans.dispatch.rule import Dispatcher, Kind, Result
+from kerbflow.plans.dispatch.rule import HOLD_MICROS, RETRY_MICROS, Dispatcher, Kind, Result
 from kerbflow.session import parallelism
-from kerbflow.workspace import checkpoint_with
+from kerbflow.workspace import ScratchTable, checkpoint_with
 
 # Tasks carry the helpers below with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -40,10 +44,7 @@ IS_CARRIED = f"kind IN ({Kind.HOLD}, {Kind.RETRY})"
 SLICE_STEPS = (5_000, 1_000_000)
 
 _MINUTE = 60 * MICROS_PER_SECOND
-_STEP_COLUMNS = (
-    "slice", "kind", "at", "msg_id", "zone_id", "until", "unix_millis(event_time) AS last_seen",
-    "coalesce(taxi_id, '') AS taxi_id", "neighbour",
-)
+_STEP_COLUMNS = ("slice", "kind", "at", "msg_id", "zone_id", "until", "last_seen", "taxi_id")
 _RESULT_COLUMNS = ("slice", *Result._fields)
 _ARROW_ROWS = 50_000
 
@@ -57,26 +58,29 @@ def free_spells(positions: DataFrame) -> DataFrame:
 
 
 def replay(
-    steps: DataFrame, zones: ZoneMap, end: int, slice_steps: tuple[int, int] = SLICE_STEPS
+    steps: DataFrame,
+    zones: ZoneMap,
+    end: int,
+    slice_steps: tuple[int, int] = SLICE_STEPS,
+    scratch: ScratchTable | None = None,
 ) -> DataFrame:
     """Run dispatch up to but excluding the time ``end``. Times are in microseconds.
 
     ``steps`` is a stored table of :func:`free_spells`, requests, and the holds and retries that an
     earlier replay left. Returns a :class:`Result` for each decision, and for each hold and retry
-    that is left at the end.
+    that is left at the end. Replays that share a ``scratch`` table reuse its storage.
     """
     cuts = _slice_starts(steps, slice_steps)
-    own_slice = bin_index("at", cuts)
-    last_slice = f"IF(kind = {Kind.POSITION}, {bin_index('until - 1', cuts)}, {own_slice})"
-    sliced = derive(
-        steps, slice=f"explode(IF({IS_CARRIED}, array(0), sequence({own_slice}, {last_slice})))"
-    )
+    sliced = _in_slices(steps, cuts, end)
+    if cuts:
+        sliced = (scratch or ScratchTable(steps.sparkSession, "slices")).holding(sliced, "slice")
     run = _SliceRunner(sliced, zones.search_orders, [*cuts, end])
-    stale = range(len(cuts) + 1)
+    stale = slices = range(len(cuts) + 1)
     while stale:
         run.attempt(stale)
         stale = run.stale_slices()
-    return run.results().where(f"kind = {Kind.DECISION} OR ({IS_CARRIED} AND slice = {len(cuts)})")
+    is_left = f"{IS_CARRIED} AND slice = {len(cuts)}"
+    return run.results(slices).where(f"kind = {Kind.DECISION} OR ({is_left})")
 
 
 def _slice_starts(steps: DataFrame, slice_steps: tuple[int, int]) -> list[int]:
@@ -87,18 +91,39 @@ def _slice_starts(steps: DataFrame, slice_steps: tuple[int, int]) -> list[int]:
     return range_cuts(fresh, "at", slices)
 
 
+def _in_slices(steps: DataFrame, cuts: Sequence[int], end: int) -> DataFrame:
+    """Each step in the ``slice`` that replays it, and an offer in all where it may be taken."""
+    reach = f"IF(kind = {Kind.POSITION}, until - 1, at + {RETRY_MICROS + HOLD_MICROS})"
+    placed = derive(
+        steps,
+        first_slice=f"IF({IS_CARRIED}, 0, {bin_index('at', cuts)})",
+        reach=reach,
+        last_seen="coalesce(unix_millis(event_time), 0)",
+        taxi_id="coalesce(taxi_id, '')",
+    )
+    sliced = derive(placed, slice=f"explode(sequence(first_slice, {bin_index('reach', cuts)}))")
+    borders = f"array({', '.join(f'{at}L' for at in (-END_OF_TIME, *cuts, end))})"
+    by_slice = sliced.selectExpr(
+        *_STEP_COLUMNS,
+        f"at <= {borders}[slice] AND until >= {borders}[slice + 1] AS is_constant",
+        f"kind = {Kind.POSITION} OR slice = first_slice AS is_replayed",
+    ).repartitionById(len(cuts) + 1, "slice")
+    return takeable(by_slice).where("is_replayed").select(*_STEP_COLUMNS)
+
+
 def takeable(steps: DataFrame) -> DataFrame:
-    """Drop the offers that no request of their ``task`` can reach.
+    """Drop the offers that no request of their ``slice`` can reach.
 
-    At most as many taxis are held at once as a slice has requests, retries and holds. An offer with
-    that many better ones in its zone that last the whole slice (``is_constant``) is never taken.
+    A request, retry or hold must be listed in every slice in which it may hold a taxi, so at most
+    that many taxis are held at once. An offer with that many better ones in its zone that last the
+    whole slice (``is_constant``) is never taken.
     """
     is_offer = f"kind = {Kind.POSITION}"
     better = "ORDER BY last_seen, taxi_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     counted = derive(
         steps,
-        rivals=f"count_if({is_offer} AND is_constant) OVER (PARTITION BY task, zone_id {better})",
-        takers=f"count_if(kind = {Kind.REQUEST} OR {IS_CARRIED}) OVER (PARTITION BY task)",
+        rivals=f"count_if({is_offer} AND is_constant) OVER (PARTITION BY slice, zone_id {better})",
+        takers=f"count_if(kind = {Kind.REQUEST} OR {IS_CARRIED}) OVER (PARTITION BY slice)",
     )
     return counted.where(f"NOT {is_offer} OR rivals < takers").drop("rivals", "takers")
 
@@ -122,18 +147,13 @@ class _SliceRunner:
         """Run the slices on what their predecessors left when those last ran."""
         listed = ", ".join(map(str, slices))
         parts = [self._sliced, derive(self._neighbours, slice=f"explode(array({listed}))")]
-        if self._attempts:
-            inherited = self.results().where(IS_CARRIED)
-            parts.append(derive(inherited, slice="slice + 1", zone_id="value"))
-        borders = f"array({', '.join(f'{at}L' for at in (-END_OF_TIME, *self._ends))})"
-        steps = stack(parts).where(f"slice IN ({listed})").selectExpr(*_STEP_COLUMNS).fillna(0)
-        by_task = derive(
-            steps,
-            task=f"int(array_position(array({listed}), int(slice)))",
-            is_constant=f"at <= {borders}[slice] AND until >= {borders}[slice + 1]",
-        ).repartitionById(len(slices), "task")
+        if before := [number - 1 for number in slices if number - 1 in self._attempt_of]:
+            inherited = self.results(before).where(IS_CARRIED)
+            parts.append(derive(inherited, slice="int(slice + 1)", zone_id="value"))
+        steps = stack(parts).where(f"slice IN ({listed})").select(*_STEP_COLUMNS, "neighbour")
+        task = F.expr(f"int(array_position(array({listed}), slice))")
         arrival = F.expr(f"IF(kind IN ({Kind.POSITION}, {Kind.REQUEST}), at, NULL)")
-        ordered = takeable(by_task).select(steps.columns)
+        ordered = steps.fillna(0).repartitionById(len(slices), task)
         ordered = ordered.sortWithinPartitions(arrival.asc_nulls_first(), "at", "kind", "msg_id")
         ends, schema = self._ends, ", ".join(f"{name} BIGINT" for name in _RESULT_COLUMNS)
         results, seen = checkpoint_with(
@@ -146,15 +166,21 @@ class _SliceRunner:
         self._attempts.append(results)
 
     def stale_slices(self) -> list[int]:
-        """The slices to run next. If two attempts have not settled them, a wave at a time."""
+        """The slices to run next.
+
+        Where two attempts have not settled a stretch of slices, guessing does not help, and only
+        its first slice runs.
+        """
         stale = [n for n, digest in self._assumed_by.items() if digest != self._left_by.get(n - 1)]
-        return stale if len(self._attempts) < 2 else stale[: self._cores]
+        if len(self._attempts) < 2:
+            return stale
+        return sorted(set(stale) - {number + 1 for number in stale})[: self._cores]
 
-    def results(self) -> DataFrame:
-        """The rows of every slice's latest run."""
+    def results(self, slices: Iterable[int]) -> DataFrame:
+        """The rows of the latest run of each of the slices."""
         slices_of = defaultdict(list)
-        for number, attempt in self._attempt_of.items():
-            slices_of[attempt].append(str(number))
+        for number in slices:
+            slices_of[self._attempt_of[number]].append(str(number))
         return stack(
             self._attempts[attempt].where(f"slice IN ({', '.join(numbers)})")
             for attempt, numbers in slices_of.items()

@@ -24,7 +24,7 @@ from kerbflow.sinks.tables import Layout, ParquetTable
 from kerbflow.sources.files import exists, touch
 from kerbflow.streaming.logs import MessageLog, MessageSource, open_log
 from kerbflow.streaming.progress import Progress
-from kerbflow.workspace import checkpoint
+from kerbflow.workspace import ScratchTable, checkpoint
 
 BOOKING_FARE = "10.00"
 
@@ -107,6 +107,7 @@ class TripMatcher:
         self._declared = {"positions": position_shards, "requests": request_shards}
         self._carried = progress.state(spark, "carried", _STEP_SCHEMA)
         self._marks = progress.state(spark, "marks", _MARK_SCHEMA)
+        self._slices = ScratchTable(spark, "slices")
 
     def run(self, positions: MessageSource, requests: MessageSource, settle: bool = False) -> None:
         """Read both logs. With ``settle`` their end is final, and all that waits is decided.
@@ -150,7 +151,7 @@ class TripMatcher:
         spells = free_spells(due.where(f"kind = {Kind.POSITION}"))
         steps = checkpoint(stack([spells, new_requests, inherited.where(IS_CARRIED)]))
 
-        results = replay(steps, self._zones, end)
+        results = replay(steps, self._zones, end, scratch=self._slices)
         # Both sides of the joins with the steps grow with traffic, so neither may be broadcast.
         joinable = steps.hint("merge")
         details = joinable.where(f"kind IN ({Kind.REQUEST}, {Kind.RETRY})").drop("kind", "at")

@@ -16,6 +16,7 @@ from pyspark.errors import StreamingQueryException
 from kerbflow.definitions import definition
 from kerbflow.functions.json_values import JsonObject
 from kerbflow.operators.frames import local_table
+from kerbflow.plans.dispatch import sequential
 from kerbflow.plans.dispatch.rule import Dispatcher, Kind
 from kerbflow.plans.dispatch.sequential import END_OF_TIME, replay
 from kerbflow.streaming import matcher
@@ -23,6 +24,7 @@ from kerbflow.streaming.logs import FileLog
 from kerbflow.streaming.matcher import MatcherSinks, TripMatcher, all_requests
 from kerbflow.streaming.progress import Progress
 from kerbflow.streaming.queries import trip_match_stream
+from kerbflow.workspace import ScratchTable
 from tests import by_hand, made_up
 from tests.comparing import records, run_sql, tuples
 from tests.deliveries import Delivery, FailsOnce
@@ -202,3 +204,38 @@ def test_a_chain_of_holds_through_every_slice(spark, town_zones):
     table = local_table(spark, steps, STEP_SCHEMA)
     results = replay(table, town_zones, END_OF_TIME, slice_steps=(1, 60))
     assert tuples(results, "msg_id", "value") == [(n, None if n % 11 else 0) for n in range(300)]
+
+
+def test_chained_slices_are_prepared_once_and_run_thrice(spark, town_zones, monkeypatch):
+    second, reads, runs = 1_000_000, spark.sparkContext.accumulator(0), []
+    attempt = sequential._SliceRunner.attempt
+
+    def record(runner, slices):
+        runs.extend(slices)
+        attempt(runner, slices)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(sequential._SliceRunner, "attempt", record)
+    steps = [(Kind.POSITION, 0, 0, 99, END_OF_TIME, datetime(2026, 1, 1), "taxi")]
+    steps += [(Kind.REQUEST, n * second, n, 99, None, None, None) for n in range(359)]
+    table = local_table(spark, steps, STEP_SCHEMA).mapInArrow(counted, STEP_SCHEMA)
+    results = replay(table, town_zones, END_OF_TIME, slice_steps=(1, 60))
+    assert tuples(results, "msg_id", "value") == [(n, None if n % 11 else 0) for n in range(359)]
+    assert max(map(runs.count, runs)) == 3
+    assert reads.value <= 3 * len(steps)
+
+
+def test_taxis_stay_on_offer_while_earlier_slices_hold_the_better_ones(spark, town_zones):
+    """Two replays share their storage, and the second must not see the first one's steps."""
+    scratch, seen = ScratchTable(spark, "slices"), datetime(2026, 1, 1)
+    for count in (24, 12):
+        steps = [(Kind.POSITION, -1, n, 99, END_OF_TIME, seen, f"taxi {n:02}") for n in range(30)]
+        steps += [(Kind.HOLD, 1000, n, None, None, None, None) for n in range(3)]
+        steps += [(Kind.REQUEST, n, n, 99, None, None, None) for n in range(count)]
+        table = local_table(spark, steps, STEP_SCHEMA)
+        results = replay(table, town_zones, END_OF_TIME, (1, 7), scratch)
+        assert tuples(results, "msg_id", "value") == [(n, n + 3) for n in range(count)]
