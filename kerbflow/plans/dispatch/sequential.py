@@ -27,11 +27,11 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.calendar import MICROS_PER_SECOND
 from kerbflow.functions.scalars import bin_index
-from kerbflow.operators.frames import derive, stack
-from kerbflow.operators.ordering import first_per_key, range_cuts, with_next
+from kerbflow.operators.frames import derive, stack, summarise
+from kerbflow.operators.ordering import first_per_key, range_cuts, range_number, with_next
 from kerbflow.operators.zones import ZoneMap
 from kerbflow.plans.dispatch.rule import HOLD_MICROS, RETRY_MICROS, Dispatcher, Kind, Result
-from kerbflow.session import parallelism
+from kerbflow.session import parallelism, shuffle_width
 from kerbflow.workspace import ScratchTable, checkpoint_with
 
 # Tasks carry the helpers below with them, so executors need not have this package installed.
@@ -43,18 +43,27 @@ IS_CARRIED = f"kind IN ({Kind.HOLD}, {Kind.RETRY})"
 # Slices may begin at any instant, and have about this many steps at least and at most.
 SLICE_STEPS = (5_000, 1_000_000)
 
-_MINUTE = 60 * MICROS_PER_SECOND
+_DAY = 86_400 * MICROS_PER_SECOND
 _STEP_COLUMNS = ("slice", "kind", "at", "msg_id", "zone_id", "until", "last_seen", "taxi_id")
 _RESULT_COLUMNS = ("slice", *Result._fields)
 _ARROW_ROWS = 50_000
 
 
 def free_spells(positions: DataFrame) -> DataFrame:
-    """The positions that offer a taxi, each lasting ``until`` the taxi's next one arrives."""
-    lasting = first_per_key(positions, ["taxi_id", "at"], "msg_id DESC")
-    spells = with_next(lasting, ["taxi_id"], "at", f"at div {_MINUTE}", until="at")
-    spells = derive(spells, until=f"coalesce(until, {END_OF_TIME}L)")
-    return spells.where("is_available")
+    """The stored positions that offer a taxi, each lasting ``until`` the taxi's next one arrives.
+
+    Positions are shuffled once, by taxi and evenly filled block of time, which also spreads an id
+    that many trackers share. Only the time of a taxi's first arrival leaves its block, to close the
+    taxi's previous block as a row that offers nothing.
+    """
+    width, keys = shuffle_width(positions.sparkSession), ["taxi_id", "block"]
+    blocked = derive(positions, block=range_number(positions, "at", width))
+    starts = summarise(blocked, *keys, start="min(at)")
+    closings = with_next(starts, ["taxi_id"], "start", f"start div {_DAY}", at="start")
+    rows = stack([blocked, closings.where("at IS NOT NULL").drop("start")])
+    lasting = first_per_key(rows.repartition(width, *keys), [*keys, "at"], "msg_id DESC")
+    until = f"lead(at, 1, {END_OF_TIME}L) OVER (PARTITION BY taxi_id, block ORDER BY at)"
+    return derive(lasting, until=until).where("is_available").drop("block")
 
 
 def replay(

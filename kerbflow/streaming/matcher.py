@@ -9,6 +9,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.errors import DataQualityError
+from kerbflow.functions.scalars import literal
 from kerbflow.operators.frames import (
     derive, empty_table, enforce_schema, local_table, stack, summarise,
 )
@@ -147,25 +148,23 @@ class TripMatcher:
         end = marks[_REPLAYED] = END_OF_TIME if version % 2 else max(start, reached)
         due = events.where(f"at < {end}L")
         undecided = due.where(f"kind = {Kind.REQUEST} AND at >= {start}L")
-        new_requests = first_per_key(undecided, ["trip_id"], "at, msg_id")
-        spells = free_spells(due.where(f"kind = {Kind.POSITION}"))
+        new_requests = _one_per_trip(undecided, inherited)
+        spells = derive(free_spells(_bare_positions(due)), kind=f"{Kind.POSITION}")
         steps = checkpoint(stack([spells, new_requests, inherited.where(IS_CARRIED)]))
 
         results = replay(steps, self._zones, end, scratch=self._slices)
-        # Both sides of the joins with the steps grow with traffic, so neither may be broadcast.
-        joinable = steps.hint("merge")
-        details = joinable.where(f"kind IN ({Kind.REQUEST}, {Kind.RETRY})").drop("kind", "at")
-        decided = results.where(f"kind = {Kind.DECISION}").join(details, "msg_id")
+        outcomes = checkpoint(_with_details(results, steps))
+        decided = outcomes.where(f"kind = {Kind.DECISION}")
         carried = [
             steps.where(f"until = {END_OF_TIME}L"),
             results.where(f"kind = {Kind.HOLD}"),
-            results.where(f"kind = {Kind.RETRY}").join(details, "msg_id"),
+            outcomes.where(f"kind = {Kind.RETRY}"),
             events.where(f"at >= {end}L AND kind IN ({Kind.POSITION}, {Kind.REQUEST})"),
         ]
         moved = local_table(self._spark, [(*key, at) for key, at in marks.items()], _MARK_SCHEMA)
         concurrently(
             self._spark,
-            lambda: self._sinks.trips.upsert(self._matched_trips(decided, joinable)),
+            lambda: self._sinks.trips.upsert(self._matched_trips(decided)),
             lambda: self._sinks.unmatched.publish(_unmatched_events(decided), version),
             lambda: self._marks.save(moved, version),
         )
@@ -185,13 +184,10 @@ class TripMatcher:
             marks[topic, shard] = max(last, marks.get((topic, shard), last))
         return replayed, marks
 
-    def _matched_trips(self, decided: DataFrame, steps: DataFrame) -> DataFrame:
-        taxis = steps.where(f"kind = {Kind.POSITION}").selectExpr(
-            "msg_id AS value", "taxi_id", "zone_id AS matched_zone", "lon", "lat"
-        )
-        requests = derive(decided, origin_zone="zone_id").select("value", "at", *REQUESTS.fields)
+    def _matched_trips(self, decided: DataFrame) -> DataFrame:
+        matched = derive(decided.where("taxi_id IS NOT NULL"), origin_zone="zone_id")
         trips = derive(
-            with_eta(requests.join(taxis, "value"), self._zones),
+            with_eta(matched, self._zones),
             status="'matched'",
             fare=BOOKING_FARE,
             matched_within_sla="matched_zone = origin_zone",
@@ -227,9 +223,53 @@ def _as_steps(arrivals: DataFrame) -> DataFrame:
     return enforce_schema(steps, _FRESH_SCHEMA)
 
 
+def _bare_positions(events: DataFrame) -> DataFrame:
+    """The positions among the events; one that offers no taxi keeps only who sent it and when."""
+    offer = ("shard", "zone_id", "event_time", "lat", "lon")
+    return events.where(f"kind = {Kind.POSITION}").selectExpr(
+        "taxi_id",
+        "at",
+        "msg_id",
+        "is_available",
+        *(f"IF(is_available, {name}, NULL) AS {name}" for name in offer),
+    )
+
+
+def _one_per_trip(requests: DataFrame, inherited: DataFrame) -> DataFrame:
+    """The first of each trip's requests, some of which are ``inherited`` from earlier batches.
+
+    A batch brings a trip once, with its earliest request so far. Requests later than all inherited
+    ones therefore have no rival, and stay out of the shuffle.
+    """
+    last = summarise(inherited.where(f"kind = {Kind.REQUEST}"), at="max(at)").first().at
+    may_have_rival = f"coalesce(at <= {literal(last)}, false)"
+    firsts = first_per_key(requests.where(may_have_rival), ["trip_id"], "at, msg_id")
+    return stack([firsts, requests.where(f"NOT {may_have_rival}")])
+
+
+def _with_details(results: DataFrame, steps: DataFrame) -> DataFrame:
+    """The decisions and pending retries, each with its request and any taxi that it was given.
+
+    The taxis are looked up first, so that the long ids of the requests are shuffled only once.
+    """
+    # Both sides of the joins with the steps grow with traffic, so neither may be broadcast.
+    joinable = steps.hint("merge")
+    taxis = joinable.where(f"kind = {Kind.POSITION}").selectExpr(
+        "msg_id AS value", "taxi_id", "zone_id AS matched_zone", "lon", "lat"
+    )
+    requests = joinable.where(f"kind IN ({Kind.REQUEST}, {Kind.RETRY})").select(
+        "msg_id", "shard", "zone_id", *(name for name in REQUESTS.fields if name != "origin_zone")
+    )
+    outcomes = results.where(f"kind IN ({Kind.DECISION}, {Kind.RETRY})")
+    has_taxi = f"kind = {Kind.DECISION} AND value IS NOT NULL"
+    served, unserved = outcomes.where(has_taxi), outcomes.where(f"NOT ({has_taxi})")
+    outcomes = stack([served.join(taxis, "value"), unserved]).drop("slice", "value")
+    return outcomes.join(requests, "msg_id")
+
+
 def _unmatched_events(decided: DataFrame) -> DataFrame:
     """Unmatched requests in the format of the request log, so that they can be submitted again."""
-    return derive(decided.where("value IS NULL"), origin_zone="zone_id").selectExpr(
+    return derive(decided.where("taxi_id IS NULL"), origin_zone="zone_id").selectExpr(
         "msg_id",
         "shard",
         "timestamp_micros(at) AS received_at",

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from contextlib import redirect_stdout
+from io import StringIO
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -41,6 +45,14 @@ def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in table.to_pylist()]
 
 
+def shuffled_columns(result: DataFrame) -> list[set[str]]:
+    """The names of the columns that pass through each shuffle of a result's plan."""
+    with redirect_stdout(StringIO()) as plan:
+        result.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput.*", plan.getvalue())
+    return [set(re.findall(r"(\w+)#\d", columns)) for columns in inputs]
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Fail unless both have the same columns, types and rows; doubles may differ by rounding."""
     actual, expected = _ordered(as_table(actual)), _ordered(as_table(expected))

@@ -18,15 +18,16 @@ from kerbflow.functions.json_values import JsonObject
 from kerbflow.operators.frames import local_table
 from kerbflow.plans.dispatch import sequential
 from kerbflow.plans.dispatch.rule import Dispatcher, Kind
-from kerbflow.plans.dispatch.sequential import END_OF_TIME, replay
+from kerbflow.plans.dispatch.sequential import END_OF_TIME, free_spells, replay
+from kerbflow.sinks.keyed import KeyedTable
 from kerbflow.streaming import matcher
 from kerbflow.streaming.logs import FileLog
 from kerbflow.streaming.matcher import MatcherSinks, TripMatcher, all_requests
 from kerbflow.streaming.progress import Progress
 from kerbflow.streaming.queries import trip_match_stream
-from kerbflow.workspace import ScratchTable
+from kerbflow.workspace import ScratchTable, checkpoint
 from tests import by_hand, made_up
-from tests.comparing import records, run_sql, tuples
+from tests.comparing import records, run_sql, shuffled_columns, tuples
 from tests.deliveries import Delivery, FailsOnce
 
 POSITION, RETRY, REQUEST = range(3)
@@ -98,6 +99,41 @@ def test_many_short_slices(spark, town_dir, expected, monkeypatch):
     assert tuples(trip_match_stream(spark, town_dir)) == expected
 
 
+def test_parsed_messages_are_shuffled_whole_only_once(spark, town_dir, expected, monkeypatch):
+    shuffles, upsert = [], KeyedTable.upsert
+
+    def noted(rows):
+        shuffles.extend(columns for columns in shuffled_columns(rows) if "payload" not in columns)
+        return rows
+
+    monkeypatch.setattr(matcher, "checkpoint", lambda rows: checkpoint(noted(rows)))
+    monkeypatch.setattr(KeyedTable, "upsert", lambda table, rows: upsert(table, noted(rows)))
+    assert tuples(trip_match_stream(spark, town_dir)) == expected
+    assert sum("event_time" in columns for columns in shuffles) == 1
+    assert sum("rider_id" in columns for columns in shuffles) == 1
+
+
+def test_spells_end_at_the_next_arrival_in_any_later_block(spark):
+    """One id has half of the positions, and many arrive at the same time or twice."""
+    chance = Random(4)
+    taxis = ["shared"] * 40 + [f"taxi {n}" for n in range(39)] + [None]
+    positions = [
+        (chance.choice(taxis), chance.randrange(-50, 50) ** 7, msg_id, chance.random() < 0.6)
+        for msg_id in range(400)
+    ]
+    schema = "taxi_id STRING, at BIGINT, msg_id BIGINT, is_available BOOLEAN"
+    table = local_table(spark, positions + positions[:40], schema)
+    lasting = {(taxi, at): (msg_id, is_free) for taxi, at, msg_id, is_free in positions}
+    spells = [
+        (msg_id, min([END_OF_TIME, *(t for other, t in lasting if other == taxi and t > at)]))
+        for (taxi, at), (msg_id, is_free) in lasting.items()
+        if is_free
+    ]
+    assert tuples(free_spells(table), "msg_id", "until") == sorted(spells)
+    assert free_spells(table.limit(0)).isEmpty()
+    assert sum("msg_id" in columns for columns in shuffled_columns(free_spells(table))) == 1
+
+
 def test_uneven_logs_with_stops_and_a_crash(spark, town_zones, tmp_path, expected):
     pace = {0: 1.0, 1: 0.8, 5: 0.9}
     logs = [Delivery(tmp_path, table, pace) for table in ("position_messages", "request_messages")]
@@ -144,6 +180,27 @@ def test_plain_messages_are_matched_without_the_parser(spark, town_zones, tmp_pa
     assert tuples(sinks.trips.read(), "trip_id", "taxi_id") == [("t", "a")]
 
 
+def test_waiting_requests_meet_their_rivals_from_later_batches(spark, town_zones, tmp_path):
+    def request(msg_id, shard, second, trip_id):
+        # The messages are made up for the test.
+        fields = {"trip_id": trip_id, "rider_id": f"rider {msg_id}", "call_type": "A"}
+        fields |= {"origin_zone": 1, "destination_zone": 2, "requested_at": "2026-04-20T12:00:00Z"}
+        arrival = made_up.LOG_START + timedelta(seconds=second)
+        return msg_id, shard, arrival, None, json.dumps(fields)
+
+    first = [request(1, 0, 20, "overtaken"), request(2, 0, 25, None), request(3, 0, 30, "repeated")]
+    second = [request(4, 1, 10, "overtaken"), request(5, 1, 40, "repeated")]
+    second += [request(6, 1, 50, "new")] * 2
+    positions = write_log(tmp_path, LOGS[0], [[(0, 0, made_up.LOG_START, None, None)]])
+    requests = write_log(tmp_path, LOGS[1], [first, second])
+    sinks = MatcherSinks.under(spark, str(tmp_path / "out"))
+    job = TripMatcher(spark, town_zones, sinks, Progress(str(tmp_path / "state")))
+    job.run(positions, requests, settle=True)
+    found = all_requests(sinks.trips.read(), sinks.unmatched.published(spark))
+    riders = [("new", "rider 6"), ("overtaken", "rider 4"), ("repeated", "rider 3")]
+    assert tuples(found, "trip_id", "rider_id") == riders
+
+
 def test_one_file_per_shard(spark, town_zones, tmp_path, expected):
     town = made_up.town()
     logs = [
