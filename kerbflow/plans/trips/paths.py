trips_to_pings: let each leg emit its own pings

Symptom: Resampling 260,000 trips (36 MB) into 8.7 million pings took 1,278 CPU seconds a GB.
Evidence: 40 of 44 JVM CPU seconds fell after the one shuffle. There Spark deep-copied a growing array of structs at every leg, interpreted lambdas reopened the row's arrays for every coordinate, and each ping passed four one-row generators.
Fix: A trip keeps plain running sums of its leg lengths, and each leg is exploded into its range of pings in generated code. Lambdas get their values as arguments. The arithmetic and its order stay, so the pings are equal bit for bit.
Effect: at 1 GB of input CPU 483 -> 584 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 31 -> 39 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 3338 -> 2358 s, shuffle 4.15 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.19 GB, longest task 54 -> 40 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 601 -> 542 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 38 -> 36 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -28,6 +28,9 @@ TRIP_POINTS = Layout(
 _HERE = ("lon", "lat")
 _BEFORE = point("before")
 
+# Spark copies an aggregate's whole state at every step, so long arrays are summed in runs.
+_SUMS_PER_RUN = 256
+
 
 def is_round_trip() -> str:
     """Whether the recorded points ``first`` and ``last`` of a trip all but coincide."""
@@ -110,11 +113,11 @@ def resampled_pings(kept: DataFrame) -> DataFrame:
     ``distance_km`` column or the path's own length at cruising speed. A trip is worked out within
     its own row, so a task sorts neither points nor pings and holds those of one trip at a time.
     """
-    trips = _measured_paths(kept.where("event_time IS NOT NULL"))
-    trips = derive_once(trips, _ping_legs=_ping_legs())
-    pings = derive(trips, ping_index="explode(sequence(0, last_ping))")
-    pings = _place_ping(pings, "ping_index", _HERE)
-    return _place_ping(pings, "greatest(ping_index - 1, 0)", _BEFORE).selectExpr(
+    legs = _legs_with_pings(_measured_paths(kept.where("event_time IS NOT NULL")))
+    pings = derive(legs, ping_index="explode(sequence(_from_ping, _until_ping - 1))")
+    pings = _place_ping(pings, "ping_index", "_leg", _HERE)
+    leg_before = "IF(ping_index = _from_ping AND ping_index > 0, _earlier_leg, _leg)"
+    return _place_ping(pings, "greatest(ping_index - 1, 0)", leg_before, _BEFORE).selectExpr(
         "trip_id",
         "ping_index",
         "taxi_id",
@@ -125,44 +128,58 @@ def resampled_pings(kept: DataFrame) -> DataFrame:
 
 
 def _measured_paths(trips: DataFrame) -> DataFrame:
-    """Trips of two points or more, with their city points, leg lengths and ``last_ping``."""
+    """Trips of two points or more, with their city points, the km up to each and ``last_ping``.
+
+    Spark interprets lambdas, so these take their values as arguments and look up none in the row.
+    """
     coordinates = polyline.parse_coordinates("polyline")
     paths = derive_once(trips, _path=coordinates).where("size(_path) >= 4")
-    lon, lat = into_city(polyline.point_at("_path", "n"))
-    each_point = "transform(sequence(0, int(size(_path) div 2) - 1), n -> {})".format
-    paths = derive_once(paths, _lons=each_point(lon), _lats=each_point(lat))
-    leg_km = haversine_km(_city_point("n"), _city_point("n + 1"))
-    paths = derive_once(paths, _leg_km=f"transform(sequence(0, size(_lons) - 2), n -> {leg_km})")
-    paths = derive(paths, path_km="aggregate(_leg_km, 0D, (km, leg) -> km + leg)")
+    lons, lats = (f"filter(_path, (number, n) -> n % 2 = {axis})" for axis in (0, 1))
+    in_city = "struct({} AS lon, {} AS lat)".format(*into_city(_HERE))
+    paths = derive(paths, _points=f"zip_with({lons}, {lats}, (lon, lat) -> {in_city})")
+    starts, ends = (f"slice(_points, {first}, size(_points) - 1)" for first in (1, 2))
+    leg_km = haversine_km(("a.lon", "a.lat"), ("b.lon", "b.lat"))
+    paths = derive(paths, _leg_km=f"zip_with({starts}, {ends}, (a, b) -> {leg_km})")
+    paths = derive(paths, _km_before=_running_sums("_leg_km"))
+    paths = derive(paths, path_km="element_at(_km_before, -1)")
     return derive_once(paths, last_ping=f"{_ping_count(trips)} - 1")
 
 
-def _city_point(index: str) -> Point:
-    return f"_lons[{index}]", f"_lats[{index}]"
+def _running_sums(numbers: str) -> str:
+    """SQL for the sums of the first 0, 1, 2 and so on of a non-empty array's numbers."""
+    add = "(sums, number) -> array_append(sums, element_at(sums, -1) + number)"
+    run = f"aggregate(slice({numbers}, n, {_SUMS_PER_RUN}), slice(done, -1, 1), {add})"
+    extend = f"(done, n) -> concat(done, slice({run}, 2, {_SUMS_PER_RUN}))"
+    return f"aggregate(sequence(1, size({numbers}), {_SUMS_PER_RUN}), array(0D), {extend})"
 
 
-def _ping_legs() -> str:
-    """SQL for an array with the ``leg`` that each ping falls on, and that leg's ``start_km``."""
-    end_km = "done.km + _leg_km[n]"
-    passed = f"int(ceil({ratio(end_km, 'path_km', 0)} * last_ping))"
-    due = f"IF(n = size(_leg_km) - 1, last_ping + 1, {passed}) - size(done.pings)"
-    on_leg = f"array_repeat(struct(n AS leg, done.km AS start_km), {due})"
-    start = "struct(0D AS km, CAST(array() AS ARRAY<STRUCT<leg: INT, start_km: DOUBLE>>) AS pings)"
-    step = f"struct({end_km} AS km, concat(done.pings, {on_leg}) AS pings)"
-    return f"aggregate(sequence(0, size(_leg_km) - 1), {start}, (done, n) -> {step}).pings"
+def _legs_with_pings(trips: DataFrame) -> DataFrame:
+    """One row per leg that pings fall on, with their indexes and the last earlier such leg."""
+    passed = f"int(ceil({ratio('km', 'path_km', 0)} * last_ping))"
+    trips = derive(trips, _pings_before=f"transform(_km_before, km -> {passed})")
+    legs = derive(
+        derive(trips, _leg="explode(sequence(0, size(_leg_km) - 1))"),
+        _from_ping="_pings_before[_leg]",
+        _until_ping="IF(_leg = size(_leg_km) - 1, last_ping + 1, _pings_before[_leg + 1])",
+    ).where("_from_ping < _until_ping")
+    return derive(legs, _earlier_leg="int(array_position(_pings_before, _from_ping)) - 2")
+
+
+def _city_point(index: str) -> Point:
+    return f"_points[{index}].lon", f"_points[{index}].lat"
 
 
-def _place_ping(pings: DataFrame, index: str, out: Point) -> DataFrame:
-    """Add where the ping with the given index lies; the last one is the path's end."""
-    pings = derive_once(pings, _index=index, _on=f"_ping_legs[{index}]")
-    along = ratio("_index * path_km / last_ping - _on.start_km", "_leg_km[_on.leg]", 0)
+def _place_ping(pings: DataFrame, index: str, leg: str, out: Point) -> DataFrame:
+    """Add where on its leg the ping with the given index lies; the last one is the path's end."""
+    pings = derive(pings, _index=index, _on=leg)
+    along = ratio("_index * path_km / last_ping - _km_before[_on]", "_leg_km[_on]", 0)
     pings = derive(pings, _fraction=clamp(along, 0.0, 1.0))
-    axes = zip(out, _city_point("_on.leg"), _city_point("_on.leg + 1"), strict=True)
+    axes = zip(out, _city_point("_on"), _city_point("_on + 1"), strict=True)
     spot = {
         name: f"IF(_index = last_ping, {to}, {start} + _fraction * ({to} - {start}))"
         for name, start, to in axes
     }
-    return derive_once(pings, **spot)
+    return derive(pings, **spot)
 
 
 def _ping_count(trips: DataFrame) -> str:

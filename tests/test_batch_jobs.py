@@ -125,6 +125,20 @@ def test_ping_counts_prefer_a_duration_and_then_a_distance(spark, write_trips):
     assert tuples(counts) == [("both", 7), ("km", 49), ("neither", 15)]
 
 
+def test_pings_of_long_halting_and_odd_trips(spark, tmp_path):
+    winding = [[-8.69 + n / 5000, 41.15 + n % 3 / 9000] for n in range(900)]
+    here, there = [-8.6, 41.15], [-8.6, 41.16]
+    rows = [trip(f"{points} points", winding[:points]) for points in (0, 1, 2, 257, 258, 900)]
+    rows += [trip("to and fro", [here, there] * 600), trip("standing", [here] * 3)]
+    rows += [trip("halting", [here] * 300 + [there] * 2 + [here] * 3, taxi_id=None)] * 2
+    rows += [trip("beyond the frame", [[-9, 42], [-10, 43]]), trip("no path", None)]
+    rows += [trip("no time", [here, there], start_epoch=None)]
+    folder = made_up.write_folder(tmp_path, made_up.town() | {"taxi_trips": rows})
+    raw = read_input(spark, "taxi_trips", table_path(folder, "taxi_trips"))
+    assert_same(resampled_pings(kept_trips(raw)), run_sql(definition("trips_to_pings"), folder))
+    assert resampled_pings(kept_trips(raw.limit(0))).isEmpty()
+
+
 def test_local_hours_follow_the_time_zone_and_need_a_time(spark, write_trips):
     # Sunday 30 March 2014, a second before and at the change to summer time in Europe.
     rows = [trip("t", IN_TOWN, start_epoch=epoch) for epoch in (1_396_141_199, 1_396_141_200, None)]

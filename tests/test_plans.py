@@ -47,6 +47,13 @@ def test_pings_are_made_without_sorting_points_or_pings(plan_of):
     assert max(steps(plan, "Sort")) < choice_of_trips < max(steps(plan, "Generate"))
 
 
+def test_pings_are_made_without_interpreted_lookups_or_repacking(plan_of):
+    plan = plan_of("trips_to_pings")
+    assert not re.search(r"(?<!lambda )\b\w+#\d+\[[^\]]*lambda", plan)
+    *_, last_generator = re.findall(r"\) Generate.*\nInput.*\nArguments: (.*)", plan)
+    assert re.fullmatch(r"explode.*\[ping_index#\d+\]", last_generator)
+
+
 def test_only_tied_trips_carry_polylines_through_a_shuffle(spark, capsys):
     start = [[-8.611111, 41.151111]] * 3
     rows = [made_up.trip("copied", start)] * 3
