match_rates: move taxis and requests fewer times

Symptom: Replaying dispatch over 25 MB of position and request logs wrote and read 138 MB of shuffle.
Evidence: Positions carried unused columns through two shuffles (28 MB), free taxis moved three times to be ranked (21 MB), every ten-second tick was looked up at every interval size (8 MB), and whole requests moved again only to learn their queue's length (8 MB). Another 40 MB is the parser sharing small inputs among cores, which stays.
Fix: Intervals of a single tick go straight to their tick, and only longer ones are looked up. Seats are counted from the end of their queue, which needs no join, and positions carry only what later steps read. No broadcast is asked for. match_same_zone and match_with_fallback share this code.
Effect: at 1 GB of input CPU 686 -> 718 s, shuffle 0.98 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 511 -> 511 MB; at 6 GB of input CPU 1755 -> 1285 s, shuffle 5.04 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 31 -> 27 s, peak JVM execution memory of a task 535 -> 535 MB; with hot keys, at 1 GB of input CPU 823 -> 600 s, shuffle 0.98 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 511 -> 511 MB.

@@ -3,13 +3,14 @@
 A taxi that falls silent stays available for ever, so intervals can be as long as the data. Each is
 therefore cut into a few aligned pieces of 1, 16, 256, ... ticks. A tick lies in one piece of each
 size, so counting or ranking per piece first answers every tick from a handful of small results.
+Pieces of a single tick need no such lookup, and go straight to their tick.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from kerbflow.operators.frames import derive, derive_once, summarise
+from kerbflow.operators.frames import derive, derive_once, stack, summarise
 from kerbflow.operators.ordering import number_rows, top_per_key
 from kerbflow.workspace import checkpoint_with
 
@@ -20,8 +21,7 @@ class IntervalCover:
     """Intervals of whole ticks, grouped by the column ``key`` and ready to be probed.
 
     An interval runs from ``from_tick`` up to but excluding ``until_tick``, which is null if it
-    never ends. Probes are rows with unique ``key`` and ``tick``, all from ``first_tick`` to
-    ``last_tick``.
+    never ends. Probes are rows with a ``key`` and a ``tick`` from ``first_tick`` to ``last_tick``.
     """
 
     def __init__(self, intervals: DataFrame, key: str, first_tick: int, last_tick: int):
@@ -29,39 +29,59 @@ class IntervalCover:
         self._piece = [key, "_shift", "_piece"]
         self._top_shift = ((last_tick - first_tick + 1).bit_length() - 1) // _BITS * _BITS
         clipped = derive_once(
-            intervals,
+            intervals.where(f"{key} IS NOT NULL"),
             from_tick=f"greatest(from_tick, {first_tick}L)",
             until_tick=f"least(until_tick, {last_tick + 1}L)",
         ).where("from_tick < until_tick")
-        self._pieces = self._cut(clipped).drop("from_tick", "until_tick")
+        pieces = self._cut(clipped).drop("from_tick", "until_tick")
+        self.single_ticks = pieces.where("_shift = 0").withColumnRenamed("_piece", "tick")
+        self._longer = pieces.where("_shift > 0")
 
     def count(self, probes: DataFrame, out: str) -> DataFrame:
-        """``key``, ``tick`` and the number of covering intervals, for probes that have any."""
-        sizes = summarise(self._pieces, *self._piece, _intervals="count(*)")
-        hits = self._pieces_holding(probes).join(sizes, self._piece)
-        return summarise(hits, self._key, "tick", **{out: "sum(_intervals)"})
+        """``key``, ``tick`` and the number of covering intervals, for probes that have any.
+
+        A repeated probe is answered once.
+        """
+        key, block = self._key, f"shiftleft(shiftright(bigint(tick), {_BITS}), {_BITS})"
+        # The ticks of a block lie in the same longer pieces, so its first one asks for all.
+        blocks = probes.selectExpr(key, f"{block} AS tick").distinct()
+        sizes = summarise(self._longer, *self._piece, _longer="count(*)")
+        hits = self._pieces_holding(blocks).join(sizes, self._piece)
+        by_block = summarise(hits, key, "tick AS _block", _longer="sum(_longer)")
+        rows = stack([derive(probes, _probe="true"), derive(self.single_ticks, _single="true")])
+        ticks = summarise(rows, key, "tick", _is_probed="any(_probe)", _singles="count(_single)")
+        probed = derive(ticks.where("_is_probed"), _block=block)
+        counted = probed.join(by_block, [key, "_block"], "left")
+        total = f"_singles + coalesce(_longer, 0) AS {out}"
+        return counted.selectExpr(key, "tick", total).where(f"{out} > 0")
 
     def first(self, probes: DataFrame, order: str, split: bool = False) -> DataFrame:
         """For each probe, the first covering intervals in ``order``, as many as it has ``wanted``.
 
-        Returns the intervals' columns with the probe's ``tick`` and a ``rank`` from 1. Set
-        ``split`` if a probe may want more than one task should sort.
+        No probe may be repeated. Returns the intervals' columns with the probe's other columns and
+        a ``rank`` from 1. Set ``split`` if a probe may want more than one task should sort, or if
+        its tick may have that many of the ``single_ticks``.
         """
         probes, seen = checkpoint_with(probes, most_wanted="coalesce(max(wanted), 1)")
-        lookups = self._pieces_holding(probes)
-        needed = self._pieces.join(lookups, self._piece, "semi")
+        lookups = self._pieces_holding(probes.select(self._key, "tick", "wanted"))
+        demand = summarise(lookups, *self._piece, _most="max(wanted)")
+        needed = self._longer.join(demand, self._piece)
         leaders = top_per_key(needed, self._piece, order, seen["most_wanted"], "_place")
         # Places meet probes in bands of doubling size, so at most half of the pairs are in vain.
-        candidates = derive(leaders, _band="length(bin(_place))").join(
+        paired = derive(leaders.where("_place <= _most"), _band="length(bin(_place))").join(
             derive(lookups, _band="explode(sequence(1, length(bin(wanted))))"),
             [*self._piece, "_band"],
         )
-        candidates = candidates.where("_place <= wanted")
+        candidates = stack([self.single_ticks, paired.where("_place <= wanted")])
+        candidates = candidates.drop("_shift", "_piece", "_band", "_place", "_most", "wanted")
         ranked = number_rows(candidates, [self._key, "tick"], order, "rank", split)
-        return ranked.where("rank <= wanted").drop("_shift", "_piece", "_band", "_place", "wanted")
+        # A small constant limit lets tasks trim each tick's candidates before the shuffle.
+        ranked = ranked.where(f"rank <= {seen['most_wanted']}")
+        return ranked.join(probes, [self._key, "tick"]).where("rank <= wanted").drop("wanted")
 
     def _pieces_holding(self, probes: DataFrame) -> DataFrame:
-        sized = derive(probes, _shift=f"explode(sequence(0, {self._top_shift}, {_BITS}))")
+        shifts = f"sequence({_BITS}, {max(self._top_shift, _BITS)}, {_BITS})"
+        sized = derive(probes, _shift=f"explode({shifts})")
         return derive(sized, _piece="shiftright(bigint(tick), _shift)")
 
     @staticmethod

@@ -29,7 +29,7 @@ from kerbflow.workspace import checkpoint, checkpoint_with, stored
 TICK_SECONDS = 10
 LEAST_ETA_SECONDS = 10
 
-# A tick with more requests than this is ordered by several tasks.
+# A tick with more requests or taxis than this is ordered by several tasks.
 REQUESTS_PER_TASK = 1_000_000
 
 # How many steps of the search through ever more distant zones share one Spark stage.
@@ -65,7 +65,7 @@ def match_across_zones(
 ) -> DataFrame:
     """Like :func:`match_in_zone`; unserved requests then try ever more distant zones."""
     ticks = _Ticks(positions, requests, requests_per_task)
-    return with_eta(ticks.with_taxis(ticks.seats_by_proximity(zones)), zones).selectExpr(
+    return with_eta(ticks.with_taxis(*ticks.seats_by_proximity(zones)), zones).selectExpr(
         "trip_id",
         "origin_zone",
         "requested_at",
@@ -100,12 +100,18 @@ def _available_spells(positions: DataFrame) -> DataFrame:
     """The ticks through which each taxi is available in a zone.
 
     A taxi is cut down to one position per tick before it is ordered, which bounds even an id
-    that many trackers share.
+    that many trackers share. A position that offers no taxi is shuffled without its whereabouts.
     """
-    ticked = derive(positions, from_tick=slot_number("event_time", TICK_SECONDS))
-    states = first_per_key(ticked, ["taxi_id", "from_tick"], "event_time DESC, msg_id DESC")
-    until_tick = "lead(from_tick) OVER (PARTITION BY taxi_id ORDER BY from_tick)"
-    spells = derive(states, until_tick=until_tick, last_seen="event_time").where(IS_AVAILABLE)
+    offer = {name: f"IF({IS_AVAILABLE}, {name}, NULL)" for name in ("zone_id", "lon", "lat")}
+    ticked = derive(positions, tick=slot_number("event_time", TICK_SECONDS), **offer)
+    states = first_per_key(ticked, ["taxi_id", "tick"], "event_time DESC, msg_id DESC")
+    next_time = "lead(event_time) OVER (PARTITION BY taxi_id ORDER BY event_time)"
+    spells = derive(
+        derive(states, next_time=next_time).where("zone_id IS NOT NULL"),
+        from_tick=slot_number("event_time", TICK_SECONDS),
+        until_tick=slot_number("next_time", TICK_SECONDS),
+        last_seen="event_time",
+    )
     return spells.select("zone_id", "from_tick", "until_tick", "taxi_id", "last_seen", "lon", "lat")
 
 
@@ -115,38 +121,52 @@ class _Ticks:
     def __init__(self, positions: DataFrame, requests: DataFrame, requests_per_task: int):
         tick = slot_number("requested_at", TICK_SECONDS)
         asks = derive(first_requests(requests), tick=tick, zone_id="origin_zone")
-        spells, (self._asks, seen) = concurrently(
+        offers = _available_spells(positions)
+        (spells, fleet), (self._asks, seen) = concurrently(
             positions.sparkSession,
-            lambda: checkpoint(_available_spells(positions)),
+            lambda: checkpoint_with(offers, size="approx_count_distinct(taxi_id)"),
             lambda: checkpoint_with(asks, first="min(tick)", last="max(tick)", count="count(*)"),
         )
         self._supply = IntervalCover(spells, "zone_id", seen["first"] or 0, seen["last"] or 0)
         self._requests_per_task = requests_per_task
         self._split = seen["count"] > requests_per_task and self._has_crowd(self._asks)
+        self._split_taxis = self._split or (
+            fleet["size"] > requests_per_task and self._has_crowd(self._supply.single_ticks)
+        )
+
+    def with_taxis(self, seats: DataFrame, starts: DataFrame | None = None) -> DataFrame:
+        """Add the taxi on each request's seat, if there is one.
 
-    def with_taxis(self, seats: DataFrame) -> DataFrame:
-        """Add the taxi on each request's seat, if there is one."""
-        wanted = summarise(seats.where("place IS NOT NULL"), *_QUEUE, wanted="max(place)")
-        taxis = self._supply.first(wanted, "last_seen, taxi_id", self._split)
-        seated = seats.join(taxis.withColumnRenamed("rank", "place"), [*_QUEUE, "place"], "left")
+        A queue's places count on from its ``start``, which is 0 if no ``starts`` are given.
+        """
+        taken = seats.where("place IS NOT NULL")
+        rows = derive(taken, start="0") if starts is None else stack([taken, starts])
+        queues = summarise(rows, *_QUEUE, wanted="max(place) - max(start)", start="max(start)")
+        wanted = queues.where("wanted > 0")
+        taxis = self._supply.first(wanted, "last_seen, taxi_id", self._split_taxis)
+        taxis = derive(taxis, place="start + rank").drop("start", "rank")
+        seated = seats.join(taxis, [*_QUEUE, "place"], "left")
         return derive(seated, round_at=f"timestamp_seconds((tick + 1) * {TICK_SECONDS})")
 
     def seats_in_own_zone(self) -> DataFrame:
         """Each request's place in its own zone, whether or not the zone has that many taxis."""
         return number_rows(self._asks, _QUEUE, _ARRIVAL, "place", self._split)
 
-    def seats_by_proximity(self, zones: ZoneMap) -> DataFrame:
+    def seats_by_proximity(self, zones: ZoneMap) -> tuple[DataFrame, DataFrame]:
         """Each request's zone, ``fallback_rank`` and place, if any zone has a taxi left for it.
 
         A queue opens with a row that is ``worth`` its spare taxis. Requests cost one each, and get
         a seat while the running balance holds. The first pass serves the own zone. Later ones
         take only the requests that are left, and the queues of their ticks that still have taxis.
         Where many are left, those that cannot be served are first turned away by counting.
+
+        A queue's last taxi has place 0, so that requests need not learn how long their queue is.
+        Also returns each queue's ``start``, the place before its first taxi.
         """
         openings = derive(self._supply.count(self._all_queues(zones), "worth"), fallback_rank="-1")
         rows = stack([derive(self._asks, worth="-1L"), openings])
         rows, waiting = _queue_up(rows, {0: "zone_id"}, self._split)
-        taxis = rows.where("fallback_rank < 0").selectExpr(*_QUEUE, "worth AS taxis")
+        starts = rows.where("fallback_rank < 0").selectExpr(*_QUEUE, "-worth AS start")
         settled, split = [], False
         if waiting > self._requests_per_task:
             hopeless, rows = _turn_away(rows)
@@ -162,19 +182,19 @@ class _Ticks:
                 {rank: f"nearby[{step}]" for step, rank in enumerate(ranks)},
                 split,
             )
-        requests = stack([*settled, rows.where("trip_id IS NOT NULL")]).join(taxis, _QUEUE, "left")
-        place = "IF(fallback_rank IS NULL, NULL, taxis - balance) AS place"
-        return checkpoint(requests.selectExpr(*self._asks.columns, "fallback_rank", place))
+        requests = stack([*settled, rows.where("trip_id IS NOT NULL")])
+        place = "IF(fallback_rank IS NULL, NULL, -balance) AS place"
+        return checkpoint(requests.selectExpr(*self._asks.columns, "fallback_rank", place)), starts
 
     def _all_queues(self, zones: ZoneMap) -> DataFrame:
-        """The zones that the requests of each tick may come to ask."""
+        """The zones that the requests of each tick may come to ask, with repeats."""
         one_origin = summarise(zones.known_only(self._asks), "tick", zone_id="min(zone_id)")
         others = one_origin.join(zones.search_orders, "zone_id")
         other_queues = others.selectExpr("tick", "explode(other_zones)")
-        return self._asks.select(*_QUEUE).union(other_queues).distinct()
+        return self._asks.select(*_QUEUE).union(other_queues)
 
-    def _has_crowd(self, requests: DataFrame) -> bool:
-        sizes = summarise(requests, "tick", size="count(*)")
+    def _has_crowd(self, rows: DataFrame) -> bool:
+        sizes = summarise(rows, "tick", size="count(*)")
         return not sizes.where(f"size > {self._requests_per_task}").isEmpty()
 
 

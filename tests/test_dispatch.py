@@ -5,12 +5,14 @@ from __future__ import annotations
 import pytest
 
 from kerbflow.definitions import definition
+from kerbflow.operators import ordering
 from kerbflow.operators.frames import derive, local_table
 from kerbflow.operators.zones import ZoneMap, clean_zones
 from kerbflow.plans.dispatch import batched
 from kerbflow.plans.messages.parsing import load_positions, load_requests
 from kerbflow.sources.catalog import SCHEMAS
-from tests.comparing import assert_same, run_sql, tuples
+from kerbflow.workspace import checkpoint
+from tests.comparing import assert_same, run_sql, shuffled_columns, tuples
 
 
 @pytest.fixture(scope="module")
@@ -62,3 +64,60 @@ def test_most_of_a_crowd_is_turned_away_by_counting(
     assert passes == [(42, True), (3, stays_crowded)] and len(found) == 42
     served = [("east0", "d", 0), ("east1", "c", 1), ("west0", "a", 0), ("west1", "b", 1)]
     assert [match for match in found if match[1:] != (None, None)] == served
+
+
+def small_logs(spark, taxis, asks):
+    """Positions and requests from rows of an id, a zone, a second and, for taxis, a status."""
+    at = "timestamp_seconds(msg_id)"
+    taxis = local_table(spark, taxis, "taxi_id STRING, zone_id LONG, msg_id LONG, status STRING")
+    asks = local_table(spark, asks, "trip_id STRING, origin_zone LONG, msg_id LONG")
+    return derive(taxis, event_time=at, lon="0D", lat="0D"), derive(asks, requested_at=at)
+
+
+def test_seats_are_numbered_without_shuffling_requests_again(logs, town_zones, monkeypatch):
+    shuffles = []
+
+    def record(rows):
+        shuffles.extend(shuffled_columns(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(batched, "checkpoint", record)
+    batched.match_across_zones(*logs, town_zones)
+    assert not any("trip_id" in columns for columns in shuffles)
+
+
+def test_positions_are_shuffled_with_only_what_spells_need(logs):
+    *_, by_tick, by_taxi = shuffled_columns(batched._available_spells(logs[0]))
+    assert by_taxi == {"taxi_id", "event_time", "zone_id", "lon", "lat"}
+    assert by_tick == by_taxi | {"tick", "msg_id"}
+
+
+@pytest.mark.parametrize(("rows_per_task", "is_crowded"), [(5000, False), (1200, True)])
+def test_a_busy_tick_is_ranked_in_ranges_only_if_it_is_crowded(
+    spark, monkeypatch, rows_per_task, is_crowded
+):
+    taxis = [(f"{n:04}", 1, 0, "available") for n in range(2000)]
+    asks = [(f"{n:04}", 1, 1) for n in range(1100)]
+    ranged, in_ranges = [], ordering.in_ranges
+
+    def record(rows, order):
+        ranged.append(rows.count())
+        return in_ranges(rows, order)
+
+    monkeypatch.setattr(ordering, "in_ranges", record)
+    matches = batched.match_in_zone(*small_logs(spark, taxis, asks), rows_per_task)
+    assert tuples(matches, "trip_id", "taxi_id") == [(ask[0], ask[0]) for ask in asks]
+    assert sum(ranged) == len(taxis) * is_crowded
+
+
+def test_nulls_repeats_and_empty_logs(spark, town_zones):
+    taxis = [("a", 1, 0, "AVAILABLE")] * 2 + [("b", 2, 1, "available"), ("c", 2, 2, "available")]
+    taxis += [("lost", 1, 0, "available"), ("lost", None, 10, "available")]
+    taxis += [("mute", 1, 0, "available"), ("mute", 1, 10, None)]
+    asks = [("near", 1, 20)] * 2 + [(None, 1, 21), ("far", 1, 22), ("late", 1, 23)]
+    asks += [("nowhere", None, 20)]
+    positions, requests = small_logs(spark, taxis, asks)
+    matches = batched.match_across_zones(positions, requests, town_zones)
+    served = [("far", "c"), ("late", None), ("near", "a"), ("nowhere", None)]
+    assert tuples(matches, "trip_id", "taxi_id") == served
+    assert batched.match_across_zones(positions.limit(0), requests.limit(0), town_zones).isEmpty()

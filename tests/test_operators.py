@@ -112,6 +112,17 @@ def test_intervals_of_every_length_cover_their_ticks(spark):
     assert tuples(cover.first(probed, "name"), "tick", "rank", "name") == sorted(first)
 
 
+def test_intervals_without_a_key_or_a_tick_cover_nothing(spark):
+    spans = [(None, 0, 0, None), (1, 1, 2, 2), (1, 2, 0, 3), (1, 2, 0, 3), (1, 3, 1, None)]
+    schema = "key INT, name INT, from_tick BIGINT, until_tick BIGINT"
+    cover = IntervalCover(local_table(spark, spans, schema), "key", 0, 4)
+    probes = [(None, 2, 9), (1, None, 9), (1, 2, 2), (1, 4, 9), (2, 2, 9)]
+    probed = local_table(spark, probes, "key INT, tick BIGINT, wanted INT")
+    assert tuples(cover.count(probed, "n")) == [(1, 2, 3), (1, 4, 1)]
+    first = cover.first(probed, "name")
+    assert tuples(first, "tick", "rank", "name") == [(2, 1, 2), (2, 2, 2), (4, 1, 3)]
+
+
 @pytest.mark.parametrize("local_cells", [0, 100])
 def test_balancing_matches_both_margins(spark, local_cells):
     observed = np.array([[4, 1, 0], [2, 9, 0], [0, 0, 0]])
