@@ -10,6 +10,7 @@ from kerbflow.operators.frames import derive, local_table
 from kerbflow.operators.zones import ZoneMap, clean_zones
 from kerbflow.plans.dispatch import batched
 from kerbflow.plans.messages.parsing import load_positions, load_requests
+from kerbflow.session import setting
 from kerbflow.sources.catalog import SCHEMAS
 from kerbflow.workspace import checkpoint
 from tests.comparing import assert_same, run_sql, shuffled_columns, tuples
@@ -82,7 +83,8 @@ def test_seats_are_numbered_without_shuffling_requests_again(logs, town_zones, m
         return checkpoint(rows)
 
     monkeypatch.setattr(batched, "checkpoint", record)
-    batched.match_across_zones(*logs, town_zones)
+    with setting(logs[0].sparkSession, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        batched.match_across_zones(*logs, town_zones)
     assert not any("trip_id" in columns for columns in shuffles)
 
 
